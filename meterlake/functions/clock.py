@@ -117,17 +117,18 @@ def first_of_month(year: int | None, month: int | None) -> date | None:
     return date(year, month, 1)
 
 
-def next_month(month: date) -> date:
-    """The first day of the following month."""
-    return (month.replace(day=1) + timedelta(days=31)).replace(day=1)
-
-
 def local_midnight(day: date) -> datetime:
     """The UTC moment at which a local day begins."""
     midnight = datetime(day.year, day.month, day.day, tzinfo=ZoneInfo(LOCAL_ZONE))
     return midnight.astimezone(UTC).replace(tzinfo=None)
 
 
+def in_local_month(month: date) -> Column:
+    """Whether ``ts_utc`` lies in the local month that begins on the day ``month``."""
+    following = (month + timedelta(days=31)).replace(day=1)
+    return in_range(local_midnight(month), local_midnight(following))
+
+
 def on_days(ts: ColumnOrName, days: Collection[date]) -> Column:
     """Whether a time lies on one of some days, with a lower bound that a Parquet scan can use."""
     if not days:

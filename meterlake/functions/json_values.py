@@ -8,18 +8,18 @@ from meterlake.functions.text import number
 
 
 def enveloped(text: ColumnOrName) -> Column:
-    """The text as the member ``doc`` of an object.
+    """The text as the member ``doc`` of an object, followed by the member ``sealed``.
 
-    Spark's JSON parsers stop after the first value and overlook whatever follows it. Inside an
-    envelope, trailing text is a syntax error.
+    Spark's JSON parsers stop after the first value and overlook whatever follows it. They reach
+    ``sealed`` only if nothing does.
     """
-    return F.concat(F.lit('{"doc":'), text, F.lit("}"))
+    return F.concat(F.lit('{"doc":'), text, F.lit(',"sealed":true}'))
 
 
 def _complete(text: ColumnOrName, opening: str) -> Column:
-    wrapped = F.try_parse_json(F.concat(F.lit('{"doc":'), text, F.lit(',"end":0}')))
+    envelope = F.try_parse_json(enveloped(text)).try_cast("struct<doc: variant, sealed: boolean>")
     starts_right = as_column(text).rlike(rf"^[ \t\r\n]*\{opening}")
-    return F.when(starts_right, member(wrapped, "doc"))
+    return F.when(envelope["sealed"] & starts_right, envelope["doc"])
 
 
 def json_object(text: ColumnOrName) -> Column:

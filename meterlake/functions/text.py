@@ -22,6 +22,8 @@ ISO_TIME = _CLOCK + _OFFSET
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _QUOTED_FIELD = rf'{SPACE}*+"({_INSIDE_QUOTES})(?:"{SPACE}*+|\z)'
 _FIELD_AFTER_COMMA = rf",({_QUOTED_FIELD}(?=,|\z)|[^,]*+)"
+# Printable ASCII without quotes or spaces: most lines, and they need only be split.
+_PLAIN_LINE = r"^[!#-~]*+\z"
 
 _HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#39;"}
 
@@ -77,7 +79,7 @@ def base_name(path: ColumnOrName) -> Column:
 
 
 def csv_fields(line: ColumnOrName) -> Column:
-    """The fields of one CSV line, unquoted but not trimmed.
+    """The fields of one CSV line, unquoted and trimmed.
 
     Layouts drift from line to line, so callers need the number of fields, which ``from_csv``
     does not tell. A quote that is never closed takes the rest of the line.
@@ -89,10 +91,10 @@ def csv_fields(line: ColumnOrName) -> Column:
         inner = F.replace(F.regexp_extract(field, whole_field, 1), F.lit('""'), F.lit('"'))
         return F.when(field.rlike(whole_field), inner).otherwise(field)
 
+    at_commas = F.split(line, ",")
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(raw_fields, unquoted)).otherwise(
-        F.split(line, ",")
-    )
+    padded = F.when(line.contains('"'), F.transform(raw_fields, unquoted)).otherwise(at_commas)
+    return F.when(line.rlike(_PLAIN_LINE), at_commas).otherwise(F.transform(padded, trimmed))
 
 
 def csv_quoted(text: ColumnOrName) -> Column:

@@ -11,6 +11,8 @@ from meterlake.session import checkpointed
 
 # monotonically_increasing_id holds the partition above this many bits of row position.
 _POSITION_BITS = 33
+# The most ids that one call of `rising_ids` may use up; a bigint lasts for millions of calls.
+_MAX_ID_SPAN = 1 << 40
 
 
 def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
@@ -28,6 +30,26 @@ def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: i
     return placed.withColumn(name, offsets[partition] + position)
 
 
+def rising_ids(
+    rows: DataFrame, order: Sequence[str], name: str, start: int
+) -> tuple[DataFrame, int]:
+    """Add unique ids that rise along whole-number ``order`` columns; return the next free id too.
+
+    The ids may have gaps, which lets them be worked out from those columns without a sort. Only
+    columns too sparse for that are `numbered`.
+    """
+    lowest, highest = rows.agg(F.array(*map(F.min, order)), F.array(*map(F.max, order))).first()
+    offset, span = F.lit(0).cast("bigint"), 1
+    for column, low, high in zip(order, lowest, highest):
+        width = 0 if low is None else high - low + 1
+        span *= width
+        if span > _MAX_ID_SPAN:
+            dense = numbered(rows, order, name, start)
+            return dense, start + dense.count()
+        offset = offset * width + (F.col(column) - (low or 0))
+    return rows.withColumn(name, offset + start), start + span
+
+
 def numbered_within(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:

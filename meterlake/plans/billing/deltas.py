@@ -55,15 +55,14 @@ def counters_for_month(readings: DataFrame, month: date | None) -> DataFrame:
     counters = meter_counters(readings)
     if month is None:
         return counters
-    start, end = clock.local_midnight(month), clock.local_midnight(clock.next_month(month))
     point = F.struct(*READING_ORDER, "kwh_import")
     history_ends = (
-        counters.where(F.col("ts_utc") < clock.instant(start))
+        counters.where(F.col("ts_utc") < clock.instant(clock.local_midnight(month)))
         .groupBy(*METER)
         .agg(F.array_distinct(F.array(F.min(point), F.max(point))).alias("ends"))
         .select(*METER, F.inline("ends"))
     )
-    return counters.where(clock.in_range(start, end)).unionByName(history_ends)
+    return counters.where(clock.in_local_month(month)).unionByName(history_ends)
 
 
 def day_summaries(readings: DataFrame) -> DataFrame:

@@ -13,8 +13,7 @@ from meterlake.functions.text import fixed_point, html_escaped, non_empty
 from meterlake.plans.billing import invoices
 from meterlake.plans.billing.deltas import KWH, METER_MONTH
 from meterlake.session import checkpointed
-from meterlake.sources.store import Store
-from meterlake.tables import FEES, INVOICE_PRICING, METERS, READINGS
+from meterlake.tables import FEES
 
 INVOICES_PER_FILE = 200
 
@@ -113,8 +112,8 @@ def _article() -> Column:
     return _element(
         "article",
         _element("h1", _text("invoice_label"), ": invoice for ", month),
-        _element("p", "Owner: ", _text("owner_name"), "<br>Parking slot: ", _text("parking_slot")),
-        _element("p", "Serial: ", _text("serial"), f"<br>Days and hours: {clock.LOCAL_ZONE}"),
+        _element("p", "Owner: ", _text("owner_name"), "<br/>Parking slot: ", _text("parking_slot")),
+        _element("p", "Serial: ", _text("serial"), f"<br/>Days and hours: {clock.LOCAL_ZONE}"),
         _table(
             "Charges",
             ["Item", "EUR"],
@@ -173,14 +172,17 @@ def rendered_invoices(
 
 
 def print_invoices(
-    store: Store, folder: str, year: int | None = None, month: int | None = None
+    readings: DataFrame,
+    meters: DataFrame,
+    pricing: DataFrame,
+    folder: str,
+    month: date | None = None,
 ) -> DataFrame:
     """Write HTML files of invoices into a new folder, and return each invoice as its own page.
 
     Every month gets a subfolder whose files, taken by name, hold its invoices in slot order.
     """
-    tables = store.read_all(READINGS, METERS, INVOICE_PRICING)
-    rendered = checkpointed(rendered_invoices(*tables, clock.first_of_month(year, month)))
+    rendered = checkpointed(rendered_invoices(readings, meters, pricing, month))
 
     file_no = F.floor((F.col("list_no") - 1) / INVOICES_PER_FILE).alias("file_no")
     articles = F.sort_array(F.collect_list(F.struct("list_no", "article")))["article"]

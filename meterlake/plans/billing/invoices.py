@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,21 @@ def with_prices(rows: DataFrame, pricing: DataFrame) -> DataFrame:
     )
 
 
+def price_list(
+    pricing: DataFrame, month: date, overrides: Mapping[str, Decimal] | None = None
+) -> DataFrame:
+    """One month's pricing row, zeros if it has none, with some amounts overridden."""
+    overrides = overrides or {}
+    if unknown := set(overrides) - {*PRICES, *FEES}:
+        raise ValueError(f"not a price or fee: {', '.join(sorted(unknown))}")
+    only_month = pricing.sparkSession.range(1).select(F.lit(month).alias("billing_month"))
+    amounts = (
+        F.lit(overrides.get(name, F.col(name))).cast(kind).alias(name)
+        for name, kind in (PRICES | FEES).items()
+    )
+    return with_prices(only_month, pricing).select(*clock.year_and_month(), *amounts)
+
+
 def period_cost(energy: ColumnOrName, price: ColumnOrName) -> Column:
     """One period's unrounded energy times its price, rounded to cents."""
     return F.round(as_column(energy) * as_column(price), 2).cast("decimal(28,2)")
@@ -135,8 +151,7 @@ def _power_extremes(readings: DataFrame, month: date | None) -> DataFrame:
     """Per meter and month, a map from period to its lowest and highest power."""
     powered = readings.where(F.col("meter_id").isNotNull() & F.col("power_kw").isNotNull())
     if month is not None:
-        bounds = clock.local_midnight(month), clock.local_midnight(clock.next_month(month))
-        powered = powered.where(clock.in_range(*bounds))
+        powered = powered.where(clock.in_local_month(month))
     return (
         with_tariff(powered)
         .groupBy(*METER_MONTH, "tariff_period")

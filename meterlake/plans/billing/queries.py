@@ -56,8 +56,8 @@ def invoice_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_print_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write printable HTML invoices in slot order, and return each one as a document."""
-    folder = scratch_folder(spark, "invoice-documents")
-    return as_report(documents.print_invoices(Store.open(spark, data_dir), folder))
+    tables = Store.open(spark, data_dir).read_all(READINGS, METERS, INVOICE_PRICING)
+    return as_report(documents.print_invoices(*tables, scratch_folder(spark, "invoices")))
 
 
 def billing_deltas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,8 +43,7 @@ def _consumption(
 ) -> DataFrame:
     counters = good_counters(readings)
     if month is not None:
-        bounds = clock.local_midnight(month), clock.local_midnight(clock.next_month(month))
-        counters = counters.where(clock.in_range(*bounds))
+        counters = counters.where(clock.in_local_month(month))
     series = [*ADDRESS, "billing_month"]
     slots = latest_by_address(mapping_lines, "match_key", *_SLOT)
     return (

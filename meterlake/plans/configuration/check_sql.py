@@ -1,6 +1,6 @@
 """What the configuration jobs return, stated independently in DuckDB's SQL."""
 
-from meterlake.functions.check_sql import NUMBERS, json_number, json_of
+from meterlake.functions.check_sql import NEWEST_METERS, NUMBERS, json_number, json_of
 from meterlake.sources.check_sql import MAPPING_ROWS
 
 METER_GRID_SQL = f"""
@@ -93,3 +93,16 @@ SELECT *, (SELECT count(*) FROM meters m WHERE m.gateway_id = g.gateway_id) AS m
        count(*) OVER () AS total_gateways, (SELECT count(*) FROM meters) AS total_meters
 FROM gateways g
 """
+METERS_BY_ADDRESS_SQL = """
+SELECT meter_id,
+       row_number() OVER (ORDER BY gateway_id NULLS LAST, unit_id NULLS LAST, meter_id) AS list_no,
+       gateway_id, host || ':' || port AS gateway, unit_id,
+       coalesce(nullif(device_id, ''), device_uid) AS serial, slot_code, description, phase, status,
+       multiplier::DOUBLE AS multiplier, owner_name, parking_slot, is_active <> 0 AS is_active
+FROM meters LEFT JOIN gateways USING (gateway_id)
+"""
+MATCH_KEYS_SQL = f"""
+SELECT meter_id AS id, host || ':' || port || '|' || unit_id AS match_key, slot_code, description,
+       status
+FROM ({NEWEST_METERS}) JOIN gateways USING (gateway_id)
+"""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.amounts import as_report
-from meterlake.plans.configuration import requests, templates, topology
+from meterlake.plans.configuration import listings, requests, templates, topology
+from meterlake.session import scratch_folder
 from meterlake.sources.store import Store
 from meterlake.tables import ADMIN_REQUESTS, GATEWAYS, MAPPING_LINES, METERS
 
@@ -36,4 +37,16 @@ def upsert_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def config_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meters per gateway, with overall totals."""
-    return topology.summary(*Store.open(spark, data_dir).read_all(GATEWAYS, METERS))
+    return listings.summary(*Store.open(spark, data_dir).read_all(GATEWAYS, METERS))
+
+
+def meter_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every meter's settings, numbered by gateway and unit."""
+    tables = Store.open(spark, data_dir).read_all(GATEWAYS, METERS)
+    return as_report(listings.meters_by_address(*tables))
+
+
+def export_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored meters as match-key mapping files, and return their rows."""
+    tables = Store.open(spark, data_dir).read_all(GATEWAYS, METERS)
+    return listings.export_match_keys(*tables, scratch_folder(spark, "match-keys"))

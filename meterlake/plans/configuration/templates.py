@@ -92,7 +92,7 @@ def import_templates(store: Store, mapping_lines: DataFrame) -> DataFrame:
     merged = checkpointed(merged_meters(lines.where("valid"), *store.read_all(METERS, GATEWAYS)))
     unusable = mapping_lines.join(lines.where("NOT valid").select("line_id"), "line_id", "left_semi")
     with store.transaction():
-        register_gateways(store, merged.dropna(subset=ENDPOINT), ["line_id"])
+        register_gateways(store, merged.dropna(subset=ENDPOINT), "line_id")
         store.upsert(METERS, _as_meter_rows(store, merged), ["meter_id"])
         store.append_missing(UNUSABLE_TEMPLATE_LINES, unusable, ["collector", "file_name", "line_text"])
     return merged

@@ -1,11 +1,10 @@
-"""The meter grid: reseeding it from topology files, and summarizing it."""
+"""Reseeding the meters as a full grid, from topology files."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.amounts import or_zero
 from meterlake.operators.ordering import numbered
-from meterlake.plans.dimensions import ACTIVE_STATUS, row_count
+from meterlake.plans.dimensions import ACTIVE_STATUS
 from meterlake.plans.identifiers import claim_ids, unused_id
 from meterlake.sources.mappings import latest_by_address
 from meterlake.sources.poll_plan import UNITS_PER_GATEWAY
@@ -15,6 +14,7 @@ from meterlake.tables import ADDRESS, ENDPOINT, METERS, MULTIPLIER_TYPE, READING
 UNUSED_STATUS = "Desactivado"
 
 _DETAILS = ["slot_code", "description", "phase"]
+_NOT_SEEDED = ["device_id", "device_uid", "owner_name", "parking_slot"]
 
 
 def meter_grid(gateways: DataFrame, mapping_lines: DataFrame) -> DataFrame:
@@ -50,19 +50,7 @@ def reseed(
         first_id = unused_id(store, "meter_id", METERS)
         claim_ids(store, "meter_id", first_id - 1)
         grid = numbered(meter_grid(gateways, mapping_lines), ADDRESS, "meter_id", first_id)
-        store.replace(METERS, store.read(METERS).limit(0).unionByName(grid, allowMissingColumns=True))
+        store.replace(METERS, grid.withColumns(dict.fromkeys(_NOT_SEEDED, F.lit(None))))
         if clear_readings:
-            store.replace(READINGS, store.read(READINGS).limit(0))
+            store.replace(READINGS, READINGS.empty(store.spark))
     return grid
-
-
-def summary(gateways: DataFrame, meters: DataFrame) -> DataFrame:
-    """Each gateway with its number of meters, and the totals of both tables."""
-    counts = meters.groupBy("gateway_id").agg(F.count("*").alias("meters"))
-    return gateways.join(counts, "gateway_id", "left").withColumns(
-        {
-            "meters": or_zero("meters"),
-            "total_gateways": row_count(gateways),
-            "total_meters": row_count(meters),
-        }
-    )

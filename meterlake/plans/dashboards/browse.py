@@ -1,8 +1,9 @@
 """Lists of single readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from meterlake.functions import clock
 from meterlake.operators.ordering import numbered, top
 from meterlake.plans.dimensions import current_meters, is_good, shown_serial
 from meterlake.tables import ADDRESS, MEASURES
@@ -40,3 +41,14 @@ def paged_readings(readings: DataFrame, page_size: int = 1000) -> DataFrame:
         *ADDRESS,
         *_PAGE_MEASURES,
     )
+
+
+def page_after(readings: DataFrame, last_row: Row | None, page_size: int = 1000) -> DataFrame:
+    """The one page that follows a page's last row, or the first page, without numbering all rows."""
+    good = readings.where(is_good()).select(*_PAGE_ORDER, *_PAGE_MEASURES)
+    if last_row is not None:
+        since = clock.instant(last_row.ts_utc)
+        ids = (F.lit(last_row[name]).alias(name) for name in _PAGE_ORDER[1:])
+        is_later = F.struct(*_PAGE_ORDER) > F.struct(since.alias("ts_utc"), *ids)
+        good = good.where((F.col("ts_utc") >= since) & is_later)
+    return good.orderBy(*_PAGE_ORDER).limit(page_size)

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import clock
 from meterlake.functions.amounts import or_zero
-from meterlake.functions.text import gateway_text
 from meterlake.operators.joins import lookup
 from meterlake.operators.ordering import first_per_key
 from meterlake.plans.dashboards.hourly import hour_ends
 from meterlake.plans.dimensions import MIN_CONSUMPTION_KWH, is_good
 from meterlake.session import checkpointed
 from meterlake.sources.daily_csv import daily_rows
-from meterlake.sources.mappings import latest_by_address
+from meterlake.sources.mappings import latest_by_address, match_key
 from meterlake.tables import ENDPOINT
 
 _UNIT = [*ENDPOINT, "unit_id"]
@@ -25,13 +24,12 @@ def stacked_hours(csv_lines: DataFrame, mapping_lines: DataFrame) -> DataFrame:
     polls = checkpointed(first_per_key(good, [*_UNIT, "ts_utc"], ["line_id"]))
 
     hours = hour_ends(polls, _UNIT, ["ts_utc"]).where(F.col("rise").isNotNull())
-    match_key = F.concat(gateway_text(), F.lit("|"), F.col("unit_id").cast("string"))
     consumers = (
         hours.groupBy(*_UNIT)
         .agg(F.sum("rise").alias("consumed"))
         .where(F.col("consumed") >= MIN_CONSUMPTION_KWH)
         .join(latest_by_address(mapping_lines, "match_key", "slot_code"), _UNIT, "left")
-        .select(*_UNIT, F.coalesce("slot_code", match_key).alias("slot"))
+        .select(*_UNIT, F.coalesce("slot_code", match_key()).alias("slot"))
     )
     capacity = (
         polls.groupBy(*_UNIT, clock.floor_time("ts_utc", clock.QUARTER_HOUR).alias("bucket"))

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
-from meterlake.plans.ingest.loader import Load, load_readings
+from meterlake.operators.joins import lookup
+from meterlake.plans.dimensions import gateway_ids_by_endpoint
+from meterlake.plans.ingest.loader import IDENTITY, Load, load_readings
 from meterlake.session import checkpointed
 from meterlake.sources.bootstrap_csv import bootstrap_rows
 from meterlake.sources.daily_csv import FILE, daily_rows
 from meterlake.sources.store import Store
 from meterlake.sources.text_files import read_lines
-from meterlake.tables import ENDPOINT, Table
+from meterlake.tables import ENDPOINT, GATEWAYS, Table
 
 RECONCILED_DAYS = Table(
     "reconciled_days",
@@ -25,19 +27,30 @@ RECONCILED_DAYS = Table(
 
 def _with_origin(rows: DataFrame, route: str) -> DataFrame:
     source = F.concat_ws("/", *FILE)
-    return rows.withColumns({"route": F.lit(route), "source": source, "position": F.col("line_no")})
+    located = rows.withColumns({"route": F.lit(route), "source": source})
+    return located.withColumnRenamed("line_no", "position")
+
+
+def _day_rows(lines: DataFrame) -> DataFrame:
+    """Day-file rows ready to load. They are linked by address, so their serials do not count."""
+    return _with_origin(daily_rows(lines).drop("device_uid", "ok_text", "layout"), "daily_csv")
 
 
 def import_day_files(store: Store, lines: DataFrame) -> Load:
-    """Insert the rows of day files, linked by address. Their serials do not count."""
-    rows = daily_rows(lines).drop("device_uid", "ok_text")
-    return load_readings(store, _with_origin(rows, "daily_csv"), ["line_id"])
+    """Insert the rows of day files, each linked to the lowest meter at its address."""
+    return load_readings(store, _day_rows(lines), ["line_id"])
 
 
 def import_history_files(store: Store, lines: DataFrame) -> Load:
     """Backfill from history files, for known gateways only and linked to the newest meter."""
-    rows = _with_origin(bootstrap_rows(lines), "bootstrap")
-    return load_readings(store, rows, ["file_name", "line_id"], create_gateways=False, pick_meter=F.max)
+    known = gateway_ids_by_endpoint(store.read(GATEWAYS))
+    unknown = F.when(F.col("gateway_id").isNull(), "unknown_gateway")
+    rows = (
+        lookup(bootstrap_rows(lines), known, ENDPOINT, spread_by=["line_id"])
+        .withColumn("reject_reason", F.coalesce("reject_reason", unknown))
+        .transform(_with_origin, "bootstrap")
+    )
+    return load_readings(store, rows, ["line_id"], precedence=["file_name"], pick_meter=F.max)
 
 
 def import_day_folder(store: Store, folder: str) -> DataFrame:
@@ -47,18 +60,18 @@ def import_day_folder(store: Store, folder: str) -> DataFrame:
 
 def import_history_folder(store: Store, folder: str) -> DataFrame:
     """Import the history files under a folder, if it exists, and report the counts of each."""
-    return import_history_files(store, read_lines(store.spark, folder, "bootstrap")).counts(*FILE)
+    lines = read_lines(store.spark, folder, "bootstrap", missing_ok=True)
+    return import_history_files(store, lines).counts(*FILE)
 
 
 def _outcome_by_day(load: Load) -> DataFrame:
-    identity = ["ts_utc", *ENDPOINT, "unit_id"]
-    copies = load.seen.where(F.col("reject_reason").isNull()).groupBy(*identity, "collector").count()
-    repairs = load.inserted.select(*identity, F.col("collector").alias("repaired_by"))
+    copies = load.seen.where(F.col("reject_reason").isNull()).groupBy(*IDENTITY, "collector").count()
+    repairs = load.inserted.select(*IDENTITY, F.col("collector").alias("repaired_by"))
     was_stored = F.col("repaired_by").isNull()
     repaired_ts = F.when(F.col("repaired_by") == F.col("collector"), F.col("ts_utc"))
     stored_rows = F.sum(F.when(was_stored, F.col("count")).otherwise(0))
     return (
-        copies.join(repairs, identity, "left")
+        copies.join(repairs, IDENTITY, "left")
         .groupBy("collector", clock.utc_day().alias("utc_day"))
         .agg(
             F.sum("count").alias("file_rows"),
@@ -76,11 +89,11 @@ def reconcile(store: Store, lines: DataFrame, days: Collection[date] | None = No
 
     ``days`` are UTC days of the readings themselves, whichever file holds them; by default all.
     """
-    rows = daily_rows(lines).drop("device_uid", "ok_text")
+    rows = _day_rows(lines)
     if days is not None:
         rows = rows.where(clock.utc_day().isin(list(days)))
     with store.transaction():
-        load = load_readings(store, _with_origin(rows, "daily_csv"), ["line_id"])
+        load = load_readings(store, rows, ["line_id"])
         outcome = checkpointed(_outcome_by_day(load))
         store.append(RECONCILED_DAYS, outcome.withColumn("reconciled_at", F.current_timestamp()))
     return outcome

@@ -1,7 +1,5 @@
 """Registering the gateways that incoming data names for the first time."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +15,19 @@ from meterlake.tables import ENDPOINT, GATEWAYS, METERS
 
 
 def register_gateways(
-    store: Store, mentions: DataFrame, order: Sequence[str], first_id: int | None = None
+    store: Store, mentions: DataFrame, order: str, first_id: int | None = None
 ) -> None:
     """Add the unknown hosts and ports among ``mentions``, numbered in order of first mention."""
-    unknown = (
+    unknown = checkpointed(
         mentions.groupBy(*ENDPOINT)
-        .agg(F.min(F.struct(*order)).alias("first_mention"))
+        .agg(F.min(order).alias("first_mention"))
         .join(store.read(GATEWAYS), ENDPOINT, "left_anti")
     )
+    if unknown.isEmpty():
+        return
     if first_id is None:
         first_id = unused_id(store, "gateway_id", GATEWAYS, METERS)
-    added = numbered(unknown, ["first_mention", *ENDPOINT], "gateway_id", first_id)
+    added = numbered(unknown, ["first_mention"], "gateway_id", first_id)
     store.append(GATEWAYS, added.withColumn("label", gateway_text()))
 
 
@@ -50,7 +50,7 @@ def discover(store: Store, ingest_posts: DataFrame, csv_lines: DataFrame) -> Dat
         )
     )
     first_id = highest_id(store, "gateway_id", GATEWAYS) + 1
-    register_gateways(store, mentioned, ["first_seen"], first_id)
+    register_gateways(store, mentioned, "first_seen", first_id)
     return (
         store.read(GATEWAYS)
         .join(mentioned, ENDPOINT, "left")

@@ -6,33 +6,33 @@ rows of one identity the first to arrive wins, so loading anything twice inserts
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import ColumnOrName, clock
+from meterlake.functions import ColumnOrName
 from meterlake.operators.joins import lookup
-from meterlake.operators.ordering import first_per_key, numbered
+from meterlake.operators.ordering import first_per_key, rising_ids
 from meterlake.plans import dimensions
 from meterlake.plans.identifiers import claim_ids, unused_id
 from meterlake.plans.ingest.gateways import register_gateways
-from meterlake.session import checkpointed
-from meterlake.sources.store import Store
+from meterlake.session import checkpointed, side_by_side
+from meterlake.sources.store import Store, partitions_of
 from meterlake.tables import ADDRESS, ENDPOINT, GATEWAYS, METERS, READINGS, Table
 
 REJECTED_ROWS = Table(
     "rejected_rows",
     "route string, source string, position bigint, reject_reason string, content string",
 )
-REJECT_KEY = ["route", "source", "position"]
+IDENTITY = ["ts_utc", *ENDPOINT, "unit_id"]
 
-_IDENTITY = ["ts_utc", *ADDRESS]
+_ORIGIN = ["route", "source", "position"]
+_BOOKKEEPING = [*_ORIGIN, "reject_reason"]
 
 
 @dataclass(frozen=True)
 class Load:
-    """What a load saw and what it inserted. Both keep all columns of the incoming rows."""
+    """What a load saw, and the rows that it inserted with their ids and ``new_gateway``."""
 
     seen: DataFrame
     inserted: DataFrame
@@ -54,82 +54,77 @@ class Load:
         )
 
 
-def _with_gateway_id(store: Store, rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    ids = dimensions.gateway_ids_by_endpoint(store.read(GATEWAYS))
-    return lookup(rows.drop("gateway_id"), ids, ENDPOINT, spread_by=arrival)
+def _with_gateway_id(rows: DataFrame, gateways: DataFrame) -> DataFrame:
+    return lookup(rows.drop("gateway_id"), dimensions.gateway_ids_by_endpoint(gateways), ENDPOINT)
 
 
-def _with_meter_id(
-    rows: DataFrame, meters: DataFrame, arrival: Sequence[str], pick: Callable[[str], Column]
-) -> DataFrame:
+def _with_meter_id(rows: DataFrame, meters: DataFrame, pick: Callable[[str], Column]) -> DataFrame:
     """Link by address, except that a row with a ``device_uid`` is linked by that alone."""
-    linked = lookup(rows, dimensions.meter_ids_by_address(meters, pick), ADDRESS, spread_by=arrival)
+    linked = lookup(rows, dimensions.meter_ids_by_address(meters, pick), ADDRESS)
     if "device_uid" not in rows.columns:
         return linked
     holders = dimensions.meter_ids_by_serial(meters).withColumnRenamed("meter_id", "holder_id")
     meter_id = F.when(F.col("device_uid").isNull(), F.col("meter_id")).otherwise(F.col("holder_id"))
-    linked = lookup(linked, holders, ["device_uid"], spread_by=arrival)
+    linked = lookup(linked, holders, ["device_uid"])
     return linked.withColumn("meter_id", meter_id).drop("holder_id")
 
 
 def _first_writes(
-    store: Store, accepted: DataFrame, arrival: Sequence[str], days: Sequence[date]
+    accepted: DataFrame, readings: DataFrame, gateways: DataFrame, precedence: Sequence[str]
 ) -> DataFrame:
-    """The rows to insert. Only the stored days that the rows fall on are read."""
-    stored = store.read(READINGS, days).select(*_IDENTITY).distinct()
+    """The first row of each identity that is not stored, and every row without a unit."""
+    stored = lookup(readings, gateways.drop("label"), ["gateway_id"], "inner", spread_by=["ts_utc"])
     has_identity = F.col("unit_id").isNotNull()
-    winners = first_per_key(accepted.where(has_identity), _IDENTITY, arrival)
+    winners = first_per_key(accepted.where(has_identity), IDENTITY, [*precedence, "reading_id"])
     # Both sides are already partitioned by the identity, so a merge needs no further shuffle.
-    new = winners.join(stored.hint("merge"), _IDENTITY, "left_anti")
+    new = winners.join(stored.select(*IDENTITY).distinct().hint("merge"), IDENTITY, "left_anti")
     return new.unionByName(accepted.where(~has_identity))
 
 
-def _set_aside(store: Store, rejected: DataFrame) -> None:
-    bookkeeping = {*REJECT_KEY, "reject_reason", "gateway_id", "new_gateway"}
-    content = F.to_json(F.struct(*(name for name in rejected.columns if name not in bookkeeping)))
-    store.append_missing(REJECTED_ROWS, rejected.withColumn("content", content), REJECT_KEY)
+def _set_aside(store: Store, seen: DataFrame) -> None:
+    rejected = seen.where(F.col("reject_reason").isNotNull())
+    if not rejected.isEmpty():
+        content = F.to_json(F.struct(*rejected.drop(*_BOOKKEEPING).columns))
+        store.append_missing(REJECTED_ROWS, rejected.withColumn("content", content), _ORIGIN)
 
 
 def load_readings(
     store: Store,
     incoming: DataFrame,
     arrival: Sequence[str],
-    create_gateways: bool = True,
+    precedence: Sequence[str] = (),
     pick_meter: Callable[[str], Column] = F.min,
 ) -> Load:
     """Register gateways, insert the new readings and set rejected rows aside, all at once.
 
     ``incoming`` has a reading's own columns with ``host`` and ``port`` for its gateway, a
-    ``reject_reason``, and ``route``, ``source`` and ``position`` to say where it came from. The
-    ``arrival`` columns order the rows; new reading ids rise in that order.
+    ``reject_reason``, and ``route``, ``source`` and ``position`` to say where it came from.
+    Reading ids rise along the whole-number ``arrival`` columns. Among rows of one identity, the
+    first by ``precedence``, then by arrival, wins.
     """
-    reason = F.col("reject_reason")
-    seen = _with_gateway_id(store, incoming, arrival)
-    seen = seen.withColumn("new_gateway", F.col("gateway_id").isNull())
-    if "error" not in seen.columns:
-        seen = seen.withColumn("error", F.lit(None).cast("string"))
-    if not create_gateways:
-        unknown = F.when(F.col("new_gateway"), "unknown_gateway")
-        seen = seen.withColumn("reject_reason", F.coalesce(reason, unknown))
-    seen = checkpointed(seen)
-    days, has_new_gateways, has_rejects = seen.agg(
-        F.collect_set(F.when(reason.isNull(), clock.utc_day())),
-        F.bool_or(reason.isNull() & F.col("new_gateway")),
-        F.bool_or(reason.isNotNull()),
-    ).first()
-
+    gateways, meters = store.read_all(GATEWAYS, METERS)
     with store.transaction():
-        accepted = seen.where(reason.isNull())
-        if has_new_gateways:
-            register_gateways(store, accepted.where("new_gateway"), arrival)
-            accepted = _with_gateway_id(store, accepted, arrival)
-        new = _first_writes(store, accepted, arrival, days)
-        first_id = unused_id(store, "reading_id")
-        linked = _with_meter_id(new, store.read(METERS), arrival, pick_meter)
-        inserted = numbered(linked, arrival, "reading_id", first_id)
-        if count := inserted.count():
-            store.append(READINGS, inserted)
-            claim_ids(store, "reading_id", first_id + count - 1)
-        if has_rejects:
-            _set_aside(store, seen.where(reason.isNotNull()))
+        seen, first_id = side_by_side(
+            store.spark, lambda: checkpointed(incoming), lambda: unused_id(store, "reading_id")
+        )
+        valid = seen.where(F.col("reject_reason").isNull()).drop(*_BOOKKEEPING)
+        days, (accepted, next_id) = side_by_side(
+            store.spark,
+            lambda: partitions_of(READINGS, valid),
+            lambda: rising_ids(valid, arrival, "reading_id", first_id),
+        )
+        new = (
+            _first_writes(accepted, store.read(READINGS, days), gateways, precedence)
+            .transform(_with_gateway_id, gateways)
+            .withColumn("new_gateway", F.col("gateway_id").isNull())
+            .transform(_with_meter_id, meters, pick_meter)
+        )
+        inserted, *_ = side_by_side(
+            store.spark,
+            lambda: checkpointed(new),
+            lambda: register_gateways(store, accepted, "reading_id"),
+            lambda: _set_aside(store, seen),
+        )
+        store.append(READINGS, _with_gateway_id(inserted, store.read(GATEWAYS)))
+        claim_ids(store, "reading_id", next_id - 1)
     return Load(seen, inserted)

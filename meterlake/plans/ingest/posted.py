@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.text import whole_number
-from meterlake.operators.ordering import numbered
+from meterlake.operators.ordering import rising_ids
 from meterlake.plans.identifiers import highest_id
 from meterlake.plans.ingest.loader import Load, load_readings
-from meterlake.session import checkpointed
+from meterlake.session import checkpointed, side_by_side
 from meterlake.sources.posts import RUN, bulk_rows, post_documents, run_rows
 from meterlake.sources.store import Store
 from meterlake.tables import EXEC_LOGS, Table
@@ -61,7 +61,9 @@ def _log_runs(store: Store, runs: DataFrame) -> None:
         {"rows_seen": "readings_count", "inserted": "inserted_count", "duplicates": "duplicate_count"}
     )
     first_id = highest_id(store, "run_id", EXEC_LOGS) + 1
-    store.append(EXEC_LOGS, numbered(rows, ["post_id"], "run_id", first_id))
+    rows, next_id = rising_ids(rows, ["post_id"], "run_id", first_id)
+    if next_id > first_id:
+        store.append(EXEC_LOGS, rows)
 
 
 def ingest_posts(store: Store, posts: DataFrame) -> PostLoad:
@@ -81,7 +83,9 @@ def ingest_posts(store: Store, posts: DataFrame) -> PostLoad:
             .join(_posts_to_log(store, documents), "post_id", "left")
             .fillna(dict.fromkeys(counts.columns, 0) | {"logged": False})
         )
-        store.append(POST_RECEIPTS, receipts)
-        if not receipts.where("logged").isEmpty():
-            _log_runs(store, receipts.where("logged"))
+        side_by_side(
+            store.spark,
+            lambda: store.append(POST_RECEIPTS, receipts),
+            lambda: _log_runs(store, receipts.where("logged")),
+        )
     return PostLoad(load, receipts.where("readable").drop("log_text", "gateway_failures"))

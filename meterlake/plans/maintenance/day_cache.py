@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from meterlake.functions.amounts import or_zero
 from meterlake.sources.daily_csv import FILE, daily_rows
 from meterlake.sources.store import Store
-from meterlake.tables import MEASURES, Table, ddl
+from meterlake.sources.text_files import read_lines
+from meterlake.tables import CSV_LINES, MEASURES, Table, ddl
 
 CACHED_ROWS = Table(
     "cached_day_rows",
@@ -68,3 +69,13 @@ def load_period(store: Store, lines: DataFrame, first_day: date, last_day: date)
             or_zero("cached_rows").alias("rows_in_cache"),
         )
     )
+
+
+def load_folder(store: Store, folder: str, first_day: date, last_day: date) -> DataFrame:
+    """`load_period` from the files under a folder; those of cached days are not even opened."""
+    days = ",".join(f"{day:%Y%m%d}" for day in missing_days(store, first_day, last_day))
+    if days:
+        lines = read_lines(store.spark, folder, names=f"readings_{{{days}}}*.csv")
+    else:
+        lines = CSV_LINES.empty(store.spark)
+    return load_period(store, lines, first_day, last_day)

@@ -26,7 +26,8 @@ def in_current_layout(rows: DataFrame, table: Table = READINGS) -> DataFrame:
     """
     absent = [field for field in StructType.fromDDL(table.schema) if field.name not in rows.columns]
     defaults = {f.name: F.lit(COLUMN_DEFAULTS.get(f.name)).cast(f.dataType) for f in absent}
-    return rows.withColumns({**defaults, "was_old": F.lit(bool(absent))})
+    was_old = F.col("was_old") if "was_old" in rows.columns else F.lit(bool(absent))
+    return rows.withColumns({**defaults, "was_old": was_old})
 
 
 def upgrade_readings(store: Store, folders: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """The pre-billing validation panel: four checks, their findings, and a summary per address."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from meterlake.plans.dimensions import is_good, row_count, with_gateway_name
 from meterlake.plans.quality.counters import inconsistent_months, resets
 from meterlake.plans.quality.gaps import polling_gaps
 from meterlake.plans.quality.mapping import unmapped_consumers
+from meterlake.session import side_by_side
 from meterlake.sources.store import Store
 from meterlake.tables import ADDRESS, GATEWAYS, METERS, READINGS, Table
 
@@ -51,8 +52,7 @@ def validate(store: Store, start: datetime, end: datetime) -> DataFrame:
         "resets": (RESET_FINDINGS, resets(readings)),
     }
     with store.transaction():
-        for table, findings in checks.values():
-            store.replace(table, findings)
+        side_by_side(store.spark, *(partial(store.replace, *check) for check in checks.values()))
 
     findings = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),

@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
@@ -14,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams checkpoint in every batch; let Spark drop what is no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs run the same few hundred generated classes in every batch; keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -54,3 +59,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them where the loss of an executor cannot touch them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that small Spark jobs do not leave the cluster idle.
+
+    Returns their results in order. A failure is raised only after every step has ended.
+    """
+    in_this_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(in_this_session(step)) for step in steps]
+    return [step.result() for step in running]

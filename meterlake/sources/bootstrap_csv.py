@@ -24,7 +24,7 @@ def _column_positions(lines: DataFrame) -> DataFrame:
         lines.where(F.col("line_no") == 1)
         .groupBy(*FILE)
         .agg(F.min_by("line_text", "line_id").alias("header"))
-        .withColumn("names", F.transform(text.csv_fields("header"), text.trimmed))
+        .withColumn("names", text.csv_fields("header"))
         .select(*FILE, F.struct(*positions).alias("at"))
     )
 
@@ -49,6 +49,7 @@ def bootstrap_rows(lines: DataFrame) -> DataFrame:
         text.whole_number(named("unit_id")).alias("unit_id"),
         *(text.number(named(name), kind).alias(name) for name, kind in MEASURES.items()),
         F.lit(1).alias("ok"),
+        F.lit(None).cast("string").alias("error"),
     )
     return rows.withColumn(
         "reject_reason",

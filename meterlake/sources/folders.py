@@ -13,9 +13,14 @@ class Folders:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
-        located = self._jvm.org.apache.hadoop.fs.Path(path)
+        located = self._jvm.org.apache.hadoop.fs.Path(str(path))
         return located.getFileSystem(self._settings), located
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme, independent of the working directory."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         system, located = self._locate(path)

@@ -67,6 +67,11 @@ def has_address() -> Column:
     return F.col("host").isNotNull() & F.col("port").isNotNull() & F.col("unit_id").isNotNull()
 
 
+def match_key() -> Column:
+    """``host:port|unit`` from the columns ``host``, ``port`` and ``unit_id``."""
+    return F.concat(text.gateway_text(), F.lit("|"), F.col("unit_id").cast("string"))
+
+
 def latest_by_address(lines: DataFrame, layout: str, *columns: str) -> DataFrame:
     """``columns`` of the last valid line of one layout for each host, port and unit."""
     rows = mapping_rows(lines).where((F.col("layout") == layout) & has_address())

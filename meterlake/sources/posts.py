@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import text
+from meterlake.functions import clock, text
 from meterlake.functions.json_values import enveloped
 from meterlake.operators.sizing import spread_for_parsing
 from meterlake.sources.daily_csv import day_row_problem, ok_unless_failed, with_endpoint
@@ -32,7 +32,12 @@ def _text_members(names: tuple[str, ...]) -> str:
 
 
 def _parsed(members: str) -> Column:
-    return F.from_json(enveloped("body"), f"doc struct<{members}>, unparsed string", _OPTIONS)
+    schema = f"doc struct<{members}>, sealed boolean, unparsed string"
+    return F.from_json(enveloped("body"), schema, _OPTIONS)
+
+
+def _is_flawless(parsed: Column) -> Column:
+    return parsed["sealed"] & parsed["unparsed"].isNull()
 
 
 def _by_schema() -> Column:
@@ -53,7 +58,7 @@ def _element_by_element() -> Column:
             *(objects(document[name], item).alias(name) for name, item in _LISTS.items()),
         )
 
-    is_complete = _parsed(_text_members((*_HEADER, *_LISTS)))["unparsed"].isNull()
+    is_complete = _is_flawless(_parsed(_text_members((*_HEADER, *_LISTS))))
     loose = _parsed(f"{_text_members(_HEADER)}, {lists}")["doc"]
     return F.when(is_complete, F.transform(F.array(loose), typed)[0])
 
@@ -62,9 +67,19 @@ def _length(items: Column) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0)).cast("bigint")
 
 
+def posts_from_lines(lines: DataFrame, endpoint: str = RUN, id_offset: int = 0) -> DataFrame:
+    """Lines that each hold a JSON document, as posts whose id is ``id_offset`` plus the line's."""
+    return lines.select(
+        (F.col("line_id") + id_offset).alias("post_id"),
+        clock.from_epoch_seconds(F.unix_seconds(F.current_timestamp())).alias("received_at"),
+        F.lit(endpoint).alias("endpoint"),
+        F.col("line_text").alias("body"),
+    )
+
+
 def post_documents(posts: DataFrame) -> DataFrame:
     """Parse each run or bulk post once. It is ``readable`` if it is one complete JSON object."""
-    fits_schema = F.col("parsed.unparsed").isNull()
+    fits_schema = _is_flawless(F.col("parsed"))
     document = F.when(fits_schema, F.col("parsed.doc")).otherwise(_element_by_element())
     is_run = F.col("endpoint") == RUN
     # Generators keep later filters from being pushed down as repeats of the parsing.

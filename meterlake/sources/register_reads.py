@@ -40,5 +40,9 @@ def poll_rows(reads: DataFrame) -> DataFrame:
     )
     polls = decoded_reads(reads).groupBy(*POLL).agg(F.min("read_id").alias("read_id"), *newest)
     return polls.withColumns(
-        {"ok": F.lit(1), "reject_reason": F.when(F.coalesce(*MEASURES).isNull(), "no_values")}
+        {
+            "ok": F.lit(1),
+            "error": F.lit(None).cast("string"),
+            "reject_reason": F.when(F.coalesce(*MEASURES).isNull(), "no_values"),
+        }
     )

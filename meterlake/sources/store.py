@@ -47,13 +47,15 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/")
         self._folders = Folders(spark)
+        self.root = self._folders.absolute(root)
         self._in_transaction = False
-        self._state = {"version": 0, "seed": str(seed or self.root), "tables": {}, "marks": {}}
         commits = [n for n in self._folders.names(f"{self.root}/_commits") if n.endswith(".json")]
         if commits:
             self._state = json.loads(self._folders.read_text(f"{self.root}/_commits/{commits[-1]}"))
+        else:
+            seed = self._folders.absolute(seed or root)
+            self._state = {"version": 0, "seed": seed, "tables": {}, "marks": {}}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Self:
@@ -63,6 +65,15 @@ class Store:
             raise FileNotFoundError(f"no tables at {root}")
         return store
 
+    @classmethod
+    def create(cls, spark: SparkSession, root: str, seed: str | None = None) -> Self:
+        """A new store that remembers its seed, so that it can be opened by ``root`` alone."""
+        store = cls(spark, root, seed)
+        if store._state["version"]:
+            raise FileExistsError(f"there is a store at {root} already")
+        store._commit()
+        return store
+
     def branch(self) -> Self:
         """A store in the shared scratch folder that starts as this one. No data is copied."""
         other = type(self)(self.spark, scratch_folder(self.spark, "store"))
@@ -87,7 +98,7 @@ class Store:
                 seed = seed.where(~_among(table, entry["hidden"]))
             parts.append(seed)
         if not parts:
-            return self.spark.createDataFrame([], table.schema).limit(0)
+            return table.empty(self.spark)
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
@@ -153,15 +164,18 @@ class Store:
         try:
             yield
             if self._state != before:
-                self._state["version"] += 1
-                path = f"{self.root}/_commits/{self._state['version']:012d}.json"
-                self._folders.publish_text(path, json.dumps(self._state, indent=1))
+                self._commit()
         except BaseException:
             self._state = before
             raise
         finally:
             self._in_transaction = False
 
+    def _commit(self) -> None:
+        self._state["version"] += 1
+        path = f"{self.root}/_commits/{self._state['version']:012d}.json"
+        self._folders.publish_text(path, json.dumps(self._state, indent=1))
+
     def _entry(self, table: Table) -> dict[str, Any]:
         if table.name in self._state["tables"]:
             return self._state["tables"][table.name]

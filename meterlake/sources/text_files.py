@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
-from meterlake.functions.text import csv_fields, fixed_point, non_blank
+from meterlake.functions.text import csv_fields, fixed_point, non_empty
 from meterlake.operators.ordering import numbered
 from meterlake.session import checkpointed
 from meterlake.sources.folders import Folders
@@ -19,23 +19,29 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_LINES_PER_SPLIT = 1 << 32
-
 
 def read_lines(
-    spark: SparkSession, path: str, folder: str = "daily", collector: str | None = None
+    spark: SparkSession,
+    path: str,
+    folder: str = "daily",
+    collector: str | None = None,
+    names: str = "*",
+    missing_ok: bool = False,
 ) -> DataFrame:
-    """Every line of the UTF-8 files under ``path``, with the columns of ``csv_lines``.
+    """Every line of the UTF-8 files under ``path`` that match ``names``, shaped as ``csv_lines``.
 
     ``line_id`` rises by file path, then line. Unless a ``collector`` is given, each file belongs
-    to the collector that its parent folder is named after. A missing path holds no lines. Long
-    files are read in parallel splits, and numbered from the splits' line counts.
+    to the collector that its parent folder is named after. Long files are read in parallel
+    splits, and numbered from the splits' line counts.
     """
-    if not Folders(spark).exists(str(path)):
-        return spark.createDataFrame([], CSV_LINES.schema).limit(0)
+    if not Folders(spark).exists(path):
+        if missing_ok:
+            return CSV_LINES.empty(spark)
+        raise FileNotFoundError(f"no files at {path}")
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
     split = ["file_path", "file_block_start"]
     lines = checkpointed(
-        spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).select(
+        reader.text(str(path)).select(
             *(f"_metadata.{name}" for name in split),
             F.monotonically_increasing_id().alias("position"),
             F.make_valid_utf8("value").alias("line_text"),
@@ -47,11 +53,13 @@ def read_lines(
         .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
         .withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
     )
+    splits = numbered(splits, split, "split_no", start=0)
+    longest_split = splits.agg(F.max("lines")).first()[0] or 0
     in_split = F.col("position") - F.col("first_position") + 1
     # The path is a URI, in which a plus sign is no space.
     path_parts = F.split(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "/")
-    return lines.join(numbered(splits, split, "split_no", start=0), split).select(
-        (F.col("split_no") * _LINES_PER_SPLIT + in_split).alias("line_id"),
+    return lines.join(splits, split).select(
+        (F.col("split_no") * longest_split + in_split).alias("line_id"),
         F.coalesce(F.lit(collector), F.element_at(path_parts, -2)).alias("collector"),
         F.lit(folder).alias("folder"),
         F.element_at(path_parts, -1).alias("file_name"),
@@ -67,8 +75,8 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 
 def field(position: Column | int) -> Column:
-    """The trimmed field at a position from 1, or from the end if negative; null if blank."""
-    return non_blank(F.try_element_at("fields", F.lit(position)))
+    """The field at a position from 1, or from the end if negative; null if blank."""
+    return non_empty(F.try_element_at("fields", F.lit(position)))
 
 
 def export_csv(rows: DataFrame, folder: str, decimals: int = 2) -> None:

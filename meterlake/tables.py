@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from typing import Literal
 
+from pyspark.sql import DataFrame, SparkSession
+
 ADDRESS = ["gateway_id", "unit_id"]
 ENDPOINT = ["host", "port"]
 READING_ORDER = ["ts_utc", "reading_id"]
@@ -29,6 +31,10 @@ class Table:
     time_column: str | None = None
     grain: Literal["day", "month"] = "day"
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows, in a way that lets the optimizer drop the joins and unions they take part in."""
+        return spark.range(0).limit(0).selectExpr(f"inline(CAST(NULL AS array<struct<{self.schema}>>))")
+
 
 def ddl(columns: dict[str, str]) -> str:
     """Schema text for a mapping of column names to types."""

@@ -45,6 +45,8 @@ STATED_QUERIES = {
     configuration.apply_meter_edits: configuration_sql.EDITED_METERS_SQL,
     configuration.upsert_pricing: configuration_sql.SAVED_PRICES_SQL,
     configuration.config_summary: configuration_sql.METERS_PER_GATEWAY_SQL,
+    configuration.meter_list: configuration_sql.METERS_BY_ADDRESS_SQL,
+    configuration.export_match_keys: configuration_sql.MATCH_KEYS_SQL,
     maintenance.publish_readings_by_day: maintenance_sql.DAY_MANIFEST_SQL,
     maintenance.relink_readings: maintenance_sql.NEW_LINKS_SQL,
     maintenance.incremental_day_load: maintenance_sql.DAY_LOADS_SQL,
