@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date, datetime
 from importlib import import_module
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake import commands
 from meterlake.session import build_session
-from meterlake.sources.store import Store
+from meterlake.sources.store import Store, WriteConflict
 from meterlake.sources.text_files import CSV_OPTIONS
 
 QUERY_PACKAGES = (
@@ -28,12 +29,20 @@ QUERY_PACKAGES = (
     "streaming",
 )
 
-_READERS = {str: str, Store: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+# How an argument's text is read, by the type of its parameter. Other parameters get no argument.
+_READERS = {
+    str: str,
+    Store: str,
+    int: int,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 
 
 def _public_functions(module: ModuleType) -> Iterator[Callable]:
     for name, function in vars(module).items():
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_":
+        is_own = inspect.isfunction(function) and function.__module__ == module.__name__
+        if is_own and not name.startswith("_"):
             yield function
 
 
@@ -89,7 +98,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
         given = getattr(arguments, parameter.name, parameter.default)
         return Store.open(spark, given) if parameter.annotation is Store else given
 
-    result = arguments.function(*map(value, inspect.signature(arguments.function).parameters.values()))
+    parameters = inspect.signature(arguments.function).parameters.values()
+    result = arguments.function(*map(value, parameters))
     if result is not None and arguments.output:
         result.write.format(arguments.format).options(**CSV_OPTIONS).save(arguments.output)
     elif result is not None:
@@ -101,7 +111,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """The entry point of ``python -m meterlake``."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("meterlake").setLevel(logging.INFO)
     try:
         run(spark or build_session(), arguments)
-    except (ValueError, FileNotFoundError, FileExistsError) as problem:
+    except (ValueError, FileNotFoundError, FileExistsError, WriteConflict) as problem:
         parser.error(str(problem))

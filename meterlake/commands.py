@@ -4,6 +4,8 @@
 such as ``ingest_posts.parquet``. ``into`` is where an export goes.
 """
 
+import json
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -15,13 +17,13 @@ from meterlake.functions.clock import first_of_month
 from meterlake.plans.billing import corrections, documents, invoices, slots
 from meterlake.plans.configuration import listings, requests, templates, topology
 from meterlake.plans.dashboards.from_files import stacked_hours
-from meterlake.plans.ingest import all_routes, collector, files, posted, registers
+from meterlake.plans.ingest import all_routes, collector, files, loader, posted, registers
 from meterlake.plans.maintenance import day_cache, readings, upgrade
 from meterlake.plans.quality import panel
 from meterlake.sources.daily_csv import profile_files
 from meterlake.sources.probe_log import log_events
 from meterlake.sources.store import Store
-from meterlake.sources.text_files import read_lines
+from meterlake.sources.text_files import CSV_OPTIONS, read_lines
 from meterlake.streaming import arrivals, collectors, ingest, power, runner, running_bills
 
 STREAM_JOBS = {
@@ -36,6 +38,30 @@ STREAM_JOBS = {
         running_bills.MONTH_TO_DATE,
     )
 }
+# The tables without partitions that gain a folder with every batch.
+APPENDED_TABLES = (
+    tables.GATEWAYS,
+    tables.EXEC_LOGS,
+    loader.REJECTED_ROWS,
+    posted.POST_RECEIPTS,
+    files.RECONCILED_DAYS,
+    requests.REFUSED_REQUESTS,
+    corrections.CORRECTIONS,
+    day_cache.CACHED_DAYS,
+    ingest.INSERTED_LINES,
+    arrivals.LATE_READINGS,
+)
+
+
+def _amounts(assignments: list[str]) -> dict[str, Decimal]:
+    """Prices and fees from texts such as ``p1_price=0.21``."""
+    amounts = {}
+    for text in assignments:
+        name, _, value = text.partition("=")
+        if name not in tables.PRICES | tables.FEES or not re.fullmatch(r"-?\d+(\.\d+)?", value):
+            raise ValueError(f"expected a price or fee such as p1_price=0.21, got {text}")
+        amounts[name] = Decimal(value)
+    return amounts
 
 
 def init(spark: SparkSession, root: str, seed: str | None = None) -> None:
@@ -95,6 +121,13 @@ def build_posts(store: Store, logs: str, folder: str, into: str) -> DataFrame:
     return collector.write_run_posts(log_lines, csv_lines, store.read(tables.COLLECTORS), into)
 
 
+def import_collectors(store: Store, file: str) -> DataFrame:
+    """Save the collectors of a CSV file with a header, and register the gateways that they poll."""
+    schema = tables.COLLECTORS.schema
+    reader = store.spark.read.options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")
+    return topology.declare_collectors(store, reader.csv(file, schema))
+
+
 def reseed(store: Store, mappings: str, clear_readings: bool = False) -> DataFrame:
     """Replace the meters by a grid over the store's gateways, overlaid with topology files."""
     lines = read_lines(store.spark, mappings)
@@ -121,6 +154,25 @@ def save_prices(store: Store, raw: Store) -> DataFrame:
     return requests.save_prices(store, raw.read(tables.ADMIN_REQUESTS))
 
 
+def set_meter(store: Store, meter_id: int, changes: str) -> DataFrame:
+    """Change the fields of one meter that a JSON object names."""
+    request = requests.single_request(store.spark, "edit_meter", changes, meter_id)
+    meters = requests.edit_meters(store, request)
+    if refusal := requests.refusal_of(store, request):
+        raise ValueError(f"the edit was refused: {refusal}")
+    return meters.where(F.col("meter_id") == meter_id)
+
+
+def set_prices(store: Store, year: int, month: int, prices: list[str]) -> DataFrame:
+    """Save one month's prices and fees, such as p1_price=0.21; those left out become 0."""
+    body = json.dumps(_amounts(prices), default=float)
+    request = requests.single_request(store.spark, "save_pricing", body, year=year, month=month)
+    months = requests.save_prices(store, request)
+    if refusal := requests.refusal_of(store, request):
+        raise ValueError(f"the prices were refused: {refusal}")
+    return months
+
+
 def validate(store: Store, start: datetime, end: datetime) -> DataFrame:
     """Run the pre-billing checks and store their findings."""
     return panel.validate(store, start, end)
@@ -146,7 +198,7 @@ def print_invoices(
 ) -> DataFrame:
     """Write a month's HTML invoices; prices such as p1_price=0.21 override the saved ones."""
     first_day = first_of_month(year, month)
-    overrides = {name: Decimal(value) for name, value in (text.split("=") for text in prices or [])}
+    overrides = _amounts(prices or [])
     pricing = invoices.price_list(store.read(tables.INVOICE_PRICING), first_day, overrides)
     polls, meters = store.read_all(tables.READINGS, tables.METERS)
     if meter_ids:
@@ -188,13 +240,21 @@ def publish(store: Store, days: list[date] | None = None) -> DataFrame:
     return readings.publish_by_day(store, days)
 
 
+def compact(store: Store) -> None:
+    """Merge the small files of the log tables, and print the folders that are no longer used."""
+    for table in APPENDED_TABLES:
+        store.compact(table)
+    for folder in store.unused_folders():
+        print(folder)
+
+
 def upgrade_readings(store: Store, folders: list[str]) -> DataFrame:
     """Make Parquet folders in older layouts the store's readings."""
     return readings.manifest(upgrade.upgrade_readings(store, folders))
 
 
-def stream(store: Store, job: str, landing: str, drain: bool = False) -> None:
-    """Run a stream job on a landing folder, every 15 minutes or until it is drained."""
+def stream(store: Store, job: str, landing: str, drain: bool = False, text: bool = False) -> None:
+    """Run a stream job on a folder of Parquet or text files, every 15 minutes or until drained."""
     if job not in STREAM_JOBS:
         raise ValueError(f"the stream jobs are {', '.join(STREAM_JOBS)}")
-    runner.start(STREAM_JOBS[job], store, landing, drain).awaitTermination()
+    runner.start(STREAM_JOBS[job], store, landing, drain, text).awaitTermination()

@@ -43,7 +43,8 @@ def number(text: str, kind: str) -> str:
 
 def iso_time(text: str) -> str:
     clock = rf"regexp_replace({text}, '(Z|[+-]\d\d:\d\d)$', '')"
-    return f"CASE WHEN regexp_full_match({text}, '{ISO_TIME}') THEN TRY_CAST({clock} AS TIMESTAMP) END"
+    is_iso = f"regexp_full_match({text}, '{ISO_TIME}')"
+    return f"CASE WHEN {is_iso} THEN TRY_CAST({clock} AS TIMESTAMP) END"
 
 
 def endpoint(gateway: str) -> str:
@@ -62,7 +63,8 @@ def csv_fields(line: str) -> str:
 
 def json_of(text: str, kind: str) -> str:
     """The text as JSON if it is a complete 'OBJECT' or 'ARRAY'."""
-    return f"CASE WHEN json_type(TRY_CAST({text} AS JSON)) = '{kind}' THEN TRY_CAST({text} AS JSON) END"
+    parsed = f"TRY_CAST({text} AS JSON)"
+    return f"CASE WHEN json_type({parsed}) = '{kind}' THEN {parsed} END"
 
 
 def json_number(document: str, key: str, kind: str) -> str:

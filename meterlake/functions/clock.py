@@ -17,7 +17,6 @@ HOUR = 3_600
 DAY = 86_400
 
 _EPOCH = datetime(1970, 1, 1)
-_SECONDS_BEFORE_EPOCH = int((_EPOCH - datetime.min).total_seconds())
 
 
 def instant(moment: date) -> Column:
@@ -32,8 +31,10 @@ def duration(seconds: Column | int) -> Column:
 
 def epoch_seconds(ts: ColumnOrName) -> Column:
     """Whole seconds since 1970, rounded down."""
-    # Casting an interval cuts towards zero, so count from a moment before any timestamp.
-    return (as_column(ts) - instant(datetime.min)).cast("bigint") - _SECONDS_BEFORE_EPOCH
+    # unix_timestamp takes a zone-less value as it is, but it cuts the fraction towards zero.
+    ts, seconds = as_column(ts), F.unix_timestamp(ts)
+    rounded_up = (ts < instant(_EPOCH)) & (ts < from_epoch_seconds(seconds))
+    return seconds - rounded_up.cast("int")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
@@ -47,8 +48,11 @@ def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def floor_time(ts: ColumnOrName, seconds: int) -> Column:
-    """The start of the bucket of that many seconds in which ``ts`` falls."""
-    return from_epoch_seconds(F.floor(epoch_seconds(ts) / seconds) * seconds)
+    """The start of the bucket of that many seconds in which ``ts`` falls.
+
+    As with any tumbling window, a projection can hold only one, and rows without a time drop out.
+    """
+    return F.window(ts, f"{seconds} seconds")["start"]
 
 
 def local_seconds(utc_seconds: Column) -> Column:
@@ -90,7 +94,8 @@ def utc_day(ts: ColumnOrName = "ts_utc") -> Column:
 
 def year_and_month() -> list[Column]:
     """The columns ``bill_year`` and ``bill_month``, from the date ``billing_month``."""
-    return [F.year("billing_month").alias("bill_year"), F.month("billing_month").alias("bill_month")]
+    month = F.col("billing_month")
+    return [F.year(month).alias("bill_year"), F.month(month).alias("bill_month")]
 
 
 def billing_month() -> Column:

@@ -1,5 +1,7 @@
 """The Spanish six-period access tariff (3.0TD) as column expressions."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +66,12 @@ def tariff_period(day: ColumnOrName, hour: ColumnOrName) -> Column:
     return period
 
 
+@cache
+def _period_of_local_hour() -> Column:
+    """Built once: the expression takes about a thousand calls into the JVM."""
+    return tariff_period("local_date", "local_hour")
+
+
 def with_tariff(rows: DataFrame, ts: ColumnOrName = "ts_utc") -> DataFrame:
     """Add ``local_date``, ``local_hour``, ``billing_month`` and ``tariff_period`` of a UTC time."""
     seconds = F.col("_local_seconds")
@@ -78,7 +86,7 @@ def with_tariff(rows: DataFrame, ts: ColumnOrName = "ts_utc") -> DataFrame:
         .withColumns(
             {
                 "billing_month": F.trunc("local_date", "month"),
-                "tariff_period": tariff_period("local_date", "local_hour"),
+                "tariff_period": _period_of_local_hour(),
             }
         )
         .drop("_local_seconds")

@@ -78,6 +78,12 @@ def base_name(path: ColumnOrName) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def dated_name(pattern: str, day: ColumnOrName) -> Column:
+    """The pattern with its ``%s`` replaced by a date, or a time's date, as YYYYMMDD."""
+    iso_date = as_column(day).cast("date").cast("string")
+    return F.format_string(pattern, F.replace(iso_date, F.lit("-")))
+
+
 def csv_fields(line: ColumnOrName) -> Column:
     """The fields of one CSV line, unquoted and trimmed.
 

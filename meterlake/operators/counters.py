@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.operators.series import SLICE, opens_slice, predecessor, sliced_by_time
+from meterlake.operators.series import SLICE, closes_slice, opens_slice, predecessor, sliced_by_time
 from meterlake.tables import READING_ORDER
 
-SUMMARY_SCHEMA = """opens boolean,
-    edge struct<ts_utc: timestamp_ntz, reading_id: bigint, kwh_import: decimal(14,2)>,
-    counters bigint, steps bigint, falls bigint, rise decimal(25,2), last_step_ts timestamp_ntz"""
+EDGE_TYPE = "struct<ts_utc: timestamp_ntz, reading_id: bigint, kwh_import: decimal(14,2)>"
+SUMMARY_SCHEMA = f"""opens boolean, edge {EDGE_TYPE}, counters bigint, steps bigint, falls bigint,
+    rise decimal(25,2), last_step_ts timestamp_ntz"""
 
 _EDGE_FIELDS = [*READING_ORDER, "kwh_import"]
 
@@ -30,7 +30,11 @@ def _step_aggregates(step: Column, ts: Column) -> dict[str, Column]:
 
 
 def slice_summaries(
-    readings: DataFrame, keys: Sequence[str], by: Sequence[str], day: str | None = None
+    readings: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str],
+    day: str | None = None,
+    first_instant_once: bool = False,
 ) -> DataFrame:
     """Reduce each slice of a series to its edge readings and the totals between them.
 
@@ -41,8 +45,8 @@ def slice_summaries(
     marked = sliced_by_time(readings, keys, day).withColumns(
         {
             "_step": F.col("kwh_import") - F.lag("kwh_import").over(window),
-            "opens": opens_slice(window),
-            "_closes": F.lead("ts_utc").over(window).isNull(),
+            "opens": opens_slice(window, first_instant_once),
+            "_closes": closes_slice(window),
         }
     )
     at_edge = F.col("opens") | F.col("_closes")
@@ -91,5 +95,5 @@ def step_totals(
     and the structs ``first`` and ``last``. Over any whole ``day`` or longer stretch, the least
     ``first`` and the greatest ``last`` are the series' first and last reading there.
     """
-    summaries = slice_summaries(readings, keys, by, day)
+    summaries = slice_summaries(readings, keys, by, day, first_instant_once)
     return joined_summaries(summaries, keys, by, first_instant_once)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.sizing import fits_broadcast
+from meterlake.operators.sizing import broadcast_limit, estimated_bytes, measured_bytes
+from meterlake.session import checkpointed
 
-SALTS = 64
+MIN_SALTS, MAX_SALTS = 4, 64
 
 
 def lookup(
@@ -19,12 +20,20 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to a dimension with few rows per key (inner, left, semi or anti).
 
-    A dimension within the broadcast limit is broadcast. A larger one is copied once per salt,
-    and the facts of a key are dealt over the copies by a hash of ``spread_by``, so a hot key is
-    joined by many tasks. Adaptive execution splits further where a salt is still too large.
+    A dimension within the broadcast limit is broadcast; where the optimizer's estimate cannot
+    show that, the dimension is computed and measured. A larger one is copied once per salt, and
+    the facts of a key are dealt over the copies by a hash of ``spread_by``, so a hot key is joined
+    by many tasks. Adaptive execution splits further where a salt is still too large.
     """
-    if fits_broadcast(dimension):
+    limit, size = broadcast_limit(facts.sparkSession), estimated_bytes(dimension)
+    if 0 <= limit < size:
+        dimension = checkpointed(dimension)
+        size = measured_bytes(dimension)
+    if size <= limit:
         return facts.join(F.broadcast(dimension), list(on), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+    # The copies of the dimension should not outweigh the facts.
+    salts = min(max(estimated_bytes(facts) // max(size, 1), MIN_SALTS), MAX_SALTS)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -15,7 +15,9 @@ _POSITION_BITS = 33
 _MAX_ID_SPAN = 1 << 40
 
 
-def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
+def numbered(
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1
+) -> DataFrame:
     """Number the rows consecutively in a total ``order``, as the bigint column ``name``.
 
     The rows are range-sorted and checkpointed, which fixes each one's place even if tasks run

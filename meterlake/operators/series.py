@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterlake.functions import ColumnOrName, as_column, clock
-from meterlake.operators.sizing import estimated_bytes
+from meterlake.operators.sizing import estimated_bytes, shuffle_partitions
+from meterlake.session import checkpointed
 from meterlake.tables import READING_ORDER
 
 SLICE = "_slice"
@@ -20,6 +21,8 @@ DEFAULT_SLICE_ROWS = 2_000_000
 
 _BYTES_PER_ROW = 16
 _MAX_PARTS = 1 << 20
+# Enough to estimate the size of a full slice within a few percent.
+_SAMPLED_ROWS_PER_SLICE = 1000
 # Bounds the broadcast list of cells to split. Further cells stay whole, which is still exact.
 _MAX_CROWDED_CELLS = 200_000
 
@@ -28,6 +31,28 @@ def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def _crowded_cells(rows: DataFrame, position: Column, slice_rows: int) -> DataFrame:
+    """Each ``_cell`` that is too large for a slice, with the ranges into which to divide it.
+
+    A sample is enough, since where a series is cut changes no result.
+    """
+    share = min(_SAMPLED_ROWS_PER_SLICE / slice_rows, 1.0)
+    parts = F.least(F.ceil(F.count("*") / (share * slice_rows)), F.lit(_MAX_PARTS))
+    return checkpointed(
+        rows.select("_cell", position.alias("position"))
+        .sample(share, seed=0)
+        .groupBy("_cell")
+        .agg(
+            parts.alias("_parts"),
+            F.min("position").alias("_from"),
+            (_quotient(F.max("position") - F.min("position"), parts) + 1).alias("_width"),
+        )
+        .where(F.col("_parts") > 1)
+        .orderBy(F.desc("_parts"))
+        .limit(_MAX_CROWDED_CELLS)
+    )
+
+
 def sliced(
     rows: DataFrame,
     keys: Sequence[str],
@@ -38,41 +63,38 @@ def sliced(
     """Add the column `SLICE`, which never decreases along a series.
 
     ``position`` and the coarser ``cell`` are whole numbers that never decrease along the series.
-    A cell with more than ``slice_rows`` rows of one key is divided into equal ranges of
-    ``position``. Finding such cells takes a counting pass, which a small input is spared.
+    A cell with more than about ``slice_rows`` rows of one key is divided into equal ranges of
+    ``position``. Finding such cells takes a pass of its own, which a small input is spared.
     """
-    limit = slice_rows or int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, "0"))
-    limit = limit or DEFAULT_SLICE_ROWS
+    if slice_rows is None:
+        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     whole_cells = rows.withColumn(SLICE, cell.cast("bigint") * _MAX_PARTS)
-    if estimated_bytes(rows) <= limit * _BYTES_PER_ROW:
+    if estimated_bytes(rows) <= slice_rows * _BYTES_PER_ROW:
         return whole_cells
 
-    whole_cells = whole_cells.withColumn("_cell", F.xxhash64(*keys, SLICE))
-    parts = F.least(F.ceil(F.col("rows") / limit), F.lit(_MAX_PARTS))
-    crowded = (
-        whole_cells.groupBy("_cell")
-        .agg(
-            F.count("*").alias("rows"),
-            F.min(position).alias("_from"),
-            F.max(position).alias("_to"),
-        )
-        .where(F.col("rows") > limit)
-        .orderBy(F.desc("rows"), "_cell")
-        .limit(_MAX_CROWDED_CELLS)
-        .select("_cell", "_from", (_quotient(F.expr("_to - _from"), parts) + 1).alias("_width"))
-    )
-    part = F.coalesce(_quotient(position - F.col("_from"), F.col("_width")), F.lit(0))
+    named_cells = whole_cells.withColumn("_cell", F.xxhash64(*keys, SLICE))
+    crowded = _crowded_cells(named_cells, position, slice_rows)
+    if crowded.isEmpty():
+        return whole_cells
+    # Rows of other cells get part 0, and those beyond the sampled range join the nearest part.
+    part = _quotient(position - F.col("_from"), F.col("_width"))
+    part = F.greatest(F.least(part, F.col("_parts") - 1), F.lit(0))
     return (
-        whole_cells.join(F.broadcast(crowded), "_cell", "left")
+        named_cells.join(F.broadcast(crowded), "_cell", "left")
         .withColumn(SLICE, F.col(SLICE) + part)
-        .drop("_cell", "_from", "_width")
+        .drop(*crowded.columns)
     )
 
 
 def sliced_by_time(
     rows: DataFrame, keys: Sequence[str], day: ColumnOrName | None = None
 ) -> DataFrame:
-    """Slices along ``ts_utc`` that never cross the end of a ``day`` (by default the UTC day)."""
+    """Slices along ``ts_utc`` that never cross the end of a ``day`` (by default the UTC day).
+
+    Rows that have slices keep them, so a chain of operations can slice its input once.
+    """
+    if SLICE in rows.columns:
+        return rows
     day = clock.utc_day() if day is None else as_column(day)
     return sliced(rows, keys, F.unix_date(day), clock.epoch_seconds("ts_utc"))
 
@@ -80,20 +102,31 @@ def sliced_by_time(
 def sliced_by_arrival(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Slices along ``reading_id``, a few for each shuffle partition. Null ids come first."""
     lowest, highest = rows.agg(F.min("reading_id"), F.max("reading_id")).first()
-    cells = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = 4 * shuffle_partitions(rows.sparkSession)
     width = ((highest or 0) - (lowest or 0)) // cells + 1
     position = F.coalesce(F.col("reading_id") - (lowest or 0), F.lit(0))
     return sliced(rows, keys, _quotient(position, F.lit(width)), position)
 
 
-def opens_slice(window: WindowSpec) -> Column:
-    """Whether a row's predecessor is settled only once the slices meet.
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    That is so for the rows at a slice's first instant and for the one after them: the slice may
-    continue an earlier one, or it may be where the series begins.
+
+def opens_slice(window: WindowSpec, first_instant_once: bool) -> Column:
+    """Whether a row's `predecessor` is settled only once the slices meet.
+
+    That is so for a slice's first row. With ``first_instant_once`` it is so for all rows at the
+    slice's first instant and for the one after them, as the series may begin there.
     """
     before = F.lag("ts_utc").over(window)
-    return before.isNull() | (before == F.first("ts_utc").over(window))
+    if not first_instant_once:
+        return before.isNull()
+    return before.isNull() | (before == F.first("ts_utc").over(_so_far(window)))
+
+
+def closes_slice(window: WindowSpec) -> Column:
+    """Whether a row is the last of its slice."""
+    return F.lead("ts_utc").over(window).isNull()
 
 
 def predecessor(point: Column, window: WindowSpec, first_instant_once: bool) -> Column:
@@ -105,7 +138,7 @@ def predecessor(point: Column, window: WindowSpec, first_instant_once: bool) ->
     before = F.lag(point).over(window)
     if not first_instant_once:
         return before
-    opening = F.first(point, ignorenulls=True).over(window)
+    opening = F.first(point, ignorenulls=True).over(_so_far(window))
     base = F.when(before["ts_utc"] == opening["ts_utc"], opening).otherwise(before)
     return F.when(point["ts_utc"] > opening["ts_utc"], base)
 
@@ -117,22 +150,23 @@ def with_previous(
     first_instant_once: bool = False,
 ) -> DataFrame:
     """Add the struct ``previous``: ``ts_utc`` and ``columns`` of the series' reading before."""
-    point = F.struct("ts_utc", *columns)
+    fields = ["ts_utc", *columns]
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*READING_ORDER)
+    # Lagging plain columns, not a struct, lets both halves of the union read the same shuffle.
     marked = sliced_by_time(rows, keys).withColumns(
         {
-            "previous": F.lag(point).over(in_slice),
-            "_opens": opens_slice(in_slice),
-            "_closes": F.lead("ts_utc").over(in_slice).isNull(),
+            "previous": F.struct(*(F.lag(name).over(in_slice).alias(name) for name in fields)),
+            "_opens": opens_slice(in_slice, first_instant_once),
+            "_closes": closes_slice(in_slice),
         }
     )
     across_slices = Window.partitionBy(*keys).orderBy(*READING_ORDER)
     openings = (
         marked.where("_opens OR _closes")
-        .withColumn("previous", predecessor(point, across_slices, first_instant_once))
+        .withColumn("previous", predecessor(F.struct(*fields), across_slices, first_instant_once))
         .where("_opens")
     )
-    return marked.where("NOT _opens").unionByName(openings).drop(SLICE, "_opens", "_closes")
+    return marked.where("NOT _opens").unionByName(openings).select(*rows.columns, "previous")
 
 
 def with_max_so_far(

@@ -1,20 +1,34 @@
 """Size checks that choose between a cheap plan and one that holds at any scale."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SPLIT_BYTES = 8 << 20
 _TINY_BYTES = 64 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, as ``explain("cost")`` shows it. It runs no job."""
+    """The optimizer's size estimate, as ``explain("cost")`` shows it. It runs no job.
+
+    It follows the file sizes for a scan, but is far too high after a join or an aggregation.
+    """
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+def measured_bytes(rows: DataFrame) -> int:
+    """About the memory that ``rows`` take, from a pass over them: their text and a word a field."""
+    width = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
+    return rows.agg(F.sum(width)).first()[0] or 0
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if it is off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's ``spark.sql.shuffle.partitions``."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread_for_parsing(rows: DataFrame) -> DataFrame:
@@ -26,3 +40,11 @@ def spread_for_parsing(rows: DataFrame) -> DataFrame:
     if rows.isStreaming or not _TINY_BYTES < estimated_bytes(rows) < cores * _SPLIT_BYTES:
         return rows
     return rows.repartition(cores)
+
+
+def spread_for_expansion(rows: DataFrame) -> DataFrame:
+    """Deal out rows of which each is about to become many rows, or a long text.
+
+    Adaptive execution sizes partitions by what they hold now, and would leave that to few tasks.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession))

@@ -61,7 +61,8 @@ def _invoices(readings: str = "readings") -> str:
         GROUP BY ALL
     ), opened AS (
         SELECT *, (SELECT arg_max(end_kwh, e.month) FROM ends e
-                   WHERE e.meter_id = energy.meter_id AND e.month < energy.month) AS previous_end_kwh
+                   WHERE e.meter_id = energy.meter_id AND e.month < energy.month)
+                       AS previous_end_kwh
         FROM energy
     )
     SELECT *, coalesce(previous_end_kwh, first_kwh) AS baseline_kwh,
@@ -94,7 +95,8 @@ FROM ({INVOICES})
 """
 DAILY_BREAKDOWN_SQL = f"""
 WITH days AS (
-    SELECT meter_id, unnest(generate_series(month, last_day(month), INTERVAL 1 DAY))::DATE AS local_date
+    SELECT meter_id, unnest(generate_series(month, last_day(month), INTERVAL 1 DAY))::DATE
+               AS local_date
     FROM ({_billed()})
 ), sums AS (
     SELECT meter_id, local_date, {_KWH_SUMS}
@@ -146,7 +148,8 @@ def _quoted(name: str) -> str:
 QUOTES_SQL = f"""
 WITH asked AS (
     SELECT request_id, meter_id, {json_of("body", "OBJECT")} AS doc, CASE
-               WHEN is_active IS NULL THEN 'meter_not_found' WHEN is_active = 0 THEN 'meter_inactive'
+               WHEN is_active IS NULL THEN 'meter_not_found'
+               WHEN is_active = 0 THEN 'meter_inactive'
                WHEN bill_year BETWEEN 1 AND 9998 AND bill_month BETWEEN 1 AND 12 THEN 'ok'
                ELSE 'bad_month' END AS outcome,
            CASE WHEN outcome = 'ok' THEN make_date(bill_year, bill_month, 1) END AS month
@@ -157,8 +160,10 @@ WITH asked AS (
 ), amounts AS (
     SELECT request_id, round({each_period("p#_kwh", " + ")}, 3) AS energy_kwh,
            {each_period(f"round(p#_kwh * {_quoted('p#_price')}, 2)", " + ")} AS energy_cost,
-           round(energy_cost + {_quoted("capacity_fee")} + {_quoted("admin_fee")}, 2) AS invoice_total,
-           coalesce({each_period("round(p#_kwh * p#_price, 2)", " + ")} + capacity_fee + admin_fee, 0)
+           round(energy_cost + {_quoted("capacity_fee")} + {_quoted("admin_fee")}, 2)
+               AS invoice_total,
+           coalesce({each_period("round(p#_kwh * p#_price, 2)", " + ")} + capacity_fee + admin_fee,
+           0)
                AS saved_total
     FROM energy LEFT JOIN ({_PRICING}) USING (month)
 )
@@ -168,7 +173,8 @@ FROM asked LEFT JOIN amounts USING (request_id)
 CORRECTIONS_SQL = f"""
 WITH backfilled AS (
     SELECT meter_id, reading_id, ts_utc, kwh_import FROM readings UNION ALL
-    SELECT meter_id, line_id + (SELECT coalesce(max(reading_id), 0) FROM readings), ts_utc, kwh_import
+    SELECT meter_id, line_id + (SELECT coalesce(max(reading_id), 0) FROM readings), ts_utc,
+           kwh_import
     FROM ({INSERTED_HISTORY_ROWS})
 ), compared AS (
     SELECT meter_id, month, round(o.periods_kwh, 3) AS old_kwh, round(n.periods_kwh, 3) AS new_kwh,
@@ -176,7 +182,8 @@ WITH backfilled AS (
            new_total - coalesce(old_total, 0) AS correction_eur
     FROM ({_invoices("backfilled")}) n LEFT JOIN ({INVOICES}) o USING (meter_id, month)
 )
-SELECT meter_id, {YEAR_AND_MONTH}, {doubles("old_kwh, new_kwh, old_total, new_total, correction_eur")}
+SELECT meter_id, {YEAR_AND_MONTH},
+       {doubles("old_kwh, new_kwh, old_total, new_total, correction_eur")}
 FROM compared WHERE old_kwh IS DISTINCT FROM new_kwh OR old_total <> new_total
 """
 
@@ -228,7 +235,8 @@ SELECT *, energy_eur + capacity_eur + admin_eur + excess_eur AS total_eur FROM s
 """
 MONTH_CLOSE_SQL = f"""
 WITH slots AS ({_SLOT_MONTHS}), before AS (
-    SELECT collector, slot_code, (month + INTERVAL 1 MONTH)::DATE AS month, end_kwh AS previous_end_kwh
+    SELECT collector, slot_code, (month + INTERVAL 1 MONTH)::DATE AS month,
+           end_kwh AS previous_end_kwh
     FROM slots
 )
 SELECT collector, slot_code, {YEAR_AND_MONTH},
@@ -242,7 +250,8 @@ FROM slots LEFT JOIN before USING (collector, slot_code, month)
 
 TARIFF_CALENDAR_SQL = f"""
 WITH counts AS (
-    SELECT date_trunc('hour', {local("ts_utc")}) AS local_ts, count(*) AS n FROM readings GROUP BY ALL
+    SELECT date_trunc('hour', {local("ts_utc")}) AS local_ts, count(*) AS n
+    FROM readings GROUP BY ALL
 ), hours AS (
     SELECT unnest(range(start, start + INTERVAL 1 YEAR, INTERVAL 1 HOUR)) AS local_ts
     FROM (SELECT DISTINCT date_trunc('year', local_ts)::TIMESTAMP AS start FROM counts)
@@ -278,7 +287,8 @@ WITH units AS (
 SELECT gateway_id, {YEAR_AND_MONTH}, {tariff_period("local_ts")} AS tariff_period,
        demand::DOUBLE AS peak_kw, bucket AS peak_bucket, charging_units
 FROM quarters
-QUALIFY row_number() OVER (PARTITION BY gateway_id, month, tariff_period ORDER BY demand DESC, bucket) = 1
+QUALIFY row_number() OVER (PARTITION BY gateway_id, month, tariff_period ORDER BY demand DESC,
+bucket) = 1
 """
 PRORATED_ENERGY_SQL = f"""
 WITH steps AS (SELECT * FROM ({DELTAS}) WHERE delta_kwh <> 0), hours AS (

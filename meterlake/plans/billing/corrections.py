@@ -22,7 +22,9 @@ CORRECTIONS = Table(
 def rebill(store: Store) -> DataFrame:
     """Bill all months again, upsert the invoices that changed and record one correction each."""
     issued = store.read(INVOICES).select(
-        *METER_MONTH, F.col("periods_kwh").alias("old_kwh"), F.col("invoice_total").alias("old_total")
+        *METER_MONTH,
+        F.col("periods_kwh").alias("old_kwh"),
+        F.col("invoice_total").alias("old_total"),
     )
     changed = checkpointed(
         invoices(*store.read_all(READINGS, METERS, INVOICE_PRICING))

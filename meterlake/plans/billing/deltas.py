@@ -30,19 +30,21 @@ def meter_counters(readings: DataFrame, *columns: str) -> DataFrame:
     return readings.where(has_counter).select(*METER, *READING_ORDER, "kwh_import", *columns)
 
 
-def billable_steps(readings: DataFrame, meters: DataFrame, *columns: str) -> DataFrame:
-    """One row per step of zero or more, with ``previous_ts`` and the exact ``delta_kwh``."""
+def counter_steps(readings: DataFrame, *columns: str) -> DataFrame:
+    """`meter_counters` with their ``previous_ts`` and ``step``, both null where there is none."""
     counters = meter_counters(readings, *columns)
-    paired = with_previous(counters, METER, ["kwh_import"], first_instant_once=True)
-    step = F.col("kwh_import") - F.col("previous.kwh_import")
-    steps = lookup(paired.where(step >= 0), meters.select(*METER, "multiplier"), METER, "inner")
-    return steps.select(
-        "reading_id",
-        "meter_id",
+    return with_previous(counters, METER, ["kwh_import"], first_instant_once=True).select(
+        *counters.columns,
         F.col("previous.ts_utc").alias("previous_ts"),
-        "ts_utc",
-        metered_energy(step).alias("delta_kwh"),
-        *columns,
+        (F.col("kwh_import") - F.col("previous.kwh_import")).alias("step"),
+    )
+
+
+def billable_steps(readings: DataFrame, meters: DataFrame) -> DataFrame:
+    """One row per step of zero or more, with ``previous_ts`` and the exact ``delta_kwh``."""
+    steps = counter_steps(readings).where(F.col("step") >= 0)
+    return lookup(steps, meters.select(*METER, "multiplier"), METER, "inner").select(
+        "reading_id", "meter_id", "previous_ts", "ts_utc", metered_energy("step").alias("delta_kwh")
     )
 
 
@@ -67,8 +69,8 @@ def counters_for_month(readings: DataFrame, month: date | None) -> DataFrame:
 
 def day_summaries(readings: DataFrame) -> DataFrame:
     """Each meter's counters reduced to a few rows per ``local_date`` and ``tariff_period``."""
-    counters = with_tariff(meter_counters(readings))
-    return slice_summaries(counters, METER, ["local_date", "tariff_period"], day="local_date")
+    counters, by = with_tariff(meter_counters(readings)), ["local_date", "tariff_period"]
+    return slice_summaries(counters, METER, by, day="local_date", first_instant_once=True)
 
 
 def rise_by_period(names: dict[str, str]) -> list[Column]:
@@ -86,8 +88,8 @@ def usage(summaries: DataFrame, per: str = "billing_month") -> DataFrame:
     return totals.groupBy(*METER, per).agg(
         *rise_by_period(RISE),
         *(F.sum(name).alias(name) for name in ("counters", "steps", "falls")),
-        F.min("first")["kwh_import"].alias("first_kwh"),
-        F.max("last")["kwh_import"].alias("end_kwh"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
         F.max("last_step_ts").alias("through_ts"),
     )
 

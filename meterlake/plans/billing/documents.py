@@ -10,6 +10,7 @@ from meterlake.functions import clock
 from meterlake.functions.amounts import or_zero, total
 from meterlake.functions.tariff import PERIODS
 from meterlake.functions.text import fixed_point, html_escaped, non_empty
+from meterlake.operators.sizing import spread_for_expansion
 from meterlake.plans.billing import invoices
 from meterlake.plans.billing.deltas import KWH, METER_MONTH
 from meterlake.session import checkpointed
@@ -58,7 +59,8 @@ def _each(array: str, render: Callable[[Column], Column]) -> Column:
 
 def _text(name: str) -> Column:
     """Text that people typed, made safe and kept on one line."""
-    return F.coalesce(F.regexp_replace(html_escaped(non_empty(name)), r"\p{Cntrl}", " "), F.lit("-"))
+    one_line = F.regexp_replace(html_escaped(non_empty(name)), r"\p{Cntrl}", " ")
+    return F.coalesce(one_line, F.lit("-"))
 
 
 def _figure(value: Column | str, places: int) -> Column:
@@ -143,7 +145,8 @@ def _article() -> Column:
 
 
 def _page(title: Column, body: Column | str) -> Column:
-    head = _element("head", "<meta charset='utf-8'>", _element("title", title), _element("style", _STYLE))
+    style = _element("style", _STYLE)
+    head = _element("head", "<meta charset='utf-8'>", _element("title", title), style)
     return F.concat(F.lit("<!DOCTYPE html>"), _element("html", head, _element("body", body)))
 
 
@@ -151,11 +154,12 @@ def rendered_invoices(
     readings: DataFrame, meters: DataFrame, pricing: DataFrame, month: date | None = None
 ) -> DataFrame:
     """Each invoice as an HTML ``article``, with its place ``list_no`` in the print order."""
+    day = F.struct("local_date", *KWH.values(), "total_kwh")
     days = (
         invoices.daily_breakdown(readings, meters, month)
         .groupBy("meter_id", F.trunc("local_date", "month").alias("billing_month"))
         .agg(
-            F.sort_array(F.collect_list(F.struct("local_date", *KWH.values(), "total_kwh"))).alias("days"),
+            F.sort_array(F.collect_list(day)).alias("days"),
             F.greatest(F.max("total_kwh"), F.lit(0)).cast("double").alias("highest_day_kwh"),
         )
     )
@@ -166,7 +170,7 @@ def rendered_invoices(
         .join(days, METER_MONTH)
         .join(invoices.print_order(meters).drop("slot_code", "owner_name"), "meter_id")
     )
-    return content.select(
+    return spread_for_expansion(content).select(
         *METER_MONTH, "list_no", "invoice_label", "invoice_total", _article().alias("article")
     )
 

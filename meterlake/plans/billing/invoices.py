@@ -11,6 +11,7 @@ from meterlake.functions import ColumnOrName, as_column, clock
 from meterlake.functions.amounts import metered_energy, multiplier, or_zero, total
 from meterlake.functions.tariff import PERIODS, period_columns, with_tariff
 from meterlake.operators.ordering import numbered
+from meterlake.operators.sizing import spread_for_expansion
 from meterlake.plans.billing import deltas
 from meterlake.plans.billing.deltas import KWH, METER_MONTH
 from meterlake.plans.dimensions import active_meters, shown_serial
@@ -36,7 +37,8 @@ INVOICES = Table("invoices", ddl(_INVOICE_COLUMNS), time_column="billing_month",
 def with_prices(rows: DataFrame, pricing: DataFrame) -> DataFrame:
     """Add the prices and fees of each row's ``billing_month``; an unpriced month has zeros."""
     # One row per calendar month, so this broadcast does not grow with the fleet.
-    saved = F.broadcast(pricing.select(clock.billing_month().alias("billing_month"), *PRICES, *FEES))
+    month = clock.billing_month().alias("billing_month")
+    saved = F.broadcast(pricing.select(month, *PRICES, *FEES))
     priced = rows.join(saved, "billing_month", "left")
     return priced.withColumns({name: or_zero(name) for name in FEES}).withColumns(
         {name: or_zero(name).cast(kind) for name, kind in PRICES.items()}
@@ -117,6 +119,7 @@ def invoice_energy(readings: DataFrame, meters: DataFrame, month: date | None =
     span = metered_energy(F.col("end_kwh") - F.col("baseline_kwh"))
     return (
         billed.join(used, METER_MONTH, "full")
+        .withColumns({"first_kwh": F.col("first.kwh_import"), "end_kwh": F.col("last.kwh_import")})
         .withColumn("previous_end_kwh", F.last("end_kwh", ignorenulls=True).over(earlier_months))
         .where("is_billed")
         .withColumn("baseline_kwh", F.coalesce("previous_end_kwh", "first_kwh"))
@@ -152,12 +155,13 @@ def _power_extremes(readings: DataFrame, month: date | None) -> DataFrame:
     powered = readings.where(F.col("meter_id").isNotNull() & F.col("power_kw").isNotNull())
     if month is not None:
         powered = powered.where(clock.in_local_month(month))
+    by_period = F.map_from_entries(F.collect_list(F.struct("tariff_period", "extremes")))
     return (
         with_tariff(powered)
         .groupBy(*METER_MONTH, "tariff_period")
         .agg(F.array(F.min("power_kw"), F.max("power_kw")).alias("extremes"))
         .groupBy(*METER_MONTH)
-        .agg(F.map_from_entries(F.collect_list(F.struct("tariff_period", "extremes"))).alias("power"))
+        .agg(by_period.alias("power"))
     )
 
 
@@ -195,7 +199,7 @@ def daily_breakdown(readings: DataFrame, meters: DataFrame, month: date | None =
     summaries = deltas.day_summaries(deltas.counters_for_month(readings, month))
     days = F.sequence("billing_month", F.last_day("billing_month"))
     return (
-        _meter_months(readings, meters, month)
+        spread_for_expansion(_meter_months(readings, meters, month))
         .withColumn("local_date", F.explode(days))
         .join(deltas.usage(summaries, per="local_date"), ["meter_id", "local_date"], "left")
         .transform(deltas.with_energy)

@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.functions import clock
 from meterlake.functions.amounts import as_report
 from meterlake.functions.tariff import with_tariff
-from meterlake.plans.billing import analysis, corrections, deltas, documents, invoices, quotes, slots
+from meterlake.plans.billing import (
+    analysis,
+    corrections,
+    deltas,
+    documents,
+    invoices,
+    quotes,
+    slots,
+)
 from meterlake.session import scratch_folder
 from meterlake.sources.store import Store
 from meterlake.tables import (

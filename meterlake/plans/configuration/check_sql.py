@@ -31,7 +31,8 @@ SELECT line_id, meter_id AS stored_meter_id, t.device_uid,
        coalesce(t.slot_code, m.slot_code) AS slot_code,
        coalesce(t.description, m.description) AS description, coalesce(t.phase, m.phase) AS phase,
        coalesce(t.status, m.status, CASE WHEN meter_id IS NULL THEN 'Activo' END) AS status,
-       coalesce(t.multiplier, m.multiplier, CASE WHEN meter_id IS NULL THEN 1 END)::DOUBLE AS multiplier,
+       coalesce(t.multiplier, m.multiplier, CASE WHEN meter_id IS NULL THEN 1 END)::DOUBLE
+           AS multiplier,
        coalesce(t.owner_name, m.owner_name) AS owner_name,
        coalesce(t.parking_slot, m.parking_slot) AS parking_slot,
        coalesce(t.is_active, m.is_active, 1) AS is_active
@@ -73,12 +74,14 @@ GROUP BY meter_id, gateway_id, unit_id
 _AMOUNTS = {f"p{number}_price": "DECIMAL(12,6)" for number in NUMBERS}
 _AMOUNTS |= dict.fromkeys(["capacity_fee", "admin_fee"], "DECIMAL(12,2)")
 _SAVED_AMOUNTS = ", ".join(
-    f"CASE WHEN json_exists(doc, '$.{name}') THEN {json_number('doc', name, kind)} ELSE 0 END AS {name}"
+    f"""CASE WHEN json_exists(doc, '$.{name}') THEN {json_number("doc", name, kind)}
+        ELSE 0 END AS {name}"""
     for name, kind in _AMOUNTS.items()
 )
 SAVED_PRICES_SQL = f"""
 WITH saved AS (
-    FROM (SELECT request_id, bill_year, bill_month, {_SAVED_AMOUNTS} FROM ({_requests("save_pricing")}))
+    FROM (SELECT request_id, bill_year, bill_month, {_SAVED_AMOUNTS}
+    FROM ({_requests("save_pricing")}))
     WHERE bill_month BETWEEN 1 AND 12 AND COLUMNS(*) IS NOT NULL
     QUALIFY request_id = max(request_id) OVER (PARTITION BY bill_year, bill_month)
 )

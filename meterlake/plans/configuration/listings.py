@@ -45,7 +45,7 @@ def meters_by_address(gateways: DataFrame, meters: DataFrame) -> DataFrame:
 
 
 def export_match_keys(gateways: DataFrame, meters: DataFrame, folder: str) -> DataFrame:
-    """Write each address's newest meter into a new folder, in the layout that slot billing reads."""
+    """Write each address's newest meter into a new folder, as slot billing reads mappings."""
     details = ["slot_code", "description", "status"]
     rows = (
         current_meters(meters.withColumn("id", F.col("meter_id")), "id", *details)

@@ -3,9 +3,12 @@
 A request is accepted or refused whole. Refused ones are kept with their reason.
 """
 
-from pyspark.sql import Column, DataFrame
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions import clock
 from meterlake.functions.amounts import or_zero
 from meterlake.functions.json_values import json_number, json_object, json_text, json_type, member
 from meterlake.operators.joins import lookup
@@ -17,15 +20,44 @@ from meterlake.tables import FEES, INVOICE_PRICING, METERS, MULTIPLIER_TYPE, PRI
 
 REFUSED_REQUESTS = Table(
     "refused_requests",
-    "request_id bigint, received_at timestamp_ntz, request_kind string, refusal string, body string",
+    """request_id bigint, received_at timestamp_ntz, request_kind string, refusal string,
+    body string""",
 )
 
 TEXT_FIELDS = ("slot_code", "description", "phase", "status", "owner_name", "parking_slot")
+EDITABLE_FIELDS = (*TEXT_FIELDS, "multiplier", "is_active")
 
 _AMOUNTS = PRICES | FEES
 _MONTH = ["bill_year", "bill_month"]
 
 
+def single_request(
+    spark: SparkSession,
+    kind: str,
+    body: str,
+    meter_id: int | None = None,
+    year: int | None = None,
+    month: int | None = None,
+) -> DataFrame:
+    """A request that an operator makes right now, with the time in microseconds as its id."""
+    now = datetime.now(UTC)
+    return spark.range(1).select(
+        F.lit(int(now.timestamp() * 1e6)).alias("request_id"),
+        clock.instant(now.replace(tzinfo=None)).alias("received_at"),
+        F.lit(kind).alias("request_kind"),
+        F.lit(meter_id).cast("bigint").alias("meter_id"),
+        F.lit(year).cast("int").alias("bill_year"),
+        F.lit(month).cast("int").alias("bill_month"),
+        F.lit(body).alias("body"),
+    )
+
+
+def refusal_of(store: Store, request: DataFrame) -> str | None:
+    """Why a `single_request` that was applied has been refused, or None if it was accepted."""
+    refused = store.read(REFUSED_REQUESTS).join(request, "request_id", "left_semi").first()
+    return refused.refusal if refused else None
+
+
 def _of_kind(requests: DataFrame, kind: str) -> DataFrame:
     return requests.where(F.col("request_kind") == kind).withColumn("fields", json_object("body"))
 
@@ -48,48 +80,47 @@ def _edited_value(name: str) -> Column:
     return F.when(json_type(value) == "string", json_text(value))
 
 
+def _accepted_edits(store: Store, requests: DataFrame) -> DataFrame:
+    """The valid edits. A field that one names is a struct with its new value, even if null."""
+    known = store.read(METERS).select("meter_id", F.lit(True).alias("is_known"))
+    edits = lookup(_of_kind(requests, "edit_meter"), known, ["meter_id"], spread_by=["request_id"])
+    changes = {}
+    refusals = [
+        ("unknown_meter", F.col("is_known").isNull()),
+        ("unreadable_body", F.col("fields").isNull()),
+    ]
+    for name in EDITABLE_FIELDS:
+        given = member("fields", name)
+        changes[name] = F.when(given.isNotNull(), F.struct(_edited_value(name).alias("to")))
+        refusals.append((f"bad_{name}", F.col(name)["to"].isNull() & (json_type(given) != "null")))
+    return _accepted(store, edits.withColumns(changes), *refusals)
+
+
+def _with_edits(meters: DataFrame, edits: DataFrame) -> DataFrame:
+    """Give each field the value from the last edit that names it."""
+    last_changes, final_values = [], {}
+    for name in EDITABLE_FIELDS:
+        naming_request = F.when(F.col(name).isNotNull(), F.col("request_id"))
+        last_changes.append(F.max_by(name, naming_request).alias(f"new_{name}"))
+        change = F.col(f"new_{name}")
+        final_values[name] = F.when(change.isNull(), F.col(name)).otherwise(change["to"])
+    latest = edits.groupBy("meter_id").agg(F.count("*").alias("edits_applied"), *last_changes)
+    return (
+        meters.join(latest, "meter_id", "left")
+        .withColumns(final_values)
+        .select(*meters.columns, "edits_applied")
+        .fillna({"is_active": 0, "edits_applied": 0})
+    )
+
+
 def edit_meters(store: Store, requests: DataFrame) -> DataFrame:
     """Apply the 'edit_meter' requests in order, and return all meters with ``edits_applied``.
 
-    Only the keys present in a request change, so each field ends with the value from the last
-    accepted request that names it. An explicit null clears a field, but switches a meter off.
+    Only the keys present in a request change. An explicit null clears a field, except that it
+    sets ``is_active`` to 0.
     """
-    names = (*TEXT_FIELDS, "multiplier", "is_active")
-    changes = {
-        name: F.when(member("fields", name).isNotNull(), F.struct(_edited_value(name).alias("to")))
-        for name in names
-    }
-    meters = store.read(METERS)
-    known = meters.select("meter_id", F.lit(True).alias("is_known"))
-    edits = lookup(_of_kind(requests, "edit_meter"), known, ["meter_id"], spread_by=["request_id"])
     with store.transaction():
-        accepted = _accepted(
-            store,
-            edits.withColumns(changes),
-            ("unknown_meter", F.col("is_known").isNull()),
-            ("unreadable_body", F.col("fields").isNull()),
-            *(
-                (f"bad_{name}", F.col(name)["to"].isNull() & (json_type(member("fields", name)) != "null"))
-                for name in names
-            ),
-        )
-        latest = accepted.groupBy("meter_id").agg(
-            F.count("*").alias("edits_applied"),
-            *(
-                F.max_by(name, F.when(F.col(name).isNotNull(), F.col("request_id"))).alias(f"new_{name}")
-                for name in names
-            ),
-        )
-        final = {
-            name: F.when(F.col(f"new_{name}").isNull(), F.col(name)).otherwise(F.col(f"new_{name}.to"))
-            for name in names
-        }
-        edited = checkpointed(
-            meters.join(latest, "meter_id", "left")
-            .withColumns(final)
-            .select(*meters.columns, "edits_applied")
-            .fillna({"is_active": 0, "edits_applied": 0})
-        )
+        edited = checkpointed(_with_edits(store.read(METERS), _accepted_edits(store, requests)))
         store.replace(METERS, edited)
     return edited
 
@@ -128,6 +159,6 @@ def save_prices(store: Store, requests: DataFrame) -> DataFrame:
         # New months have no id, and nulls sort first, so they take the ids next in line.
         first_id = highest_id(store, "pricing_id", INVOICE_PRICING) + 1
         months = numbered(months, ["pricing_id", *_MONTH], "next_id", first_id)
-        months = months.withColumn("pricing_id", F.coalesce("pricing_id", "next_id")).drop("next_id")
+        months = months.withColumn("pricing_id", F.coalesce("pricing_id", "next_id"))
         store.replace(INVOICE_PRICING, months)
-    return months
+    return months.drop("next_id")

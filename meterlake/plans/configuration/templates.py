@@ -9,6 +9,7 @@ from meterlake.plans import dimensions
 from meterlake.plans.identifiers import unused_id
 from meterlake.plans.ingest.gateways import register_gateways
 from meterlake.session import checkpointed
+from meterlake.sources.daily_csv import FILE
 from meterlake.sources.mappings import has_address, mapping_rows
 from meterlake.sources.store import Store
 from meterlake.tables import ADDRESS, ENDPOINT, GATEWAYS, MAPPING_LINES, METERS, Table
@@ -72,7 +73,7 @@ def merged_meters(lines: DataFrame, meters: DataFrame, gateways: DataFrame) -> D
 
 def _as_meter_rows(store: Store, merged: DataFrame) -> DataFrame:
     is_new = F.col("stored_meter_id").isNull()
-    created = numbered(merged.where(is_new), ["line_id"], "meter_id", unused_id(store, "meter_id", METERS))
+    created = numbered(merged.where(is_new), ["line_id"], "meter_id", unused_id(store, "meter_id"))
     updated = merged.where(~is_new).withColumn("meter_id", F.col("stored_meter_id"))
     untouched_fields = store.read(METERS).selectExpr(
         "meter_id", "device_id", "device_uid AS stored_uid", "gateway_id AS stored_gateway_id"
@@ -88,11 +89,12 @@ def _as_meter_rows(store: Store, merged: DataFrame) -> DataFrame:
 
 def import_templates(store: Store, mapping_lines: DataFrame) -> DataFrame:
     """Upsert `merged_meters`, adding unknown gateways and setting unusable lines aside."""
-    lines = mapping_rows(mapping_lines).where(F.col("layout") == "template")
+    lines = checkpointed(mapping_rows(mapping_lines).where(F.col("layout") == "template"))
     merged = checkpointed(merged_meters(lines.where("valid"), *store.read_all(METERS, GATEWAYS)))
-    unusable = mapping_lines.join(lines.where("NOT valid").select("line_id"), "line_id", "left_semi")
+    unusable = mapping_lines.join(lines.where("NOT valid"), "line_id", "left_semi")
     with store.transaction():
-        register_gateways(store, merged.dropna(subset=ENDPOINT), "line_id")
+        first_id = unused_id(store, "gateway_id")
+        register_gateways(store, merged.dropna(subset=ENDPOINT), ["line_id"], first_id)
         store.upsert(METERS, _as_meter_rows(store, merged), ["meter_id"])
-        store.append_missing(UNUSABLE_TEMPLATE_LINES, unusable, ["collector", "file_name", "line_text"])
+        store.append_missing(UNUSABLE_TEMPLATE_LINES, unusable, [*FILE, "line_text"])
     return merged

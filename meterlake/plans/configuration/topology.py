@@ -1,4 +1,4 @@
-"""Reseeding the meters as a full grid, from topology files."""
+"""Declaring the sites' gateways, and reseeding the meters as a full grid over them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +6,19 @@ from pyspark.sql import functions as F
 from meterlake.operators.ordering import numbered
 from meterlake.plans.dimensions import ACTIVE_STATUS
 from meterlake.plans.identifiers import claim_ids, unused_id
+from meterlake.plans.ingest.gateways import register_gateways
 from meterlake.sources.mappings import latest_by_address
-from meterlake.sources.poll_plan import UNITS_PER_GATEWAY
+from meterlake.sources.poll_plan import UNITS_PER_GATEWAY, planned_gateways
 from meterlake.sources.store import Store
-from meterlake.tables import ADDRESS, ENDPOINT, METERS, MULTIPLIER_TYPE, READINGS
+from meterlake.tables import (
+    ADDRESS,
+    COLLECTORS,
+    ENDPOINT,
+    GATEWAYS,
+    METERS,
+    MULTIPLIER_TYPE,
+    READINGS,
+)
 
 UNUSED_STATUS = "Desactivado"
 
@@ -17,6 +26,18 @@ _DETAILS = ["slot_code", "description", "phase"]
 _NOT_SEEDED = ["device_id", "device_uid", "owner_name", "parking_slot"]
 
 
+def declare_collectors(store: Store, collectors: DataFrame) -> DataFrame:
+    """Upsert collectors, register the gateways that they poll, and return those gateways."""
+    unusable = collectors.groupBy("collector").count().where("count > 1 OR collector IS NULL")
+    if example := unusable.first():
+        raise ValueError(f"every collector needs a name of its own, unlike {example.collector!r}")
+    planned = planned_gateways(collectors)
+    with store.transaction():
+        store.upsert(COLLECTORS, collectors, ["collector"])
+        register_gateways(store, planned, ["collector", *ENDPOINT], unused_id(store, "gateway_id"))
+    return planned.join(store.read(GATEWAYS), ENDPOINT)
+
+
 def meter_grid(gateways: DataFrame, mapping_lines: DataFrame) -> DataFrame:
     """Every unit of the declared gateways, switched off unless a topology line maps it."""
     units = F.explode(F.sequence(F.lit(1), F.lit(UNITS_PER_GATEWAY))).alias("unit_id")
@@ -47,7 +68,7 @@ def reseed(
     The new meters get ids that were never used, so kept readings must be relinked afterwards.
     """
     with store.transaction():
-        first_id = unused_id(store, "meter_id", METERS)
+        first_id = unused_id(store, "meter_id")
         claim_ids(store, "meter_id", first_id - 1)
         grid = numbered(meter_grid(gateways, mapping_lines), ADDRESS, "meter_id", first_id)
         store.replace(METERS, grid.withColumns(dict.fromkeys(_NOT_SEEDED, F.lit(None))))

@@ -44,7 +44,7 @@ def paged_readings(readings: DataFrame, page_size: int = 1000) -> DataFrame:
 
 
 def page_after(readings: DataFrame, last_row: Row | None, page_size: int = 1000) -> DataFrame:
-    """The one page that follows a page's last row, or the first page, without numbering all rows."""
+    """The page after a page's last row, or the first page, without numbering all rows."""
     good = readings.where(is_good()).select(*_PAGE_ORDER, *_PAGE_MEASURES)
     if last_row is not None:
         since = clock.instant(last_row.ts_utc)

@@ -92,7 +92,8 @@ SLOT_RANKING_SQL = _ranking()
 FLEET_POWER_SQL = _power()
 HOURLY_CHART_SQL = f"""
 WITH grid AS (
-    SELECT *, unnest(range(TIMESTAMP '2026-02-23', TIMESTAMP '2026-04-08', INTERVAL 1 HOUR)) AS hour_utc
+    SELECT *, unnest(range(TIMESTAMP '2026-02-23', TIMESTAMP '2026-04-08', INTERVAL 1 HOUR))
+               AS hour_utc
     FROM ({_ranking(_IN_RANGE)})
 )
 SELECT hour_utc, slot, slot_rank, round(coalesce(bar, 0), 3)::DOUBLE AS kwh

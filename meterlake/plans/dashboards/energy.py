@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import clock
 from meterlake.functions.amounts import metered_energy, or_zero
-from meterlake.operators.counters import step_totals
+from meterlake.operators.joins import lookup
 from meterlake.operators.ordering import numbered, numbered_within
+from meterlake.operators.series import with_previous
+from meterlake.operators.sizing import spread_for_expansion
 from meterlake.plans.dimensions import ACTIVE_STATUS, current_meters, slot_label
 from meterlake.session import checkpointed
 from meterlake.tables import ADDRESS, READING_ORDER
@@ -58,21 +60,20 @@ def energy_by_bucket(
         readings = readings.where(F.col("ts_utc") >= clock.instant(start))
     if end is not None:
         readings = readings.where(F.col("ts_utc") <= clock.instant(end))
-    readings = readings.select(
-        or_zero("meter_id").alias("series_meter"),
-        *ADDRESS,
-        *READING_ORDER,
-        "kwh_import",
+    series_meter = or_zero("meter_id").alias("series_meter")
+    readings = readings.select(series_meter, *ADDRESS, *READING_ORDER, "kwh_import")
+    step = F.col("kwh_import") - F.col("previous.kwh_import")
+    # As a struct, a series with null ids still equals itself in the join.
+    steps = with_previous(readings, _SERIES, ["kwh_import"]).select(
+        F.struct(*_SERIES).alias("series"),
         clock.floor_time("ts_utc", GRANULARITIES.get(granularity, clock.HOUR)).alias("bucket"),
+        step.alias("step"),
     )
-    # As a struct, a series with null ids still equals itself in the join.
+    labels = _labelled_series(readings, meters, only_active)
     return (
-        step_totals(readings, _SERIES, by=["bucket"])
-        .where(F.col("steps") > 0)
-        .select(F.struct(*_SERIES).alias("series"), "bucket", "rise")
-        .join(_labelled_series(readings, meters, only_active), "series")
+        lookup(steps.where(F.col("step") >= 0), labels, ["series"], "inner", spread_by=["bucket"])
         .groupBy("bucket", "label")
-        .agg(F.round(F.sum(metered_energy("rise")), 3).alias("kwh"))
+        .agg(F.round(F.sum(metered_energy("step")), 3).alias("kwh"))
     )
 
 
@@ -82,6 +83,7 @@ def dense_matrix(energy: DataFrame) -> DataFrame:
     buckets = cells.select("bucket").distinct().agg(F.sort_array(F.collect_list("bucket")))
     return (
         numbered(cells.select("label").distinct(), ["label"], "column_no")
+        .transform(spread_for_expansion)
         .select("*", F.posexplode(buckets.scalar()).alias("position", "bucket"))
         .join(cells, ["bucket", "label"], "left")
         .select(

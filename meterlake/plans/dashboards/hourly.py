@@ -14,6 +14,7 @@ from meterlake.functions import clock
 from meterlake.functions.amounts import metered_energy, or_zero
 from meterlake.operators.joins import lookup
 from meterlake.operators.ordering import numbered
+from meterlake.operators.sizing import spread_for_expansion
 from meterlake.plans.dashboards.power import fleet_power
 from meterlake.plans.dimensions import current_meters, mapped_addresses, row_count, slot_label
 from meterlake.plans.quality.mapping import unmapped_reporters
@@ -94,12 +95,12 @@ def hourly_chart(
         F.sum("kwh").alias("total_kwh"), F.min("hour_utc").alias("first_hour")
     )
     hours = F.sequence(
-        clock.floor_time(clock.instant(start), clock.HOUR),
+        clock.instant(start.replace(minute=0, second=0, microsecond=0)),
         clock.instant(end - timedelta(microseconds=1)),
         clock.duration(clock.HOUR),
     )
     return (
-        _ranked(slots)
+        spread_for_expansion(_ranked(slots))
         .withColumn("hour_utc", F.explode(hours))
         .join(bars, ["slot", "hour_utc"], "left")
         .select("hour_utc", "slot", "slot_rank", F.round(or_zero("kwh"), 3).alias("kwh"))

@@ -31,6 +31,11 @@ def is_charging() -> Column:
     return F.col("power_kw") > F.lit(CHARGING_KW).cast("decimal(12,3)")
 
 
+def mean_power() -> Column:
+    """The aggregate mean of a non-null ``power_kw``, summed exactly, with negative power as 0."""
+    return F.sum(F.greatest("power_kw", F.lit(0))).cast("double") / F.count("*")
+
+
 def good_counters(readings: DataFrame) -> DataFrame:
     """The successful polls that have an address and a counter."""
     return readings.where(is_good() & has_address() & F.col("kwh_import").isNotNull())
@@ -59,7 +64,8 @@ def current_meters(meters: DataFrame, *columns: str) -> DataFrame:
 
 def serials() -> Column:
     """A meter's distinct, non-empty serials from the current and the older column."""
-    return F.array_distinct(F.array_compact(F.array(non_empty("device_id"), non_empty("device_uid"))))
+    both = F.array(non_empty("device_id"), non_empty("device_uid"))
+    return F.array_distinct(F.array_compact(both))
 
 
 def meter_ids_by_serial(meters: DataFrame) -> DataFrame:
@@ -88,7 +94,8 @@ def with_gateway_name(rows: DataFrame, gateways: DataFrame) -> DataFrame:
     """Add ``gateway`` to aggregated rows: host:port, or the bare id of a deleted gateway."""
     names = gateways.select("gateway_id", gateway_text().alias("gateway"))
     by_id = F.concat(F.lit("gateway_id="), F.col("gateway_id").cast("string"))
-    return rows.join(names, "gateway_id", "left").withColumn("gateway", F.coalesce("gateway", by_id))
+    named = rows.join(names, "gateway_id", "left")
+    return named.withColumn("gateway", F.coalesce("gateway", by_id))
 
 
 def row_count(rows: DataFrame) -> Column:

@@ -7,10 +7,11 @@ old readings to a stranger, so new ids start above those as well.
 from pyspark.sql import functions as F
 
 from meterlake.sources.store import Store
-from meterlake.tables import READINGS, Table
+from meterlake.tables import GATEWAYS, METERS, READINGS, Table
 
 _MARK = "highest_ids_in_readings"
-_ID_COLUMNS = ("reading_id", "gateway_id", "meter_id")
+# The id columns of the readings, each with the other tables that hold it.
+_ID_COLUMNS = {"reading_id": (), "gateway_id": (GATEWAYS, METERS), "meter_id": (METERS,)}
 
 
 def _highest_in_readings(store: Store) -> dict[str, int]:
@@ -29,8 +30,9 @@ def highest_id(store: Store, column: str, *tables: Table) -> int:
     return ids.agg(F.max(column)).first()[0] or 0
 
 
-def unused_id(store: Store, column: str, *tables: Table) -> int:
-    """The first id above every ``column`` of the readings and of the given tables."""
+def unused_id(store: Store, column: str) -> int:
+    """The first ``reading_id``, ``gateway_id`` or ``meter_id`` above all that are in use."""
+    tables = _ID_COLUMNS[column]
     elsewhere = highest_id(store, column, *tables) if tables else 0
     return max(_highest_in_readings(store)[column], elsewhere) + 1
 

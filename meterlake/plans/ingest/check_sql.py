@@ -23,17 +23,21 @@ _POLL = "ts_utc, host, port, unit_id"
 _STORED = f"SELECT {_POLL} FROM readings JOIN gateways USING (gateway_id)"
 
 
-def inserted(rows: str, order: str, stored: str = _STORED, serial: str = "NULL", pick: str = "min") -> str:
+def inserted(
+    rows: str, order: str, stored: str = _STORED, serial: str = "NULL", pick: str = "min"
+) -> str:
     """The first of each new identity among ``rows``, with its gateway and meter."""
     return f"""
     SELECT r.*, g.gateway_id, g.gateway_id IS NULL AS new_gateway,
            CASE WHEN {serial} IS NULL
                THEN (SELECT {pick}(meter_id) FROM meters m
                      WHERE m.gateway_id = g.gateway_id AND m.unit_id = r.unit_id)
-               ELSE (SELECT min(meter_id) FROM meters m WHERE {serial} IN (m.device_id, m.device_uid))
+               ELSE (SELECT min(meter_id) FROM meters m
+               WHERE {serial} IN (m.device_id, m.device_uid))
            END AS meter_id
     FROM (SELECT * FROM ({rows}) ANTI JOIN ({stored}) USING ({_POLL})
-          QUALIFY unit_id IS NULL OR row_number() OVER (PARTITION BY {_POLL} ORDER BY {order}) = 1) r
+          QUALIFY unit_id IS NULL OR row_number()
+              OVER (PARTITION BY {_POLL} ORDER BY {order}) = 1) r
     LEFT JOIN gateways g ON g.host = r.host AND g.port = r.port
     """
 
@@ -41,7 +45,8 @@ def inserted(rows: str, order: str, stored: str = _STORED, serial: str = "NULL",
 ACCEPTED_RUN_ROWS = f"SELECT * FROM ({RUN_ROWS}) WHERE reject_reason IS NULL"
 _ACCEPTED_DAY_ROWS = f"SELECT * FROM ({DAILY_ROWS}) WHERE reject_reason IS NULL"
 _NEWEST_VALUES = ", ".join(
-    f"""TRY_CAST((arg_max(decoded_value, read_id) FILTER (field_name = '{name}'))::VARCHAR AS {kind})
+    f"""TRY_CAST((arg_max(decoded_value, read_id) FILTER (field_name = '{name}'))::VARCHAR
+        AS {kind})
         AS {name}"""
     for name, kind in MEASURE_TYPES.items()
 )
@@ -79,7 +84,8 @@ def receipts(accepted: str, serial: str = "NULL") -> str:
         FROM ({inserted("FROM accepted", "post_id, item_no", serial=serial)}) GROUP BY ALL
     ), offered AS (SELECT post_id, count(*) AS offers FROM accepted GROUP BY ALL)
     SELECT post_id, endpoint, doc, len(items) AS rows_seen, coalesce(n, 0) AS inserted,
-           coalesce(offers, 0) - inserted AS duplicates, rows_seen - coalesce(offers, 0) AS rejected,
+           coalesce(offers, 0) - inserted AS duplicates,
+           rows_seen - coalesce(offers, 0) AS rejected,
            coalesce(good, 0) AS inserted_ok, coalesce(links, 0) AS linked
     FROM ({POST_DOCUMENTS}) LEFT JOIN added USING (post_id) LEFT JOIN offered USING (post_id)
     """
@@ -128,11 +134,13 @@ FROM judged GROUP BY ALL
 
 def _extended(table: str, origin: str, rows: str, order: str, **linking: str) -> str:
     added = inserted(rows, order, stored=f"FROM {table}", **linking)
-    return f"FROM {table} UNION ALL SELECT '{origin}', {_POLL}, meter_id, kwh_import, ok FROM ({added})"
+    return f"""FROM {table}
+    UNION ALL SELECT '{origin}', {_POLL}, meter_id, kwh_import, ok FROM ({added})"""
 
 
 _KNOWN_HISTORY = f"""SELECT * FROM ({HISTORY_ROWS})
-    SEMI JOIN (SELECT host, port FROM gateways UNION SELECT host, port FROM t3) USING (host, port)"""
+    SEMI JOIN (SELECT host, port FROM gateways UNION SELECT host, port FROM t3)
+    USING (host, port)"""
 READINGS_BY_ORIGIN_SQL = f"""
 WITH t0 AS (
     SELECT 'stored' AS origin, {_POLL}, meter_id, kwh_import, ok
@@ -169,7 +177,8 @@ RUN_CONTENTS_SQL = f"""
 WITH runs AS (
     SELECT DISTINCT collector, event_ts AS run_start_utc FROM ({LOG_EVENTS}) WHERE kind = 'run'
 ), seconds AS (
-    SELECT collector, date_trunc('second', run_start_utc) AS since, max(run_start_utc) AS run_start_utc
+    SELECT collector, date_trunc('second', run_start_utc) AS since,
+           max(run_start_utc) AS run_start_utc
     FROM runs GROUP BY 1, 2
 ), from_files AS (
     SELECT collector, run_start_utc, count(*) AS n, count(*) FILTER (is_failure) AS failures,

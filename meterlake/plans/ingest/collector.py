@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import clock
 from meterlake.functions.amounts import or_zero
-from meterlake.functions.text import gateway_text
+from meterlake.functions.text import dated_name, gateway_text
 from meterlake.operators.series import SLICE, sliced, sliced_by_time, with_max_so_far
 from meterlake.session import checkpointed
-from meterlake.sources.daily_csv import daily_rows
+from meterlake.sources.daily_csv import FILE_NAME, daily_rows
 from meterlake.sources.poll_plan import planned_gateways
-from meterlake.sources.probe_log import run_markers
+from meterlake.sources.probe_log import LOG_NAME, run_markers
 from meterlake.tables import MEASURES
 
 # The spellings of ok that a collector takes for a good poll.
@@ -93,10 +93,6 @@ def run_documents(contents: DataFrame, limit: int = READINGS_PER_DOCUMENT) -> Da
         entry = F.struct("line_id", "gateway", F.struct(*members).alias("item"))
         return F.sort_array(F.collect_list(F.when(condition, entry)))["item"]
 
-    def dated_name(prefix: str, suffix: str) -> Column:
-        day = F.replace(clock.utc_day("run_start_utc").cast("string"), F.lit("-"))
-        return F.concat(F.lit(prefix), day, F.lit(suffix))
-
     time, unit = F.col("ts_utc").alias("timestamp_utc"), F.col("unit_id").alias("unit")
     reading = (time, "gateway", unit, "device_uid", "ok", *MEASURES, "error")
     document = F.struct(
@@ -104,13 +100,14 @@ def run_documents(contents: DataFrame, limit: int = READINGS_PER_DOCUMENT) -> Da
         F.greatest("run_start_utc", F.max("ts_utc")).alias("run_end_utc"),
         (F.count("line_id") == 0).cast("int").alias("exit_code"),
         F.col("collector").alias("source"),
-        dated_name("readings_", ".csv").alias("csv_file"),
-        dated_name("probe_", ".log").alias("log_file"),
+        dated_name(FILE_NAME, "run_start_utc").alias("csv_file"),
+        dated_name(LOG_NAME, "run_start_utc").alias("log_file"),
         in_line_order(F.col("ts_utc").isNotNull(), *reading).alias("readings"),
         in_line_order(_is_failure(), "gateway", unit, "error").alias("gateway_failures"),
     )
     parts = sliced(contents, _RUN, cell=F.lit(0), position=or_zero("line_id"), slice_rows=limit)
-    return parts.groupBy(*_RUN, SLICE).agg(F.to_json(document, _JSON_OPTIONS).alias("body")).drop(SLICE)
+    body = F.to_json(document, _JSON_OPTIONS).alias("body")
+    return parts.groupBy(*_RUN, SLICE).agg(body).drop(SLICE)
 
 
 def write_run_posts(

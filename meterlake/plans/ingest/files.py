@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterlake.functions import clock
 from meterlake.operators.joins import lookup
 from meterlake.plans.dimensions import gateway_ids_by_endpoint
-from meterlake.plans.ingest.loader import IDENTITY, Load, load_readings
+from meterlake.plans.ingest.loader import Load, load_readings
 from meterlake.session import checkpointed
 from meterlake.sources.bootstrap_csv import bootstrap_rows
 from meterlake.sources.daily_csv import FILE, daily_rows
@@ -48,6 +48,7 @@ def import_history_files(store: Store, lines: DataFrame) -> Load:
     rows = (
         lookup(bootstrap_rows(lines), known, ENDPOINT, spread_by=["line_id"])
         .withColumn("reject_reason", F.coalesce("reject_reason", unknown))
+        .drop("gateway_id")
         .transform(_with_origin, "bootstrap")
     )
     return load_readings(store, rows, ["line_id"], precedence=["file_name"], pick_meter=F.max)
@@ -65,13 +66,14 @@ def import_history_folder(store: Store, folder: str) -> DataFrame:
 
 
 def _outcome_by_day(load: Load) -> DataFrame:
-    copies = load.seen.where(F.col("reject_reason").isNull()).groupBy(*IDENTITY, "collector").count()
-    repairs = load.inserted.select(*IDENTITY, F.col("collector").alias("repaired_by"))
+    poll = ["ts_utc", *ENDPOINT, "unit_id"]
+    copies = load.seen.where(F.col("reject_reason").isNull()).groupBy(*poll, "collector").count()
+    repairs = load.inserted.select(*poll, F.col("collector").alias("repaired_by"))
     was_stored = F.col("repaired_by").isNull()
     repaired_ts = F.when(F.col("repaired_by") == F.col("collector"), F.col("ts_utc"))
     stored_rows = F.sum(F.when(was_stored, F.col("count")).otherwise(0))
     return (
-        copies.join(repairs, IDENTITY, "left")
+        copies.join(repairs, poll, "left")
         .groupBy("collector", clock.utc_day().alias("utc_day"))
         .agg(
             F.sum("count").alias("file_rows"),

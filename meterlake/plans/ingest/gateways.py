@@ -1,34 +1,33 @@
 """Registering the gateways that incoming data names for the first time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.amounts import or_zero
 from meterlake.functions.text import gateway_text
 from meterlake.operators.ordering import numbered
-from meterlake.plans.identifiers import highest_id, unused_id
+from meterlake.plans.identifiers import highest_id
 from meterlake.session import checkpointed
 from meterlake.sources import posts
 from meterlake.sources.daily_csv import daily_rows
 from meterlake.sources.store import Store
-from meterlake.tables import ENDPOINT, GATEWAYS, METERS
+from meterlake.tables import ENDPOINT, GATEWAYS
 
 
 def register_gateways(
-    store: Store, mentions: DataFrame, order: str, first_id: int | None = None
+    store: Store, mentions: DataFrame, order: Sequence[str], first_id: int
 ) -> None:
     """Add the unknown hosts and ports among ``mentions``, numbered in order of first mention."""
     unknown = checkpointed(
         mentions.groupBy(*ENDPOINT)
-        .agg(F.min(order).alias("first_mention"))
+        .agg(F.min(F.struct(*order)).alias("first_mention"))
         .join(store.read(GATEWAYS), ENDPOINT, "left_anti")
     )
-    if unknown.isEmpty():
-        return
-    if first_id is None:
-        first_id = unused_id(store, "gateway_id", GATEWAYS, METERS)
-    added = numbered(unknown, ["first_mention"], "gateway_id", first_id)
-    store.append(GATEWAYS, added.withColumn("label", gateway_text()))
+    if not unknown.isEmpty():
+        added = numbered(unknown, ["first_mention"], "gateway_id", first_id)
+        store.append(GATEWAYS, added.withColumn("label", gateway_text()))
 
 
 def discover(store: Store, ingest_posts: DataFrame, csv_lines: DataFrame) -> DataFrame:
@@ -50,7 +49,7 @@ def discover(store: Store, ingest_posts: DataFrame, csv_lines: DataFrame) -> Dat
         )
     )
     first_id = highest_id(store, "gateway_id", GATEWAYS) + 1
-    register_gateways(store, mentioned, "first_seen", first_id)
+    register_gateways(store, mentioned, ["first_seen"], first_id)
     return (
         store.read(GATEWAYS)
         .join(mentioned, ENDPOINT, "left")

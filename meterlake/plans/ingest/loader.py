@@ -10,21 +10,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import ColumnOrName
+from meterlake.functions import ColumnOrName, clock
 from meterlake.operators.joins import lookup
 from meterlake.operators.ordering import first_per_key, rising_ids
 from meterlake.plans import dimensions
 from meterlake.plans.identifiers import claim_ids, unused_id
 from meterlake.plans.ingest.gateways import register_gateways
 from meterlake.session import checkpointed, side_by_side
-from meterlake.sources.store import Store, partitions_of
+from meterlake.sources.store import Store
 from meterlake.tables import ADDRESS, ENDPOINT, GATEWAYS, METERS, READINGS, Table
 
 REJECTED_ROWS = Table(
     "rejected_rows",
     "route string, source string, position bigint, reject_reason string, content string",
 )
-IDENTITY = ["ts_utc", *ENDPOINT, "unit_id"]
+IDENTITY = ["ts_utc", *ADDRESS]
 
 _ORIGIN = ["route", "source", "position"]
 _BOOKKEEPING = [*_ORIGIN, "reject_reason"]
@@ -54,10 +54,6 @@ class Load:
         )
 
 
-def _with_gateway_id(rows: DataFrame, gateways: DataFrame) -> DataFrame:
-    return lookup(rows.drop("gateway_id"), dimensions.gateway_ids_by_endpoint(gateways), ENDPOINT)
-
-
 def _with_meter_id(rows: DataFrame, meters: DataFrame, pick: Callable[[str], Column]) -> DataFrame:
     """Link by address, except that a row with a ``device_uid`` is linked by that alone."""
     linked = lookup(rows, dimensions.meter_ids_by_address(meters, pick), ADDRESS)
@@ -69,16 +65,27 @@ def _with_meter_id(rows: DataFrame, meters: DataFrame, pick: Callable[[str], Col
     return linked.withColumn("meter_id", meter_id).drop("holder_id")
 
 
-def _first_writes(
-    accepted: DataFrame, readings: DataFrame, gateways: DataFrame, precedence: Sequence[str]
-) -> DataFrame:
+def _stored_alongside(store: Store, rows: DataFrame) -> DataFrame:
+    """The stored readings from the days, and the span of time, that ``rows`` cover."""
+    extent = rows.agg(F.collect_set(clock.utc_day()), F.min("ts_utc"), F.max("ts_utc"))
+    days, first_ts, last_ts = extent.first()
+    stored = store.read(READINGS, days)
+    if not days:
+        return stored
+    return stored.where(F.col("ts_utc").between(clock.instant(first_ts), clock.instant(last_ts)))
+
+
+def _first_writes(accepted: DataFrame, stored: DataFrame, precedence: Sequence[str]) -> DataFrame:
     """The first row of each identity that is not stored, and every row without a unit."""
-    stored = lookup(readings, gateways.drop("label"), ["gateway_id"], "inner", spread_by=["ts_utc"])
-    has_identity = F.col("unit_id").isNotNull()
-    winners = first_per_key(accepted.where(has_identity), IDENTITY, [*precedence, "reading_id"])
-    # Both sides are already partitioned by the identity, so a merge needs no further shuffle.
-    new = winners.join(stored.select(*IDENTITY).distinct().hint("merge"), IDENTITY, "left_anti")
-    return new.unionByName(accepted.where(~has_identity))
+    own_group = F.when(F.col("unit_id").isNull(), F.col("reading_id"))
+    # Stored readings enter without an id, and nulls sort first, so they win their identity.
+    contenders = accepted.unionByName(stored.select(*IDENTITY), allowMissingColumns=True)
+    winners = first_per_key(
+        contenders.withColumn("own_group", own_group),
+        keys=[*IDENTITY, "own_group"],
+        order=[*precedence, "reading_id"],
+    )
+    return winners.where(F.col("reading_id").isNotNull()).drop("own_group")
 
 
 def _set_aside(store: Store, seen: DataFrame) -> None:
@@ -102,29 +109,26 @@ def load_readings(
     Reading ids rise along the whole-number ``arrival`` columns. Among rows of one identity, the
     first by ``precedence``, then by arrival, wins.
     """
-    gateways, meters = store.read_all(GATEWAYS, METERS)
     with store.transaction():
-        seen, first_id = side_by_side(
-            store.spark, lambda: checkpointed(incoming), lambda: unused_id(store, "reading_id")
+        seen, (first_id, first_gateway_id) = side_by_side(
+            store.spark,
+            lambda: checkpointed(incoming),
+            lambda: (unused_id(store, "reading_id"), unused_id(store, "gateway_id")),
         )
         valid = seen.where(F.col("reject_reason").isNull()).drop(*_BOOKKEEPING)
-        days, (accepted, next_id) = side_by_side(
+        stored, (accepted, next_id), *_ = side_by_side(
             store.spark,
-            lambda: partitions_of(READINGS, valid),
+            lambda: _stored_alongside(store, valid),
             lambda: rising_ids(valid, arrival, "reading_id", first_id),
-        )
-        new = (
-            _first_writes(accepted, store.read(READINGS, days), gateways, precedence)
-            .transform(_with_gateway_id, gateways)
-            .withColumn("new_gateway", F.col("gateway_id").isNull())
-            .transform(_with_meter_id, meters, pick_meter)
-        )
-        inserted, *_ = side_by_side(
-            store.spark,
-            lambda: checkpointed(new),
-            lambda: register_gateways(store, accepted, "reading_id"),
+            lambda: register_gateways(store, valid, arrival, first_gateway_id),
             lambda: _set_aside(store, seen),
         )
-        store.append(READINGS, _with_gateway_id(inserted, store.read(GATEWAYS)))
+        inserted = checkpointed(
+            lookup(accepted, dimensions.gateway_ids_by_endpoint(store.read(GATEWAYS)), ENDPOINT)
+            .transform(_first_writes, stored, precedence)
+            .transform(_with_meter_id, store.read(METERS), pick_meter)
+            .withColumn("new_gateway", F.col("gateway_id") >= first_gateway_id)
+        )
+        store.append(READINGS, inserted)
         claim_ids(store, "reading_id", next_id - 1)
     return Load(seen, inserted)

@@ -22,6 +22,8 @@ POST_RECEIPTS = Table(
     duplicates bigint, rejected bigint, inserted_ok bigint, linked bigint, logged boolean""",
 )
 
+_NEXT_RUN_ID = "next_run_id"
+
 
 @dataclass(frozen=True)
 class PostLoad:
@@ -39,6 +41,12 @@ def _incoming(documents: DataFrame) -> DataFrame:
     )
 
 
+def _not_recorded(rows: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not on record. Keys rise over time, so old files are skipped."""
+    recent = records.where(F.col(key) >= rows.agg(F.min(key)).scalar())
+    return rows.join(recent.select(key).distinct(), key, "left_anti")
+
+
 def _posts_to_log(store: Store, documents: DataFrame) -> DataFrame:
     """The first post of each run start that is not logged yet, and every post without a start."""
     own_group = F.when(F.col("run_start_utc").isNull(), F.col("post_id"))
@@ -46,7 +54,7 @@ def _posts_to_log(store: Store, documents: DataFrame) -> DataFrame:
         documents.where(F.col("readable") & (F.col("endpoint") == RUN))
         .groupBy("run_start_utc", own_group)
         .agg(F.min("post_id").alias("post_id"))
-        .join(store.read(EXEC_LOGS).select("run_start_utc").distinct(), "run_start_utc", "left_anti")
+        .transform(_not_recorded, store.read(EXEC_LOGS), "run_start_utc")
         .select("post_id", F.lit(True).alias("logged"))
     )
 
@@ -56,14 +64,19 @@ def _log_runs(store: Store, runs: DataFrame) -> None:
         return failure.withField("unit", whole_number(failure["unit"]))
 
     failures = F.to_json(F.transform("gateway_failures", typed), {"ignoreNullFields": "false"})
-    rows = runs.withColumn("gateway_failures_json", F.coalesce(failures, F.lit("[]")))
-    rows = rows.withColumnsRenamed(
-        {"rows_seen": "readings_count", "inserted": "inserted_count", "duplicates": "duplicate_count"}
+    rows = runs.withColumns(
+        {
+            "gateway_failures_json": F.coalesce(failures, F.lit("[]")),
+            "readings_count": F.col("rows_seen"),
+            "inserted_count": F.col("inserted"),
+            "duplicate_count": F.col("duplicates"),
+        }
     )
-    first_id = highest_id(store, "run_id", EXEC_LOGS) + 1
+    first_id = store.mark(_NEXT_RUN_ID) or highest_id(store, "run_id", EXEC_LOGS) + 1
     rows, next_id = rising_ids(rows, ["post_id"], "run_id", first_id)
     if next_id > first_id:
         store.append(EXEC_LOGS, rows)
+        store.set_mark(_NEXT_RUN_ID, next_id)
 
 
 def ingest_posts(store: Store, posts: DataFrame) -> PostLoad:
@@ -72,7 +85,7 @@ def ingest_posts(store: Store, posts: DataFrame) -> PostLoad:
     Readings without a unit have no identity to tell a repeat by, so it is the receipts that keep
     a restart from inserting them twice. An unreadable post is kept whole in its receipt.
     """
-    unanswered = posts.join(store.read(POST_RECEIPTS).select("post_id"), "post_id", "left_anti")
+    unanswered = _not_recorded(posts, store.read(POST_RECEIPTS), "post_id")
     documents = checkpointed(post_documents(unanswered))
     with store.transaction():
         load = load_readings(store, _incoming(documents), ["post_id", "item_no"])

@@ -1,4 +1,4 @@
-"""Ingestion of a folder's raw tables into a branch of its stored ones; the folder stays as it is."""
+"""Ingestion of a folder's raw tables into a branch of its stored ones; the folder is only read."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

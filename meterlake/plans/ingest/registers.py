@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.functions import text
 from meterlake.plans.ingest.loader import Load, load_readings
 from meterlake.session import checkpointed
-from meterlake.sources.daily_csv import HEADER
+from meterlake.sources.daily_csv import FILE_NAME, HEADER
 from meterlake.sources.folders import Folders
 from meterlake.sources.register_reads import POLL, SERIAL_FIELD, decoded_reads, poll_rows
 from meterlake.sources.store import Store
@@ -21,7 +21,11 @@ _DECIMALS = dict.fromkeys(MEASURES, 3) | {"kwh_import": 2}
 
 def ingest_polls(store: Store, reads: DataFrame) -> Load:
     """Insert one reading per new poll, and record the last poll time and the inserted count."""
-    origin = {"route": F.lit("registers"), "source": text.gateway_text(), "position": F.col("read_id")}
+    origin = {
+        "route": F.lit("registers"),
+        "source": text.gateway_text(),
+        "position": F.col("read_id"),
+    }
     with store.transaction():
         load = load_readings(store, poll_rows(reads).withColumns(origin), ["read_id"])
         before = store.read(POLLER_STATE).agg(F.max("last_poll_utc")).scalar()
@@ -52,7 +56,7 @@ def day_file_fields(reads: DataFrame) -> DataFrame:
         for name in fields
     )
     errors = (
-        F.when(~F.col(name)["decodes"].eqNullSafe(True), F.coalesce(F.col(name)["error"], F.lit("")))
+        F.when(~F.col(f"{name}.decodes").eqNullSafe(True), F.coalesce(f"{name}.error", F.lit("")))
         for name in fields
     )
     succeeded = F.col("failure").isNull()
@@ -65,7 +69,7 @@ def day_file_fields(reads: DataFrame) -> DataFrame:
         .withColumn("failure", F.coalesce(*errors))
         .select(
             *POLL,
-            F.concat(F.lit("readings_"), F.replace(day, F.lit("-")), F.lit(".csv")).alias("file_name"),
+            text.dated_name(FILE_NAME, "ts_utc").alias("file_name"),
             F.concat(day, F.lit("T"), F.substring(time, 12, 8), F.lit("Z")).alias("timestamp_utc"),
             text.gateway_text().alias("gateway"),
             F.col("unit_id").cast("string").alias("unit"),

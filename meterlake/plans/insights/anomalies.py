@@ -73,7 +73,7 @@ def _checks() -> dict[str, Column]:
 
 
 def anomaly_scores(readings: DataFrame, meters: DataFrame) -> DataFrame:
-    """Every good reading of a known meter with its highest ``score``; from 1 up, with a ``finding``."""
+    """The highest ``score`` of each good reading of a known meter; from 1 up, a ``finding``."""
     known = usual_behaviour(readings).join(meters.select("meter_id", "slot_code"), "meter_id")
     paired = with_previous(_signals(readings), ["meter_id"], ["power_kw", "kwh_import"])
     hours = clock.elapsed_seconds("previous.ts_utc", "ts_utc").cast("double") / clock.HOUR

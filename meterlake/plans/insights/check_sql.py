@@ -5,7 +5,8 @@ from meterlake.plans.billing.check_sql import DELTAS
 CHARGING_SESSIONS_SQL = f"""
 WITH marked AS (
     SELECT *, coalesce(lag(power_kw) OVER series > 0.5
-                       AND ts_utc <= lag(ts_utc) OVER series + INTERVAL 90 MINUTE, false) AS continues
+                       AND ts_utc <= lag(ts_utc) OVER series + INTERVAL 90 MINUTE, false)
+                           AS continues
     FROM readings SEMI JOIN meters USING (meter_id) WHERE power_kw IS NOT NULL
     WINDOW series AS (PARTITION BY meter_id ORDER BY ts_utc, reading_id)
 ), charging AS (
@@ -31,7 +32,8 @@ WITH RECURSIVE addresses AS (
     SELECT meter_id, meter_id FROM meters UNION
     SELECT reach.meter_id, b.meter_id
     FROM reach JOIN held a ON a.meter_id = other JOIN held b ON a.token = b.token
-), grouped AS (SELECT meter_id, min(other) AS group_id, count(*) AS group_meters FROM reach GROUP BY ALL)
+), grouped AS (SELECT meter_id, min(other) AS group_id, count(*) AS group_meters
+FROM reach GROUP BY ALL)
 SELECT meter_id, group_id, group_meters, group_addresses
 FROM grouped JOIN (SELECT group_id, count(DISTINCT token) AS group_addresses
                    FROM grouped LEFT JOIN addresses USING (meter_id) GROUP BY ALL) USING (group_id)

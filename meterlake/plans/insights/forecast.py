@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterlake.functions import clock
 from meterlake.functions.amounts import or_zero
 from meterlake.functions.tariff import is_day_off, with_tariff
-from meterlake.plans.dimensions import has_address, is_good
+from meterlake.plans.dimensions import has_address, is_good, mean_power
 from meterlake.session import checkpointed
 from meterlake.sources.store import Store
 from meterlake.tables import ADDRESS, Table
@@ -34,11 +34,10 @@ DAY_KIND_PRIOR_WEIGHT = 20
 
 def hourly_loads(readings: DataFrame) -> DataFrame:
     """Each gateway's ``actual_kw`` per UTC hour: the sum of its units' mean power."""
-    mean_power = F.sum(F.greatest("power_kw", F.lit(0))).cast("double") / F.count("*")
     loads = (
         readings.where(is_good() & has_address() & F.col("power_kw").isNotNull())
         .groupBy(*ADDRESS, clock.floor_time("ts_utc", clock.HOUR).alias("hour_utc"))
-        .agg(mean_power.alias("unit_kw"))
+        .agg(mean_power().alias("unit_kw"))
         .groupBy("gateway_id", "hour_utc")
         .agg(F.sum("unit_kw").alias("actual_kw"))
     )
@@ -54,15 +53,17 @@ def _shrunk(prefix: str, prior: Column, weight: int) -> Column:
 def fit(loads: DataFrame) -> DataFrame:
     """One `LOAD_MODEL` row per gateway."""
     samples = {"all": F.lit(True), "workday": ~F.col("is_day_off"), "day_off": F.col("is_day_off")}
+    load = F.col("actual_kw")
     hours = loads.groupBy("gateway_id", "local_hour").agg(
-        *(or_zero(F.sum(F.when(test, F.col("actual_kw")))).alias(f"{n}_sum") for n, test in samples.items()),
+        *(or_zero(F.sum(F.when(test, load))).alias(f"{n}_sum") for n, test in samples.items()),
         *(F.count_if(test).alias(f"{n}_count") for n, test in samples.items()),
     )
     gateway = Window.partitionBy("gateway_id")
     baseline = F.sum("all_sum").over(gateway) / F.sum("all_count").over(gateway)
     hour_mean = _shrunk("all", F.col("baseline_kw"), HOUR_PRIOR_WEIGHT)
     by_kind = F.struct(
-        *(_shrunk(kind, hour_mean, DAY_KIND_PRIOR_WEIGHT).alias(f"{kind}_kw") for kind in ("workday", "day_off"))
+        _shrunk("workday", hour_mean, DAY_KIND_PRIOR_WEIGHT).alias("workday_kw"),
+        _shrunk("day_off", hour_mean, DAY_KIND_PRIOR_WEIGHT).alias("day_off_kw"),
     )
     return (
         hours.withColumn("baseline_kw", baseline)

@@ -5,17 +5,20 @@ a shared variance learns from the hand-typed phases what that looks like. It nee
 each gateway can be scored by the model of all other gateways: the total minus its own part.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions import clock
 from meterlake.functions.amounts import or_zero, total
 from meterlake.functions.text import trimmed
 from meterlake.operators.joins import lookup
-from meterlake.operators.series import with_previous
+from meterlake.operators.series import SLICE, sliced, with_previous
 from meterlake.plans.dimensions import is_good
 from meterlake.session import checkpointed
 from meterlake.sources.store import Store
-from meterlake.tables import Table
+from meterlake.tables import READING_ORDER, Table, ddl
 
 PHASE_ACCURACY = Table(
     "phase_accuracy", "labelled_pairs bigint, accuracy double, majority_accuracy double"
@@ -29,54 +32,103 @@ _CLASSES = {"same": True, "other": False}
 # Keeps a feature that happens not to vary in a few examples from deciding alone.
 _VARIANCE_FLOOR = 0.001
 _PAIR = ["meter_a", "meter_b", "gateway_id"]
+_SUMS = ("instants", "sum_a", "sum_b", "squares_a", "squares_b", "products", "moves", "same_moves")
+# Together these bound a matrix to about 100 MB, even if no two meters share an instant.
+_BLOCK_METERS, _SLICE_ROWS = 64, 100_000
 
 
-def _voltages(readings: DataFrame, meters: DataFrame) -> DataFrame:
-    """Per meter and instant, its ``volts`` and their ``direction`` since the instant before."""
+def _meter_blocks(meters: DataFrame, block_size: int) -> DataFrame:
+    """Deal each gateway's meters into ``blocks`` of about ``block_size``; most need only one."""
     placed = meters.where(F.col("gateway_id").isNotNull()).select("meter_id", "gateway_id")
-    instants = (
-        readings.where(is_good() & F.col("volt_v").isNotNull())
-        .select("meter_id", "ts_utc", "reading_id", F.col("volt_v").cast("double"))
-        .transform(lookup, placed, ["meter_id"], "inner")
-        .transform(with_previous, ["meter_id"], ["volt_v"])
+    counts = placed.groupBy("gateway_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    block = F.pmod(F.xxhash64("meter_id"), F.col("blocks"))
+    return placed.join(counts, "gateway_id").withColumn("block", block)
+
+
+def _voltages(readings: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per meter and instant, its ``millivolts`` and their ``direction`` since the one before."""
+    measured = readings.where(is_good() & F.col("volt_v").isNotNull()).select(
+        "meter_id", *READING_ORDER, (F.col("volt_v") * 1000).cast("double").alias("millivolts")
+    )
+    placed = lookup(measured, blocks, ["meter_id"], "inner")
+    month = F.unix_date(F.trunc(clock.utc_day(), "month"))
+    slices = sliced(placed, ["gateway_id"], month, clock.epoch_seconds("ts_utc"), _SLICE_ROWS)
+    return (
+        with_previous(slices, ["meter_id"], ["millivolts"])
         .where(~F.col("ts_utc").eqNullSafe(F.col("previous.ts_utc")))
+        .withColumn("direction", F.signum(F.col("millivolts") - F.col("previous.millivolts")))
     )
-    direction = F.signum(F.col("volt_v") - F.col("previous.volt_v"))
-    return instants.select(
-        "gateway_id",
-        "ts_utc",
-        F.col("meter_id").alias("meter"),
-        F.col("volt_v").alias("volts"),
-        direction.alias("direction"),
+
+
+def _pair_sums(voltages: DataFrame) -> DataFrame:
+    """`_SUMS` over the instants that two meters share, per slice of their gateway's time.
+
+    A tile is a slice's voltages of two blocks of meters, laid out as an instants-by-meters matrix.
+    Matrix products give all its sums at once, so no pair of readings ever becomes a row.
+    """
+    names, schema = _SUMS, ddl(dict.fromkeys(_PAIR, "bigint") | dict.fromkeys(_SUMS, "double"))
+
+    # Nested, so that it travels to the executors whole and they need no copy of this package.
+    def tile_sums(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        gateway_id, _, low_block, high_block = key
+        meters, column = np.unique(rows.meter_id, return_inverse=True)
+        instants, row = np.unique(rows.ts_utc, return_inverse=True)
+
+        def matrix(values: pd.Series | int) -> np.ndarray:
+            cells = np.zeros((len(instants), len(meters)))
+            cells[row, column] = values
+            return cells
+
+        seen, volts = matrix(1), matrix(rows.millivolts)
+        moved, direction = matrix(rows.direction.notna()), matrix(rows.direction.fillna(0))
+        shared, levels, squares = seen.T @ seen, volts.T @ seen, (volts * volts).T @ seen
+        sums = (shared, levels, levels.T, squares, squares.T, volts.T @ volts)
+        sums += (moved.T @ moved, direction.T @ direction)
+
+        block = rows.groupby("meter_id").block.first().to_numpy()
+        belongs_here = block[:, None] + block == low_block + high_block
+        a, b = np.nonzero(np.triu((shared > 0) & belongs_here, 1))
+        pairs = {"meter_a": meters[a], "meter_b": meters[b], "gateway_id": gateway_id}
+        return pd.DataFrame(pairs | {name: values[a, b] for name, values in zip(names, sums)})
+
+    return (
+        voltages.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            *("gateway_id", SLICE, "block", "meter_id", "ts_utc", "millivolts", "direction"),
+            F.least("block", "other").alias("low_block"),
+            F.greatest("block", "other").alias("high_block"),
+        )
+        .groupBy("gateway_id", SLICE, "low_block", "high_block")
+        .applyInPandas(tile_sums, schema)
     )
 
 
-def pair_features(readings: DataFrame, meters: DataFrame) -> DataFrame:
+def pair_features(
+    readings: DataFrame, meters: DataFrame, block_size: int = _BLOCK_METERS
+) -> DataFrame:
     """For meters polled together often enough, how alike their voltages and movements are.
 
-    Only the meters of one poll of one gateway ever meet, and their products are summed before
-    the next shuffle. Features are decimals so that their sums are exact.
+    Features are decimals so that their sums are exact.
     """
-    poll = ["gateway_id", "ts_utc"]
-    voltages = checkpointed(_voltages(readings, meters))
-    one, other = (
-        voltages.withColumnsRenamed({n: f"{n}_{side}" for n in ("meter", "volts", "direction")})
-        for side in "ab"
-    )
-    spread = F.stddev_pop("volts_a") * F.stddev_pop("volts_b")
+    count, sum_a, sum_b = F.col("instants"), F.col("sum_a"), F.col("sum_b")
+    covariance = count * F.col("products") - sum_a * sum_b
+    variance_a = count * F.col("squares_a") - sum_a * sum_a
+    variance_b = count * F.col("squares_b") - sum_b * sum_b
+    both_vary = (variance_a > 0) & (variance_b > 0)
     features = {
-        "correlation": F.try_divide(F.covar_pop("volts_a", "volts_b"), spread),
-        "agreement": F.avg(F.col("direction_a") * F.col("direction_b")),
+        "correlation": F.when(both_vary, covariance / F.sqrt(variance_a * variance_b)),
+        "agreement": F.try_divide("same_moves", "moves"),
     }
     return (
-        one.join(other.hint("merge"), poll)
-        .where(F.col("meter_a") < F.col("meter_b"))
+        _pair_sums(_voltages(readings, _meter_blocks(meters, block_size)))
         .groupBy(*_PAIR)
-        .agg(
-            F.count("*").alias("shared_instants"),
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .where(count >= MIN_SHARED_INSTANTS)
+        .select(
+            *_PAIR,
+            count.cast("bigint").alias("shared_instants"),
             *(or_zero(features[name]).cast("decimal(8,6)").alias(name) for name in _FEATURES),
         )
-        .where(F.col("shared_instants") >= MIN_SHARED_INSTANTS)
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.amounts import or_zero
 from meterlake.functions.tariff import with_tariff
-from meterlake.plans.dimensions import is_charging, is_good
+from meterlake.plans.dimensions import is_charging, is_good, mean_power
 from meterlake.session import checkpointed
 from meterlake.sources.store import Store
 from meterlake.tables import Table
@@ -32,7 +32,7 @@ def load_profiles(readings: DataFrame) -> DataFrame:
         with_tariff(used)
         .groupBy("meter_id", "local_hour")
         .agg(
-            (F.sum(F.greatest("power_kw", F.lit(0))).cast("double") / F.count("*")).alias("mean_kw"),
+            mean_power().alias("mean_kw"),
             F.count("*").alias("readings"),
             F.max("power_kw").alias("power_kw"),
         )
@@ -103,7 +103,8 @@ def _settled_clusters(profiles: DataFrame) -> tuple[Column, Means]:
         nearest = _nearest(seeded)["cluster_no"]
         moved = F.count_if(nearest != cluster).alias("moved")
         rows = _cluster_means(profiles, nearest, moved).collect()
-        is_settled = sum(row.moved for row in rows) <= SETTLED_SHARE * sum(row.meters for row in rows)
+        meters = sum(row.meters for row in rows)
+        is_settled = sum(row.moved for row in rows) <= SETTLED_SHARE * meters
         if is_settled and len(seeded) == len(means):
             break
         cluster, means = nearest, {row.cluster_no: row.profile for row in rows}

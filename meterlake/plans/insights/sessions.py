@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
-from meterlake.functions.amounts import or_zero
+from meterlake.functions.amounts import metered_energy, or_zero
 from meterlake.operators.joins import lookup
-from meterlake.operators.series import stretches
-from meterlake.plans.billing.deltas import METER, billable_steps
+from meterlake.operators.series import SLICE, sliced_by_time, stretches
+from meterlake.plans.billing.deltas import METER, counter_steps
 from meterlake.plans.dimensions import is_charging
+from meterlake.tables import READING_ORDER
 
 # Charging readings further apart than this belong to different sessions.
 MAX_PAUSE_SECONDS = 90 * clock.MINUTE
@@ -16,15 +17,18 @@ MAX_PAUSE_SECONDS = 90 * clock.MINUTE
 
 def sessions(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """Each run of consecutive charging readings of a meter, with its peak and billed energy."""
-    billed = billable_steps(readings, meters, "power_kw").where(is_charging())
+    linked = readings.where(F.col("meter_id").isNotNull())
+    linked = sliced_by_time(linked.select(*METER, *READING_ORDER, "power_kw", "kwh_import"), METER)
     powered = (
-        readings.where(F.col("meter_id").isNotNull() & F.col("power_kw").isNotNull())
-        .join(billed.select("reading_id", "delta_kwh"), "reading_id", "left")
-        .withColumn("readings", F.lit(1))
+        counter_steps(linked, "power_kw", SLICE)
+        .unionByName(linked.where(F.col("kwh_import").isNull()), allowMissingColumns=True)
+        .where(F.col("power_kw").isNotNull())
+        .withColumns({"readings": F.lit(1), "rise": F.when(F.col("step") >= 0, F.col("step"))})
     )
-    totals = {"readings": F.sum, "power_kw": F.max, "delta_kwh": F.sum}
+    totals = {"readings": F.sum, "power_kw": F.max, "rise": F.sum}
     runs = stretches(powered, METER, is_charging(), totals, MAX_PAUSE_SECONDS)
-    known = lookup(runs, meters.select(*METER), METER, "left_semi", spread_by=["first_reading_id"])
+    multipliers = meters.select(*METER, "multiplier")
+    known = lookup(runs, multipliers, METER, "inner", spread_by=["first_reading_id"])
     return known.select(
         "first_reading_id",
         "meter_id",
@@ -32,5 +36,5 @@ def sessions(readings: DataFrame, meters: DataFrame) -> DataFrame:
         F.col("last_ts").alias("end_ts"),
         "readings",
         F.col("power_kw").alias("peak_kw"),
-        or_zero("delta_kwh").alias("energy_kwh"),
+        metered_energy(or_zero("rise")).alias("energy_kwh"),
     )

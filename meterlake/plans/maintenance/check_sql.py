@@ -16,8 +16,10 @@ GROUP BY ALL
 """
 DAY_LOADS_SQL = f"""
 WITH selected AS (
-    SELECT load_no, unnest(generate_series(since::DATE, until::DATE, INTERVAL 1 DAY))::DATE AS file_day
-    FROM (VALUES (1, '2026-04-06', '2026-04-07'), (2, '2026-04-05', '2026-04-09')) v(load_no, since, until)
+    SELECT load_no, unnest(generate_series(since::DATE, until::DATE, INTERVAL 1 DAY))::DATE
+               AS file_day
+    FROM (VALUES (1, '2026-04-06', '2026-04-07'), (2, '2026-04-05', '2026-04-09'))
+        v(load_no, since, until)
 ), days AS (
     SELECT file_name[10:17] AS digits, count(DISTINCT (collector, file_name)) AS files,
            count(accepted) AS n
@@ -29,6 +31,7 @@ SELECT load_no, file_day,
        CASE WHEN files IS NULL THEN 'no_file'
             WHEN load_no > min(load_no) OVER (PARTITION BY file_day) THEN 'cached'
             ELSE 'loaded' END AS outcome,
-       CASE outcome WHEN 'loaded' THEN files ELSE 0 END AS files_read, coalesce(n, 0) AS rows_in_cache
+       CASE outcome WHEN 'loaded' THEN files ELSE 0 END AS files_read,
+       coalesce(n, 0) AS rows_in_cache
 FROM selected LEFT JOIN days ON digits = strftime(file_day, '%Y%m%d')
 """

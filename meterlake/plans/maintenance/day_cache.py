@@ -37,14 +37,16 @@ def _fetch(store: Store, lines: DataFrame, days: list[date]) -> None:
     # The bounds reach the scan, which then skips the files of other days.
     bounds = (f"readings_{day:%Y%m%d}" for day in (days[0], days[-1] + timedelta(days=1)))
     wanted = (
-        lines.where((F.col("folder") == "daily") & name.between(*bounds) & name.rlike(_DAY_FILE_NAME))
+        lines.where(F.col("folder") == "daily")
+        .where(name.between(*bounds) & name.rlike(_DAY_FILE_NAME))
         .withColumn("file_day", F.regexp_replace(name, _DAY_FILE_NAME, "$1-$2-$3").try_cast("date"))
         .where(F.col("file_day").isin(days))
     )
     files = wanted.groupBy("file_day").agg(F.count_distinct(*FILE).alias("files"))
     with store.transaction():
         store.append(CACHED_ROWS, daily_rows(wanted).where(F.col("reject_reason").isNull()))
-        rows = store.read(CACHED_ROWS, days).groupBy("file_day").agg(F.count("*").alias("cached_rows"))
+        cached = store.read(CACHED_ROWS, days)
+        rows = cached.groupBy("file_day").agg(F.count("*").alias("cached_rows"))
         store.append(CACHED_DAYS, files.join(rows, "file_day", "left").fillna(0))
 
 
@@ -57,7 +59,9 @@ def load_period(store: Store, lines: DataFrame, first_day: date, last_day: date)
     if days:
         _fetch(store, lines, days)
     is_fetched = F.col("file_day").isin(days)
-    outcome = F.when(F.col("files").isNull(), "no_file").when(is_fetched, "loaded").otherwise("cached")
+    outcome = (
+        F.when(F.col("files").isNull(), "no_file").when(is_fetched, "loaded").otherwise("cached")
+    )
     return (
         store.spark.range(1)
         .select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("file_day"))

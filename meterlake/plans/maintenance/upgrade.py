@@ -31,7 +31,7 @@ def in_current_layout(rows: DataFrame, table: Table = READINGS) -> DataFrame:
 
 
 def upgrade_readings(store: Store, folders: Sequence[str]) -> DataFrame:
-    """Make Parquet folders, each in a layout of its own, the store's readings, and read them back."""
+    """Make Parquet folders, each in its own layout, the store's readings, and read them back."""
     parts = (in_current_layout(store.spark.read.parquet(str(folder))) for folder in folders)
     upgraded = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     with store.transaction():

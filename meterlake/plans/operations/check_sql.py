@@ -26,9 +26,11 @@ SELECT run_id, (row_number() OVER (ORDER BY {NEWEST_FIRST}))::INT AS list_no, ru
 FROM ({RUNS}) QUALIFY list_no <= 200
 """
 FAILURE_COUNTS_SQL = f"""
-SELECT entry ->> 'gateway' AS gateway, {whole("(entry ->> 'unit')")} AS unit_id, count(*) AS failures,
+SELECT entry ->> 'gateway' AS gateway, {whole("(entry ->> 'unit')")} AS unit_id,
+       count(*) AS failures,
        count(DISTINCT run_id) AS runs, min(run_start_utc) AS first_run_start,
-       max(run_start_utc) AS last_run_start, last(entry ->> 'error' ORDER BY run_id, place) AS last_error
+       max(run_start_utc) AS last_run_start,
+       last(entry ->> 'error' ORDER BY run_id, place) AS last_error
 FROM (SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place FROM ({RUNS}))
 WHERE json_type(entry, '$.gateway') = 'VARCHAR' AND gateway <> '' AND unit_id IS NOT NULL
 GROUP BY ALL
@@ -65,7 +67,8 @@ WITH entries AS (
           WHERE age <= 400 AND log_name <> '')
     QUALIFY age = min(age) OVER (PARTITION BY collector, log_name)
 ), kept AS (
-    FROM entries QUALIFY row_number() OVER (PARTITION BY collector ORDER BY age DESC, log_name DESC) <= 200
+    FROM entries QUALIFY row_number()
+        OVER (PARTITION BY collector ORDER BY age DESC, log_name DESC) <= 200
 )
 SELECT collector, log_name,
        (row_number() OVER (PARTITION BY collector ORDER BY age, log_name))::INT AS list_no,
@@ -74,7 +77,8 @@ FROM kept
 """
 LOG_TAILS_SQL = f"""
 WITH files AS (
-    SELECT collector, file_name AS log_name, 'file' AS origin, line_no, line_text FROM probe_log_lines
+    SELECT collector, file_name AS log_name, 'file' AS origin, line_no, line_text
+    FROM probe_log_lines
 ), texts AS (
     SELECT *, string_split(CASE WHEN ends_with(log_text, chr(10)) THEN log_text[:-2]
                                 ELSE nullif(log_text, '') END, chr(10)) AS lines

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.amounts import or_zero
 from meterlake.functions.text import non_blank
 from meterlake.operators.joins import lookup
-from meterlake.operators.series import stretches
+from meterlake.operators.series import SLICE, sliced_by_time, stretches
 from meterlake.plans.dimensions import is_good, with_gateway_name
 from meterlake.sources.daily_csv import daily_rows
 from meterlake.tables import READING_ORDER
@@ -37,9 +37,10 @@ def error_profile(readings: DataFrame, gateways: DataFrame, csv_lines: DataFrame
 
 def outages(readings: DataFrame) -> DataFrame:
     """The runs of consecutive polls in which no unit of a gateway answered."""
+    placed = readings.where(F.col("gateway_id").isNotNull())
     polls = (
-        readings.where(F.col("gateway_id").isNotNull())
-        .groupBy("gateway_id", "ts_utc")
+        sliced_by_time(placed.select("gateway_id", *READING_ORDER, "ok"), ["gateway_id"])
+        .groupBy("gateway_id", SLICE, "ts_utc")
         .agg(
             F.min("reading_id").alias("reading_id"),
             F.bool_or(is_good()).alias("answered"),
@@ -62,11 +63,10 @@ def meter_states(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """Every meter's last poll, its last counter and its failed polls since the last good one."""
     linked = readings.where(F.col("meter_id").isNotNull())
     order = F.struct(*READING_ORDER)
+    counter_order = F.when(F.col("kwh_import").isNotNull(), order)
     latest = linked.groupBy("meter_id").agg(
         F.max_by(F.struct("ts_utc", "ok", "error", "power_kw"), order).alias("poll"),
-        F.max_by(F.struct("ts_utc", "kwh_import"), F.when(F.col("kwh_import").isNotNull(), order)).alias(
-            "counter"
-        ),
+        F.max_by(F.struct("ts_utc", "kwh_import"), counter_order).alias("counter"),
     )
     last_good = linked.where(is_good()).groupBy("meter_id").agg(F.max(order).alias("last_good"))
     failing = (

@@ -14,7 +14,9 @@ RUNS_SEARCHED = 400
 _LOG = ["collector", "log_name"]
 
 
-def _leading(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
+def _leading(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
+) -> DataFrame:
     """Each key's first rows with their ``rank``. Spark applies the limit before the shuffle too."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from meterlake.functions import clock
 from meterlake.functions.amounts import or_zero
 from meterlake.functions.json_values import json_list, json_text, json_type, member
-from meterlake.functions.text import gateway_text, whole_number
+from meterlake.functions.text import dated_name, gateway_text, whole_number
 from meterlake.operators.joins import lookup
 from meterlake.operators.ordering import top
 from meterlake.sources.poll_plan import poll_interval
-from meterlake.sources.probe_log import log_events
+from meterlake.sources.probe_log import LOG_NAME, log_events
 
 _FAILURE_LIST_TYPE = "array<struct<gateway:string,unit:int,error:string>>"
 _HTTP_OK = 200
@@ -111,11 +111,10 @@ def _failed_posts(log_lines: DataFrame) -> DataFrame:
 
 
 def daily_health(exec_logs: DataFrame, collectors: DataFrame, log_lines: DataFrame) -> DataFrame:
-    """Per collector and UTC day: runs, crashes, missed schedule slots, run time and failed posts."""
+    """Per collector and UTC day: runs, crashes, missed slots, run time and failed posts."""
     started = exec_logs.where(F.col("collector").isNotNull() & F.col("run_start_utc").isNotNull())
     intervals = collectors.select("collector", "interval_sec")
     second_of_day = F.pmod(clock.epoch_seconds("run_start_utc"), F.lit(clock.DAY))
-    compact_day = F.replace(F.col("utc_day").cast("string"), F.lit("-"), F.lit(""))
     return (
         lookup(started, intervals, ["collector"], spread_by=["run_id"])
         .withColumn("interval_sec", poll_interval())
@@ -128,7 +127,7 @@ def daily_health(exec_logs: DataFrame, collectors: DataFrame, log_lines: DataFra
             F.sum(or_zero("inserted_count")).alias("inserted"),
             F.sum(or_zero("duplicate_count")).alias("duplicates"),
         )
-        .withColumn("file_name", F.concat(F.lit("probe_"), compact_day, F.lit(".log")))
+        .withColumn("file_name", dated_name(LOG_NAME, "utc_day"))
         .join(_failed_posts(log_lines), ["collector", "file_name"], "left")
         .select(
             "collector",

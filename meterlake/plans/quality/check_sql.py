@@ -24,8 +24,10 @@ FROM ({_STEPS}) WHERE step < 0
 INCONSISTENT_MONTHS_SQL = f"""
 WITH months AS (
     SELECT gateway_id, unit_id, month, first(kwh_import ORDER BY ts_utc, reading_id) AS first_kwh,
-           last(kwh_import ORDER BY ts_utc, reading_id) AS last_kwh, last_kwh - first_kwh AS span_kwh,
-           coalesce(sum(step) FILTER (step > 0 AND {local_month("before_ts")} = month), 0) AS steps_kwh,
+           last(kwh_import ORDER BY ts_utc, reading_id) AS last_kwh,
+           last_kwh - first_kwh AS span_kwh,
+           coalesce(sum(step) FILTER (step > 0 AND {local_month("before_ts")} = month), 0)
+               AS steps_kwh,
            steps_kwh - span_kwh AS difference_kwh
     FROM (SELECT *, {local_month("ts_utc")} AS month FROM ({_STEPS}))
     GROUP BY gateway_id, unit_id, month

@@ -75,5 +75,6 @@ def validate(store: Store, start: datetime, end: datetime) -> DataFrame:
 
 def store_counts(gateways: DataFrame, readings: DataFrame) -> DataFrame:
     """One row with the number of gateways, of readings and of good readings."""
-    counts = readings.agg(F.count("*").alias("readings"), F.count_if(is_good()).alias("readings_ok"))
+    good = F.count_if(is_good())
+    counts = readings.agg(F.count("*").alias("readings"), good.alias("readings_ok"))
     return counts.select(row_count(gateways).alias("gateways"), "*")

@@ -30,7 +30,8 @@ WITH twelve AS (
     SELECT line_id, collector, file_name, CASE WHEN g IS NOT NULL THEN len(f)::INT END AS layout,
            {iso_time("g[1]")} AS ts_utc, g[2] AS gateway, {endpoint("g[2]")},
            {whole("g[3]")} AS unit_id, g[4] AS device_uid, {_DAILY_MEASURES}, g[11] AS ok_text,
-           CASE WHEN lower(g[11]) IN ('false', '0', 'no') THEN 0 WHEN g IS NOT NULL THEN 1 END AS ok,
+           CASE WHEN lower(g[11]) IN ('false', '0', 'no') THEN 0
+           WHEN g IS NOT NULL THEN 1 END AS ok,
            g[12] AS error
     FROM twelve
 )
@@ -174,14 +175,16 @@ _RUN_TEXTS = {name: _sent(name) for name in MEASURE_TYPES}
 _RUN_TEXTS["power_kw"] = f"coalesce({_sent('power_kw')}, {_sent('pow_kw')})"
 _SERIALS = ", ".join(non_blank(_sent(n)) for n in ("deviceID", "device_uid", "meter_uid", "uid"))
 RUN_ROWS = f"""
-SELECT post_id, item_no, {iso_time(_sent("timestamp_utc"))} AS ts_utc, {_sent("gateway")} AS gateway,
+SELECT post_id, item_no, {iso_time(_sent("timestamp_utc"))} AS ts_utc,
+       {_sent("gateway")} AS gateway,
        {endpoint(_sent("gateway"))}, {whole(_sent("unit"))} AS unit_id,
        coalesce({_SERIALS}) AS device_uid,
        {", ".join(f"{number(_RUN_TEXTS[n], kind)} AS {n}" for n, kind in MEASURE_TYPES.items())},
        CASE WHEN lower({_sent("ok")}) IN ('1', 'true', 'yes', 'ok') THEN 1 ELSE 0 END AS ok,
        {_sent("error")} AS error,
        CASE WHEN ts_utc IS NULL THEN 'bad_time' WHEN port IS NULL THEN 'bad_gateway'
-            WHEN device_uid IS NULL AND coalesce(unit_id, 0) < 1 THEN 'bad_unit' END AS reject_reason
+            WHEN device_uid IS NULL AND coalesce(unit_id, 0) < 1 THEN 'bad_unit' END
+                AS reject_reason
 FROM ({_items("run")})
 """
 RUN_READINGS_SQL = f"SELECT * EXCLUDE (host, port) REPLACE ({doubles(MEASURES)}) FROM ({RUN_ROWS})"
@@ -198,7 +201,8 @@ WHERE ts_utc IS NOT NULL AND port IS NOT NULL AND unit_id > 0
 
 POLL_PLAN_SQL = rf"""
 WITH gateway_entries AS (
-    SELECT collector, {non_blank("unnest(string_split(gateway_spec, ','))")} AS entry FROM collectors
+    SELECT collector, {non_blank("unnest(string_split(gateway_spec, ','))")} AS entry
+    FROM collectors
 ), endpoints AS (
     SELECT DISTINCT collector, {trimmed("split_part(entry, ':', 1)")} AS host,
            CASE WHEN contains(entry, ':') THEN {whole(trimmed("entry[strpos(entry, ':') + 1:]"))}
@@ -223,18 +227,21 @@ WHERE port IS NOT NULL
 
 DECODED_READS = r"""
 WITH checked AS (
-    SELECT *, list_transform(words, lambda x: CASE WHEN x BETWEEN 0 AND 65535 THEN x::BIGINT END) AS w
+    SELECT *, list_transform(words, lambda x: CASE WHEN x BETWEEN 0 AND 65535 THEN x::BIGINT END)
+               AS w
     FROM register_reads
 ), joined AS (
     SELECT *, w[1] * 65536 + w[2] AS be, w[2] * 65536 + w[1] AS le,
            CASE word_type WHEN 'float32_be' THEN be WHEN 'float32_le' THEN
-               (w[1] % 256 * 256 + w[1] // 256) * 65536 + w[2] % 256 * 256 + w[2] // 256 END AS bits,
+               (w[1] % 256 * 256 + w[1] // 256) * 65536 + w[2] % 256 * 256 + w[2] // 256 END
+                   AS bits,
            bits // 8388608 % 256 AS exponent, bits % 8388608 / 8388608 AS fraction,
            printf('%04x%04x%04x', w[1], w[2], w[3]) AS digits
     FROM checked
 )
 SELECT read_id, ts_utc, host, port, unit_id, field_name, word_type, error,
-       CASE WHEN field_name = 'serial' AND regexp_full_match(digits, '\d+') THEN digits END AS device_uid,
+       CASE WHEN field_name = 'serial' AND regexp_full_match(digits, '\d+') THEN digits END
+           AS device_uid,
        CASE WHEN field_name <> 'serial' THEN CASE word_type
            WHEN 'u16' THEN w[1]
            WHEN 's16' THEN (w[1] + 32768) % 65536 - 32768

@@ -15,6 +15,7 @@ from meterlake.tables import MEASURES
 # The twelve-field header. With 11 fields device_uid is absent; with 13 a serial follows it.
 HEADER = ("timestamp_utc", "gateway", "unit", "device_uid", *MEASURES, "ok", "error")
 LAYOUTS = (11, 12, 13)
+FILE_NAME = "readings_%s.csv"
 FILE = ["collector", "file_name"]
 
 # The spellings of ok that mark a failed poll in a day file.

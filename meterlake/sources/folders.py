@@ -59,4 +59,5 @@ class Folders:
         system, located = self._locate(target)
         system.mkdirs(located.getParent())
         if system.exists(located) or not system.rename(self._locate(source)[1], located):
-            raise FileExistsError(f"cannot create {target}: another writer came first")
+            problem = FileExistsError if system.exists(located) else OSError
+            raise problem(f"cannot move {source} to {target}")

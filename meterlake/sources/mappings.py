@@ -43,7 +43,8 @@ def mapping_rows(lines: DataFrame) -> DataFrame:
     )
 
     def own_or_from_key(name: str, group: int) -> Column:
-        return F.coalesce(name, text.non_blank(F.regexp_extract("match_key", _MATCH_KEY_PARTS, group)))
+        from_key = text.non_blank(F.regexp_extract("match_key", _MATCH_KEY_PARTS, group))
+        return F.coalesce(name, from_key)
 
     default_port = F.when(F.col("layout") == "topology", str(DEFAULT_PORT))
     active = F.lower("is_active")

@@ -17,7 +17,15 @@ SERIAL_MEMBERS = ("deviceID", "device_uid", "meter_uid", "uid")
 GOOD_WORDS = ("1", "true", "yes", "ok")
 
 # Members arrive in varying JSON types, so the schema takes them as text and types them later.
-_HEADER = ("run_start_utc", "run_end_utc", "exit_code", "source", "csv_file", "log_file", "log_text")
+_HEADER = (
+    "run_start_utc",
+    "run_end_utc",
+    "exit_code",
+    "source",
+    "csv_file",
+    "log_file",
+    "log_text",
+)
 _READING = ("timestamp_utc", "gateway", "unit", *MEASURES, "ok", "error")
 _LISTS = {
     "readings": (*_READING, *SERIAL_MEMBERS, "pow_kw"),
@@ -67,12 +75,16 @@ def _length(items: Column) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0)).cast("bigint")
 
 
-def posts_from_lines(lines: DataFrame, endpoint: str = RUN, id_offset: int = 0) -> DataFrame:
-    """Lines that each hold a JSON document, as posts whose id is ``id_offset`` plus the line's."""
+def posts_from_lines(lines: DataFrame, id_offset: int = 0) -> DataFrame:
+    """Lines that each hold a JSON document, as posts whose id is ``id_offset`` plus the line's.
+
+    Files whose name starts with 'bulk_day' hold whole-day posts, all others run posts.
+    """
+    is_bulk = F.col("file_name").startswith(BULK_DAY)
     return lines.select(
         (F.col("line_id") + id_offset).alias("post_id"),
         clock.from_epoch_seconds(F.unix_seconds(F.current_timestamp())).alias("received_at"),
-        F.lit(endpoint).alias("endpoint"),
+        F.when(is_bulk, BULK_DAY).otherwise(RUN).alias("endpoint"),
         F.col("line_text").alias("body"),
     )
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from meterlake.functions import text
 from meterlake.operators.sizing import spread_for_parsing
 
+LOG_NAME = "probe_%s.log"
+
 _PARTS = {
     "time": text.ISO_TIME,
     "gateway": rf"[^{text.SPACE}]+",

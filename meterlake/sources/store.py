@@ -6,6 +6,7 @@ simply run again, and nothing is ever overwritten or deleted.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -18,9 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlake.functions import clock
-from meterlake.session import scratch_folder
+from meterlake.session import checkpointed, scratch_folder
 from meterlake.sources.folders import Folders
-from meterlake.tables import Table
+from meterlake.tables import SHARED_TABLES, Table
+
+logger = logging.getLogger(__name__)
+
+
+class WriteConflict(RuntimeError):
+    """Another job changed the same table first. Nothing was published, so run the job again."""
 
 
 def partition_of(table: Table) -> Column:
@@ -39,7 +46,7 @@ def _partition_of_folder(folder: str) -> date:
 
 
 class Store:
-    """The tables under ``root``, for any number of readers and one writer at a time.
+    """The tables under ``root``. Jobs may run at once as long as they write different tables.
 
     A table starts as ``<seed>/<name>.parquet`` if that exists, and otherwise empty. The seed is
     only read, and is by default ``root`` itself, so a plain folder of tables is a store too.
@@ -50,18 +57,15 @@ class Store:
         self._folders = Folders(spark)
         self.root = self._folders.absolute(root)
         self._in_transaction = False
-        commits = [n for n in self._folders.names(f"{self.root}/_commits") if n.endswith(".json")]
-        if commits:
-            self._state = json.loads(self._folders.read_text(f"{self.root}/_commits/{commits[-1]}"))
-        else:
-            seed = self._folders.absolute(seed or root)
-            self._state = {"version": 0, "seed": seed, "tables": {}, "marks": {}}
+        seed = self._folders.absolute(seed or root)
+        self._adopt({"version": 0, "seed": seed, "tables": {}, "marks": {}})
+        self.refresh()
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Self:
         """A store that must exist, so that a mistyped path does not read as empty tables."""
         store = cls(spark, root)
-        if not store._folders.exists(store.root):
+        if not store._state["version"] and not store._has_seed():
             raise FileNotFoundError(f"no tables at {root}")
         return store
 
@@ -71,15 +75,21 @@ class Store:
         store = cls(spark, root, seed)
         if store._state["version"]:
             raise FileExistsError(f"there is a store at {root} already")
+        if seed and not store._has_seed():
+            raise FileNotFoundError(f"no tables at {seed}")
         store._commit()
         return store
 
     def branch(self) -> Self:
         """A store in the shared scratch folder that starts as this one. No data is copied."""
         other = type(self)(self.spark, scratch_folder(self.spark, "store"))
-        other._state = deepcopy(self._state)
+        other._adopt({**self._state, "version": 0})
         return other
 
+    def refresh(self) -> None:
+        """Catch up with what other jobs have committed since this store was opened."""
+        self._adopt(self._latest_state())
+
     def read(self, table: Table, partitions: Collection[date] | None = None) -> DataFrame:
         """The table as it is now, or some of its days or months. Later writes do not change it."""
         entry = self._entry(table)
@@ -137,13 +147,33 @@ class Store:
         partitions: Collection[date] | None = None,
     ) -> None:
         """Add rows in place of those with the same keys, rewriting only the given partitions."""
-        kept = self.read(table, partitions).join(rows.select(*keys), list(keys), "left_anti")
-        self.replace(table, kept.unionByName(rows.select(*kept.columns)), partitions)
+        stored = self.read(table, partitions)
+        rows = checkpointed(rows.select(*stored.columns))
+        kept = stored.join(rows.select(*keys), list(keys), "left_anti")
+        self.replace(table, kept.unionByName(rows), partitions)
 
     def live_folders(self, table: Table) -> list[str]:
         """The written folders that the table consists of now."""
         return list(self._entry(table)["folders"])
 
+    def written_partitions(self, table: Table) -> list[date]:
+        """The days or months of a table to which jobs have written."""
+        return sorted(set(map(_partition_of_folder, self.live_folders(table))))
+
+    def compact(self, table: Table) -> None:
+        """Merge the many folders that frequent appends leave of a table without partitions."""
+        if len(self.live_folders(table)) > 1:
+            self.replace(table, self.read(table))
+
+    def unused_folders(self) -> list[str]:
+        """The written folders that no table lists. They may be deleted while no job is running."""
+        tables = self._state["tables"]
+        live = {folder for entry in tables.values() for folder in entry["folders"]}
+        live |= {folder.rpartition("/")[0] for folder in live}
+        homes = (f"{self.root}/{table}" for table in tables)
+        written = (f"{home}/{name}" for home in homes for name in self._folders.names(home))
+        return [folder for folder in written if folder not in live]
+
     def mark(self, name: str, default: Any = None) -> Any:
         """A small JSON value kept with the tables, such as a stream's last batch."""
         return self._state["marks"].get(name, default)
@@ -159,22 +189,58 @@ class Store:
         if self._in_transaction:
             yield
             return
-        before = deepcopy(self._state)
         self._in_transaction = True
         try:
             yield
-            if self._state != before:
+            if self._state != self._committed:
                 self._commit()
         except BaseException:
-            self._state = before
+            self._adopt(self._committed)
             raise
         finally:
             self._in_transaction = False
 
     def _commit(self) -> None:
-        self._state["version"] += 1
-        path = f"{self.root}/_commits/{self._state['version']:012d}.json"
-        self._folders.publish_text(path, json.dumps(self._state, indent=1))
+        """Publish this store's changes on top of the latest commit, unless they collide with it."""
+        merged, changed = self._latest_state(), []
+        for kind in ("tables", "marks"):
+            for name, value in self._state[kind].items():
+                started_from = self._committed[kind].get(name)
+                if value == started_from:
+                    continue
+                if merged[kind].get(name) != started_from:
+                    raise WriteConflict(f"another job changed {name} in {self.root}")
+                merged[kind][name] = value
+                changed.append(name)
+        merged["version"] += 1
+        try:
+            self._folders.publish_text(self._commit_file(merged["version"]), json.dumps(merged))
+        except FileExistsError:
+            self._commit()
+        else:
+            self._adopt(merged)
+            logger.info("version %d of %s changed %s", merged["version"], self.root, changed)
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:012d}.json"
+
+    def _latest_state(self) -> dict[str, Any]:
+        # Versions have no gaps, so a few probes find the last without listing them all.
+        version, stride = self._committed["version"], 1
+        while stride:
+            if self._folders.exists(self._commit_file(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version == self._committed["version"]:
+            return deepcopy(self._committed)
+        return json.loads(self._folders.read_text(self._commit_file(version)))
+
+    def _adopt(self, state: dict[str, Any]) -> None:
+        self._committed, self._state = deepcopy(state), deepcopy(state)
+
+    def _has_seed(self) -> bool:
+        return any(self._entry(table)["seed"] for table in SHARED_TABLES)
 
     def _entry(self, table: Table) -> dict[str, Any]:
         if table.name in self._state["tables"]:

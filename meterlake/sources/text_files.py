@@ -1,10 +1,12 @@
 """Folders of text files as tables of numbered lines, and tables as CSV files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import FractionalType
 
 from meterlake.functions.text import csv_fields, fixed_point, non_empty
+from meterlake.operators.joins import lookup
 from meterlake.operators.ordering import numbered
 from meterlake.session import checkpointed
 from meterlake.sources.folders import Folders
@@ -19,48 +21,42 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_SPLIT = ["file_path", "file_block_start"]
 
-def read_lines(
-    spark: SparkSession,
-    path: str,
-    folder: str = "daily",
-    collector: str | None = None,
-    names: str = "*",
-    missing_ok: bool = False,
-) -> DataFrame:
-    """Every line of the UTF-8 files under ``path`` that match ``names``, shaped as ``csv_lines``.
 
-    ``line_id`` rises by file path, then line. Unless a ``collector`` is given, each file belongs
-    to the collector that its parent folder is named after. Long files are read in parallel
-    splits, and numbered from the splits' line counts.
+def lines_with_origin(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of the text files under ``path``, each with the file split that it came from."""
+    lines = reader.text(str(path), lineSep="\n", recursiveFileLookup=True)
+    return lines.select(*(f"_metadata.{name}" for name in _SPLIT), "value")
+
+
+def numbered_lines(raw_lines: DataFrame, folder: str = "daily") -> DataFrame:
+    """Shape `lines_with_origin` as ``csv_lines``. A file's parent folder names its collector.
+
+    ``line_id`` rises by file path, then line. Long files are read in parallel splits, and
+    numbered from the splits' line counts.
     """
-    if not Folders(spark).exists(path):
-        if missing_ok:
-            return CSV_LINES.empty(spark)
-        raise FileNotFoundError(f"no files at {path}")
-    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
-    split = ["file_path", "file_block_start"]
     lines = checkpointed(
-        reader.text(str(path)).select(
-            *(f"_metadata.{name}" for name in split),
+        raw_lines.select(
+            *_SPLIT,
             F.monotonically_increasing_id().alias("position"),
             F.make_valid_utf8("value").alias("line_text"),
         )
     )
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
     splits = (
-        lines.groupBy(*split)
+        lines.groupBy(*_SPLIT)
         .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
         .withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
     )
-    splits = numbered(splits, split, "split_no", start=0)
+    splits = numbered(splits, _SPLIT, "split_no", start=0)
     longest_split = splits.agg(F.max("lines")).first()[0] or 0
     in_split = F.col("position") - F.col("first_position") + 1
     # The path is a URI, in which a plus sign is no space.
     path_parts = F.split(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "/")
-    return lines.join(splits, split).select(
+    return lookup(lines, splits, _SPLIT, "inner", spread_by=["position"]).select(
         (F.col("split_no") * longest_split + in_split).alias("line_id"),
-        F.coalesce(F.lit(collector), F.element_at(path_parts, -2)).alias("collector"),
+        F.element_at(path_parts, -2).alias("collector"),
         F.lit(folder).alias("folder"),
         F.element_at(path_parts, -1).alias("file_name"),
         (F.col("lines_before") + in_split).cast("int").alias("line_no"),
@@ -68,6 +64,22 @@ def read_lines(
     )
 
 
+def read_lines(
+    spark: SparkSession,
+    path: str,
+    folder: str = "daily",
+    names: str = "*",
+    missing_ok: bool = False,
+) -> DataFrame:
+    """The `numbered_lines` of the UTF-8 files under ``path`` whose names match a glob."""
+    if not Folders(spark).exists(path):
+        if missing_ok:
+            return CSV_LINES.empty(spark)
+        raise FileNotFoundError(f"no files at {path}")
+    reader = spark.read.option("pathGlobFilter", names)
+    return numbered_lines(lines_with_origin(reader, path), folder)
+
+
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, the CSV fields of ``line_text``."""
     # A generator keeps later filters from being pushed down as repeats of the split.

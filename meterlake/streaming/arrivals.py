@@ -11,19 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
-from meterlake.functions.amounts import or_zero
-from meterlake.operators.counters import step_totals
-from meterlake.operators.ordering import last_per_key
 from meterlake.operators.series import sliced_by_arrival, with_max_so_far
 from meterlake.plans.dimensions import has_address
-from meterlake.session import checkpointed
+from meterlake.session import checkpointed, side_by_side
 from meterlake.sources.store import Store, partitions_of
 from meterlake.streaming.runner import StreamJob
 from meterlake.tables import ADDRESS, READING_ORDER, READINGS, Table
 
 LAST_COUNTERS = Table(
     "live_last_counters",
-    "gateway_id bigint, unit_id int, ts_utc timestamp_ntz, kwh_import decimal(14,2)",
+    """gateway_id bigint, unit_id int,
+    newest struct<ts_utc: timestamp_ntz, seniority: bigint, kwh_import: decimal(14,2)>""",
 )
 DAILY_ENERGY = Table(
     "live_daily_energy",
@@ -32,7 +30,7 @@ DAILY_ENERGY = Table(
     time_column="utc_day",
     grain="month",
 )
-GATEWAY_CLOCKS = Table("live_gateway_clocks", "gateway_id bigint, ts_utc timestamp_ntz")
+GATEWAY_CLOCKS = Table("live_gateway_clocks", "gateway_id bigint, newest timestamp_ntz")
 LATE_READINGS = Table(
     "late_readings",
     "reading_id bigint, ts_utc timestamp_ntz, gateway_id bigint, unit_id int, lag_sec bigint",
@@ -43,52 +41,64 @@ LATE_AFTER_SECONDS = clock.HOUR
 
 
 def _with_newest_before(rows: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The batch and the ``carried`` rows, each with the key's newest time that arrived before it."""
+    """Give each row of a batch, as ``before``, the greatest ``newest`` of earlier arrivals."""
     # Carried rows have no id, and nulls sort first.
-    timeline = rows.unionByName(carried, allowMissingColumns=True)
-    slices = sliced_by_arrival(timeline, keys)
-    return with_max_so_far(slices, keys, ["reading_id"], "ts_utc", "newest_before")
+    slices = sliced_by_arrival(rows.unionByName(carried, allowMissingColumns=True), keys)
+    timeline = with_max_so_far(slices, keys, ["reading_id"], "newest", "before")
+    return timeline.where(F.col("reading_id").isNotNull())
+
+
+def _carry_on(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Keep each key's greatest ``newest`` for the next batch."""
+    known = store.read(table).unionByName(rows.select(*keys, "newest"))
+    store.replace(table, known.groupBy(*keys).agg(F.max("newest").alias("newest")))
 
 
 def _add_counter_steps(store: Store, readings: DataFrame) -> None:
-    rows = readings.where(has_address()).select(*ADDRESS, *READING_ORDER, "kwh_import")
-    is_late = F.coalesce(F.col("newest_before") >= F.col("ts_utc"), F.lit(False))
-    judged = checkpointed(
+    # The last reading that was not late has the newest time and was the first to arrive with it.
+    newest = F.struct("ts_utc", F.bitwise_not("reading_id").alias("seniority"), "kwh_import")
+    rows = readings.where(has_address()).select(*ADDRESS, "reading_id", newest.alias("newest"))
+    is_late = F.col("newest.ts_utc") <= F.col("before.ts_utc")
+    step = F.when(~is_late, F.col("newest.kwh_import") - F.col("before.kwh_import"))
+    figures = {
+        "kwh": F.sum(F.greatest(step, F.lit(0))),
+        "steps": F.count_if(step >= 0),
+        "falls": F.count_if(step < 0),
+        "late_rows": F.count_if(is_late),
+    }
+    additions = checkpointed(
         _with_newest_before(rows, store.read(LAST_COUNTERS), ADDRESS)
-        .withColumns({"is_late": is_late, "utc_day": clock.utc_day()})
-        .drop("newest_before")
+        .groupBy(*ADDRESS, clock.utc_day("newest.ts_utc").alias("utc_day"))
+        .agg(F.max("newest").alias("newest"), *(value.alias(n) for n, value in figures.items()))
     )
-    in_order = judged.where("NOT is_late").withColumn("is_new", F.col("reading_id").isNotNull())
-    totals = checkpointed(step_totals(in_order, ADDRESS, by=["utc_day", "is_new"]))
-
-    day = [*ADDRESS, "utc_day"]
-    late = judged.where("is_late").select(*day, F.lit(1).alias("late_rows"))
-    steps = totals.where("is_new").select(*day, F.col("rise").alias("kwh"), "steps", "falls")
-    additions = steps.unionByName(late, allowMissingColumns=True)
     months = partitions_of(DAILY_ENERGY, additions)
     days = (
         store.read(DAILY_ENERGY, months)
-        .unionByName(additions)
-        .groupBy(*day)
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in ("kwh", "steps", "falls", "late_rows")))
+        .unionByName(additions.drop("newest"))
+        .groupBy(*ADDRESS, "utc_day")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+    )
+    side_by_side(
+        store.spark,
+        lambda: store.replace(DAILY_ENERGY, days, months),
+        lambda: _carry_on(store, LAST_COUNTERS, additions, ADDRESS),
     )
-    store.replace(DAILY_ENERGY, days, months)
-    ends = totals.select(*ADDRESS, "last.*")
-    store.replace(LAST_COUNTERS, last_per_key(ends, ADDRESS, ["ts_utc"]))
 
 
 def _set_late_readings_aside(store: Store, readings: DataFrame) -> None:
-    rows = readings.where(F.col("gateway_id").isNotNull()).select(*ADDRESS, *READING_ORDER)
-    clocks = store.read(GATEWAY_CLOCKS)
-    lag = F.col("newest_before") - F.col("ts_utc")
+    rows = readings.where(F.col("gateway_id").isNotNull())
+    rows = rows.select(*ADDRESS, *READING_ORDER, F.col("ts_utc").alias("newest"))
+    lag = F.col("before") - F.col("ts_utc")
     late = (
-        _with_newest_before(rows, clocks, ["gateway_id"])
+        _with_newest_before(rows, store.read(GATEWAY_CLOCKS), ["gateway_id"])
         .where(lag > clock.duration(LATE_AFTER_SECONDS))
         .withColumn("lag_sec", lag.cast("bigint"))
     )
-    store.append(LATE_READINGS, late)
-    times = clocks.unionByName(rows.select(*clocks.columns))
-    store.replace(GATEWAY_CLOCKS, times.groupBy("gateway_id").agg(F.max("ts_utc").alias("ts_utc")))
+    side_by_side(
+        store.spark,
+        lambda: store.append(LATE_READINGS, late),
+        lambda: _carry_on(store, GATEWAY_CLOCKS, rows, ["gateway_id"]),
+    )
 
 
 def days_to_recompute(late_readings: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ FROM ({receipts(_BOTH_ENDPOINTS, serial="r.device_uid")})
 _EARLIER = "ORDER BY reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 LIVE_ENERGY_SQL = f"""
 WITH judged AS (
-    SELECT *, coalesce(ts_utc <= max(ts_utc) OVER (PARTITION BY gateway_id, unit_id {_EARLIER}), false)
+    SELECT *, coalesce(ts_utc <= max(ts_utc) OVER (PARTITION BY gateway_id, unit_id {_EARLIER}),
+           false)
               AS late
     FROM readings WHERE {ADDRESSED}
 ), stepped AS (
@@ -35,7 +36,8 @@ FROM stepped GROUP BY ALL
 DAYS_TO_RECOMPUTE_SQL = f"""
 SELECT gateway_id, ts_utc::DATE AS utc_day, count(*) AS late_rows, min(ts_utc) AS earliest_ts,
        max(micros) // 1000000 AS max_lag_sec
-FROM (SELECT *, date_diff('us', ts_utc, max(ts_utc) OVER (PARTITION BY gateway_id {_EARLIER})) AS micros
+FROM (SELECT *, date_diff('us', ts_utc, max(ts_utc) OVER (PARTITION BY gateway_id {_EARLIER}))
+    AS micros
       FROM readings WHERE gateway_id IS NOT NULL)
 WHERE micros > 3600000000 GROUP BY ALL
 """
@@ -45,7 +47,8 @@ WITH latest AS (
     QUALIFY row_number() OVER (PARTITION BY collector ORDER BY {NEWEST_FIRST}) = 1
 ), failed AS (SELECT collector, unnest(entries) ->> 'gateway' AS gateway, 1 AS one FROM latest)
 SELECT collector, gateway, coalesce(exit_code, 0) = 0 AND count(one) = 0 AS ok,
-       count(one) AS failed_units, run_start_utc AS last_run_start_utc, inserted_count AS last_inserted
+       count(one) AS failed_units, run_start_utc AS last_run_start_utc,
+       inserted_count AS last_inserted
 FROM (SELECT DISTINCT collector, host || ':' || port AS gateway FROM ({POLL_PLAN_SQL}))
 LEFT JOIN latest USING (collector) LEFT JOIN failed USING (collector, gateway)
 GROUP BY collector, gateway, exit_code, run_start_utc, inserted_count

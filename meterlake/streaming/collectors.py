@@ -7,7 +7,6 @@ from meterlake.functions.amounts import or_zero
 from meterlake.functions.text import gateway_text
 from meterlake.operators.ordering import last_per_key
 from meterlake.plans.operations.runs import exited_well, failed_gateways
-from meterlake.session import checkpointed
 from meterlake.sources.poll_plan import planned_gateways
 from meterlake.sources.store import Store
 from meterlake.streaming.runner import StreamJob
@@ -34,7 +33,7 @@ def _latest_runs(runs: DataFrame) -> DataFrame:
 
 
 def refresh_status(store: Store) -> None:
-    """Give every planned gateway the outcome of its collector's latest run; without one it is ok."""
+    """Give each planned gateway the outcome of its collector's latest run; ok if there is none."""
     own_failures = F.filter(failed_gateways(), lambda failed: failed == F.col("gateway"))
     states = (
         planned_gateways(store.read(COLLECTORS))
@@ -42,13 +41,14 @@ def refresh_status(store: Store) -> None:
         .join(store.read(LATEST_RUNS), "collector", "left")
         .withColumn("failed_units", or_zero(F.array_size(own_failures)))
         .withColumn("ok", exited_well() & (F.col("failed_units") == 0))
-        .withColumnsRenamed({"run_start_utc": "last_run_start_utc", "inserted_count": "last_inserted"})
+        .withColumnRenamed("run_start_utc", "last_run_start_utc")
+        .withColumnRenamed("inserted_count", "last_inserted")
     )
     store.replace(GATEWAY_STATES, states)
 
 
 def _record_runs(store: Store, updated: DataFrame) -> None:
-    store.upsert(LATEST_RUNS, checkpointed(updated), ["collector"])
+    store.upsert(LATEST_RUNS, updated, ["collector"])
     refresh_status(store)
 
 

@@ -6,8 +6,10 @@ however long after the original it comes, and a new reading is stored however ol
 
 from pyspark.sql import DataFrame
 
+from meterlake.plans.identifiers import highest_id
 from meterlake.plans.ingest.files import import_day_files
-from meterlake.plans.ingest.posted import ingest_posts
+from meterlake.plans.ingest.posted import POST_RECEIPTS, ingest_posts
+from meterlake.sources.posts import posts_from_lines
 from meterlake.sources.store import Store
 from meterlake.streaming.runner import StreamJob
 from meterlake.tables import CSV_LINES, INGEST_POSTS, Table
@@ -23,5 +25,11 @@ def _import_lines(store: Store, lines: DataFrame) -> None:
     store.append(INSERTED_LINES, import_day_files(store, lines).inserted)
 
 
-DAY_FILE_INGEST = StreamJob("day_file_ingest", CSV_LINES, _import_lines)
-POST_INGEST = StreamJob("post_ingest", INGEST_POSTS, ingest_posts)
+def _next_posts(store: Store, lines: DataFrame) -> DataFrame:
+    return posts_from_lines(lines, id_offset=highest_id(store, "post_id", POST_RECEIPTS))
+
+
+DAY_FILE_INGEST = StreamJob(
+    "day_file_ingest", CSV_LINES, _import_lines, from_lines=lambda _, lines: lines
+)
+POST_INGEST = StreamJob("post_ingest", INGEST_POSTS, ingest_posts, from_lines=_next_posts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import clock
 from meterlake.plans.dashboards.power import power_by_charger
-from meterlake.session import checkpointed
+from meterlake.session import checkpointed, side_by_side
 from meterlake.sources.store import Store
 from meterlake.streaming.runner import StreamJob
 from meterlake.tables import ADDRESS, METERS, READINGS, Table
@@ -39,7 +39,8 @@ def _add_readings(store: Store, readings: DataFrame) -> None:
         return
     months = {day.replace(day=1) for day in days}
     counted = store.read(COUNTED_CHARGERS, months).where(clock.on_days("bucket", days))
-    uncounted = arrived.dropna(subset=ADDRESS).select(*_CHARGER).join(counted, _CHARGER, "left_anti")
+    charging = arrived.dropna(subset=ADDRESS).select(*_CHARGER)
+    uncounted = charging.join(counted, _CHARGER, "left_anti")
     additions = arrived.withColumn("active_meters", F.lit(0)).unionByName(
         uncounted.withColumn("active_meters", F.lit(1)), allowMissingColumns=True
     )
@@ -49,8 +50,11 @@ def _add_readings(store: Store, readings: DataFrame) -> None:
         .groupBy("bucket")
         .agg(*(F.sum(name).alias(name) for name in _FIGURES))
     )
-    store.replace(POWER_BUCKETS, buckets, months)
-    store.append(COUNTED_CHARGERS, uncounted)
+    side_by_side(
+        store.spark,
+        lambda: store.replace(POWER_BUCKETS, buckets, months),
+        lambda: store.append(COUNTED_CHARGERS, uncounted),
+    )
 
 
 FLEET_POWER = StreamJob("fleet_power", READINGS, _add_readings)

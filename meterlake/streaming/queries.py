@@ -57,4 +57,4 @@ def stream_collector_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_month_to_date_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each active meter's month-to-date energy and cost current."""
     store = _caught_up(spark, data_dir, running_bills.MONTH_TO_DATE)
-    return as_report(store.read(running_bills.RUNNING_BILLS))
+    return as_report(running_bills.current_bills(store))

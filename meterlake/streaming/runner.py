@@ -1,5 +1,6 @@
 """Running a stream job on a landing folder, and replaying a stored table through it."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,8 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake.session import scratch_folder
 from meterlake.sources.folders import Folders
 from meterlake.sources.store import Store
+from meterlake.sources.text_files import lines_with_origin, numbered_lines
 from meterlake.tables import Table
 
+logger = logging.getLogger(__name__)
+
 CYCLE = "15 minutes"
 
 
@@ -20,34 +24,46 @@ class StreamJob:
     """What to do with each batch of new ``source`` rows.
 
     ``aggregate`` is an optional stateful step on the stream itself; ``apply`` then receives only
-    the rows that it updated.
+    the rows that it updated. A job with ``from_lines`` can also follow plain text files, whose
+    numbered lines that function turns into source rows.
     """
 
     name: str
     source: Table
     apply: Callable[[Store, DataFrame], object]
     aggregate: Callable[[DataFrame], DataFrame] | None = None
+    from_lines: Callable[[Store, DataFrame], DataFrame] | None = None
 
 
-def start(job: StreamJob, store: Store, landing: str, drain: bool = False) -> StreamingQuery:
-    """Follow the Parquet files that arrive under ``landing``, every `CYCLE` or until drained.
+def start(
+    job: StreamJob, store: Store, landing: str, drain: bool = False, text: bool = False
+) -> StreamingQuery:
+    """Follow the Parquet or ``text`` files under ``landing``, every `CYCLE` or until drained.
 
     A batch's number is committed together with its writes. If Spark delivers the batch again
-    after a stop, it is recognized and skipped.
+    after a stop, it is recognized and skipped. Each batch sees the store as it is then, with the
+    meters and prices that other jobs have saved, so give every stream a `Store` of its own.
     """
+    if text and not job.from_lines:
+        raise ValueError(f"the job {job.name} reads only Parquet files")
     last_batch = f"last_batch_of_{job.name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
+        store.refresh()
         if batch_id <= store.mark(last_batch, -1):
+            logger.info("batch %d of %s was applied before", batch_id, job.name)
             # A stateful step saves its state only while its output is being read.
             batch.write.format("noop").mode("append").save()
             return
         with store.transaction():
-            job.apply(store, batch)
+            job.apply(store, job.from_lines(store, numbered_lines(batch)) if text else batch)
             store.set_mark(last_batch, batch_id)
 
-    reader = store.spark.readStream.schema(job.source.schema).option("recursiveFileLookup", "true")
-    rows = reader.parquet(str(landing))
+    reader = store.spark.readStream
+    if text:
+        rows = lines_with_origin(reader, landing)
+    else:
+        rows = reader.schema(job.source.schema).parquet(str(landing), recursiveFileLookup=True)
     return (
         (job.aggregate(rows) if job.aggregate else rows)
         .writeStream.foreachBatch(apply_once)

@@ -1,21 +1,24 @@
 """Month-to-date energy and cost, corrected whenever a late reading splits an earlier step.
 
 The job keeps every meter-day as a few summary rows. A batch summarizes again only the
-meter-days that it touches, and then bills only the touched meters, from their summaries.
+meter-days that it touches, and bills each touched meter from its earliest touched month on.
+Of the months before, it needs only the first and last counter, which their bills keep.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
 from meterlake.functions.amounts import total
-from meterlake.operators.counters import SUMMARY_SCHEMA
+from meterlake.operators.counters import EDGE_TYPE, SUMMARY_SCHEMA
 from meterlake.operators.joins import lookup
 from meterlake.plans.billing import deltas
-from meterlake.plans.billing.deltas import KWH, METER
+from meterlake.plans.billing.deltas import KWH, METER, METER_MONTH
 from meterlake.plans.billing.invoices import energy_cost, with_prices
-from meterlake.plans.dimensions import active_meters
-from meterlake.session import checkpointed
+from meterlake.session import checkpointed, side_by_side
 from meterlake.sources.store import Store
 from meterlake.streaming.runner import StreamJob
 from meterlake.tables import INVOICE_PRICING, METERS, READINGS, Table
@@ -35,49 +38,73 @@ DAY_SUMMARIES = Table(
 )
 RUNNING_BILLS = Table(
     "running_bills",
-    """meter_id bigint, bill_year int, bill_month int, energy_kwh decimal(25,3),
-    energy_cost decimal(30,2), through_ts timestamp_ntz""",
+    f"""meter_id bigint, billing_month date, is_due boolean, energy_kwh decimal(25,3),
+    energy_cost decimal(30,2), through_ts timestamp_ntz, first {EDGE_TYPE}, last {EDGE_TYPE}""",
+    time_column="billing_month",
+    grain="month",
 )
 
 _METER_DAY = ["meter_id", "local_date"]
 
 
-def _bills(summaries: DataFrame, meters: DataFrame, pricing: DataFrame) -> DataFrame:
-    return (
-        deltas.usage(summaries)
-        .where(F.col("steps") > 0)
-        .join(active_meters(meters).select(*METER, "multiplier"), METER)
+def current_bills(store: Store) -> DataFrame:
+    """The energy and cost so far of every active meter's months that have a billable step."""
+    bills = store.read(RUNNING_BILLS).where("is_due")
+    return bills.select(*METER, *clock.year_and_month(), "energy_kwh", "energy_cost", "through_ts")
+
+
+def _summarize_days(
+    store: Store, counters: DataFrame, touched: DataFrame, days: Collection[date]
+) -> None:
+    """Store a batch's counters, and summarize the ``touched`` meter-days anew."""
+    months = {day.replace(day=1) for day in days}
+    earlier = store.read(ARRIVED_COUNTERS, months).where(F.col("local_date").isin(days))
+    whole_days = counters.unionByName(lookup(earlier, touched, _METER_DAY, "left_semi"))
+    kept = store.read(DAY_SUMMARIES, months).join(touched, _METER_DAY, "left_anti")
+    summaries = kept.unionByName(deltas.day_summaries(whole_days))
+    side_by_side(
+        store.spark,
+        lambda: store.append(ARRIVED_COUNTERS, counters),
+        lambda: store.replace(DAY_SUMMARIES, summaries, months),
+    )
+
+
+def _bill_again(store: Store, touched: DataFrame, first_month: date) -> None:
+    """Upsert each touched meter's bills from its earliest touched month on."""
+    months = [month for month in store.written_partitions(DAY_SUMMARIES) if month >= first_month]
+    since = touched.groupBy(*METER).agg(F.trunc(F.min("local_date"), "month").alias("since"))
+    recent = store.read(DAY_SUMMARIES, months).join(since, METER).where("local_date >= since")
+    ends = F.explode(F.array_distinct(F.array("first", "last"))).alias("edge")
+    history = (
+        store.read(RUNNING_BILLS)
+        .join(since, METER)
+        .where("billing_month < since")
+        .select(*METER, ends)
+    )
+    # The history has no dates, so it gives the first new step its base but gets no bill.
+    bills = (
+        deltas.usage(recent.unionByName(history, allowMissingColumns=True))
+        .where(F.col("billing_month").isNotNull())
+        .join(store.read(METERS), METER, "left")
         .transform(deltas.with_energy)
-        .transform(with_prices, pricing)
-        .select(
-            *METER,
-            *clock.year_and_month(),
-            F.round(total(KWH.values()), 3).alias("energy_kwh"),
-            energy_cost().alias("energy_cost"),
-            "through_ts",
+        .transform(with_prices, store.read(INVOICE_PRICING))
+        .withColumns(
+            {
+                "is_due": F.col("is_active").eqNullSafe(1) & (F.col("steps") > 0),
+                "energy_kwh": F.round(total(KWH.values()), 3),
+                "energy_cost": energy_cost(),
+            }
         )
     )
+    store.upsert(RUNNING_BILLS, bills, METER_MONTH, months)
 
 
 def _update_bills(store: Store, readings: DataFrame) -> None:
     counters = deltas.meter_counters(readings).withColumn("local_date", clock.local_date("ts_utc"))
     touched = checkpointed(counters.select(*_METER_DAY).distinct())
-    days = touched.agg(F.collect_set("local_date")).first()[0]
-    if not days:
-        return
-    months = {day.replace(day=1) for day in days}
-    store.append(ARRIVED_COUNTERS, counters)
-
-    on_those_days = store.read(ARRIVED_COUNTERS, months).where(F.col("local_date").isin(days))
-    fresh = deltas.day_summaries(lookup(on_those_days, touched, _METER_DAY, "left_semi"))
-    kept = store.read(DAY_SUMMARIES, months).join(touched, _METER_DAY, "left_anti")
-    store.replace(DAY_SUMMARIES, kept.unionByName(fresh), months)
-
-    meters = touched.select(*METER).distinct()
-    history = store.read(DAY_SUMMARIES).join(meters, METER, "left_semi")
-    rebilled = _bills(history, *store.read_all(METERS, INVOICE_PRICING))
-    unchanged = store.read(RUNNING_BILLS).join(meters, METER, "left_anti")
-    store.replace(RUNNING_BILLS, unchanged.unionByName(rebilled))
+    if days := touched.agg(F.collect_set("local_date")).first()[0]:
+        _summarize_days(store, counters, touched, days)
+        _bill_again(store, touched, min(days).replace(day=1))
 
 
 MONTH_TO_DATE = StreamJob("month_to_date", READINGS, _update_bills)

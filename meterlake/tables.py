@@ -33,7 +33,8 @@ class Table:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a way that lets the optimizer drop the joins and unions they take part in."""
-        return spark.range(0).limit(0).selectExpr(f"inline(CAST(NULL AS array<struct<{self.schema}>>))")
+        columns = f"inline(CAST(NULL AS array<struct<{self.schema}>>))"
+        return spark.range(0).limit(0).selectExpr(columns)
 
 
 def ddl(columns: dict[str, str]) -> str:

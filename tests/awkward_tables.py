@@ -29,7 +29,8 @@ MOMENTS = [
     )
 ]
 SERIALS = ["000000000011", "000000000012", "000000000013", "", None]
-GATEWAY_TEXTS = ["a:502"] * 6 + ["a:503", "b:+502", "A:502", "new:1", "a", "a:1:2", ":502", "a:x", ""]
+GATEWAY_TEXTS = ["a:502"] * 6 + ["a:503", "b:+502", "A:502", "new:1"]
+GATEWAY_TEXTS += ["a", "a:1:2", ":502", "a:x", ""]
 TIME_TEXTS = [
     f"2026-04-0{day}T0{hour}:{minute}:00{zone}"
     for day, zone in ((6, "Z"), (7, "+02:00"), (8, ".5"))
@@ -66,7 +67,8 @@ def _readings(pick: Random) -> list[dict]:
 
 
 def _meters(pick: Random) -> list[dict]:
-    addresses = [(1, 1), (1, 1), (1, 2), (2, 1), (2, 2), (3, 3), (9, 1), (None, 1), (1, None), (3, 30)]
+    addresses = [(1, 1), (1, 1), (1, 2), (2, 1), (2, 2), (3, 3)]
+    addresses += [(9, 1), (None, 1), (1, None), (3, 30)]
     slots = ["P1", "P1", "P1", "P1 (2)", "", "é", None, "p1", " P1", "Z"]
     multipliers = [None, 1.0255, -0.5, 0, 20, 1, None, 1, 1, 1]
     return [
@@ -127,7 +129,8 @@ def _csv_lines(pick: Random) -> list[dict]:
         ("two", "readings_20260408.csv", day_line()),
         ("two", "READINGS_20260407.csv", header),
     ):
-        lines += file_lines(first, *(day_line() for _ in range(150)), name=name, collector=collector)
+        data = [day_line() for _ in range(150)]
+        lines += file_lines(first, *data, name=name, collector=collector)
     for name in ("z.csv", "A.CSV", "z.csv.bak"):
         texts = ["unit_id, ts_utc,gateway_host,gateway_port,kwh_import"]
         texts += [history_line() for _ in range(120)]
@@ -137,14 +140,16 @@ def _csv_lines(pick: Random) -> list[dict]:
 
 def _mapping_lines(pick: Random) -> list[dict]:
     def line() -> str:
-        host, port = pick.choice(["a", "a", "b", "new", ""]), pick.choice(["502", "502", "503", "", "x"])
+        host = pick.choice(["a", "a", "b", "new", ""])
+        port = pick.choice(["502", "502", "503", "", "x"])
         unit, slot = pick.choice(["1", "2", "3", "40", "x"]), pick.choice(["S1", "S2", "s1", ""])
         details = [slot, pick.choice(["", "left, top"]), pick.choice(["", "L1"])]
         topology = [host, port, unit, *details, pick.choice(["", "Inactivo"])]
         extras = [pick.choice(NUMBER_TEXTS), pick.choice(["", "Íñigo"]), "", pick.choice(OK_TEXTS)]
         serial = pick.choice([*SERIALS[:4], "", "", "999"])
         key = pick.choice([f"{host} :{port}| {unit}"] * 6 + [f"{host}|{unit}:{port}", host])
-        layouts = [topology, [*topology, *extras, serial], ["1", key, slot, "", ""], ["a note"], [""]]
+        template, match_key = [*topology, *extras, serial], ["1", key, slot, "", ""]
+        layouts = [topology, template, match_key, ["a note"], [""]]
         return _csv_line(pick, pick.choices(layouts, [3, 4, 5, 1, 1])[0])
 
     return [
@@ -166,7 +171,8 @@ def _failures(pick: Random) -> list[dict]:
 
 
 def _damaged(pick: Random, text: str) -> str | None:
-    return pick.choice([text] * 14 + [text[:-1], text + " x", text + "}", f"[{text}]", "null", "", None])
+    spoiled = [text[:-1], text + " x", text + "}", f"[{text}]", "null", "", None]
+    return pick.choice([text] * 14 + spoiled)
 
 
 def _posts(pick: Random) -> list[dict]:
@@ -209,7 +215,9 @@ def _exec_logs(pick: Random) -> list[dict]:
                 "run_end_utc": pick.choice([start + timedelta(seconds=1.25), None]),
                 "exit_code": pick.choice([0, 0, 0, 1, None]),
                 "collector": pick.choice(["one", "one", "two", "unlisted", None]),
-                "log_file": pick.choice(["/x/a.log", "a.log", "b", "c", "x/", " ", "probe_20260407.log", None]),
+                "log_file": pick.choice(
+                    ["/x/a.log", "a.log", "b", "c", "x/", " ", "probe_20260407.log", None]
+                ),
                 "gateway_failures_json": _damaged(pick, json.dumps(_failures(pick))),
                 "inserted_count": pick.choice([3, None]),
                 "log_text": pick.choice(["", None, "\n", "x\n\n", "x\r\ny", "line\n" * 450]),
@@ -261,9 +269,11 @@ def _register_reads(pick: Random) -> list[dict]:
             "unit_id": pick.choice([0, 1, 2, 3]),
         }
         for name in ["serial", *MEASURES, "other"]:
-            kind, words = pick.choice(bad if pick.random() < 0.1 else serials if name == "serial" else good)
+            usual = serials if name == "serial" else good
+            kind, words = pick.choice(bad if pick.random() < 0.1 else usual)
             error = pick.choice([None, "", 'a "b", c', " two\nlines "])
-            reads.append({**poll, "field_name": name, "word_type": kind, "words": words, "error": error})
+            answer = {"word_type": kind, "words": words, "error": error}
+            reads.append({**poll, "field_name": name, **answer})
     return [read for read in reads if pick.random() < 0.97]
 
 
@@ -284,7 +294,8 @@ def _requests(pick: Random) -> list[dict]:
     }
     requests = []
     for kind in list(members) * 50:
-        body = {key: pick.choice(options) for key, options in members[kind].items() if pick.random() < 0.5}
+        keys = members[kind].items()
+        body = {key: pick.choice(options) for key, options in keys if pick.random() < 0.5}
         requests.append(
             {
                 "received_at": MOMENTS[-1],
@@ -311,12 +322,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "meters": _meters(pick),
         "invoice_pricing": [
-            {"bill_year": 2026, "bill_month": month, **prices, "capacity_fee": 10, "admin_fee": 1.01}
+            dict(prices, bill_year=2026, bill_month=month, capacity_fee=10, admin_fee=1.01)
             for month in (1, 2, 4, 7)
         ],
         "exec_logs": _exec_logs(pick),
         "collectors": [
-            {"collector": "one", "gateway_spec": "a, a:502 ,a : 503,,b:x,c", "unit_spec": "3 - 1,2,x,1-256,9"},
+            {
+                "collector": "one",
+                "gateway_spec": "a, a:502 ,a : 503,,b:x,c",
+                "unit_spec": "3 - 1,2,x,1-256,9",
+            },
             {"collector": "two", "gateway_spec": "b", "unit_spec": " ", "interval_sec": 7000},
             {"collector": "no units", "gateway_spec": "b", "unit_spec": "all", "interval_sec": 0},
             {"collector": "no runs", "gateway_spec": "idle", "unit_spec": "0"},

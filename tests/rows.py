@@ -1,7 +1,9 @@
 """Building small tables from Python rows. Columns that a row leaves out are null."""
 
+import io
 import json
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -105,3 +107,9 @@ def values(rows: DataFrame, *columns: str | Column) -> list:
     ]
     found.sort(key=lambda row: [(value is not None, value) for value in row])
     return [row[0] for row in found] if len(chosen.columns) == 1 else found
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

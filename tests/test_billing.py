@@ -114,7 +114,11 @@ def test_slots_share_fees_equally_and_excess_cost_by_energy(spark, tmp_path):
     ]
     excess = {"request_kind": "set_excess_power", "collector": "site", "bill_year": 2026}
     excess |= {"bill_month": 1, "body": '{"p1_excess": 1, "p6_excess": 8}'}
-    tables = {"gateways": [gateway()], "invoice_pricing": [price_list(1)], "admin_requests": [excess]}
+    tables = {
+        "gateways": [gateway()],
+        "invoice_pricing": [price_list(1)],
+        "admin_requests": [excess],
+    }
     store = store_with(spark, tmp_path, readings=polls, **tables)
     mapping = lines_of(spark, "header", *(f"{n},gw:502|{n},S{n},," for n in (1, 2, 3)))
 
@@ -147,12 +151,14 @@ def test_printed_invoices_are_escaped_ordered_and_drawn_to_scale(spark, tmp_path
 
     pages = [path.read_text() for path in sorted((tmp_path / "out").glob("*/*.htm"))]
     assert len(pages) == 2 and all(page.startswith("<!DOCTYPE html>") for page in pages)
-    articles = list(map(ElementTree.fromstring, re.findall("<article>.*?</article>", "".join(pages))))
+    markup = re.findall("<article>.*?</article>", "".join(pages))
+    articles = list(map(ElementTree.fromstring, markup))
     assert [article.findtext("h1").split(":")[0] for article in articles] == ["A", "B 2", "C"]
     assert articles[2].findtext("p") == f"Owner: {owner}"
     assert [cell.text for cell in articles[2].iter("strong")] == ["Amount due", "2.60"]
     assert len(articles[2].findall("table")[-1]) == 1 + 31
-    bars = [(bar.get("class"), bar.get("y"), bar.get("height")) for bar in articles[2].findall("svg/rect[title]")]
+    segments = articles[2].findall("svg/rect[title]")
+    bars = [(bar.get("class"), bar.get("y"), bar.get("height")) for bar in segments]
     assert bars == [("P1", "77.5", "112.5"), ("P6", "40.0", "37.5"), ("P6", "115.0", "75.0")]
 
 

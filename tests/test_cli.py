@@ -25,7 +25,8 @@ def test_from_files_to_invoices(spark, command, tmp_path):
     assert command("relink", store).count() == 2
     billed = command("bill", store, "--year", 2026, "--month", 4)
     assert values(billed, "slot_code", "p4_kwh") == [("P7", 8)]
-    printed = command("print-invoices", store, tmp_path / "html", 2026, 4, "--prices", "p4_price=0.25")
+    prices = ["--prices", "p4_price=0.25"]
+    printed = command("print-invoices", store, tmp_path / "html", 2026, 4, *prices)
     assert values(printed, "invoice_total") == [2]
 
     output = tmp_path / "energy"
@@ -33,6 +34,25 @@ def test_from_files_to_invoices(spark, command, tmp_path):
     assert values(spark.read.parquet(str(output)), "label", "kwh") == [("P7", 8)]
 
 
+def test_a_site_is_set_up_and_edited_by_hand(command, store, tmp_path):
+    plan, mappings = tmp_path / "collectors.csv", tmp_path / "topology.csv"
+    plan.write_text('collector,gateway_spec,unit_spec,interval_sec\nsite,"a,b:1",1-4,\n')
+    mappings.write_text("header\na,502,1,P7,,,\n")
+    declared = command("import-collectors", store.root, plan)
+    assert values(declared, "gateway_id", "label") == [(1, "a:502"), (2, "b:1")]
+    assert command("reseed", store.root, mappings).count() == 64
+
+    edited = command("set-meter", store.root, 1, '{"owner_name": "Ana"}')
+    assert values(edited, "slot_code", "owner_name") == [("P7", "Ana")]
+    with pytest.raises(ValueError, match="bad_multiplier"):
+        command("set-meter", store.root, 1, '{"multiplier": "two"}')
+
+    saved = command("set-prices", store.root, 2026, 4, "p1_price=0.123456", "admin_fee=3")
+    assert values(saved, "p1_price", "p2_price", "admin_fee") == [(0.123456, 0, 3)]
+    with pytest.raises(ValueError, match="p7_price"):
+        command("set-prices", store.root, 2026, 4, "p7_price=1")
+
+
 def test_a_bad_month_ends_with_a_message(store, capsys):
     with pytest.raises(SystemExit):
         cli.main(["bill", store.root, "--year", "2026", "--month", "13"], store.spark)

@@ -30,7 +30,8 @@ def test_reseeding_uses_fresh_ids_and_keeps_readings_unless_asked(spark, tmp_pat
     topology.reseed(store, lines, store.read(GATEWAYS))
     assert values(store.read(METERS), "meter_id") == list(range(71, 71 + 33))
     mapped = store.read(METERS).where("status <> 'Desactivado'")
-    assert values(mapped, "unit_id", "slot_code", "status") == [(1, "A", "Activo"), (40, "B", "Inactivo")]
+    expected = [(1, "A", "Activo"), (40, "B", "Inactivo")]
+    assert values(mapped, "unit_id", "slot_code", "status") == expected
     assert store.read(READINGS).count() == 1
 
     topology.reseed(store, lines, store.read(GATEWAYS), clear_readings=True)
@@ -38,7 +39,11 @@ def test_reseeding_uses_fresh_ids_and_keeps_readings_unless_asked(spark, tmp_pat
 
 
 def test_templates_update_move_and_create_meters(spark, tmp_path):
-    fleet = [meter(device_id="007", phase="L1"), meter(unit_id=2), meter(unit_id=3, slot_code="kept")]
+    fleet = [
+        meter(device_id="007", phase="L1"),
+        meter(unit_id=2),
+        meter(unit_id=3, slot_code="kept"),
+    ]
     store = store_with(spark, tmp_path, gateways=[gateway()], meters=fleet)
     texts = ["new,1,9,A,,,,,,,,007", "gw,502,2,B,,,,,,,no,", ",,,C,,,,,,,,008", "gw,,5,D,,,,,,,,"]
     columns = ["meter_id", "gateway_id", "unit_id", "device_id", "slot_code", "phase", "is_active"]
@@ -78,9 +83,11 @@ def test_saved_months_keep_their_id_and_absent_amounts_become_zero(spark, tmp_pa
     ]
     for _ in range(2):
         requests.save_prices(store, frame(spark, ADMIN_REQUESTS, log))
-        saved = values(store.read(INVOICE_PRICING), "pricing_id", "bill_month", "p1_price", "admin_fee")
+        pricing = store.read(INVOICE_PRICING)
+        saved = values(pricing, "pricing_id", "bill_month", "p1_price", "admin_fee")
         assert saved == [(7, 3, 0.123457, 0), (8, 1, 0, 0)]
-        assert values(store.read(requests.REFUSED_REQUESTS), "refusal") == ["bad_month", "bad_p1_price"]
+        refused = store.read(requests.REFUSED_REQUESTS)
+        assert values(refused, "refusal") == ["bad_month", "bad_p1_price"]
 
 
 def test_an_exported_mapping_reads_back(spark, tmp_path):
@@ -98,7 +105,8 @@ def test_relinking_changes_only_unlinked_rows_and_their_days(spark, tmp_path):
 
     assert values(readings.relink(store), "old_meter_id", "new_meter_id") == [(None, 1), (99, 1)]
     assert readings.relink(store).isEmpty()
-    assert values(store.read(READINGS), "reading_id", "meter_id") == [(1, 1), (2, 1), (3, 2), (4, None)]
+    links = values(store.read(READINGS), "reading_id", "meter_id")
+    assert links == [(1, 1), (2, 1), (3, 2), (4, None)]
     assert values(store.read(READINGS).drop("meter_id")) == others
     assert [folder[-10:] for folder in store.live_folders(READINGS)] == ["2026-04-06"]
 

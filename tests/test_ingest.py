@@ -20,7 +20,17 @@ from meterlake.tables import (
     READINGS,
     REGISTER_READS,
 )
-from tests.rows import day_line, frame, gateway, lines_of, meter, reading, run_post, store_with, values
+from tests.rows import (
+    day_line,
+    frame,
+    gateway,
+    lines_of,
+    meter,
+    reading,
+    run_post,
+    store_with,
+    values,
+)
 
 
 @pytest.fixture
@@ -39,7 +49,8 @@ def poll(second, **changes):
     """The register reads of one poll, in which every measure is 5."""
     at = {"ts_utc": datetime(2026, 4, 6, 11, 0, second), "host": "gw", "port": 502, "unit_id": 1}
     usual = {**at, "word_type": "u16", "words": [5, 0, 0x17]}
-    return [{**usual, "field_name": name, **changes.get(name, {})} for name in ("serial", *MEASURES)]
+    names = ("serial", *MEASURES)
+    return [{**usual, "field_name": name, **changes.get(name, {})} for name in names]
 
 
 def test_a_folder_import_inserts_first_writes_once_and_keeps_rejects(site, tmp_path):
@@ -166,12 +177,15 @@ def collector_inputs(spark):
 
 def test_run_documents_are_valid_posts(spark, store, tmp_path, collector_inputs):
     runs = collector.write_run_posts(*collector_inputs, tmp_path / "posts")
-    assert values(runs, "failed", "readings_count", "failure_count") == [(False, 21, 0), (True, 2, 2)]
+    counts = values(runs, "failed", "readings_count", "failure_count")
+    assert counts == [(False, 21, 0), (True, 2, 2)]
 
     load = posted.ingest_posts(store, posts_from_lines(read_lines(spark, tmp_path / "posts")))
-    assert values(load.receipts, "exit_code", "inserted", "failure_count") == [(0, 21, 0), (1, 2, 2)]
+    receipts = values(load.receipts, "exit_code", "inserted", "failure_count")
+    assert receipts == [(0, 21, 0), (1, 2, 2)]
     inserted = load.readings.inserted
-    assert values(inserted.where("ok = 1"), "item_no", "kwh_import") == [(n + 1, n) for n in range(21)]
+    in_line_order = [(n + 1, n) for n in range(21)]
+    assert values(inserted.where("ok = 1"), "item_no", "kwh_import") == in_line_order
     assert values(inserted.where("ok = 0"), "error") == ["collector_timeout_or_error"] * 2
 
 

@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime, timedelta
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -67,8 +68,10 @@ def test_charger_counts_are_within_five_percent_and_merge_across_days(spark):
     days = dict.fromkeys(["2026-01-30", "2026-01-31", "2026-02-01", "2026-02"], (30_000, 30_000))
     exact = days | {"2026-01": (60_000, 50_000), "all": (90_000, 50_000)}
     found = values(sketches.chargers_in_use(polls), "span", "charging_readings", "chargers")
-    assert found == [(span, n, pytest.approx(k, rel=0.05)) for span, (n, k) in sorted(exact.items())]
-    idle = readings_of(spark, reading(START, power_kw=0.5), reading(START, power_kw=9, unit_id=None))
+    expected = [(span, n, pytest.approx(k, rel=0.05)) for span, (n, k) in sorted(exact.items())]
+    assert found == expected
+    uncounted = [reading(START, power_kw=0.5), reading(START, power_kw=9, unit_id=None)]
+    idle = readings_of(spark, *uncounted)
     assert values(sketches.chargers_in_use(idle)) == [("all", "all", 0, 0)]
 
 
@@ -96,7 +99,8 @@ def test_clusters_are_settled_and_no_worse_than_grouping_by_peak_hour(store, fle
 
 @pytest.mark.parametrize("hours, clusters", [([0, 1, 2, 3, 3], 4), ([1, 1, 2], 2), ([], 0)])
 def test_as_many_clusters_are_used_as_there_are_distinct_profiles(spark, store, hours, clusters):
-    polls = [reading(START.replace(hour=h), meter_id=n, power_kw=n + 1) for n, h in enumerate(hours)]
+    times = [START.replace(hour=hour) for hour in hours]
+    polls = [reading(time, meter_id=n, power_kw=n + 1) for n, time in enumerate(times)]
     found = profiles.cluster_meters(store, readings_of(spark, *polls))
     assert len(set(values(found, "cluster_no"))) == clusters
     assert values(found, "distance") == [0] * len(hours)
@@ -110,7 +114,8 @@ def test_the_forecast_beats_the_mean_on_held_out_days(store, fleet, table):
     baselines = loads[is_past].groupby(level=0).mean()
     held_out = loads[~is_past & loads.index.get_level_values(0).isin(baselines.index)]
 
-    found = forecast.backtest(store, fleet, CUTOFF).toPandas().sort_values(["gateway_id", "hour_utc"])
+    found = forecast.backtest(store, fleet, CUTOFF).toPandas()
+    found = found.sort_values(["gateway_id", "hour_utc"])
     assert np.allclose(found.actual_kw, held_out)
     assert np.allclose(found.baseline_kw, baselines[found.gateway_id])
     assert found.forecast_kw.between(0, 1e6).all()
@@ -124,7 +129,8 @@ def test_the_forecast_beats_the_mean_on_held_out_days(store, fleet, table):
 def test_the_forecast_does_not_see_past_the_cutoff(store, fleet):
     is_future = F.col("ts_utc") >= instant(CUTOFF)
     inflated = fleet.withColumn("power_kw", F.col("power_kw") + is_future.cast("int") * 50)
-    plain, changed = (values(forecast.backtest(store, r, CUTOFF), "forecast_kw") for r in (fleet, inflated))
+    plain = values(forecast.backtest(store, fleet, CUTOFF), "forecast_kw")
+    changed = values(forecast.backtest(store, inflated, CUTOFF), "forecast_kw")
     assert changed == pytest.approx(plain)
 
 
@@ -137,7 +143,11 @@ def three_phase_site(spark, mislabelled_gateway=None):
             label = " l1 " if gateway_id == mislabelled_gateway else phases.PHASES[unit % 3]
             fleet.append(meter(gateway_id=gateway_id, unit_id=unit, phase=label))
             polls += [
-                reading(START + timedelta(hours=n), meter_id=len(fleet), volt_v=round(volts + pick.random(), 2))
+                reading(
+                    START + timedelta(hours=n),
+                    meter_id=len(fleet),
+                    volt_v=round(volts + pick.random(), 2),
+                )
                 for n, volts in enumerate(supplies[unit % 3])
             ]
     fleet += [meter(gateway_id=0, phase="L1"), meter(gateway_id=None)]
@@ -152,10 +162,34 @@ def test_phases_are_learned_without_a_gateways_own_labels(spark, store):
 
     relabelled = phases.scored_pairs(*three_phase_site(spark, mislabelled_gateway=2))
     own, changed = (rows.where("gateway_id = 2") for rows in (scored, relabelled))
-    assert values(changed, "meter_a", "meter_b", "score") == values(own, "meter_a", "meter_b", "score")
+    columns = ["meter_a", "meter_b", "score"]
+    assert values(changed, *columns) == values(own, *columns)
     assert values(changed, "labelled_same") == [True] * 15
 
 
+@pytest.mark.parametrize("block_size", [2, 64])
+def test_pair_features_equal_those_of_each_pair_taken_alone(spark, block_size):
+    pick = Random(6)
+    polls = [
+        reading(START + timedelta(days=day), meter_id=number, volt_v=pick.randrange(225, 235))
+        for number in range(1, 8)
+        for day in range(80)
+        if pick.random() < 0.8
+    ]
+    volts = pd.DataFrame(polls).pivot(index="ts_utc", columns="meter_id", values="volt_v")
+    moves = volts.apply(lambda series: np.sign(series.dropna().diff()))
+    expected = [
+        (a, b, shared, volts[a].corr(volts[b]), (moves[a] * moves[b]).mean())
+        for a, b in combinations(volts.columns, 2)
+        if (shared := (volts[a] + volts[b]).count()) >= phases.MIN_SHARED_INSTANTS
+    ]
+    assert 0 < len(expected) < 21
+
+    fleet = meters_of(spark, *[meter()] * 7)
+    found = phases.pair_features(readings_of(spark, *polls), fleet, block_size)
+    assert np.allclose(values(found.drop("gateway_id")), expected, atol=1e-6)
+
+
 def test_without_labels_elsewhere_the_score_is_zero(spark):
     polls, fleet = three_phase_site(spark)
     assert values(phases.scored_pairs(polls, fleet.where("gateway_id = 1")), "score") == [0] * 15

@@ -12,7 +12,7 @@ from meterlake.operators import ordering, series
 from meterlake.operators.components import connected_components
 from meterlake.operators.counters import step_totals
 from meterlake.operators.joins import lookup
-from tests.rows import reading, readings_of, values
+from tests.rows import physical_plan, reading, readings_of, values
 
 KEY = ["meter_id"]
 
@@ -105,6 +105,26 @@ def test_one_crowded_day_is_divided_evenly(large_scale_spark):
     assert max(Counter(values(slices, series.SLICE)).values()) == 3
 
 
+def test_a_sample_is_enough_to_divide_a_crowded_cell(spark):
+    keyed = spark.range(300_000).selectExpr("id", "if(id < 100000, 0, id) AS key")
+    slices = series.sliced(keyed, ["key"], F.lit(0), F.col("id"), slice_rows=20_000)
+    ranges = slices.where("key = 0").groupBy(series.SLICE).agg(F.min("id"), F.max("id"))
+    starts, ends = zip(*(row[1:] for row in values(ranges)))
+    assert starts == (0, *(end + 1 for end in ends[:-1])) and ends[-1] == 99_999
+    assert max(end - start for start, end in zip(starts, ends)) < 22_000
+    assert values(slices.where("key > 0").select(series.SLICE).distinct()) == [0]
+
+
+@pytest.mark.parametrize("keys, is_broadcast", [(10, True), (100_000, False)])
+def test_a_derived_dimension_is_measured_before_it_is_broadcast(spark, keys, is_broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    facts = session.range(200_000).selectExpr("id AS reading_id", f"least(id, {keys}) AS meter_id")
+    joined = lookup(facts, facts.groupBy(*KEY).count(), KEY)
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+    assert joined.where("count > 0").count() == 200_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_is_a_plain_join(any_spark, rows, how):
     facts = readings_of(any_spark, *rows).select("meter_id", "reading_id")

@@ -37,7 +37,8 @@ def test_an_hour_starts_with_the_last_counter_of_its_first_counted_minute(spark)
     assert values(bounds, "first_kwh", "last_kwh", "kwh") == [(3, 9, 12)]
 
     chart = hourly.hourly_chart(polls, meters_of(spark), at("09:30"), at("12:00"))
-    assert values(chart, "hour_utc", "kwh") == [(at("09:00"), 0), (at("10:00"), 6), (at("11:00"), 0)]
+    bars = values(chart, "hour_utc", "kwh")
+    assert bars == [(at("09:00"), 0), (at("10:00"), 6), (at("11:00"), 0)]
 
 
 def test_an_empty_range_is_refused(spark):
@@ -50,13 +51,15 @@ def test_an_empty_range_is_refused(spark):
 
 def test_a_second_poll_adds_power_but_no_charger(spark):
     polls = [reading(at("10:00"), power_kw=3), reading(at("10:14:59"), power_kw=4)]
-    polls += [reading(at("10:00"), power_kw=0.5, unit_id=2), reading(at("10:00"), power_kw=9, unit_id=3)]
+    polls += [reading(at("10:00"), power_kw=kw, unit_id=unit) for kw, unit in ((0.5, 2), (9, 3))]
     fleet = meters_of(spark, meter(), meter(), meter(unit_id=2))
-    assert values(power.fleet_power(readings_of(spark, *polls), fleet)) == [(at("10:00"), 7.5, 3, 1)]
+    found = power.fleet_power(readings_of(spark, *polls), fleet)
+    assert values(found) == [(at("10:00"), 7.5, 3, 1)]
 
 
 def test_paging_by_cursor_gives_the_numbered_pages(spark):
-    rows = [reading(at(time), unit_id=unit) for time in ("11:00", "10:00") for unit in (2, None, None)]
+    units = (2, None, None)
+    rows = [reading(at(time), unit_id=unit) for time in ("11:00", "10:00") for unit in units]
     polls = readings_of(spark, *rows)
     numbered, last_row = browse.paged_readings(polls, page_size=2), None
     for page_no in (1, 2, 3):

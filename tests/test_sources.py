@@ -31,7 +31,8 @@ def test_each_line_is_read_by_its_own_layout_not_the_headers(spark):
 def test_a_rejected_line_gets_the_first_reason_that_applies(spark):
     starts = ["never,gw,0", f"{TIME},gw,0", f"{TIME},gw:502,0", f"{TIME},gw:502,-1"]
     lines = lines_of(spark, *(f"{start},,,,,,,," for start in starts), f"{TIME},gw:5")
-    found = [reason for _, reason in values(daily_csv.daily_rows(lines), "line_id", "reject_reason")]
+    rows = daily_csv.daily_rows(lines)
+    found = [reason for _, reason in values(rows, "line_id", "reject_reason")]
     assert found == ["bad_time", "bad_gateway", "gateway_down", "bad_unit", "bad_layout"]
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from meterlake import Store
 from meterlake.session import scratch_folder, shared_folder, side_by_side
+from meterlake.sources.store import WriteConflict
 from meterlake.sources.text_files import export_csv, read_lines
 from meterlake.tables import GATEWAYS, READINGS
 from tests.rows import frame, gateway, reading, readings_of, store_with, values
@@ -49,11 +50,37 @@ def test_rows_outside_the_replaced_days_are_refused(spark, store):
 def test_a_writer_that_missed_a_commit_is_refused(spark, store):
     stale = Store.open(spark, store.root)
     store.set_mark("winner", "first")
-    with pytest.raises(FileExistsError):
+    with pytest.raises(WriteConflict):
         stale.set_mark("winner", "second")
     assert Store.open(spark, store.root).mark("winner") == "first"
 
 
+def test_jobs_that_write_different_tables_both_commit(spark, store):
+    other = Store.open(spark, store.root)
+    for number in range(6):
+        store.set_mark("progress", number)
+    store.append(GATEWAYS, frame(spark, GATEWAYS, [gateway()]))
+    other.append(READINGS, readings_of(spark, reading("2026-04-06")))
+
+    assert store.read(READINGS).isEmpty()
+    store.refresh()
+    for view in (store, other, Store.open(spark, store.root)):
+        assert view.read(GATEWAYS).count() == view.read(READINGS).count() == 1
+        assert view.mark("progress") == 5
+
+
+def test_compacting_keeps_the_rows_and_frees_their_old_folders(spark, store):
+    for host in "ab":
+        store.append(GATEWAYS, frame(spark, GATEWAYS, [gateway(host)]))
+    store.append(READINGS, readings_of(spark, reading("2026-04-06")))
+    small_folders = store.live_folders(GATEWAYS)
+    assert store.unused_folders() == []
+
+    store.compact(GATEWAYS)
+    assert values(store.read(GATEWAYS), "host") == ["a", "b"]
+    assert store.unused_folders() == sorted(small_folders)
+
+
 def test_a_branch_does_not_change_its_origin(spark, store):
     store.append(GATEWAYS, frame(spark, GATEWAYS, [gateway("a")]))
     branch = store.branch()
@@ -63,8 +90,11 @@ def test_a_branch_does_not_change_its_origin(spark, store):
 
 
 def test_mistyped_and_taken_paths_are_errors(spark, store, tmp_path):
+    for folder_without_tables in (tmp_path / "nowhere", tmp_path):
+        with pytest.raises(FileNotFoundError):
+            Store.open(spark, folder_without_tables)
     with pytest.raises(FileNotFoundError):
-        Store.open(spark, tmp_path / "nowhere")
+        Store.create(spark, tmp_path / "new", seed=tmp_path / "nowhere")
     with pytest.raises(FileNotFoundError):
         read_lines(spark, tmp_path / "nowhere")
     with pytest.raises(FileExistsError):

@@ -1,5 +1,6 @@
 """Streams across batches, restarts and repeated deliveries. Lines and posts are made up."""
 
+import json
 from datetime import date, datetime
 from itertools import count
 
@@ -9,8 +10,18 @@ from pyspark.errors import StreamingQueryException
 
 from meterlake import Store
 from meterlake.streaming import arrivals, collectors, ingest, power, runner, running_bills
-from meterlake.tables import EXEC_LOGS, READINGS
-from tests.rows import arrow_table, day_line, file_lines, meter, reading, run_post, store_with, values
+from meterlake.tables import EXEC_LOGS, METERS, READINGS
+from tests.rows import (
+    arrow_table,
+    day_line,
+    file_lines,
+    meter,
+    meters_of,
+    reading,
+    run_post,
+    store_with,
+    values,
+)
 
 
 @pytest.fixture
@@ -49,7 +60,8 @@ def test_a_batch_counts_once_whether_the_stop_came_before_or_after_its_commit(
 
 
 def test_a_file_continues_in_a_later_batch_and_repeats_are_ignored(deliver):
-    texts = [day_line("10:15", 1), day_line("10:15", 9), day_line("10:00", 2).replace("2026", "2019")]
+    very_old = day_line("10:00", 2).replace("2026", "2019")
+    texts = [day_line("10:15", 1), day_line("10:15", 9), very_old]
     lines = [{**line, "line_id": line["line_no"]} for line in file_lines(*texts)]
     deliver(ingest.DAY_FILE_INGEST, lines[0])
     store = deliver(ingest.DAY_FILE_INGEST, *lines[1:])
@@ -98,8 +110,47 @@ def test_an_older_run_that_arrives_later_does_not_change_the_status(deliver):
 def test_a_late_reading_moves_energy_to_an_earlier_month(deliver):
     def bills_after(*polls):
         store = deliver(running_bills.MONTH_TO_DATE, *polls)
-        return values(store.read(running_bills.RUNNING_BILLS), "bill_month", "energy_kwh")
+        return values(running_bills.current_bills(store), "bill_month", "energy_kwh")
 
     assert bills_after(reading("2026-01-10", 10), reading("2026-03-10", 20)) == [(3, 10)]
     assert bills_after(reading("2026-01-10 12:00", 13, reading_id=3)) == [(1, 3), (3, 7)]
     assert bills_after(reading("2026-02-10", 25, reading_id=4)) == [(1, 3), (2, 12)]
+
+
+def test_a_new_month_starts_from_the_first_reading_of_a_meters_only_instant(deliver):
+    deliver(running_bills.MONTH_TO_DATE, reading("2026-01-10", 10), reading("2026-01-10", 18))
+    store = deliver(running_bills.MONTH_TO_DATE, reading("2026-03-10", 20, reading_id=3))
+    january, _ = store.live_folders(running_bills.RUNNING_BILLS)
+    assert values(running_bills.current_bills(store), "bill_month", "energy_kwh") == [(3, 10)]
+
+    store = deliver(running_bills.MONTH_TO_DATE, reading("2026-03-11", 21, reading_id=4))
+    assert values(running_bills.current_bills(store), "bill_month", "energy_kwh") == [(3, 11)]
+    assert january in store.live_folders(running_bills.RUNNING_BILLS)
+
+
+def test_text_files_are_followed_and_linked_to_meters_saved_meanwhile(spark, store, tmp_path):
+    site = tmp_path / "landing" / "site"
+    site.mkdir(parents=True)
+    (site / "1.csv").write_text(f"timestamp_utc,gateway\n{day_line('10:00', 1)}\n")
+    runner.start(ingest.DAY_FILE_INGEST, store, site, drain=True, text=True).awaitTermination()
+
+    Store.open(spark, store.root).replace(METERS, meters_of(spark))
+    (site / "2.csv").write_text(f"{day_line('10:00', 9)}\n{day_line('10:15', 2)}\n")
+    runner.start(ingest.DAY_FILE_INGEST, store, site, drain=True, text=True).awaitTermination()
+    assert values(store.read(READINGS), "kwh_import", "meter_id") == [(1, None), (2, 1)]
+
+
+def test_posts_in_text_files_get_ids_that_go_on_across_batches(store, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    row = {"timestamp_utc": "2026-04-06T10:15:00Z", "gateway": "gw:502", "unit_id": "2"}
+    bodies = {
+        "run.json": run_post("10:00", {"unit": 1})["body"],
+        "bulk_day.json": json.dumps({"rows": [row]}),
+    }
+    for name, body in bodies.items():
+        (landing / name).write_text(body)
+        runner.start(ingest.POST_INGEST, store, landing, drain=True, text=True).awaitTermination()
+    assert values(store.read(READINGS), "unit_id") == [1, 2]
+    with pytest.raises(ValueError, match="only Parquet"):
+        runner.start(power.FLEET_POWER, store, landing, text=True)
