@@ -45,17 +45,19 @@ def non_blank(text: ColumnOrName) -> Column:
 
 def whole_number(text: ColumnOrName) -> Column:
     """An optional sign and ASCII digits, within 32 bits."""
-    return F.regexp_substr(text, F.lit(_WHOLE_NUMBER)).try_cast("int")
+    text = as_column(text)
+    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("int"))
 
 
 def number(text: ColumnOrName, kind: str) -> Column:
     """A decimal number, rounded half up to the type ``kind``; null if it does not fit."""
-    return F.regexp_substr(text, F.lit(_NUMBER)).try_cast(kind)
+    text = as_column(text)
+    return F.when(text.rlike(_NUMBER), text.try_cast(kind))
 
 
 def iso_time(text: ColumnOrName) -> Column:
     """The clock reading of an ISO timestamp. An offset is dropped, not applied."""
-    return F.regexp_substr(text, F.lit(rf"^{_CLOCK}(?={_OFFSET}\z)")).try_cast("timestamp_ntz")
+    return F.regexp_extract(text, rf"^{_CLOCK}(?={_OFFSET}\z)", 0).try_cast("timestamp_ntz")
 
 
 def gateway_host(gateway: ColumnOrName) -> Column:
@@ -65,7 +67,7 @@ def gateway_host(gateway: ColumnOrName) -> Column:
 
 def gateway_port(gateway: ColumnOrName) -> Column:
     """The port, or null unless the text is a host, one colon and a whole number."""
-    return non_empty(F.regexp_extract(gateway, r"^[^:]++:([+-]?[0-9]+)\z", 1)).try_cast("int")
+    return F.regexp_extract(gateway, r"^[^:]++:([+-]?[0-9]+)\z", 1).try_cast("int")
 
 
 def gateway_text() -> Column:

@@ -1,8 +1,10 @@
 """Monthly invoices for all active meters, with their period lines, daily appendix and check."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,20 +99,26 @@ def _billed_months(readings: DataFrame, month: date | None) -> Column:
     return months.agg(F.collect_list("month")).scalar()
 
 
-def _meter_months(readings: DataFrame, meters: DataFrame, month: date | None) -> DataFrame:
-    return active_meters(meters).select(
-        "meter_id",
-        "slot_code",
-        "owner_name",
-        "multiplier",
-        F.explode(_billed_months(readings, month)).alias("billing_month"),
-    )
+@dataclass(frozen=True)
+class Basis:
+    """What invoices are worked out from: the meter-months to bill, and the counters in brief."""
 
+    meter_months: DataFrame
+    summaries: DataFrame
 
-def invoice_energy(readings: DataFrame, meters: DataFrame, month: date | None = None) -> DataFrame:
+    @classmethod
+    def of(cls, readings: DataFrame, meters: DataFrame, month: date | None = None) -> Self:
+        """The basis of the active meters' invoices for one month, or for all."""
+        months = F.explode(_billed_months(readings, month)).alias("billing_month")
+        details = ["meter_id", "slot_code", "owner_name", "multiplier"]
+        summaries = deltas.day_summaries(deltas.counters_for_month(readings, month))
+        return cls(active_meters(meters).select(*details, months), summaries)
+
+
+def invoice_energy(basis: Basis) -> DataFrame:
     """Counter ends and unrounded energy of every active meter in every billed month."""
-    used = deltas.usage(deltas.day_summaries(deltas.counters_for_month(readings, month)))
-    billed = _meter_months(readings, meters, month).withColumn("is_billed", F.lit(True))
+    used = deltas.usage(basis.summaries)
+    billed = basis.meter_months.withColumn("is_billed", F.lit(True))
     earlier_months = (
         Window.partitionBy("meter_id")
         .orderBy("billing_month")
@@ -133,7 +141,7 @@ def invoices(
 ) -> DataFrame:
     """One invoice per active meter and month. Fees are due even without readings."""
     priced = (
-        with_prices(invoice_energy(readings, meters, month), pricing)
+        with_prices(invoice_energy(Basis.of(readings, meters, month)), pricing)
         .withColumn("energy_cost", energy_cost())
         .withColumn("invoice_total", total(["energy_cost", *FEES]))
         .select("*", *clock.year_and_month())
@@ -150,7 +158,7 @@ def bill(store: Store, year: int | None = None, month: int | None = None) -> Dat
     return store.read(INVOICES, months)
 
 
-def _power_extremes(readings: DataFrame, month: date | None) -> DataFrame:
+def power_extremes(readings: DataFrame, month: date | None = None) -> DataFrame:
     """Per meter and month, a map from period to its lowest and highest power."""
     powered = readings.where(F.col("meter_id").isNotNull() & F.col("power_kw").isNotNull())
     if month is not None:
@@ -165,9 +173,7 @@ def _power_extremes(readings: DataFrame, month: date | None) -> DataFrame:
     )
 
 
-def itemized_invoices(
-    readings: DataFrame, meters: DataFrame, pricing: DataFrame, month: date | None = None
-) -> DataFrame:
+def itemized_invoices(basis: Basis, extremes: DataFrame, pricing: DataFrame) -> DataFrame:
     """`invoice_energy` with prices, fees and ``lines``, an array of the six period lines."""
 
     def line(period: str) -> Column:
@@ -181,8 +187,7 @@ def itemized_invoices(
             period_cost(KWH[period], PRICE[period]).alias("cost"),
         )
 
-    priced = with_prices(invoice_energy(readings, meters, month), pricing)
-    powered = priced.join(_power_extremes(readings, month), METER_MONTH, "left")
+    powered = with_prices(invoice_energy(basis), pricing).join(extremes, METER_MONTH, "left")
     return powered.withColumn("lines", F.array(*map(line, PERIODS))).drop("power")
 
 
@@ -190,32 +195,33 @@ def period_lines(
     readings: DataFrame, meters: DataFrame, pricing: DataFrame, month: date | None = None
 ) -> DataFrame:
     """Six rows per invoice: each period's energy, maximum power, price and cost."""
-    itemized = itemized_invoices(readings, meters, pricing, month)
+    basis = Basis.of(readings, meters, month)
+    itemized = itemized_invoices(basis, power_extremes(readings, month), pricing)
     return itemized.select("meter_id", *clock.year_and_month(), F.inline("lines"))
 
 
-def daily_breakdown(readings: DataFrame, meters: DataFrame, month: date | None = None) -> DataFrame:
+def daily_breakdown(basis: Basis) -> DataFrame:
     """Energy per period on every local day of every invoice. The total adds the rounded cells."""
-    summaries = deltas.day_summaries(deltas.counters_for_month(readings, month))
+    used = deltas.usage(basis.summaries, per="local_date")
     days = F.sequence("billing_month", F.last_day("billing_month"))
     return (
-        spread_for_expansion(_meter_months(readings, meters, month))
+        spread_for_expansion(basis.meter_months)
         .withColumn("local_date", F.explode(days))
-        .join(deltas.usage(summaries, per="local_date"), ["meter_id", "local_date"], "left")
+        .join(used, ["meter_id", "local_date"], "left")
         .transform(deltas.with_energy)
         .select("meter_id", "local_date", *(F.round(name, 3).alias(name) for name in KWH.values()))
         .withColumn("total_kwh", total(KWH.values()))
     )
 
 
-def span_check(readings: DataFrame, meters: DataFrame, month: date | None = None) -> DataFrame:
+def span_check(basis: Basis) -> DataFrame:
     """Each invoice's counter span against its sum over periods; they differ after a fall."""
     source = (
         F.when(F.col("previous_end_kwh").isNotNull(), "previous")
         .when(F.col("first_kwh").isNotNull(), "first")
         .otherwise("none")
     )
-    return invoice_energy(readings, meters, month).select(
+    return invoice_energy(basis).select(
         "meter_id",
         *clock.year_and_month(),
         source.alias("baseline_source"),

@@ -35,7 +35,7 @@ def monthly_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_daily_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice's energy per local day and tariff period."""
     tables = Store.open(spark, data_dir).read_all(READINGS, METERS)
-    return as_report(invoices.daily_breakdown(*tables))
+    return as_report(invoices.daily_breakdown(invoices.Basis.of(*tables)))
 
 
 def invoice_period_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,8 @@ def invoice_period_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_span_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice's counter span against its sum over tariff periods."""
-    return as_report(invoices.span_check(*Store.open(spark, data_dir).read_all(READINGS, METERS)))
+    tables = Store.open(spark, data_dir).read_all(READINGS, METERS)
+    return as_report(invoices.span_check(invoices.Basis.of(*tables)))
 
 
 def invoicing_meter_list(spark: SparkSession, data_dir: str) -> DataFrame:

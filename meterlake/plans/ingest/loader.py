@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterlake.functions import ColumnOrName, clock
 from meterlake.operators.joins import lookup
 from meterlake.operators.ordering import first_per_key, rising_ids
+from meterlake.operators.sizing import broadcast_limit
 from meterlake.plans import dimensions
 from meterlake.plans.identifiers import claim_ids, unused_id
 from meterlake.plans.ingest.gateways import register_gateways
@@ -28,6 +29,7 @@ IDENTITY = ["ts_utc", *ADDRESS]
 
 _ORIGIN = ["route", "source", "position"]
 _BOOKKEEPING = [*_ORIGIN, "reject_reason"]
+_BYTES_PER_GATEWAY_DAY = 24
 
 
 @dataclass(frozen=True)
@@ -66,13 +68,22 @@ def _with_meter_id(rows: DataFrame, meters: DataFrame, pick: Callable[[str], Col
 
 
 def _stored_alongside(store: Store, rows: DataFrame) -> DataFrame:
-    """The stored readings from the days, and the span of time, that ``rows`` cover."""
-    extent = rows.agg(F.collect_set(clock.utc_day()), F.min("ts_utc"), F.max("ts_utc"))
-    days, first_ts, last_ts = extent.first()
-    stored = store.read(READINGS, days)
+    """The stored readings that ``rows`` might repeat, so that a load need not shuffle them all."""
+    covered = checkpointed(
+        rows.groupBy(*ENDPOINT, clock.utc_day().alias("day"))
+        .agg(F.min("ts_utc").alias("first_ts"), F.max("ts_utc").alias("last_ts"))
+        .join(store.read(GATEWAYS), ENDPOINT)
+        .select("gateway_id", "day", "first_ts", "last_ts")
+    )
+    extent = covered.agg(F.count("*"), F.collect_set("day"), F.min("first_ts"), F.max("last_ts"))
+    gateway_days, days, first_ts, last_ts = extent.first()
+    stored = store.read(READINGS, days).withColumn("day", clock.utc_day())
     if not days:
         return stored
-    return stored.where(F.col("ts_utc").between(clock.instant(first_ts), clock.instant(last_ts)))
+    stored = stored.where(F.col("ts_utc").between(clock.instant(first_ts), clock.instant(last_ts)))
+    if gateway_days * _BYTES_PER_GATEWAY_DAY > broadcast_limit(store.spark):
+        return stored
+    return stored.join(F.broadcast(covered), ["gateway_id", "day"], "left_semi")
 
 
 def _first_writes(accepted: DataFrame, stored: DataFrame, precedence: Sequence[str]) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import text
 from meterlake.operators.joins import lookup
+from meterlake.operators.parsing import with_parsed
 from meterlake.operators.sizing import spread_for_parsing
 from meterlake.sources.daily_csv import FILE
 from meterlake.sources.poll_plan import DEFAULT_PORT
-from meterlake.sources.text_files import field, with_fields
 from meterlake.tables import MEASURES
 
 COLUMNS = ("ts_utc", "gateway_host", "gateway_port", "unit_id", *MEASURES)
@@ -29,29 +29,27 @@ def _column_positions(lines: DataFrame) -> DataFrame:
     )
 
 
-def bootstrap_rows(lines: DataFrame) -> DataFrame:
-    """Type the data lines of the history files and give each a ``reject_reason`` or null."""
+def _line_values(fields: Column) -> dict[str, Column]:
+    named = {name: F.try_element_at(fields, f"at.{name}") for name in COLUMNS}
+    port = F.coalesce(text.non_empty(named["gateway_port"]), F.lit(str(DEFAULT_PORT)))
+    return {
+        "ts_utc": text.iso_time(named["ts_utc"]),
+        "host": text.non_empty(named["gateway_host"]),
+        "port": text.whole_number(port),
+        "unit_id": text.whole_number(named["unit_id"]),
+        **{name: text.number(named[name], kind) for name, kind in MEASURES.items()},
+        "ok": F.lit(1),
+        "error": F.lit(None).cast("string"),
+    }
 
-    def named(name: str) -> Column:
-        return field(F.col("at")[name])
 
+def bootstrap_rows(lines: DataFrame) -> DataFrame:
+    """Type the data lines of the history files and give each a ``reject_reason`` or null."""
     history = lines.where((F.col("folder") == "bootstrap") & F.lower("file_name").endswith(".csv"))
     data = history.where((F.col("line_no") != 1) & (text.trimmed("line_text") != ""))
     data = lookup(spread_for_parsing(data), _column_positions(history), FILE, spread_by=["line_id"])
-    port = F.coalesce(named("gateway_port"), F.lit(str(DEFAULT_PORT)))
-    rows = with_fields(data).select(
-        "line_id",
-        *FILE,
-        "line_no",
-        text.iso_time(named("ts_utc")).alias("ts_utc"),
-        named("gateway_host").alias("host"),
-        text.whole_number(port).alias("port"),
-        text.whole_number(named("unit_id")).alias("unit_id"),
-        *(text.number(named(name), kind).alias(name) for name, kind in MEASURES.items()),
-        F.lit(1).alias("ok"),
-        F.lit(None).cast("string").alias("error"),
-    )
-    return rows.withColumn(
+    rows = with_parsed(data, text.csv_fields("line_text"), _line_values)
+    return rows.drop("folder", "line_text", "at").withColumn(
         "reject_reason",
         F.when(F.col("ts_utc").isNull(), "bad_time")
         .when(F.col("host").isNull() | F.col("port").isNull(), "bad_gateway")

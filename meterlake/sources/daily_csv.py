@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import ColumnOrName, text
+from meterlake.operators.parsing import with_parsed
 from meterlake.operators.sizing import spread_for_parsing
-from meterlake.sources.text_files import field, with_fields
 from meterlake.tables import MEASURES
 
 # The twelve-field header. With 11 fields device_uid is absent; with 13 a serial follows it.
@@ -27,11 +27,10 @@ def ok_unless_failed(ok_text: ColumnOrName) -> Column:
     return F.when(F.lower(ok_text).isin(*FAILED_WORDS), 0).otherwise(1)
 
 
-def with_endpoint(rows: DataFrame) -> DataFrame:
-    """Add the ``host`` and ``port`` of the text ``gateway``; the port is null if it is bad."""
-    return rows.withColumns(
-        {"host": text.gateway_host("gateway"), "port": text.gateway_port("gateway")}
-    )
+def gateway_columns(gateway: Column) -> dict[str, Column]:
+    """The text ``gateway`` with its ``host`` and ``port``; the port is null if the text is bad."""
+    host, port = text.gateway_host(gateway), text.gateway_port(gateway)
+    return {"gateway": gateway, "host": host, "port": port}
 
 
 def day_row_problem() -> Column:
@@ -44,43 +43,40 @@ def day_row_problem() -> Column:
     )
 
 
-def _classified_lines(lines: DataFrame) -> DataFrame:
-    """Every line of the day files with its ``field_count``, ``is_header`` and ``is_data``."""
-    is_header = field(1).eqNullSafe(HEADER[0])
-    count = F.size("fields")
-    return with_fields(spread_for_parsing(lines.where(F.col("folder") == "daily"))).withColumns(
-        {
-            "field_count": count,
-            "is_header": is_header,
-            "is_data": ~is_header & ((count > 1) | (text.trimmed("line_text") != "")),
-            "layout": F.when(count.isin(*LAYOUTS), count),
-            "fields": F.when(count.isin(*LAYOUTS), F.col("fields")),
-        }
-    )
-
+def _line_values(fields: Column) -> dict[str, Column]:
+    count = F.size(fields)
+    usable = F.when(count.between(min(LAYOUTS), max(LAYOUTS)), fields)
 
-def _typed(lines: DataFrame) -> DataFrame:
     def from_end(name: str) -> Column:
-        return field(HEADER.index(name) - len(HEADER))
-
-    rows = lines.withColumns(
-        {
-            "ts_utc": text.iso_time(field(1)),
-            "gateway": field(2),
-            "unit_id": text.whole_number(field(3)),
-            "device_uid": F.when(F.col("layout") > 11, field(4)),
-            **{name: text.number(from_end(name), kind) for name, kind in MEASURES.items()},
-            "ok_text": from_end("ok"),
-            "error": from_end("error"),
-        }
-    ).drop("fields", "line_text")
-    has_layout = F.col("layout").isNotNull()
-    return with_endpoint(rows).withColumns(
-        {
-            "ok": F.when(has_layout, ok_unless_failed("ok_text")),
-            "reject_reason": F.when(has_layout, day_row_problem()).otherwise("bad_layout"),
-        }
-    )
+        return F.element_at(usable, HEADER.index(name) - len(HEADER))
+
+    return {
+        "field_count": count,
+        "is_header": fields[0] == HEADER[0],
+        "ts_utc": text.iso_time(usable[0]),
+        **gateway_columns(text.non_empty(usable[1])),
+        "unit_id": text.whole_number(usable[2]),
+        "device_uid": F.when(count >= len(HEADER), text.non_empty(usable[3])),
+        **{name: text.number(from_end(name), kind) for name, kind in MEASURES.items()},
+        "ok_text": from_end("ok"),
+        "error": text.non_empty(from_end("error")),
+    }
+
+
+def _typed_lines(lines: DataFrame) -> DataFrame:
+    """Every line of the day files, typed, with ``field_count``, ``is_header`` and ``is_data``."""
+    daily = spread_for_parsing(lines.where(F.col("folder") == "daily"))
+    count = F.col("field_count")
+    has_layout = count.isin(*LAYOUTS)
+    is_blank = (count == 1) & (text.trimmed("line_text") == "")
+    verdicts = {
+        "is_data": ~F.col("is_header") & ~is_blank,
+        "layout": F.when(has_layout, count),
+        "ok": F.when(has_layout, ok_unless_failed("ok_text")),
+        "reject_reason": F.when(has_layout, day_row_problem()).otherwise("bad_layout"),
+    }
+    typed = with_parsed(daily, text.csv_fields("line_text"), _line_values)
+    return typed.withColumns(verdicts).drop("line_text")
 
 
 def daily_rows(lines: DataFrame) -> DataFrame:
@@ -89,8 +85,8 @@ def daily_rows(lines: DataFrame) -> DataFrame:
     Blank lines and headers are left out wherever they stand. Unit 0 is the probe's way to say
     that the gateway did not answer.
     """
-    data = _classified_lines(lines).where("is_data")
-    return _typed(data).drop("folder", "field_count", "is_header", "is_data")
+    data = _typed_lines(lines).where("is_data")
+    return data.drop("folder", "field_count", "is_header", "is_data")
 
 
 def profile_files(lines: DataFrame) -> DataFrame:
@@ -107,7 +103,7 @@ def profile_files(lines: DataFrame) -> DataFrame:
     }
     header_fields = F.when((F.col("line_no") == 1) & F.col("is_header"), F.col("field_count"))
     per_key = (
-        _typed(_classified_lines(lines))
+        _typed_lines(lines)
         .groupBy(*FILE, "ts_utc", "host", "port", "unit_id")
         .agg(
             F.max(header_fields).alias("header_fields"),

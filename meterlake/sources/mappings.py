@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import text
 from meterlake.operators.ordering import last_per_key
+from meterlake.operators.parsing import with_parsed
 from meterlake.sources.poll_plan import DEFAULT_PORT
-from meterlake.sources.text_files import field, with_fields
 from meterlake.tables import ENDPOINT, MULTIPLIER_TYPE
 
 # The fields of each layout, in file order. A line's number of fields tells its layout.
@@ -22,45 +22,41 @@ INACTIVE_WORDS = ("0", "false", "no", "inactive")
 _MATCH_KEY_PARTS = r"^([^:|]*):([^:|]*)\|([^:|]*)\z"
 
 
-def _named_field(name: str) -> Column:
-    positions = (
-        F.when(F.size("fields") == len(names), names.index(name) + 1)
-        for names in LAYOUTS.values()
-        if name in names
-    )
-    return field(F.coalesce(*positions))
-
+def _named_fields(fields: Column) -> dict[str, Column]:
+    """A line's ``layout``, and its fields as the map ``named``, which is null for no layout."""
+    fits = {layout: F.size(fields) == len(names) for layout, names in LAYOUTS.items()}
+    names = F.coalesce(*(F.when(fits[layout], F.lit(list(LAYOUTS[layout]))) for layout in fits))
+    return {
+        "layout": F.coalesce(*(F.when(fits[layout], layout) for layout in fits), F.lit("unknown")),
+        "named": F.map_from_arrays(names, F.transform(fields, text.non_empty)),
+    }
 
-def mapping_rows(lines: DataFrame) -> DataFrame:
-    """The data lines of all layouts in one schema; ``valid`` ones have a serial or an address."""
-    layouts = (F.when(F.size("fields") == len(names), layout) for layout, names in LAYOUTS.items())
-    data = lines.where((F.col("line_no") != 1) & (text.trimmed("line_text") != ""))
-    raw = with_fields(data).select(
-        "line_id",
-        "collector",
-        F.coalesce(*layouts, F.lit("unknown")).alias("layout"),
-        *(_named_field(name).alias(name) for name in (*_TEMPLATE, "match_key")),
-    )
 
+def _line_values(named: Column) -> dict[str, Column]:
     def own_or_from_key(name: str, group: int) -> Column:
-        from_key = text.non_blank(F.regexp_extract("match_key", _MATCH_KEY_PARTS, group))
-        return F.coalesce(name, from_key)
+        from_key = text.non_blank(F.regexp_extract(named["match_key"], _MATCH_KEY_PARTS, group))
+        return F.coalesce(named[name], from_key)
 
     default_port = F.when(F.col("layout") == "topology", str(DEFAULT_PORT))
-    active = F.lower("is_active")
-    typed = raw.withColumns(
-        {
-            "host": own_or_from_key("host", 1),
-            "port": text.whole_number(F.coalesce(own_or_from_key("port", 2), default_port)),
-            "unit_id": text.whole_number(own_or_from_key("unit_id", 3)),
-            "multiplier": text.number("multiplier", MULTIPLIER_TYPE),
-            "is_active": F.when(active.isin(*ACTIVE_WORDS), 1).when(
-                active.isin(*INACTIVE_WORDS), 0
-            ),
-        }
-    )
+    active = F.lower(named["is_active"])
+    return {name: named[name] for name in _TEMPLATE} | {
+        "host": own_or_from_key("host", 1),
+        "port": text.whole_number(F.coalesce(own_or_from_key("port", 2), default_port)),
+        "unit_id": text.whole_number(own_or_from_key("unit_id", 3)),
+        "multiplier": text.number(named["multiplier"], MULTIPLIER_TYPE),
+        "is_active": F.when(active.isin(*ACTIVE_WORDS), 1).when(active.isin(*INACTIVE_WORDS), 0),
+    }
+
+
+def mapping_rows(lines: DataFrame) -> DataFrame:
+    """The data lines of all layouts in one schema; ``valid`` ones have a serial or an address."""
     valid = F.col("device_uid").isNotNull() | has_address()
-    return typed.withColumn("valid", valid).drop("match_key")
+    return (
+        lines.where((F.col("line_no") != 1) & (text.trimmed("line_text") != ""))
+        .transform(with_parsed, text.csv_fields("line_text"), _named_fields)
+        .transform(with_parsed, "named", _line_values)
+        .select("line_id", "collector", "layout", *_TEMPLATE, valid.alias("valid"))
+    )
 
 
 def has_address() -> Column:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import clock, text
 from meterlake.functions.json_values import enveloped
+from meterlake.operators.parsing import parsed_items, with_parsed
 from meterlake.operators.sizing import spread_for_parsing
-from meterlake.sources.daily_csv import day_row_problem, ok_unless_failed, with_endpoint
+from meterlake.sources.daily_csv import day_row_problem, gateway_columns, ok_unless_failed
 from meterlake.tables import MEASURES
 
 RUN, BULK_DAY = "run", "bulk_day"
@@ -71,6 +72,10 @@ def _element_by_element() -> Column:
     return F.when(is_complete, F.transform(F.array(loose), typed)[0])
 
 
+def _document(parsed: Column) -> dict[str, Column]:
+    return {"doc": F.when(_is_flawless(parsed), parsed["doc"]).otherwise(_element_by_element())}
+
+
 def _length(items: Column) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0)).cast("bigint")
 
@@ -91,14 +96,10 @@ def posts_from_lines(lines: DataFrame, id_offset: int = 0) -> DataFrame:
 
 def post_documents(posts: DataFrame) -> DataFrame:
     """Parse each run or bulk post once. It is ``readable`` if it is one complete JSON object."""
-    fits_schema = _is_flawless(F.col("parsed"))
-    document = F.when(fits_schema, F.col("parsed.doc")).otherwise(_element_by_element())
     is_run = F.col("endpoint") == RUN
-    # Generators keep later filters from being pushed down as repeats of the parsing.
     return (
         spread_for_parsing(posts.where(F.col("endpoint").isin(RUN, BULK_DAY)))
-        .withColumn("parsed", F.explode(F.array(_by_schema())))
-        .withColumn("doc", F.explode(F.array(document)))
+        .transform(with_parsed, _by_schema(), _document)
         .select(
             "post_id",
             "endpoint",
@@ -124,27 +125,24 @@ def post_documents(posts: DataFrame) -> DataFrame:
     )
 
 
-def _items(documents: DataFrame, name: str) -> DataFrame:
-    items = documents.select("post_id", F.posexplode(name).alias("position", "item"))
-    return items.select("post_id", (F.col("position") + 1).alias("item_no"), "item.*")
+def _run_reading(item: Column) -> dict[str, Column]:
+    raw = {name: item[name] for name in MEASURES}
+    raw["power_kw"] = F.coalesce(item["power_kw"], item["pow_kw"])
+    return {
+        "ts_utc": text.iso_time(item["timestamp_utc"]),
+        **gateway_columns(item["gateway"]),
+        "unit_id": text.whole_number(item["unit"]),
+        "device_uid": F.coalesce(*(text.non_blank(item[name]) for name in SERIAL_MEMBERS)),
+        **{name: text.number(raw[name], kind) for name, kind in MEASURES.items()},
+        "ok": F.when(F.lower(item["ok"]).isin(*GOOD_WORDS), 1).otherwise(0),
+        "error": item["error"],
+    }
 
 
 def run_rows(documents: DataFrame) -> DataFrame:
     """The typed readings of run posts. One with a serial needs no unit."""
-    raw = {name: F.col(name) for name in MEASURES} | {"power_kw": F.coalesce("power_kw", "pow_kw")}
-    rows = _items(documents, "readings").select(
-        "post_id",
-        "item_no",
-        text.iso_time("timestamp_utc").alias("ts_utc"),
-        "gateway",
-        text.whole_number("unit").alias("unit_id"),
-        F.coalesce(*map(text.non_blank, SERIAL_MEMBERS)).alias("device_uid"),
-        *(text.number(raw[name], kind).alias(name) for name, kind in MEASURES.items()),
-        F.when(F.lower("ok").isin(*GOOD_WORDS), 1).otherwise(0).alias("ok"),
-        "error",
-    )
     no_unit = F.col("unit_id").isNull() | (F.col("unit_id") < 1)
-    return with_endpoint(rows).withColumn(
+    return documents.select("post_id", parsed_items("readings", _run_reading)).withColumn(
         "reject_reason",
         F.when(F.col("ts_utc").isNull(), "bad_time")
         .when(F.col("port").isNull(), "bad_gateway")
@@ -152,17 +150,19 @@ def run_rows(documents: DataFrame) -> DataFrame:
     )
 
 
+def _bulk_row(item: Column) -> dict[str, Column]:
+    raw = {name: text.trimmed(item[name]) for name in _LISTS["rows"]}
+    return {
+        "ts_utc": text.iso_time(raw["timestamp_utc"]),
+        **gateway_columns(text.non_empty(raw["gateway"])),
+        "unit_id": text.whole_number(F.coalesce(text.non_empty(raw["unit"]), raw["unit_id"])),
+        **{name: text.number(raw[name], kind) for name, kind in MEASURES.items()},
+        "ok": ok_unless_failed(raw["ok"]),
+        "error": text.non_empty(raw["error"]),
+    }
+
+
 def bulk_rows(documents: DataFrame) -> DataFrame:
     """The typed rows of whole-day posts, which follow the rules of the day files."""
-    unit = F.coalesce(text.non_blank("unit"), text.non_blank("unit_id"))
-    rows = _items(documents, "rows").select(
-        "post_id",
-        "item_no",
-        text.iso_time(text.trimmed("timestamp_utc")).alias("ts_utc"),
-        text.non_blank("gateway").alias("gateway"),
-        text.whole_number(unit).alias("unit_id"),
-        *(text.number(text.trimmed(name), kind).alias(name) for name, kind in MEASURES.items()),
-        ok_unless_failed(text.trimmed("ok")).alias("ok"),
-        text.non_blank("error").alias("error"),
-    )
-    return with_endpoint(rows).withColumn("reject_reason", day_row_problem())
+    rows = documents.select("post_id", parsed_items("rows", _bulk_row))
+    return rows.withColumn("reject_reason", day_row_problem())

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import text
+from meterlake.operators.parsing import with_parsed
 from meterlake.operators.sizing import spread_for_parsing
 
 LOG_NAME = "probe_%s.log"
@@ -43,36 +44,34 @@ def _has_shape(kind: str) -> Column:
     return F.col("line").rlike(_pattern(kind))
 
 
-def _part(name: str) -> Column:
-    return F.coalesce(
-        *(
-            F.when(F.col("kind") == kind, F.regexp_extract("line", _pattern(kind, name), 1))
-            for kind, shape in LINE_SHAPES.items()
+def _event(kind: Column) -> dict[str, Column]:
+    def part(name: str) -> Column:
+        by_shape = (
+            F.when(kind == known, F.regexp_extract("line", _pattern(known, name), 1))
+            for known, shape in LINE_SHAPES.items()
             if f"{{{name}}}" in shape
         )
-    )
+        return F.coalesce(*by_shape)
+
+    return {
+        "kind": kind,
+        "event_ts": text.iso_time(part("time")),
+        "gateway": part("gateway"),
+        "unit_id": part("unit").cast("int"),
+        "http_status": part("status").cast("int"),
+        "message": F.when(kind == "other", F.col("line")).otherwise(part("message")),
+    }
 
 
 def log_events(lines: DataFrame) -> DataFrame:
     """One event per non-blank line. A line of no known shape is 'other', with itself as message."""
     kinds = (F.when(_has_shape(kind), kind) for kind in LINE_SHAPES)
-    message = F.when(F.col("kind") == "other", F.col("line")).otherwise(_part("message"))
     return (
         spread_for_parsing(lines)
-        .withColumn("line", text.trimmed("line_text"))
+        .select("line_id", "collector", "file_name", text.trimmed("line_text").alias("line"))
         .where(F.col("line") != "")
-        .withColumn("kind", F.explode(F.array(F.coalesce(*kinds, F.lit("other")))))
-        .select(
-            "line_id",
-            "collector",
-            "file_name",
-            "kind",
-            text.iso_time(_part("time")).alias("event_ts"),
-            _part("gateway").alias("gateway"),
-            _part("unit").cast("int").alias("unit_id"),
-            _part("status").cast("int").alias("http_status"),
-            message.alias("message"),
-        )
+        .transform(with_parsed, F.coalesce(*kinds, F.lit("other")), _event)
+        .drop("line")
     )
 
 

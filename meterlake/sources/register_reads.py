@@ -1,29 +1,29 @@
 """Raw register answers, one row per field of a poll, decoded and gathered into polls."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.registers import packed_serial, register_value, word
+from meterlake.operators.parsing import with_parsed
+from meterlake.operators.sizing import spread_for_parsing
 from meterlake.tables import MEASURES
 
 SERIAL_FIELD = "serial"
 POLL = ["ts_utc", "host", "port", "unit_id"]
 
 
+def _decoded(words: Column) -> dict[str, Column]:
+    is_serial = F.col("field_name") == SERIAL_FIELD
+    return {
+        "decoded_value": F.when(~is_serial, register_value("word_type", words[0], words[1])),
+        "device_uid": F.when(is_serial, packed_serial("words")),
+    }
+
+
 def decoded_reads(reads: DataFrame) -> DataFrame:
     """Add ``device_uid`` to the serial reads and ``decoded_value`` to all others."""
-    is_serial = F.col("field_name") == SERIAL_FIELD
-    value = register_value("word_type", F.col("_first"), F.col("_second"))
-    return (
-        reads.withColumns({"_first": word("words", 0), "_second": word("words", 1)})
-        .withColumns(
-            {
-                "decoded_value": F.when(~is_serial, value),
-                "device_uid": F.when(is_serial, packed_serial("words")),
-            }
-        )
-        .drop("_first", "_second")
-    )
+    first_two = F.array(word("words", 0), word("words", 1))
+    return with_parsed(spread_for_parsing(reads), first_two, _decoded)
 
 
 def poll_rows(reads: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Folders of text files as tables of numbered lines, and tables as CSV files."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import FractionalType
 
-from meterlake.functions.text import csv_fields, fixed_point, non_empty
+from meterlake.functions.text import fixed_point
 from meterlake.operators.joins import lookup
 from meterlake.operators.ordering import numbered
 from meterlake.session import checkpointed
@@ -80,17 +80,6 @@ def read_lines(
     return numbered_lines(lines_with_origin(reader, path), folder)
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, the CSV fields of ``line_text``."""
-    # A generator keeps later filters from being pushed down as repeats of the split.
-    return lines.withColumn("fields", F.explode(F.array(csv_fields("line_text"))))
-
-
-def field(position: Column | int) -> Column:
-    """The field at a position from 1, or from the end if negative; null if blank."""
-    return non_empty(F.try_element_at("fields", F.lit(position)))
-
-
 def export_csv(rows: DataFrame, folder: str, decimals: int = 2) -> None:
     """Write CSV files with a header and fixed decimals into a folder that must be new."""
     amounts = [f.name for f in rows.schema if isinstance(f.dataType, FractionalType)]
