@@ -6,51 +6,33 @@ such as ``ingest_posts.parquet``. ``into`` is where an export goes.
 
 import json
 import re
-from datetime import date, datetime
+from collections.abc import Mapping
+from datetime import date, datetime, time
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake import tables
+from meterlake import catalog, tables
 from meterlake.functions.clock import first_of_month
 from meterlake.plans.billing import corrections, documents, invoices, slots
 from meterlake.plans.configuration import listings, requests, templates, topology
-from meterlake.plans.dashboards.from_files import stacked_hours
-from meterlake.plans.ingest import all_routes, collector, files, loader, posted, registers
+from meterlake.plans.dashboards.from_files import stacked_hours, stacked_hours_of_rows
+from meterlake.plans.ingest import all_routes, collector, files, posted, registers
+from meterlake.plans.insights import forecast, phases, profiles
 from meterlake.plans.maintenance import day_cache, readings, upgrade
 from meterlake.plans.quality import panel
-from meterlake.sources.daily_csv import profile_files
+from meterlake.sources.daily_csv import FILE, profile_files
 from meterlake.sources.probe_log import log_events
 from meterlake.sources.store import Store
 from meterlake.sources.text_files import CSV_OPTIONS, read_lines
-from meterlake.streaming import arrivals, collectors, ingest, power, runner, running_bills
-
-STREAM_JOBS = {
-    job.name: job
-    for job in (
-        ingest.DAY_FILE_INGEST,
-        ingest.POST_INGEST,
-        power.FLEET_POWER,
-        arrivals.LIVE_ENERGY,
-        arrivals.LATE_ARRIVALS,
-        collectors.COLLECTOR_STATUS,
-        running_bills.MONTH_TO_DATE,
-    )
-}
-# The tables without partitions that gain a folder with every batch.
-APPENDED_TABLES = (
-    tables.GATEWAYS,
-    tables.EXEC_LOGS,
-    loader.REJECTED_ROWS,
-    posted.POST_RECEIPTS,
-    files.RECONCILED_DAYS,
-    requests.REFUSED_REQUESTS,
-    corrections.CORRECTIONS,
-    day_cache.CACHED_DAYS,
-    ingest.INSERTED_LINES,
-    arrivals.LATE_READINGS,
-)
+from meterlake.streaming import runner
+
+
+def _named[T](name: str, known: Mapping[str, T]) -> T:
+    if name not in known:
+        raise ValueError(f"{name} is none of {', '.join(known)}")
+    return known[name]
 
 
 def _amounts(assignments: list[str]) -> dict[str, Decimal]:
@@ -69,6 +51,11 @@ def init(spark: SparkSession, root: str, seed: str | None = None) -> None:
     Store.create(spark, root, seed)
 
 
+def show(store: Store, table: str) -> DataFrame:
+    """Read one of the store's tables, such as invoices or rejected_rows."""
+    return store.read(_named(table, catalog.TABLES))
+
+
 def import_days(store: Store, folder: str) -> DataFrame:
     """Import the day files under a folder."""
     return files.import_day_folder(store, folder)
@@ -230,6 +217,31 @@ def load_period(store: Store, folder: str, first_day: date, last_day: date) -> D
     return day_cache.load_folder(store, folder, first_day, last_day)
 
 
+def chart_period(
+    store: Store, folder: str, mappings: str, first_day: date, last_day: date
+) -> DataFrame:
+    """The stacked hourly dashboard of a period, fetching only the days that are not cached."""
+    day_cache.load_folder(store, folder, first_day, last_day)
+    rows = day_cache.cached_rows(store, first_day, last_day)
+    return stacked_hours_of_rows(rows, [*FILE, "line_no"], read_lines(store.spark, mappings))
+
+
+def forecast_load(store: Store, first_day: date, days: int = 7) -> DataFrame:
+    """Fit and save the load model on the hours before a day, and forecast from that day on."""
+    forecast.backtest(store, store.read(tables.READINGS), datetime.combine(first_day, time.min))
+    return forecast.outlook(store.read(forecast.LOAD_MODEL), first_day, days)
+
+
+def cluster_meters(store: Store) -> DataFrame:
+    """Cluster the meters by their charging hours, and save the clusters' mean profiles."""
+    return profiles.cluster_meters(store, store.read(tables.READINGS))
+
+
+def check_phases(store: Store) -> DataFrame:
+    """Score which meters share a phase, and save the accuracy on the labelled pairs."""
+    return phases.check_phases(store, *store.read_all(tables.READINGS, tables.METERS))
+
+
 def relink(store: Store) -> DataFrame:
     """Link readings to the meters that were mapped after they arrived."""
     return readings.relink(store)
@@ -241,8 +253,8 @@ def publish(store: Store, days: list[date] | None = None) -> DataFrame:
 
 
 def compact(store: Store) -> None:
-    """Merge the small files of the log tables, and print the folders that are no longer used."""
-    for table in APPENDED_TABLES:
+    """Merge the small files of all tables, and print the folders that are no longer used."""
+    for table in catalog.TABLES.values():
         store.compact(table)
     for folder in store.unused_folders():
         print(folder)
@@ -255,6 +267,4 @@ def upgrade_readings(store: Store, folders: list[str]) -> DataFrame:
 
 def stream(store: Store, job: str, landing: str, drain: bool = False, text: bool = False) -> None:
     """Run a stream job on a folder of Parquet or text files, every 15 minutes or until drained."""
-    if job not in STREAM_JOBS:
-        raise ValueError(f"the stream jobs are {', '.join(STREAM_JOBS)}")
-    runner.start(STREAM_JOBS[job], store, landing, drain, text).awaitTermination()
+    runner.start(_named(job, catalog.STREAM_JOBS), store, landing, drain, text).awaitTermination()

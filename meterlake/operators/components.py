@@ -3,25 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.operators.joins import salted_join
 from meterlake.session import checkpointed
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
+    """Add ``lowest``, the lowest neighbour below each link's 'high' or 'low' end, if it has one."""
+    lowest = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    return salted_join(links, lowest, [end], "left", spread_by=["high", "low"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to that end's own lowest neighbour."""
-    return links.join(_lowest_neighbours(links), F.col("low") == F.col("node"), "left").select(
-        "high", F.coalesce("lowest", "low").alias("low")
-    )
+    moved = F.coalesce("lowest", "low")
+    return _with_lowest_neighbour(links, "low").select("high", moved.alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and its lower neighbours, to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        links.join(_lowest_neighbours(links), F.col("high") == F.col("node"))
+        _with_lowest_neighbour(links, "high")
         .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )

@@ -1,4 +1,7 @@
-"""Joining a large, skewed table to a dimension that may itself be too large to broadcast."""
+"""Joining a large, skewed table to a dimension that may itself be too large to broadcast.
+
+The dimension has few rows per key, and the join is an inner, left, semi or anti join.
+"""
 
 from collections.abc import Sequence
 
@@ -11,6 +14,24 @@ from meterlake.session import checkpointed
 MIN_SALTS, MAX_SALTS = 4, 64
 
 
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    salts: int = MIN_SALTS,
+) -> DataFrame:
+    """Copy the dimension per salt, and deal each key's facts over the copies by ``spread_by``.
+
+    Adaptive execution splits a salt that is still too large. It can only do so because the salt
+    puts a shuffle on both sides: it leaves alone a join that reuses an aggregate's partitioning.
+    """
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -18,12 +39,9 @@ def lookup(
     how: str = "left",
     spread_by: Sequence[str] = ("reading_id",),
 ) -> DataFrame:
-    """Join ``facts`` to a dimension with few rows per key (inner, left, semi or anti).
+    """Broadcast a dimension that is within the session's limit, and `salted_join` a larger one.
 
-    A dimension within the broadcast limit is broadcast; where the optimizer's estimate cannot
-    show that, the dimension is computed and measured. A larger one is copied once per salt, and
-    the facts of a key are dealt over the copies by a hash of ``spread_by``, so a hot key is joined
-    by many tasks. Adaptive execution splits further where a salt is still too large.
+    Where the optimizer's estimate cannot show that it fits, the dimension is computed and measured.
     """
     limit, size = broadcast_limit(facts.sparkSession), estimated_bytes(dimension)
     if 0 <= limit < size:
@@ -31,9 +49,6 @@ def lookup(
         size = measured_bytes(dimension)
     if size <= limit:
         return facts.join(F.broadcast(dimension), list(on), how)
-
     # The copies of the dimension should not outweigh the facts.
     salts = min(max(estimated_bytes(facts) // max(size, 1), MIN_SALTS), MAX_SALTS)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted_join(facts, dimension, on, how, spread_by, salts)

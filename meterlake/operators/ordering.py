@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import ColumnOrName
+from meterlake.operators.joins import salted_join
 from meterlake.session import checkpointed
 
 # monotonically_increasing_id holds the partition above this many bits of row position.
@@ -59,7 +60,7 @@ def numbered_within(
     overall = numbered(rows, [*keys, *order], name)
     starts = overall.groupBy(*keys).agg(F.min(name).alias("_start"))
     return (
-        overall.join(starts, list(keys))
+        salted_join(overall, starts, keys, "inner", spread_by=[name])
         .withColumn(name, F.col(name) - F.col("_start") + 1)
         .drop("_start")
     )

@@ -23,6 +23,7 @@ _BYTES_PER_ROW = 16
 _MAX_PARTS = 1 << 20
 # Enough to estimate the size of a full slice within a few percent.
 _SAMPLED_ROWS_PER_SLICE = 1000
+_QUANTILES = 16
 # Bounds the broadcast list of cells to split. Further cells stay whole, which is still exact.
 _MAX_CROWDED_CELLS = 200_000
 
@@ -32,24 +33,33 @@ def _quotient(dividend: Column, divisor: Column) -> Column:
 
 
 def _crowded_cells(rows: DataFrame, position: Column, slice_rows: int) -> DataFrame:
-    """Each ``_cell`` that is too large for a slice, with the ranges into which to divide it.
+    """Each ``_cell`` that is too large for a slice, to be cut at every ``_width`` from ``_from``.
 
+    The width suits the cell's densest stretch, so a burst is divided as well as a steady flow.
     A sample is enough, since where a series is cut changes no result.
     """
     share = min(_SAMPLED_ROWS_PER_SLICE / slice_rows, 1.0)
-    parts = F.least(F.ceil(F.count("*") / (share * slice_rows)), F.lit(_MAX_PARTS))
+    quantiles = [number / _QUANTILES for number in range(_QUANTILES + 1)]
+    starts, ends = (F.slice("marks", first, _QUANTILES) for first in (1, 2))
+    densest = F.array_min(F.zip_with(starts, ends, lambda start, end: end - start))
+    fitting_width = F.ceil(densest / F.col("slices") * _QUANTILES)
+    least_width = _quotient(F.array_max("marks") - F.array_min("marks"), F.lit(_MAX_PARTS)) + 1
     return checkpointed(
         rows.select("_cell", position.alias("position"))
         .sample(share, seed=0)
         .groupBy("_cell")
         .agg(
-            parts.alias("_parts"),
-            F.min("position").alias("_from"),
-            (_quotient(F.max("position") - F.min("position"), parts) + 1).alias("_width"),
+            (F.count("*") / (share * slice_rows)).alias("slices"),
+            F.percentile_approx("position", quantiles).alias("marks"),
         )
-        .where(F.col("_parts") > 1)
-        .orderBy(F.desc("_parts"))
+        .where(F.col("slices") > 1)
+        .orderBy(F.desc("slices"))
         .limit(_MAX_CROWDED_CELLS)
+        .select(
+            "_cell",
+            F.array_min("marks").alias("_from"),
+            F.greatest(fitting_width, least_width).alias("_width"),
+        )
     )
 
 
@@ -76,12 +86,11 @@ def sliced(
     crowded = _crowded_cells(named_cells, position, slice_rows)
     if crowded.isEmpty():
         return whole_cells
-    # Rows of other cells get part 0, and those beyond the sampled range join the nearest part.
-    part = _quotient(position - F.col("_from"), F.col("_width"))
-    part = F.greatest(F.least(part, F.col("_parts") - 1), F.lit(0))
+    # Rows of other cells get part 0, as do those before the sampled range.
+    part = F.greatest(_quotient(position - F.col("_from"), F.col("_width")), F.lit(0))
     return (
         named_cells.join(F.broadcast(crowded), "_cell", "left")
-        .withColumn(SLICE, F.col(SLICE) + part)
+        .withColumn(SLICE, F.col(SLICE) + F.least(part, F.lit(_MAX_PARTS - 1)))
         .drop(*crowded.columns)
     )
 
@@ -91,7 +100,8 @@ def sliced_by_time(
 ) -> DataFrame:
     """Slices along ``ts_utc`` that never cross the end of a ``day`` (by default the UTC day).
 
-    Rows that have slices keep them, so a chain of operations can slice its input once.
+    A series' rows of one second stay together. Rows that have slices keep them, so a chain of
+    operations can slice its input once.
     """
     if SLICE in rows.columns:
         return rows

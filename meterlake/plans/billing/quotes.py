@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.functions import clock
 from meterlake.functions.amounts import total
 from meterlake.functions.json_values import json_number, json_object, member
-from meterlake.operators.joins import lookup
+from meterlake.operators.joins import lookup, salted_join
 from meterlake.plans.billing import deltas
 from meterlake.plans.billing.deltas import KWH, METER, METER_MONTH
 from meterlake.plans.billing.invoices import PRICE, energy_cost, with_prices
@@ -41,7 +41,7 @@ def quotes(
     priced = (
         lookup(asked, known, METER, spread_by=["request_id"])
         .withColumns({"outcome": outcome, "billing_month": clock.billing_month()})
-        .join(used, METER_MONTH, "left")
+        .transform(salted_join, used, METER_MONTH, "left", spread_by=["request_id"])
         .transform(deltas.with_energy)
         .withColumns({name: F.col(name).cast(_QUOTED_ENERGY_TYPE) for name in KWH.values()})
         .transform(with_prices, pricing)

@@ -14,6 +14,7 @@ from meterlake.functions.amounts import or_zero, total
 from meterlake.functions.json_values import json_number, json_object, member
 from meterlake.functions.tariff import PERIODS, period_columns, with_tariff
 from meterlake.operators.counters import step_totals
+from meterlake.operators.joins import salted_join
 from meterlake.operators.ordering import last_per_key
 from meterlake.plans.billing.deltas import KWH, rise_by_period
 from meterlake.plans.billing.invoices import PRICE, with_prices
@@ -127,7 +128,7 @@ def invoices_by_slot(
         "excess_eur": total(map(excess_share, PERIODS)),
     }
     return (
-        slots.join(sites, _SITE_MONTH)
+        salted_join(slots, sites, _SITE_MONTH, "inner", spread_by=["slot_code"])
         .withColumns(amounts)
         .select(*_SLOT, *clock.year_and_month(), *_ENERGIES, *amounts)
         .withColumn("total_eur", total(amounts))

@@ -1,11 +1,13 @@
 """The hourly dashboard straight from day files and match-key mappings, without a store."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
 from meterlake.functions.amounts import or_zero
-from meterlake.operators.joins import lookup
+from meterlake.operators.joins import salted_join
 from meterlake.operators.ordering import first_per_key
 from meterlake.plans.dashboards.hourly import hour_ends
 from meterlake.plans.dimensions import MIN_CONSUMPTION_KWH, is_good
@@ -19,9 +21,16 @@ _UNIT = [*ENDPOINT, "unit_id"]
 
 def stacked_hours(csv_lines: DataFrame, mapping_lines: DataFrame) -> DataFrame:
     """Energy per hour and slot of the consuming units, with hour totals and the peak power."""
-    good = daily_rows(csv_lines).where(F.col("reject_reason").isNull() & is_good())
-    good = good.select(*_UNIT, "ts_utc", "line_id", "power_kw", "kwh_import")
-    polls = checkpointed(first_per_key(good, [*_UNIT, "ts_utc"], ["line_id"]))
+    accepted = daily_rows(csv_lines).where(F.col("reject_reason").isNull())
+    return stacked_hours_of_rows(accepted, ["line_id"], mapping_lines)
+
+
+def stacked_hours_of_rows(
+    accepted: DataFrame, order: Sequence[str], mapping_lines: DataFrame
+) -> DataFrame:
+    """`stacked_hours` from parsed rows. Of a poll's good copies, the first in ``order`` counts."""
+    good = accepted.where(is_good()).select(*_UNIT, "ts_utc", *order, "power_kw", "kwh_import")
+    polls = checkpointed(first_per_key(good, [*_UNIT, "ts_utc"], order))
 
     hours = hour_ends(polls, _UNIT, ["ts_utc"]).where(F.col("rise").isNotNull())
     consumers = (
@@ -41,5 +50,5 @@ def stacked_hours(csv_lines: DataFrame, mapping_lines: DataFrame) -> DataFrame:
     )
     bars = hours.join(consumers, _UNIT).groupBy("hour_utc", "slot").agg(F.sum("rise").alias("kwh"))
     stacks = bars.groupBy("hour_utc").agg(F.sum("kwh").alias("hour_total_kwh"))
-    stacked = lookup(bars, stacks, ["hour_utc"], spread_by=["slot"])
+    stacked = salted_join(bars, stacks, ["hour_utc"], "left", spread_by=["slot"])
     return stacked.withColumn("capacity_kw", capacity.scalar())

@@ -5,7 +5,7 @@ hour's mean over all days, which is in turn pulled towards the gateway's overall
 with little history thus fall back smoothly, and fitting is a single aggregation.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,12 @@ HOUR_PRIOR_WEIGHT = 4
 DAY_KIND_PRIOR_WEIGHT = 20
 
 
+def _with_local_hour(hours: DataFrame) -> DataFrame:
+    return with_tariff(hours, "hour_utc").select(
+        *hours.columns, "local_hour", is_day_off("local_date").alias("is_day_off")
+    )
+
+
 def hourly_loads(readings: DataFrame) -> DataFrame:
     """Each gateway's ``actual_kw`` per UTC hour: the sum of its units' mean power."""
     loads = (
@@ -41,9 +47,7 @@ def hourly_loads(readings: DataFrame) -> DataFrame:
         .groupBy("gateway_id", "hour_utc")
         .agg(F.sum("unit_kw").alias("actual_kw"))
     )
-    return with_tariff(loads, "hour_utc").select(
-        *loads.columns, "local_hour", is_day_off("local_date").alias("is_day_off")
-    )
+    return _with_local_hour(loads)
 
 
 def _shrunk(prefix: str, prior: Column, weight: int) -> Column:
@@ -83,6 +87,17 @@ def predict(model: DataFrame, hours: DataFrame) -> DataFrame:
     return hours.join(model, "gateway_id").withColumn("forecast_kw", forecast).drop("hours")
 
 
+def outlook(model: DataFrame, first_day: date, days: int) -> DataFrame:
+    """Every modelled gateway's ``forecast_kw`` for each hour of some UTC days to come."""
+    if days < 1:
+        raise ValueError(f"a forecast covers at least one day, got {days}")
+    hour_numbers = F.explode(F.sequence(F.lit(0), F.lit(24 * days - 1)))
+    hour_utc = clock.instant(first_day) + clock.duration(F.col("hour_no") * clock.HOUR)
+    hours = model.select("gateway_id", hour_numbers.alias("hour_no"))
+    hours = _with_local_hour(hours.withColumn("hour_utc", hour_utc))
+    return predict(model, hours).select("gateway_id", "hour_utc", "forecast_kw")
+
+
 def backtest(store: Store, readings: DataFrame, cutoff: datetime) -> DataFrame:
     """Fit on the hours before ``cutoff``, forecast the later ones, and save model and errors."""
     loads = checkpointed(hourly_loads(readings))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.amounts import or_zero
 from meterlake.operators.components import connected_components
-from meterlake.operators.joins import lookup
+from meterlake.operators.joins import salted_join
 from meterlake.plans.dimensions import has_address, serials
 from meterlake.session import checkpointed
 from meterlake.tables import ADDRESS
@@ -33,8 +33,9 @@ def identity_groups(meters: DataFrame, readings: DataFrame) -> DataFrame:
     held = checkpointed(_holdings(meters, readings))
     # Linking each holder to a token's lowest holder connects them all without forming pairs.
     tokens = held.groupBy(*_TOKEN).agg(F.min("meter_id").alias("lowest_holder"))
-    links = lookup(held, tokens, _TOKEN, spread_by=["meter_id"]).select("meter_id", "lowest_holder")
-    grouped = meters.join(connected_components(links), F.col("meter_id") == F.col("node"), "left")
+    links = salted_join(held, tokens, _TOKEN, "inner", spread_by=["meter_id"])
+    components = connected_components(links.select("meter_id", "lowest_holder"))
+    grouped = meters.join(components, F.col("meter_id") == F.col("node"), "left")
     grouped = grouped.select("meter_id", F.coalesce("component", "meter_id").alias("group_id"))
 
     # All holders of an address are in one group, so count it at its lowest holder.
@@ -44,4 +45,5 @@ def identity_groups(meters: DataFrame, readings: DataFrame) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count("*").alias("group_meters"), or_zero(F.sum("count")).alias("group_addresses"))
     )
-    return grouped.join(sizes, "group_id").select("meter_id", *sizes.columns)
+    sized = salted_join(grouped, sizes, ["group_id"], "inner", spread_by=["meter_id"])
+    return sized.select("meter_id", *sizes.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterlake.functions import clock
 from meterlake.functions.amounts import or_zero, total
 from meterlake.functions.text import trimmed
-from meterlake.operators.joins import lookup
+from meterlake.operators.joins import lookup, salted_join
 from meterlake.operators.series import SLICE, sliced, with_previous
 from meterlake.plans.dimensions import is_good
 from meterlake.session import checkpointed
@@ -42,7 +42,8 @@ def _meter_blocks(meters: DataFrame, block_size: int) -> DataFrame:
     placed = meters.where(F.col("gateway_id").isNotNull()).select("meter_id", "gateway_id")
     counts = placed.groupBy("gateway_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     block = F.pmod(F.xxhash64("meter_id"), F.col("blocks"))
-    return placed.join(counts, "gateway_id").withColumn("block", block)
+    counted = salted_join(placed, counts, ["gateway_id"], "inner", spread_by=["meter_id"])
+    return counted.withColumn("block", block)
 
 
 def _voltages(readings: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -183,7 +184,7 @@ def scored_pairs(readings: DataFrame, meters: DataFrame) -> DataFrame:
         .withColumns(elsewhere)
     )
     return (
-        pairs.join(models, "gateway_id")
+        salted_join(pairs, models, ["gateway_id"], "inner", spread_by=_PAIR)
         .select(*_PAIR, "shared_instants", "labelled_same", _belief().alias("score"))
         .withColumn("predicted_same", F.col("score") >= 0.5)
     )

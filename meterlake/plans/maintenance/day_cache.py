@@ -22,14 +22,22 @@ CACHED_DAYS = Table("cached_days", "file_day date, files bigint, cached_rows big
 _DAY_FILE_NAME = r"(?s)^readings_([0-9]{4})([0-9]{2})([0-9]{2}).*\.csv\z"
 
 
-def missing_days(store: Store, first_day: date, last_day: date) -> list[date]:
-    """The days of a period, both ends included, that the cache does not hold."""
+def _days_of_period(first_day: date, last_day: date) -> list[date]:
     if first_day > last_day:
         raise ValueError(f"the first day {first_day} is after the last day {last_day}")
+    return [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
+
+
+def missing_days(store: Store, first_day: date, last_day: date) -> list[date]:
+    """The days of a period, both ends included, that the cache does not hold."""
     in_period = store.read(CACHED_DAYS).where(F.col("file_day").between(first_day, last_day))
     cached = {row.file_day for row in in_period.collect()}
-    period = (first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1))
-    return [day for day in period if day not in cached]
+    return [day for day in _days_of_period(first_day, last_day) if day not in cached]
+
+
+def cached_rows(store: Store, first_day: date, last_day: date) -> DataFrame:
+    """The accepted rows that the cache holds for a period, both ends included."""
+    return store.read(CACHED_ROWS, _days_of_period(first_day, last_day))
 
 
 def _fetch(store: Store, lines: DataFrame, days: list[date]) -> None:

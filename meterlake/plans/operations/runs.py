@@ -29,9 +29,11 @@ def _failure(entry: Column) -> Column:
     )
 
 
-def failed_gateways() -> Column:
-    """The gateway of each of a run's failures; null if the list is unreadable."""
-    return F.transform(json_list("gateway_failures_json"), _failure)["gateway"]
+def failures_by_gateway(runs: DataFrame, *keys: str) -> DataFrame:
+    """How many ``failed_units`` the runs list per ``gateway``; an unreadable list names none."""
+    entries = runs.select(*keys, F.explode(json_list("gateway_failures_json")).alias("entry"))
+    gateway = json_text(member("entry", "gateway")).alias("gateway")
+    return entries.groupBy(*keys, gateway).agg(F.count("*").alias("failed_units"))
 
 
 def exited_well() -> Column:
@@ -85,18 +87,18 @@ def failure_counts(exec_logs: DataFrame) -> DataFrame:
 
 def status_after_latest_run(gateways: DataFrame, exec_logs: DataFrame) -> DataFrame:
     """For every gateway, whether the latest run of any collector ended well and spared it."""
-    outcome = F.struct("run_start_utc", "exit_code", failed_gateways().alias("failed"))
-    latest = exec_logs.orderBy(*newest_first()).limit(1).select(outcome)
-    was_named = F.coalesce(F.array_contains("failed", F.col("gateway")), F.lit(False))
+    latest = exec_logs.orderBy(*newest_first()).limit(1)
+    outcome = latest.select(F.struct("run_start_utc", exited_well().alias("exited_well")))
+    was_spared = F.col("failed_units").isNull()
     return (
-        gateways.withColumns({"gateway": gateway_text(), "run": latest.scalar()})
-        .select("gateway_id", "label", "gateway", "run.*")
+        gateways.withColumns({"gateway": gateway_text(), "run": outcome.scalar()})
+        .join(failures_by_gateway(latest), "gateway", "left")
         .select(
             "gateway_id",
             "label",
             "gateway",
-            (exited_well() & ~was_named).alias("ok"),
-            F.col("run_start_utc").alias("last_run_start_utc"),
+            (~F.col("run.exited_well").eqNullSafe(False) & was_spared).alias("ok"),
+            F.col("run.run_start_utc").alias("last_run_start_utc"),
         )
     )
 

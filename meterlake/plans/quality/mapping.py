@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.text import non_empty
 from meterlake.operators.counters import step_totals
-from meterlake.operators.joins import lookup
+from meterlake.operators.joins import lookup, salted_join
 from meterlake.operators.ordering import numbered
 from meterlake.plans import dimensions
 from meterlake.sources.register_reads import SERIAL_FIELD, decoded_reads
@@ -80,7 +80,7 @@ def conflicts(meters: DataFrame) -> DataFrame:
         )
         .where(F.col("claimants") > 1)
     )
-    return lookup(claims.drop("is_active"), contested, claim, "inner", spread_by=["meter_id"])
+    return salted_join(claims.drop("is_active"), contested, claim, "inner", spread_by=["meter_id"])
 
 
 def serial_findings(reads: DataFrame, meters: DataFrame, gateways: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ WITH twelve AS (
            {iso_time("g[1]")} AS ts_utc, g[2] AS gateway, {endpoint("g[2]")},
            {whole("g[3]")} AS unit_id, g[4] AS device_uid, {_DAILY_MEASURES}, g[11] AS ok_text,
            CASE WHEN lower(g[11]) IN ('false', '0', 'no') THEN 0
-           WHEN g IS NOT NULL THEN 1 END AS ok,
+                WHEN g IS NOT NULL THEN 1 END AS ok,
            g[12] AS error
     FROM twelve
 )
@@ -69,7 +69,7 @@ def _named(name: str) -> str:
     return f"f[list_position(names, '{name}')]"
 
 
-HISTORY_ROWS = f"""
+TYPED_HISTORY_ROWS = f"""
 WITH lines AS (
     SELECT *, {csv_fields("line_text")} AS f FROM csv_lines
     WHERE folder = 'bootstrap' AND lower(file_name) LIKE '%.csv'
@@ -84,8 +84,13 @@ WITH lines AS (
          USING (collector, file_name)
     WHERE line_no > 1
 )
-SELECT * FROM typed WHERE ts_utc IS NOT NULL AND port IS NOT NULL AND unit_id <> 0
+SELECT *, CASE WHEN ts_utc IS NULL THEN 'bad_time'
+               WHEN host IS NULL OR port IS NULL THEN 'bad_gateway'
+               WHEN coalesce(unit_id, 0) = 0 THEN 'bad_unit' END AS reject_reason
+FROM typed
 """
+HISTORY_ROWS = f"SELECT * FROM ({TYPED_HISTORY_ROWS}) WHERE reject_reason IS NULL"
+TYPED_HISTORY_SQL = f"SELECT * REPLACE ({doubles(MEASURES)}) FROM ({TYPED_HISTORY_ROWS})"
 
 MAPPING_ROWS = f"""
 WITH lines AS (
@@ -189,15 +194,23 @@ FROM ({_items("run")})
 """
 RUN_READINGS_SQL = f"SELECT * EXCLUDE (host, port) REPLACE ({doubles(MEASURES)}) FROM ({RUN_ROWS})"
 
-ACCEPTED_BULK_ROWS = f"""
+_BULK_MEASURES = ", ".join(
+    f"{number(trimmed(_sent(name)), kind)} AS {name}" for name, kind in MEASURE_TYPES.items()
+)
+_BULK_ROWS = f"""
 SELECT post_id, item_no, {iso_time(trimmed(_sent("timestamp_utc")))} AS ts_utc,
-       {endpoint(trimmed(_sent("gateway")))},
+       {non_blank(_sent("gateway"))} AS gateway, {endpoint(trimmed(_sent("gateway")))},
        {whole(f"coalesce({non_blank(_sent('unit'))}, {non_blank(_sent('unit_id'))})")} AS unit_id,
-       {number(trimmed(_sent("kwh_import")), "DECIMAL(14,2)")} AS kwh_import,
-       CASE WHEN lower({trimmed(_sent("ok"))}) IN ('false', '0', 'no') THEN 0 ELSE 1 END AS ok
+       {_BULK_MEASURES},
+       CASE WHEN lower({trimmed(_sent("ok"))}) IN ('false', '0', 'no') THEN 0 ELSE 1 END AS ok,
+       {non_blank(_sent("error"))} AS error,
+       CASE WHEN ts_utc IS NULL THEN 'bad_time' WHEN port IS NULL THEN 'bad_gateway'
+            WHEN unit_id = 0 THEN 'gateway_down'
+            WHEN unit_id IS NULL OR unit_id < 0 THEN 'bad_unit' END AS reject_reason
 FROM ({_items("bulk_day")})
-WHERE ts_utc IS NOT NULL AND port IS NOT NULL AND unit_id > 0
 """
+ACCEPTED_BULK_ROWS = f"SELECT * FROM ({_BULK_ROWS}) WHERE reject_reason IS NULL"
+BULK_ROWS_SQL = f"SELECT * EXCLUDE (host, port) REPLACE ({doubles(MEASURES)}) FROM ({_BULK_ROWS})"
 
 POLL_PLAN_SQL = rf"""
 WITH gateway_entries AS (

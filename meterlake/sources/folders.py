@@ -9,11 +9,11 @@ class Folders:
     """Lists folders and handles small text files. Nothing here removes anything."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._jvm = spark.sparkContext._jvm
+        self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
-        located = self._jvm.org.apache.hadoop.fs.Path(str(path))
+        located = self._path_class(str(path))
         return located.getFileSystem(self._settings), located
 
     def absolute(self, path: str) -> str:

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.amounts import as_report
-from meterlake.sources import daily_csv, mappings, poll_plan, posts, probe_log, register_reads
+from meterlake.sources import (
+    bootstrap_csv,
+    daily_csv,
+    mappings,
+    poll_plan,
+    posts,
+    probe_log,
+    register_reads,
+)
 from meterlake.sources.store import Store
 from meterlake.tables import (
     COLLECTORS,
@@ -25,6 +33,13 @@ def scan_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(rows, "line_id", "collector", "layout", *_READING)
 
 
+def scan_bootstrap_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of the history files, typed by its header, with its reason for rejection."""
+    rows = bootstrap_csv.bootstrap_rows(Store.open(spark, data_dir).read(CSV_LINES))
+    poll = ["ts_utc", "host", "port", "unit_id"]
+    return as_report(rows, "line_id", "file_name", *poll, *MEASURES, "ok", "reject_reason")
+
+
 def csv_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layout drift, rejected rows and repeated keys of each day file, before it is imported."""
     return daily_csv.profile_files(Store.open(spark, data_dir).read(CSV_LINES))
@@ -46,6 +61,13 @@ def explode_run_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(posts.run_rows(posts.post_documents(runs)), "post_id", "item_no", *_READING)
 
 
+def explode_bulk_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows nested in whole-day posts, typed, with their reason for rejection."""
+    sent = Store.open(spark, data_dir).read(INGEST_POSTS)
+    rows = posts.bulk_rows(posts.post_documents(sent.where(F.col("endpoint") == posts.BULK_DAY)))
+    return as_report(rows.drop("host", "port"))
+
+
 def expand_poll_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address that a collector should poll."""
     return poll_plan.planned_addresses(Store.open(spark, data_dir).read(COLLECTORS))

@@ -8,6 +8,7 @@ simply run again, and nothing is ever overwritten or deleted.
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -161,9 +162,15 @@ class Store:
         return sorted(set(map(_partition_of_folder, self.live_folders(table))))
 
     def compact(self, table: Table) -> None:
-        """Merge the many folders that frequent appends leave of a table without partitions."""
-        if len(self.live_folders(table)) > 1:
-            self.replace(table, self.read(table))
+        """Rewrite the table, or those of its partitions, that appends left in several folders."""
+        folders = self.live_folders(table)
+        if table.time_column is None:
+            if len(folders) > 1:
+                self.replace(table, self.read(table))
+            return
+        pieces = Counter(map(_partition_of_folder, folders))
+        if scattered := [partition for partition, count in pieces.items() if count > 1]:
+            self.replace(table, self.read(table, scattered), scattered)
 
     def unused_folders(self) -> list[str]:
         """The written folders that no table lists. They may be deleted while no job is running."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.amounts import or_zero
 from meterlake.functions.text import gateway_text
 from meterlake.operators.ordering import last_per_key
-from meterlake.plans.operations.runs import exited_well, failed_gateways
+from meterlake.plans.operations.runs import exited_well, failures_by_gateway
 from meterlake.sources.poll_plan import planned_gateways
 from meterlake.sources.store import Store
 from meterlake.streaming.runner import StreamJob
@@ -34,12 +34,13 @@ def _latest_runs(runs: DataFrame) -> DataFrame:
 
 def refresh_status(store: Store) -> None:
     """Give each planned gateway the outcome of its collector's latest run; ok if there is none."""
-    own_failures = F.filter(failed_gateways(), lambda failed: failed == F.col("gateway"))
+    runs = store.read(LATEST_RUNS)
     states = (
         planned_gateways(store.read(COLLECTORS))
         .withColumn("gateway", gateway_text())
-        .join(store.read(LATEST_RUNS), "collector", "left")
-        .withColumn("failed_units", or_zero(F.array_size(own_failures)))
+        .join(runs, "collector", "left")
+        .join(failures_by_gateway(runs, "collector"), ["collector", "gateway"], "left")
+        .withColumn("failed_units", or_zero("failed_units"))
         .withColumn("ok", exited_well() & (F.col("failed_units") == 0))
         .withColumnRenamed("run_start_utc", "last_run_start_utc")
         .withColumnRenamed("inserted_count", "last_inserted")

@@ -23,10 +23,12 @@ from meterlake.streaming import queries as streaming
 
 STATED_QUERIES = {
     sources.scan_daily_csv: sources_sql.TYPED_DAY_ROWS_SQL,
+    sources.scan_bootstrap_csv: sources_sql.TYPED_HISTORY_SQL,
     sources.csv_file_profile: sources_sql.FILE_PROFILE_SQL,
     sources.scan_mappings: sources_sql.TYPED_MAPPINGS_SQL,
     sources.parse_probe_log: sources_sql.LOG_EVENTS_SQL,
     sources.explode_run_readings: sources_sql.RUN_READINGS_SQL,
+    sources.explode_bulk_day: sources_sql.BULK_ROWS_SQL,
     sources.expand_poll_plan: sources_sql.POLL_PLAN_SQL,
     sources.decode_registers: sources_sql.REGISTER_VALUES_SQL,
     ingest.import_daily_csv: ingest_sql.IMPORTED_DAY_ROWS_SQL,

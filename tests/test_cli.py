@@ -53,6 +53,20 @@ def test_a_site_is_set_up_and_edited_by_hand(command, store, tmp_path):
         command("set-prices", store.root, 2026, 4, "p7_price=1")
 
 
+def test_a_period_is_charted_from_the_cache(command, store, tmp_path):
+    days, mappings = tmp_path / "days", tmp_path / "mapping.csv"
+    days.mkdir()
+    mappings.write_text("header\n1,gw:502|1,P7,,\n")
+    for last_counter in (5, 99):
+        lines = [day_line("10:05", 1), day_line("10:35", last_counter)]
+        (days / "readings_20260406.csv").write_text("\n".join(lines))
+        chart = command("chart-period", store.root, days, mappings, "2026-04-05", "2026-04-06")
+        assert values(chart, "slot", "kwh") == [("P7", 4)]
+    assert values(command("show", store.root, "cached_days"), "cached_rows") == [2]
+    with pytest.raises(ValueError, match="none of readings"):
+        command("show", store.root, "reading")
+
+
 def test_a_bad_month_ends_with_a_message(store, capsys):
     with pytest.raises(SystemExit):
         cli.main(["bill", store.root, "--year", "2026", "--month", "13"], store.spark)

@@ -134,6 +134,16 @@ def test_the_forecast_does_not_see_past_the_cutoff(store, fleet):
     assert changed == pytest.approx(plain)
 
 
+def test_the_outlook_repeats_an_evening_habit_across_a_clock_change(spark):
+    hours = [START + timedelta(hours=number) for number in range(24 * 14)]
+    polls = [reading(hour, power_kw=7 if hour.hour == 19 else 0) for hour in hours]
+    model = forecast.fit(forecast.hourly_loads(readings_of(spark, *polls)))
+    ahead = forecast.outlook(model, CUTOFF.date(), days=2)
+    assert ahead.count() == 48
+    evenings = [datetime(2026, 3, 31, 18), datetime(2026, 4, 1, 18)]
+    assert values(ahead.where("forecast_kw > 1"), "hour_utc") == evenings
+
+
 def three_phase_site(spark, mislabelled_gateway=None):
     """Four gateways of six meters, two on each phase, whose supplies wander independently."""
     pick, polls, fleet = Random(4), [], []

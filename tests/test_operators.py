@@ -105,6 +105,13 @@ def test_one_crowded_day_is_divided_evenly(large_scale_spark):
     assert max(Counter(values(slices, series.SLICE)).values()) == 3
 
 
+def test_a_burst_in_an_otherwise_calm_day_is_divided_too(large_scale_spark):
+    seconds = [*range(0, 86_400, 7200), *range(40_000, 40_300)]
+    polls = [reading(datetime(2026, 1, 1) + timedelta(seconds=n)) for n in seconds]
+    slices = series.sliced_by_time(readings_of(large_scale_spark, *polls), KEY)
+    assert max(Counter(values(slices, series.SLICE)).values()) == 3
+
+
 def test_a_sample_is_enough_to_divide_a_crowded_cell(spark):
     keyed = spark.range(300_000).selectExpr("id", "if(id < 100000, 0, id) AS key")
     slices = series.sliced(keyed, ["key"], F.lit(0), F.col("id"), slice_rows=20_000)

@@ -81,6 +81,15 @@ def test_compacting_keeps_the_rows_and_frees_their_old_folders(spark, store):
     assert store.unused_folders() == sorted(small_folders)
 
 
+def test_compacting_rewrites_only_the_scattered_days(spark, store):
+    store.append(READINGS, readings_of(spark, reading("2026-04-06", 1), reading("2026-04-07", 2)))
+    store.append(READINGS, readings_of(spark, reading("2026-04-07", 3)))
+    monday = store.live_folders(READINGS)[0]
+    store.compact(READINGS)
+    assert store.live_folders(READINGS)[:-1] == [monday]
+    assert values(store.read(READINGS), "kwh_import") == [1, 2, 3]
+
+
 def test_a_branch_does_not_change_its_origin(spark, store):
     store.append(GATEWAYS, frame(spark, GATEWAYS, [gateway("a")]))
     branch = store.branch()
