@@ -265,6 +265,16 @@ def upgrade_readings(store: Store, folders: list[str]) -> DataFrame:
     return readings.manifest(upgrade.upgrade_readings(store, folders))
 
 
-def stream(store: Store, job: str, landing: str, drain: bool = False, text: bool = False) -> None:
+def stream(
+    store: Store,
+    job: str,
+    landing: str,
+    drain: bool = False,
+    text: bool = False,
+    feed: list[str] | None = None,
+) -> None:
     """Run a stream job on a folder of Parquet or text files, every 15 minutes or until drained."""
-    runner.start(_named(job, catalog.STREAM_JOBS), store, landing, drain, text).awaitTermination()
+    chosen = _named(job, catalog.STREAM_JOBS)
+    if feed:
+        chosen = chosen.feeding(*(_named(name, catalog.STREAM_JOBS) for name in feed))
+    runner.start(chosen, store, landing, drain, text).awaitTermination()

@@ -2,7 +2,10 @@
 
 A window over a whole meter would hand a busy charger's entire history to one task. Here every
 series is cut into *slices*: a day, or part of a day where that is crowded. The window runs
-inside the slices, and only their edges meet again, per series, to carry values across.
+inside the slices, and only their edges meet again, per series, to carry values across::
+
+    slices, in any tasks     a b c d | e f g | h i j k
+    edges, in one task       a     d   e   g   h     k
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -158,8 +161,13 @@ def with_previous(
     keys: Sequence[str],
     columns: Sequence[str] = (),
     first_instant_once: bool = False,
+    where: Column | None = None,
 ) -> DataFrame:
-    """Add the struct ``previous``: ``ts_utc`` and ``columns`` of the series' reading before."""
+    """Add the struct ``previous``: ``ts_utc`` and ``columns`` of the series' reading before.
+
+    ``where`` filters the result. If it keeps few rows, that is cheaper than a filter afterwards,
+    as the slices are then sorted once instead of twice.
+    """
     fields = ["ts_utc", *columns]
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*READING_ORDER)
     # Lagging plain columns, not a struct, lets both halves of the union read the same shuffle.
@@ -170,13 +178,17 @@ def with_previous(
             "_closes": closes_slice(in_slice),
         }
     )
-    across_slices = Window.partitionBy(*keys).orderBy(*READING_ORDER)
-    openings = (
-        marked.where("_opens OR _closes")
-        .withColumn("previous", predecessor(F.struct(*fields), across_slices, first_instant_once))
-        .where("_opens")
-    )
-    return marked.where("NOT _opens").unionByName(openings).select(*rows.columns, "previous")
+    at_edge = F.col("_opens") | F.col("_closes")
+    # Edges meet per series. Any other rows that come along stay with their slice.
+    across = Window.partitionBy(*keys, F.when(~at_edge, F.col(SLICE))).orderBy(*READING_ORDER)
+    carried = predecessor(F.struct(*fields), across, first_instant_once)
+    settled = F.when(F.col("_opens"), carried).otherwise(F.col("previous"))
+    if where is None:
+        edges = marked.where(at_edge).withColumn("previous", settled)
+        paired = marked.where("NOT _opens").unionByName(edges.where("_opens"))
+    else:
+        paired = marked.where(at_edge | where).withColumn("previous", settled).where(where)
+    return paired.select(*rows.columns, "previous")
 
 
 def with_max_so_far(

@@ -91,7 +91,7 @@ def prorated_energy(readings: DataFrame, meters: DataFrame) -> DataFrame:
         return F.floor(clock.epoch_seconds(ts) / clock.HOUR)
 
     pieces = (
-        billable_steps(readings, meters)
+        billable_steps(readings, meters, only_rises=True)
         .where(F.col("delta_kwh") != 0)
         .transform(spread_for_expansion)
         .withColumn("hour_no", F.explode(F.sequence(hour_no("previous_ts"), hour_no("ts_utc"))))

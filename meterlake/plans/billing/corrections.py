@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions import clock
 from meterlake.functions.amounts import or_zero
-from meterlake.plans.billing.deltas import METER_MONTH
-from meterlake.plans.billing.invoices import INVOICES, bill, invoices
+from meterlake.operators.joins import lookup
+from meterlake.plans.billing.deltas import METER, METER_MONTH, day_summaries
+from meterlake.plans.billing.invoices import INVOICES, Basis, bill, meter_months, priced_invoices
 from meterlake.plans.ingest.files import import_history_files
 from meterlake.session import checkpointed
 from meterlake.sources.store import Store, partitions_of
@@ -19,15 +21,34 @@ CORRECTIONS = Table(
 )
 
 
-def rebill(store: Store) -> DataFrame:
-    """Bill all months again, upsert the invoices that changed and record one correction each."""
+def affected_invoices(store: Store, inserted: DataFrame) -> Basis:
+    """What ``inserted`` readings can change: their meters' invoices, and months not yet billed."""
+    readings, meters = store.read_all(READINGS, METERS)
+    billed = store.written_partitions(INVOICES)
+    dated = inserted.withColumn("billing_month", clock.local_month("ts_utc"))
+    unbilled = [month for month in partitions_of(INVOICES, dated) if month not in billed]
+
+    touched = inserted.select(*METER, F.lit(True).alias("is_touched")).distinct()
+    needed = lookup(readings, touched, METER, "left_semi")
+    if unbilled:
+        # Every meter gets an invoice for a new month, but no later reading bears on it.
+        end = clock.local_midnight(clock.next_month(unbilled[-1]))
+        is_early = F.col("ts_utc") < clock.instant(end)
+        needed = readings.where(is_early).unionByName(needed.where(~is_early))
+    months = F.when(F.col("is_touched"), F.lit(billed + unbilled)).otherwise(F.lit(unbilled))
+    to_bill = meter_months(meters.join(touched, METER, "left"), months.cast("array<date>"))
+    return Basis(to_bill, day_summaries(needed))
+
+
+def rebill(store: Store, basis: Basis) -> DataFrame:
+    """Bill again, upsert the invoices that changed and record one correction for each."""
     issued = store.read(INVOICES).select(
         *METER_MONTH,
         F.col("periods_kwh").alias("old_kwh"),
         F.col("invoice_total").alias("old_total"),
     )
     changed = checkpointed(
-        invoices(*store.read_all(READINGS, METERS, INVOICE_PRICING))
+        priced_invoices(basis, store.read(INVOICE_PRICING))
         .join(issued, METER_MONTH, "left")
         .where("NOT (periods_kwh <=> old_kwh AND invoice_total <=> old_total)")
     )
@@ -51,7 +72,7 @@ def rebill(store: Store) -> DataFrame:
 def backfill_and_rebill(store: Store, history_lines: DataFrame) -> DataFrame:
     """Import history files and correct the invoices. A store never billed is billed first."""
     with store.transaction():
-        if store.read(INVOICES).isEmpty():
+        if not store.written_partitions(INVOICES):
             bill(store)
-        import_history_files(store, history_lines)
-        return rebill(store)
+        load = import_history_files(store, history_lines)
+        return rebill(store, affected_invoices(store, load.inserted))

@@ -30,19 +30,19 @@ def meter_counters(readings: DataFrame, *columns: str) -> DataFrame:
     return readings.where(has_counter).select(*METER, *READING_ORDER, "kwh_import", *columns)
 
 
-def counter_steps(readings: DataFrame, *columns: str) -> DataFrame:
+def counter_steps(readings: DataFrame, *columns: str, only_rises: bool = False) -> DataFrame:
     """`meter_counters` with their ``previous_ts`` and ``step``, both null where there is none."""
     counters = meter_counters(readings, *columns)
-    return with_previous(counters, METER, ["kwh_import"], first_instant_once=True).select(
-        *counters.columns,
-        F.col("previous.ts_utc").alias("previous_ts"),
-        (F.col("kwh_import") - F.col("previous.kwh_import")).alias("step"),
-    )
+    step = F.col("kwh_import") - F.col("previous.kwh_import")
+    wanted = step > 0 if only_rises else None
+    paired = with_previous(counters, METER, ["kwh_import"], first_instant_once=True, where=wanted)
+    previous_ts = F.col("previous.ts_utc").alias("previous_ts")
+    return paired.select(*counters.columns, previous_ts, step.alias("step"))
 
 
-def billable_steps(readings: DataFrame, meters: DataFrame) -> DataFrame:
+def billable_steps(readings: DataFrame, meters: DataFrame, only_rises: bool = False) -> DataFrame:
     """One row per step of zero or more, with ``previous_ts`` and the exact ``delta_kwh``."""
-    steps = counter_steps(readings).where(F.col("step") >= 0)
+    steps = counter_steps(readings, only_rises=only_rises).where(F.col("step") >= 0)
     return lookup(steps, meters.select(*METER, "multiplier"), METER, "inner").select(
         "reading_id", "meter_id", "previous_ts", "ts_utc", metered_energy("step").alias("delta_kwh")
     )

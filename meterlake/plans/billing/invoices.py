@@ -99,6 +99,12 @@ def _billed_months(readings: DataFrame, month: date | None) -> Column:
     return months.agg(F.collect_list("month")).scalar()
 
 
+def meter_months(meters: DataFrame, months: Column) -> DataFrame:
+    """Each active meter once for every ``billing_month`` in the array ``months``."""
+    details = ["meter_id", "slot_code", "owner_name", "multiplier"]
+    return active_meters(meters).select(*details, F.explode(months).alias("billing_month"))
+
+
 @dataclass(frozen=True)
 class Basis:
     """What invoices are worked out from: the meter-months to bill, and the counters in brief."""
@@ -109,10 +115,8 @@ class Basis:
     @classmethod
     def of(cls, readings: DataFrame, meters: DataFrame, month: date | None = None) -> Self:
         """The basis of the active meters' invoices for one month, or for all."""
-        months = F.explode(_billed_months(readings, month)).alias("billing_month")
-        details = ["meter_id", "slot_code", "owner_name", "multiplier"]
         summaries = deltas.day_summaries(deltas.counters_for_month(readings, month))
-        return cls(active_meters(meters).select(*details, months), summaries)
+        return cls(meter_months(meters, _billed_months(readings, month)), summaries)
 
 
 def invoice_energy(basis: Basis) -> DataFrame:
@@ -136,17 +140,22 @@ def invoice_energy(basis: Basis) -> DataFrame:
     )
 
 
-def invoices(
-    readings: DataFrame, meters: DataFrame, pricing: DataFrame, month: date | None = None
-) -> DataFrame:
-    """One invoice per active meter and month. Fees are due even without readings."""
+def priced_invoices(basis: Basis, pricing: DataFrame) -> DataFrame:
+    """The rows of the `INVOICES` table. Fees are due even without readings."""
     priced = (
-        with_prices(invoice_energy(Basis.of(readings, meters, month)), pricing)
+        with_prices(invoice_energy(basis), pricing)
         .withColumn("energy_cost", energy_cost())
         .withColumn("invoice_total", total(["energy_cost", *FEES]))
         .select("*", *clock.year_and_month())
     )
-    return priced.select(*(F.col(name).cast(kind) for name, kind in _INVOICE_COLUMNS.items()))
+    return INVOICES.conformed(priced)
+
+
+def invoices(
+    readings: DataFrame, meters: DataFrame, pricing: DataFrame, month: date | None = None
+) -> DataFrame:
+    """One invoice per active meter, for one month or for every month with readings."""
+    return priced_invoices(Basis.of(readings, meters, month), pricing)
 
 
 def bill(store: Store, year: int | None = None, month: int | None = None) -> DataFrame:

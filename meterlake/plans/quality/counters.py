@@ -18,19 +18,15 @@ def resets(readings: DataFrame) -> DataFrame:
     """Every good reading whose counter is below the one before it at the same address."""
     counters = good_counters(readings).select(*ADDRESS, *READING_ORDER, "meter_id", "kwh_import")
     drop = F.col("previous.kwh_import") - F.col("kwh_import")
-    return (
-        with_previous(counters, ADDRESS, ["kwh_import"])
-        .where(drop > 0)
-        .select(
-            "reading_id",
-            *ADDRESS,
-            "meter_id",
-            F.col("previous.ts_utc").alias("before_ts"),
-            "ts_utc",
-            F.col("previous.kwh_import").alias("before_kwh"),
-            F.col("kwh_import").alias("after_kwh"),
-            drop.alias("drop_kwh"),
-        )
+    return with_previous(counters, ADDRESS, ["kwh_import"], where=drop > 0).select(
+        "reading_id",
+        *ADDRESS,
+        "meter_id",
+        F.col("previous.ts_utc").alias("before_ts"),
+        "ts_utc",
+        F.col("previous.kwh_import").alias("before_kwh"),
+        F.col("kwh_import").alias("after_kwh"),
+        drop.alias("drop_kwh"),
     )
 
 

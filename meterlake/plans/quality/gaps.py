@@ -32,10 +32,10 @@ def polling_gaps(
         .unionByName(mapped.select(*ADDRESS, period_ends), allowMissingColumns=True)
     )
     longest_regular = clock.duration(F.lit(step_seconds * GAP_STEPS))
+    is_gap = F.col("ts_utc") - F.col("previous.ts_utc") > longest_regular
     length = clock.elapsed_seconds("previous.ts_utc", "ts_utc")
     return (
-        with_previous(instants, ADDRESS)
-        .where(F.col("ts_utc") - F.col("previous.ts_utc") > longest_regular)
+        with_previous(instants, ADDRESS, where=is_gap)
         .join(mapped, ADDRESS)
         .select(
             *ADDRESS,

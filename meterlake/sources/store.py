@@ -17,7 +17,6 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from meterlake.functions import clock
 from meterlake.session import checkpointed, scratch_folder
@@ -148,9 +147,8 @@ class Store:
         partitions: Collection[date] | None = None,
     ) -> None:
         """Add rows in place of those with the same keys, rewriting only the given partitions."""
-        stored = self.read(table, partitions)
-        rows = checkpointed(rows.select(*stored.columns))
-        kept = stored.join(rows.select(*keys), list(keys), "left_anti")
+        rows = checkpointed(table.conformed(rows))
+        kept = self.read(table, partitions).join(rows.select(*keys), list(keys), "left_anti")
         self.replace(table, kept.unionByName(rows), partitions)
 
     def live_folders(self, table: Table) -> list[str]:
@@ -261,10 +259,7 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{self.root}/{table.name}/{uuid.uuid4().hex}"
-        fields = StructType.fromDDL(table.schema)
-        rows = rows.selectExpr(
-            *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
-        )
+        rows = table.conformed(rows)
         if table.time_column is None:
             rows.write.parquet(folder)
             return [folder]

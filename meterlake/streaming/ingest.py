@@ -21,8 +21,14 @@ INSERTED_LINES = Table(
 )
 
 
-def _import_lines(store: Store, lines: DataFrame) -> None:
-    store.append(INSERTED_LINES, import_day_files(store, lines).inserted)
+def _import_lines(store: Store, lines: DataFrame) -> DataFrame:
+    inserted = import_day_files(store, lines).inserted
+    store.append(INSERTED_LINES, inserted)
+    return inserted
+
+
+def _import_posts(store: Store, posts: DataFrame) -> DataFrame:
+    return ingest_posts(store, posts).readings.inserted
 
 
 def _next_posts(store: Store, lines: DataFrame) -> DataFrame:
@@ -30,6 +36,8 @@ def _next_posts(store: Store, lines: DataFrame) -> DataFrame:
 
 
 DAY_FILE_INGEST = StreamJob(
-    "day_file_ingest", CSV_LINES, _import_lines, from_lines=lambda _, lines: lines
+    "day_file_ingest", CSV_LINES, _import_lines, from_lines=lambda _, lines: lines, ingests=True
+)
+POST_INGEST = StreamJob(
+    "post_ingest", INGEST_POSTS, _import_posts, from_lines=_next_posts, ingests=True
 )
-POST_INGEST = StreamJob("post_ingest", INGEST_POSTS, ingest_posts, from_lines=_next_posts)

@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from meterlake.session import scratch_folder
 from meterlake.sources.folders import Folders
 from meterlake.sources.store import Store
 from meterlake.sources.text_files import lines_with_origin, numbered_lines
-from meterlake.tables import Table
+from meterlake.tables import READINGS, Table
 
 logger = logging.getLogger(__name__)
 
@@ -25,14 +26,29 @@ class StreamJob:
 
     ``aggregate`` is an optional stateful step on the stream itself; ``apply`` then receives only
     the rows that it updated. A job with ``from_lines`` can also follow plain text files, whose
-    numbered lines that function turns into source rows.
+    numbered lines that function turns into source rows. If the job ``ingests``, its ``apply``
+    returns the readings that it inserted.
     """
 
     name: str
     source: Table
-    apply: Callable[[Store, DataFrame], object]
+    apply: Callable[[Store, DataFrame], DataFrame | None]
     aggregate: Callable[[DataFrame], DataFrame] | None = None
     from_lines: Callable[[Store, DataFrame], DataFrame] | None = None
+    ingests: bool = False
+
+    def feeding(self, *followers: Self) -> Self:
+        """This job, passing each batch's new readings on to other jobs in the same commit."""
+        if not self.ingests or any(job.source != READINGS or job.aggregate for job in followers):
+            raise ValueError("only an ingestion job can feed others, and only jobs on readings")
+
+        def apply_all(store: Store, batch: DataFrame) -> DataFrame:
+            inserted = READINGS.conformed(self.apply(store, batch))
+            for job in followers:
+                job.apply(store, inserted)
+            return inserted
+
+        return replace(self, apply=apply_all)
 
 
 def start(

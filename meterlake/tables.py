@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 ADDRESS = ["gateway_id", "unit_id"]
 ENDPOINT = ["host", "port"]
@@ -31,6 +32,11 @@ class Table:
     time_column: str | None = None
     grain: Literal["day", "month"] = "day"
 
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """This table's columns of ``rows``, cast to their types. Decimals round half up."""
+        types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(self.schema)}
+        return rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in types.items()))
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a way that lets the optimizer drop the joins and unions they take part in."""
         columns = f"inline(CAST(NULL AS array<struct<{self.schema}>>))"

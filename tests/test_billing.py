@@ -105,6 +105,20 @@ def test_a_backfill_corrects_its_month_and_the_next_once(spark, tmp_path):
     assert values(store.read(corrections.CORRECTIONS)) == values(issued)
 
 
+def test_a_backfill_into_a_new_month_bills_untouched_meters_too(spark, tmp_path):
+    polls = [reading(f"2026-0{m}-10", m * 100, meter_id=n) for m in (1, 3) for n in (1, 2)]
+    fleet, pricing = [meter(), meter(unit_id=2)], [price_list(2)]
+    tables = {"gateways": [gateway()], "meters": fleet, "invoice_pricing": pricing}
+    store = store_with(spark, tmp_path, readings=polls, **tables)
+    texts = ["ts_utc,gateway_host,unit_id,kwh_import", "2026-02-20 00:00:00,gw,1,130"]
+
+    issued = corrections.backfill_and_rebill(store, lines_of(spark, *texts, folder="bootstrap"))
+    changes = values(issued, "meter_id", "bill_month", "new_kwh", "correction_eur")
+    assert changes == [(1, 2, 30, 5), (1, 3, 170, 0), (2, 2, 0, 2)]
+    from_scratch = invoices.invoices(*store.read_all(READINGS, METERS, INVOICE_PRICING))
+    assert values(store.read(invoices.INVOICES)) == values(from_scratch)
+
+
 def test_slots_share_fees_equally_and_excess_cost_by_energy(spark, tmp_path):
     polls = [
         reading(f"2026-{month}-10 0{hour}:00", hour * kwh, unit_id=unit)

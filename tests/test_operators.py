@@ -55,6 +55,19 @@ def test_each_row_gets_its_predecessor(any_spark, rows, once):
     assert values(paired, "reading_id", "previous.reading_id") == sorted(expected.items())
 
 
+@pytest.mark.parametrize("once", [False, True])
+def test_a_condition_on_the_predecessor_is_met_across_slices_too(any_spark, rows, once):
+    expected = [
+        (row["reading_id"], before["reading_id"])
+        for before, row in neighbours(rows, once)
+        if row["ok"] < before["ok"]
+    ]
+    began_to_fail = F.col("ok") < F.col("previous.ok")
+    frame = readings_of(any_spark, *rows)
+    found = series.with_previous(frame, KEY, ["reading_id", "ok"], once, where=began_to_fail)
+    assert values(found, "reading_id", "previous.reading_id") == sorted(expected)
+
+
 @pytest.mark.parametrize("once", [False, True])
 def test_step_totals(any_spark, rows, once):
     expected = {(row["meter_id"], row["ok"]): (0, 0, 0) for row in rows}

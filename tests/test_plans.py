@@ -43,12 +43,13 @@ def test_growing_tables_are_neither_crossed_nor_broadcast_nor_sent_to_python(
 
 
 @pytest.mark.parametrize(
-    "query", [billing.billing_deltas, quality.counter_resets, quality.missing_intervals]
+    "query, rereads",
+    [(billing.billing_deltas, 1), (quality.counter_resets, 0), (quality.missing_intervals, 0)],
 )
-def test_pairing_neighbours_scans_and_shuffles_the_readings_once(spark, fleet_dir, query):
+def test_pairing_neighbours_scans_and_shuffles_the_readings_once(spark, fleet_dir, query, rereads):
     plan = executed_plan(query(spark, fleet_dir))
     assert plan.count("FileScan parquet [reading_id") == 1
-    assert "ReusedExchange" in plan
+    assert plan.count("ReusedExchange") == rereads
 
 
 def test_a_range_and_the_needed_columns_reach_the_scan(spark, sample_dir):

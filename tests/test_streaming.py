@@ -10,11 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from meterlake import Store
 from meterlake.streaming import arrivals, collectors, ingest, power, runner, running_bills
-from meterlake.tables import EXEC_LOGS, METERS, READINGS
+from meterlake.tables import EXEC_LOGS, GATEWAYS, METERS, READINGS
 from tests.rows import (
     arrow_table,
     day_line,
     file_lines,
+    frame,
+    gateway,
     meter,
     meters_of,
     reading,
@@ -154,3 +156,13 @@ def test_posts_in_text_files_get_ids_that_go_on_across_batches(store, tmp_path):
     assert values(store.read(READINGS), "unit_id") == [1, 2]
     with pytest.raises(ValueError, match="only Parquet"):
         runner.start(power.FLEET_POWER, store, landing, text=True)
+
+
+def test_ingestion_feeds_only_its_new_readings_to_the_live_tables(spark, deliver):
+    job = ingest.DAY_FILE_INGEST.feeding(power.FLEET_POWER, arrivals.LIVE_ENERGY)
+    deliver(job).append(GATEWAYS, frame(spark, GATEWAYS, [gateway()]))
+    store = deliver(job, *file_lines(day_line("10:00", 1), *[day_line("10:05", 4)] * 2))
+    assert values(store.read(power.POWER_BUCKETS), "readings") == [2]
+    assert values(store.read(arrivals.DAILY_ENERGY), "kwh", "late_rows") == [(3, 0)]
+    with pytest.raises(ValueError, match="only an ingestion job"):
+        power.FLEET_POWER.feeding(arrivals.LIVE_ENERGY)
