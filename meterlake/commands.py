@@ -18,6 +18,7 @@ from meterlake.functions.clock import first_of_month
 from meterlake.plans.billing import corrections, documents, invoices, slots
 from meterlake.plans.configuration import listings, requests, templates, topology
 from meterlake.plans.dashboards.from_files import stacked_hours, stacked_hours_of_rows
+from meterlake.plans.dimensions import active_meters
 from meterlake.plans.ingest import all_routes, collector, files, posted, registers
 from meterlake.plans.insights import forecast, phases, profiles
 from meterlake.plans.maintenance import day_cache, readings, upgrade
@@ -190,6 +191,9 @@ def print_invoices(
     polls, meters = store.read_all(tables.READINGS, tables.METERS)
     if meter_ids:
         polls, meters = (rows.where(F.col("meter_id").isin(meter_ids)) for rows in (polls, meters))
+        billable = {row.meter_id for row in active_meters(meters).select("meter_id").collect()}
+        if refused := sorted(set(meter_ids) - billable):
+            raise ValueError(f"unknown or inactive meters: {refused}")
     return documents.print_invoices(polls, meters, pricing, into, first_day).drop("html")
 
 

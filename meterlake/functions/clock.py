@@ -128,14 +128,15 @@ def local_midnight(day: date) -> datetime:
     return midnight.astimezone(UTC).replace(tzinfo=None)
 
 
-def next_month(month: date) -> date:
-    """The first day of the month after the one that begins on the day ``month``."""
-    return (month + timedelta(days=31)).replace(day=1)
+def month_range(month: date) -> tuple[datetime, datetime]:
+    """The UTC start and end of the local month that begins on the day ``month``."""
+    following = (month + timedelta(days=31)).replace(day=1)
+    return local_midnight(month), local_midnight(following)
 
 
 def in_local_month(month: date) -> Column:
     """Whether ``ts_utc`` lies in the local month that begins on the day ``month``."""
-    return in_range(local_midnight(month), local_midnight(next_month(month)))
+    return in_range(*month_range(month))
 
 
 def on_days(ts: ColumnOrName, days: Collection[date]) -> Column:

@@ -33,6 +33,11 @@ def trimmed(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def has_content(text: ColumnOrName) -> Column:
+    """Whether the text holds anything but white space. Much cheaper than trimming a long line."""
+    return as_column(text).rlike(f"[^{SPACE}]")
+
+
 def non_empty(text: ColumnOrName) -> Column:
     """The text as it is, or null if it is empty."""
     return F.nullif(text, F.lit(""))

@@ -31,15 +31,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_for_parsing(rows: DataFrame) -> DataFrame:
+def spread_for_parsing(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of an input that compresses into fewer splits than there are cores.
 
     Parsing text costs far more than shuffling it. A large input has enough splits as it is.
+    Rows that agree in ``keys`` stay together, for an aggregation that follows.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or not _TINY_BYTES < estimated_bytes(rows) < cores * _SPLIT_BYTES:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores, *keys)
 
 
 def spread_for_expansion(rows: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def affected_invoices(store: Store, inserted: DataFrame) -> Basis:
     needed = lookup(readings, touched, METER, "left_semi")
     if unbilled:
         # Every meter gets an invoice for a new month, but no later reading bears on it.
-        end = clock.local_midnight(clock.next_month(unbilled[-1]))
+        _, end = clock.month_range(unbilled[-1])
         is_early = F.col("ts_utc") < clock.instant(end)
         needed = readings.where(is_early).unionByName(needed.where(~is_early))
     months = F.when(F.col("is_touched"), F.lit(billed + unbilled)).otherwise(F.lit(unbilled))

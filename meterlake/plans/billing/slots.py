@@ -159,6 +159,12 @@ def month_close(readings: DataFrame, gateways: DataFrame, mapping_lines: DataFra
     )
 
 
+def _readings_of(store: Store, month: date | None) -> DataFrame:
+    if month is None:
+        return store.read(READINGS)
+    return store.read_between(READINGS, *clock.month_range(month))
+
+
 def _exported(rows: DataFrame, folder: str) -> DataFrame:
     rows = checkpointed(rows)
     export_csv(rows, folder)
@@ -173,8 +179,8 @@ def export_consumption(
     month: int | None = None,
 ) -> DataFrame:
     """Write `consumption_by_address` as CSV into a new folder, for one month or all."""
-    readings, gateways = store.read_all(READINGS, GATEWAYS)
     first_day = clock.first_of_month(year, month)
+    readings, gateways = _readings_of(store, first_day), store.read(GATEWAYS)
     return _exported(consumption_by_address(readings, gateways, mapping_lines, first_day), folder)
 
 
@@ -186,10 +192,12 @@ def export_slot_invoices(
     month: int | None = None,
 ) -> DataFrame:
     """Write `invoices_by_slot` as CSV into a new folder, for one month or all."""
+    first_day = clock.first_of_month(year, month)
     billed = invoices_by_slot(
-        *store.read_all(READINGS, GATEWAYS),
+        _readings_of(store, first_day),
+        store.read(GATEWAYS),
         mapping_lines,
         *store.read_all(INVOICE_PRICING, ADMIN_REQUESTS),
-        clock.first_of_month(year, month),
+        first_day,
     )
     return _exported(billed, folder)

@@ -14,7 +14,10 @@ _PAGE_MEASURES = ["volt_v", "current_a", "power_kw", "kwh_import"]
 
 def latest_readings(readings: DataFrame, meters: DataFrame, limit: int = 200) -> DataFrame:
     """The newest readings, with the details of the meter that is now at their address."""
-    newest = top(readings, [F.desc("ts_utc"), F.desc("reading_id")], limit, "list_no")
+    # One narrow pass finds the oldest time to show, and the wide scan then skips all before it.
+    times = readings.select("ts_utc").orderBy(F.desc("ts_utc")).limit(limit)
+    recent = readings.where(F.col("ts_utc") >= times.agg(F.min("ts_utc")).scalar())
+    newest = top(recent, [F.desc("ts_utc"), F.desc("reading_id")], limit, "list_no")
     texts = ["slot_code", "owner_name", "parking_slot"]
     details = current_meters(meters, "device_id", "device_uid", "is_active", *texts)
     return newest.join(details, ADDRESS, "left").select(

@@ -136,6 +136,6 @@ def readings_under_bars(readings: DataFrame, meters: DataFrame, bars: DataFrame)
     """All readings, failed ones too, in the ``slot`` and ``hour_utc`` of the given bars."""
     cells = bars.join(_slots_by_address(meters).drop("multiplier"), "slot")
     hourly = readings.withColumn("hour_utc", clock.floor_time("ts_utc", clock.HOUR))
-    return hourly.join(cells, [*ADDRESS, "hour_utc"]).select(
+    return lookup(hourly, cells, [*ADDRESS, "hour_utc"], "inner").select(
         "reading_id", *bars.columns, "ts_utc", *ADDRESS, "power_kw", "kwh_import", "ok"
     )

@@ -22,7 +22,8 @@ def energy_query(
     only_active: bool = True,
 ) -> DataFrame:
     """Energy per time bucket and labelled series."""
-    tables = Store.open(spark, data_dir).read_all(READINGS, METERS)
+    store = Store.open(spark, data_dir)
+    tables = store.read_between(READINGS, start, end), store.read(METERS)
     return as_report(energy.energy_by_bucket(*tables, start, end, granularity, only_active))
 
 
@@ -40,8 +41,9 @@ def dashboard_hourly(
     end: datetime = DASHBOARD_END,
 ) -> DataFrame:
     """Energy for every hour of a range and every slot, slots ranked by consumption."""
-    tables = Store.open(spark, data_dir).read_all(READINGS, METERS)
-    return as_report(hourly.hourly_chart(*tables, start, end))
+    store = Store.open(spark, data_dir)
+    readings = store.read_between(READINGS, start, end)
+    return as_report(hourly.hourly_chart(readings, store.read(METERS), start, end))
 
 
 def dashboard_kpis(
@@ -51,7 +53,8 @@ def dashboard_kpis(
     end: datetime = DASHBOARD_END,
 ) -> DataFrame:
     """The dashboard's headline figures for a range."""
-    tables = Store.open(spark, data_dir).read_all(READINGS, METERS, GATEWAYS)
+    store = Store.open(spark, data_dir)
+    tables = store.read_between(READINGS, start, end), *store.read_all(METERS, GATEWAYS)
     return as_report(hourly.headline_figures(*tables, start, end))
 
 

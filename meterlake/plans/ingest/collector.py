@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from meterlake.functions import clock
 from meterlake.functions.amounts import or_zero
 from meterlake.functions.text import dated_name, gateway_text
-from meterlake.operators.series import SLICE, sliced, sliced_by_time, with_max_so_far
-from meterlake.session import checkpointed
+from meterlake.operators.joins import lookup
+from meterlake.operators.series import SLICE, sliced, with_max_so_far
+from meterlake.session import checkpointed, side_by_side
 from meterlake.sources.daily_csv import FILE_NAME, daily_rows
 from meterlake.sources.poll_plan import planned_gateways
 from meterlake.sources.probe_log import LOG_NAME, run_markers
@@ -22,6 +23,7 @@ STAND_IN_ERROR = "collector_timeout_or_error"
 READINGS_PER_DOCUMENT = 50_000
 
 _RUN = ["collector", "run_start_utc"]
+_SECOND = ["collector", "second"]
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
@@ -32,14 +34,12 @@ def _is_failure() -> Column:
     return ~F.col("ok") & F.col("gateway").isNotNull() & (F.col("unit_id") != 0)
 
 
-def _file_rows_by_run(runs: DataFrame, csv_lines: DataFrame) -> DataFrame:
-    """Give each timed row its collector's latest run that had started by then.
-
-    Day files show whole seconds, so a run counts from the start of the second in which it began.
-    """
+def _timed_rows(csv_lines: DataFrame) -> DataFrame:
+    """The day-file rows that have a time, rejected ones too, each with its whole ``second``."""
     rows = daily_rows(csv_lines).where(F.col("ts_utc").isNotNull())
-    rows = rows.select(
+    return rows.select(
         "collector",
+        clock.epoch_seconds("ts_utc").alias("second"),
         "line_id",
         "ts_utc",
         "gateway",
@@ -49,17 +49,21 @@ def _file_rows_by_run(runs: DataFrame, csv_lines: DataFrame) -> DataFrame:
         F.coalesce(F.lower("ok_text").isin(*GOOD_WORDS), F.lit(False)).alias("ok"),
         "error",
     )
-    starts = runs.withColumn("ts_utc", clock.floor_time("run_start_utc", 1))
-    timeline = checkpointed(rows.unionByName(starts, allowMissingColumns=True))
-    # A start has no line_id, and nulls sort first, so it precedes the rows of its own second.
-    assigned = with_max_so_far(
-        sliced_by_time(timeline, ["collector"]),
-        ["collector"],
-        order=["ts_utc", "line_id"],
-        value="run_start_utc",
-        name="run_start_utc",
-    )
-    return assigned.dropna(subset=["line_id", "run_start_utc"])
+
+
+def _runs_by_second(runs: DataFrame, rows: DataFrame) -> DataFrame:
+    """For each second in which a collector has rows, its latest run that had started by then.
+
+    Day files show whole seconds, so a run counts from the start of the second in which it began.
+    """
+    starts = runs.withColumn("second", clock.epoch_seconds("run_start_utc"))
+    used = rows.select(*_SECOND).distinct().withColumn("has_rows", F.lit(True))
+    timeline = used.unionByName(starts, allowMissingColumns=True)
+    slices = sliced(timeline, ["collector"], F.floor(F.col("second") / clock.HOUR), F.col("second"))
+    # Nulls sort first, so a start precedes the rows of its own second.
+    order = ["second", "has_rows"]
+    assigned = with_max_so_far(slices, ["collector"], order, "run_start_utc", "run_start_utc")
+    return assigned.dropna().drop("has_rows")
 
 
 def _stand_ins(failed_runs: DataFrame, collectors: DataFrame) -> DataFrame:
@@ -78,9 +82,14 @@ def run_contents(log_lines: DataFrame, csv_lines: DataFrame, collectors: DataFra
 
     That extra row keeps a run in sight even if it has nothing at all to report.
     """
-    runs = checkpointed(run_markers(log_lines))
-    file_rows = checkpointed(_file_rows_by_run(runs, csv_lines))
-    failed_runs = runs.join(file_rows.select(*_RUN).distinct(), _RUN, "left_anti")
+    runs, rows = side_by_side(
+        csv_lines.sparkSession,
+        lambda: checkpointed(run_markers(log_lines)),
+        lambda: checkpointed(_timed_rows(csv_lines)),
+    )
+    seconds = checkpointed(_runs_by_second(runs, rows))
+    file_rows = lookup(rows, seconds, _SECOND, "inner", spread_by=["line_id"])
+    failed_runs = runs.join(seconds, _RUN, "left_anti")
     return file_rows.unionByName(
         _stand_ins(failed_runs, collectors), allowMissingColumns=True
     ).unionByName(runs, allowMissingColumns=True)

@@ -67,12 +67,12 @@ def _with_meter_id(rows: DataFrame, meters: DataFrame, pick: Callable[[str], Col
     return linked.withColumn("meter_id", meter_id).drop("holder_id")
 
 
-def _stored_alongside(store: Store, rows: DataFrame) -> DataFrame:
+def _stored_alongside(store: Store, rows: DataFrame, gateways: DataFrame) -> DataFrame:
     """The stored readings that ``rows`` might repeat, so that a load need not shuffle them all."""
     covered = checkpointed(
         rows.groupBy(*ENDPOINT, clock.utc_day().alias("day"))
         .agg(F.min("ts_utc").alias("first_ts"), F.max("ts_utc").alias("last_ts"))
-        .join(store.read(GATEWAYS), ENDPOINT)
+        .join(gateways, ENDPOINT)
         .select("gateway_id", "day", "first_ts", "last_ts")
     )
     extent = covered.agg(F.count("*"), F.collect_set("day"), F.min("first_ts"), F.max("last_ts"))
@@ -126,10 +126,11 @@ def load_readings(
             lambda: checkpointed(incoming),
             lambda: (unused_id(store, "reading_id"), unused_id(store, "gateway_id")),
         )
-        valid = seen.where(F.col("reject_reason").isNull()).drop(*_BOOKKEEPING)
+        valid = seen.where(F.col("reject_reason").isNull()).drop(*_BOOKKEEPING, "line_text")
+        known_gateways = store.read(GATEWAYS)
         stored, (accepted, next_id), *_ = side_by_side(
             store.spark,
-            lambda: _stored_alongside(store, valid),
+            lambda: _stored_alongside(store, valid, known_gateways),
             lambda: rising_ids(valid, arrival, "reading_id", first_id),
             lambda: register_gateways(store, valid, arrival, first_gateway_id),
             lambda: _set_aside(store, seen),

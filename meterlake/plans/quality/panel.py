@@ -45,9 +45,10 @@ def validate(store: Store, start: datetime, end: datetime) -> DataFrame:
     ``start`` and ``end`` bound the search for gaps; the other checks cover the whole history.
     """
     readings, meters, gateways = store.read_all(READINGS, METERS, GATEWAYS)
+    in_period = store.read_between(READINGS, start, end)
     checks = {
         "unmapped": (UNMAPPED_FINDINGS, unmapped_consumers(readings, meters)),
-        "gaps": (GAP_FINDINGS, polling_gaps(readings, meters, start, end)),
+        "gaps": (GAP_FINDINGS, polling_gaps(in_period, meters, start, end)),
         "inconsistent_months": (INCONSISTENT_FINDINGS, inconsistent_months(readings)),
         "resets": (RESET_FINDINGS, resets(readings)),
     }

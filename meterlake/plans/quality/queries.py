@@ -21,8 +21,9 @@ def missing_intervals(
     step_seconds: int = DEFAULT_INTERVAL_SEC,
 ) -> DataFrame:
     """The stretches without a good reading, for every mapped address."""
-    tables = Store.open(spark, data_dir).read_all(READINGS, METERS)
-    return gaps.polling_gaps(*tables, start, end, step_seconds)
+    store = Store.open(spark, data_dir)
+    readings = store.read_between(READINGS, start, end)
+    return gaps.polling_gaps(readings, store.read(METERS), start, end, step_seconds)
 
 
 def silent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

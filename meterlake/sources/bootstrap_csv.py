@@ -7,7 +7,7 @@ from meterlake.functions import text
 from meterlake.operators.joins import lookup
 from meterlake.operators.parsing import with_parsed
 from meterlake.operators.sizing import spread_for_parsing
-from meterlake.sources.daily_csv import FILE
+from meterlake.sources.daily_csv import FILE, text_if_rejected
 from meterlake.sources.poll_plan import DEFAULT_PORT
 from meterlake.tables import MEASURES
 
@@ -46,12 +46,16 @@ def _line_values(fields: Column) -> dict[str, Column]:
 def bootstrap_rows(lines: DataFrame) -> DataFrame:
     """Type the data lines of the history files and give each a ``reject_reason`` or null."""
     history = lines.where((F.col("folder") == "bootstrap") & F.lower("file_name").endswith(".csv"))
-    data = history.where((F.col("line_no") != 1) & (text.trimmed("line_text") != ""))
+    data = history.where((F.col("line_no") != 1) & text.has_content("line_text"))
     data = lookup(spread_for_parsing(data), _column_positions(history), FILE, spread_by=["line_id"])
-    rows = with_parsed(data, text.csv_fields("line_text"), _line_values)
-    return rows.drop("folder", "line_text", "at").withColumn(
-        "reject_reason",
+    problem = (
         F.when(F.col("ts_utc").isNull(), "bad_time")
         .when(F.col("host").isNull() | F.col("port").isNull(), "bad_gateway")
-        .when(F.col("unit_id").isNull() | (F.col("unit_id") == 0), "bad_unit"),
+        .when(F.col("unit_id").isNull() | (F.col("unit_id") == 0), "bad_unit")
+    )
+    return (
+        with_parsed(data, text.csv_fields("line_text"), _line_values)
+        .withColumn("reject_reason", problem)
+        .withColumn("line_text", text_if_rejected())
+        .drop("folder", "at")
     )

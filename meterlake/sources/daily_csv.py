@@ -43,6 +43,11 @@ def day_row_problem() -> Column:
     )
 
 
+def text_if_rejected() -> Column:
+    """The ``line_text`` of a rejected row, which an operator needs to repair it; otherwise null."""
+    return F.when(F.col("reject_reason").isNotNull(), F.col("line_text"))
+
+
 def _line_values(fields: Column) -> dict[str, Column]:
     count = F.size(fields)
     usable = F.when(count.between(min(LAYOUTS), max(LAYOUTS)), fields)
@@ -68,7 +73,7 @@ def _typed_lines(lines: DataFrame) -> DataFrame:
     daily = spread_for_parsing(lines.where(F.col("folder") == "daily"))
     count = F.col("field_count")
     has_layout = count.isin(*LAYOUTS)
-    is_blank = (count == 1) & (text.trimmed("line_text") == "")
+    is_blank = (count == 1) & ~text.has_content("line_text")
     verdicts = {
         "is_data": ~F.col("is_header") & ~is_blank,
         "layout": F.when(has_layout, count),
@@ -76,7 +81,7 @@ def _typed_lines(lines: DataFrame) -> DataFrame:
         "reject_reason": F.when(has_layout, day_row_problem()).otherwise("bad_layout"),
     }
     typed = with_parsed(daily, text.csv_fields("line_text"), _line_values)
-    return typed.withColumns(verdicts).drop("line_text")
+    return typed.withColumns(verdicts).withColumn("line_text", text_if_rejected())
 
 
 def daily_rows(lines: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def mapping_rows(lines: DataFrame) -> DataFrame:
     """The data lines of all layouts in one schema; ``valid`` ones have a serial or an address."""
     valid = F.col("device_uid").isNotNull() | has_address()
     return (
-        lines.where((F.col("line_no") != 1) & (text.trimmed("line_text") != ""))
+        lines.where((F.col("line_no") != 1) & text.has_content("line_text"))
         .transform(with_parsed, text.csv_fields("line_text"), _named_fields)
         .transform(with_parsed, "named", _line_values)
         .select("line_id", "collector", "layout", *_TEMPLATE, valid.alias("valid"))

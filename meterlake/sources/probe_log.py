@@ -67,9 +67,8 @@ def log_events(lines: DataFrame) -> DataFrame:
     """One event per non-blank line. A line of no known shape is 'other', with itself as message."""
     kinds = (F.when(_has_shape(kind), kind) for kind in LINE_SHAPES)
     return (
-        spread_for_parsing(lines)
+        spread_for_parsing(lines.where(text.has_content("line_text")))
         .select("line_id", "collector", "file_name", text.trimmed("line_text").alias("line"))
-        .where(F.col("line") != "")
         .transform(with_parsed, F.coalesce(*kinds, F.lit("other")), _event)
         .drop("line")
     )

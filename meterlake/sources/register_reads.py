@@ -23,7 +23,7 @@ def _decoded(words: Column) -> dict[str, Column]:
 def decoded_reads(reads: DataFrame) -> DataFrame:
     """Add ``device_uid`` to the serial reads and ``decoded_value`` to all others."""
     first_two = F.array(word("words", 0), word("words", 1))
-    return with_parsed(spread_for_parsing(reads), first_two, _decoded)
+    return with_parsed(spread_for_parsing(reads, *POLL), first_two, _decoded)
 
 
 def poll_rows(reads: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from datetime import date
+from datetime import date, datetime
+from functools import reduce
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,24 +93,22 @@ class Store:
 
     def read(self, table: Table, partitions: Collection[date] | None = None) -> DataFrame:
         """The table as it is now, or some of its days or months. Later writes do not change it."""
-        entry = self._entry(table)
-        reader = self.spark.read.schema(table.schema)
-        folders = entry["folders"]
-        if partitions is not None:
-            partitions = set(partitions)
-            folders = [f for f in folders if _partition_of_folder(f) in partitions]
-        parts = [reader.parquet(*folders)] if folders else []
-        if entry["seed"] and partitions != set():
-            seed = reader.parquet(entry["seed"])
-            if partitions:
-                seed = seed.where(F.col(table.time_column) >= clock.instant(min(partitions)))
-                seed = seed.where(_among(table, partitions))
-            if entry["hidden"]:
-                seed = seed.where(~_among(table, entry["hidden"]))
-            parts.append(seed)
-        if not parts:
+        folders = self.live_folders(table)
+        if partitions is None:
+            return self._scan(table, folders)
+        if not (wanted := set(partitions)):
             return table.empty(self.spark)
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        chosen = [folder for folder in folders if _partition_of_folder(folder) in wanted]
+        not_earlier = F.col(table.time_column) >= clock.instant(min(wanted))
+        return self._scan(table, chosen, from_seed=not_earlier & _among(table, wanted))
+
+    def read_between(self, table: Table, start: datetime, end: datetime) -> DataFrame:
+        """The rows from ``start`` to ``end``, both included, without listing the other folders."""
+        first = start.date() if table.grain == "day" else start.date().replace(day=1)
+        folders = self.live_folders(table)
+        chosen = [f for f in folders if first <= _partition_of_folder(f) <= end.date()]
+        in_range = F.col(table.time_column).between(clock.instant(start), clock.instant(end))
+        return self._scan(table, chosen).where(in_range)
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
         """Several whole tables."""
@@ -248,11 +247,23 @@ class Store:
         return any(self._entry(table)["seed"] for table in SHARED_TABLES)
 
     def _entry(self, table: Table) -> dict[str, Any]:
+        """A table's written ``folders``, its ``seed``, and the seed's ``hidden`` partitions."""
         if table.name in self._state["tables"]:
             return self._state["tables"][table.name]
         seed = f"{self._state['seed']}/{table.name}.parquet"
         return {"seed": seed if self._folders.exists(seed) else None, "hidden": [], "folders": []}
 
+    def _scan(self, table: Table, folders: list[str], from_seed: Column | None = None) -> DataFrame:
+        """Some written folders, and the seed's rows outside the partitions since replaced."""
+        entry, reader = self._entry(table), self.spark.read.schema(table.schema)
+        parts = [reader.parquet(*folders)] if folders else []
+        if entry["seed"]:
+            seed = reader.parquet(entry["seed"])
+            if entry["hidden"]:
+                seed = seed.where(~_among(table, entry["hidden"]))
+            parts.append(seed if from_seed is None else seed.where(from_seed))
+        return reduce(DataFrame.unionByName, parts) if parts else table.empty(self.spark)
+
     def _update(self, table: Table, entry: dict[str, Any]) -> None:
         with self.transaction():
             self._state["tables"][table.name] = entry

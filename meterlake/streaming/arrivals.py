@@ -1,4 +1,4 @@
-"""Jobs that judge each reading by those that arrived before it: live energy and late readings.
+"""Jobs that compare each reading with those that arrived before: live energy and late readings.
 
 What one batch hands to the next is a table with one row per key, which enters the batch as the
 key's earliest arrival. Unlike a per-key state function, this lets many tasks share a busy key.

@@ -5,10 +5,10 @@ however long after the original it comes, and a new reading is stored however ol
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterlake.plans.identifiers import highest_id
 from meterlake.plans.ingest.files import import_day_files
-from meterlake.plans.ingest.posted import POST_RECEIPTS, ingest_posts
+from meterlake.plans.ingest.posted import ingest_posts
 from meterlake.sources.posts import posts_from_lines
 from meterlake.sources.store import Store
 from meterlake.streaming.runner import StreamJob
@@ -20,6 +20,10 @@ INSERTED_LINES = Table(
     meter_id bigint, power_kw decimal(12,3), kwh_import decimal(14,2), ok int""",
 )
 
+# Posts in text files bring no id. Theirs start far above those of posts that do.
+_TEXT_POST_IDS = 1 << 62
+_LAST_TEXT_POST = "last_text_post_id"
+
 
 def _import_lines(store: Store, lines: DataFrame) -> DataFrame:
     inserted = import_day_files(store, lines).inserted
@@ -32,7 +36,10 @@ def _import_posts(store: Store, posts: DataFrame) -> DataFrame:
 
 
 def _next_posts(store: Store, lines: DataFrame) -> DataFrame:
-    return posts_from_lines(lines, id_offset=highest_id(store, "post_id", POST_RECEIPTS))
+    last_id = store.mark(_LAST_TEXT_POST, _TEXT_POST_IDS)
+    posts = posts_from_lines(lines, id_offset=last_id)
+    store.set_mark(_LAST_TEXT_POST, posts.agg(F.max("post_id")).first()[0] or last_id)
+    return posts
 
 
 DAY_FILE_INGEST = StreamJob(

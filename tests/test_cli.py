@@ -28,6 +28,8 @@ def test_from_files_to_invoices(spark, command, tmp_path):
     prices = ["--prices", "p4_price=0.25"]
     printed = command("print-invoices", store, tmp_path / "html", 2026, 4, *prices)
     assert values(printed, "invoice_total") == [2]
+    with pytest.raises(ValueError, match="unknown or inactive"):
+        command("print-invoices", store, tmp_path / "one", 2026, 4, "--meter-ids", 1, 99)
 
     output = tmp_path / "energy"
     command("query", "energy_query", store, "--granularity", "day", "--output", output)

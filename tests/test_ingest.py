@@ -71,6 +71,7 @@ def test_a_folder_import_inserts_first_writes_once_and_keeps_rejects(site, tmp_p
     assert values(site.read(REJECTED_ROWS), "route", "source", "position", "reject_reason") == [
         ("daily_csv", "files/readings_20260406.csv", 5, "gateway_down")
     ]
+    assert json.loads(site.read(REJECTED_ROWS).first().content)["line_text"] == texts[-1]
 
 
 def test_an_import_that_stops_late_can_simply_run_again(spark, site, monkeypatch):

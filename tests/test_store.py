@@ -1,7 +1,8 @@
 """The store's guarantees, and reading folders of text files."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -42,6 +43,14 @@ def test_replacing_a_day_leaves_other_days_and_the_seed_alone(spark, tmp_path):
     assert values(Store.open(spark, tmp_path / "seed").read(READINGS), "kwh_import") == [1, 2]
 
 
+def test_a_range_reads_only_the_files_of_its_days(spark, store):
+    times = ["2026-04-05 23:59", "2026-04-06 09:00", "2026-04-06 12:00", "2026-04-07", "2026-04-08"]
+    store.append(READINGS, readings_of(spark, *map(reading, times)))
+    rows = store.read_between(READINGS, datetime(2026, 4, 6, 12), datetime(2026, 4, 7))
+    assert values(rows, "reading_id") == [3, 4]
+    assert len(rows.inputFiles()) == 2
+
+
 def test_rows_outside_the_replaced_days_are_refused(spark, store):
     with pytest.raises(ValueError, match="outside"):
         store.replace(READINGS, readings_of(spark, reading("2026-04-06")), [TUESDAY])
@@ -115,6 +124,15 @@ def test_scratch_folders_are_new_and_shared(spark):
     assert one != other and one.startswith(shared_folder(spark))
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    assert shared_folder(cluster) == "hdfs:///shared"
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
 def test_steps_side_by_side_all_end_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
