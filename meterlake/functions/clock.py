@@ -37,6 +37,11 @@ def epoch_seconds(ts: ColumnOrName) -> Column:
     return seconds - rounded_up.cast("int")
 
 
+def epoch_micros(ts: ColumnOrName) -> Column:
+    """Microseconds since 1970."""
+    return F.timestamp_diff("MICROSECOND", instant(_EPOCH), ts)
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
     """The inverse of `epoch_seconds`."""
     return instant(_EPOCH) + duration(seconds)

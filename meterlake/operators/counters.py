@@ -10,14 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.operators.series import SLICE, closes_slice, opens_slice, predecessor, sliced_by_time
+from meterlake.functions.amounts import or_zero
+from meterlake.operators.series import past_first_instant, slice_marks
+from meterlake.operators.slices import SLICE, sliced_by_time
 from meterlake.tables import READING_ORDER
 
 EDGE_TYPE = "struct<ts_utc: timestamp_ntz, reading_id: bigint, kwh_import: decimal(14,2)>"
-SUMMARY_SCHEMA = f"""opens boolean, edge {EDGE_TYPE}, counters bigint, steps bigint, falls bigint,
-    rise decimal(25,2), last_step_ts timestamp_ntz"""
+SUMMARY_SCHEMA = f"""opens boolean, doubtful_ts timestamp_ntz, edge {EDGE_TYPE},
+    counters bigint, steps bigint, falls bigint, rise decimal(25,2), last_step_ts timestamp_ntz"""
 
 _EDGE_FIELDS = [*READING_ORDER, "kwh_import"]
+_SUMMED, _LATEST = ("steps", "falls", "rise"), "last_step_ts"
 
 
 def _step_aggregates(step: Column, ts: Column) -> dict[str, Column]:
@@ -42,18 +45,15 @@ def slice_summaries(
     day by day. `joined_summaries` finishes them.
     """
     window = Window.partitionBy(*keys, SLICE).orderBy(*READING_ORDER)
+    step = F.col("kwh_import") - F.lag("kwh_import").over(window)
     marked = sliced_by_time(readings, keys, day).withColumns(
-        {
-            "_step": F.col("kwh_import") - F.lag("kwh_import").over(window),
-            "opens": opens_slice(window, first_instant_once),
-            "_closes": closes_slice(window),
-        }
+        {"_step": step, **slice_marks(window, first_instant_once)}
     )
-    at_edge = F.col("opens") | F.col("_closes")
+    at_edge = F.col("opens") | F.col("closes") | (F.col("doubtful_ts") < F.col("ts_utc"))
     edge_fields = [F.when(at_edge, F.col(name)).alias(name) for name in _EDGE_FIELDS]
-    settled = _step_aggregates(F.when(~F.col("opens"), F.col("_step")), F.col("ts_utc"))
+    settled = _step_aggregates(F.col("_step"), F.col("ts_utc"))
     return (
-        marked.groupBy(*keys, SLICE, *by, "opens", *edge_fields)
+        marked.groupBy(*keys, SLICE, *by, "opens", "doubtful_ts", *edge_fields)
         .agg(F.count("*").alias("counters"), *(value.alias(n) for n, value in settled.items()))
         .withColumn("edge", F.when(F.col("ts_utc").isNotNull(), F.struct(*_EDGE_FIELDS)))
         .drop(SLICE, *_EDGE_FIELDS)
@@ -66,16 +66,22 @@ def joined_summaries(
     """Add the steps between slices to their summaries; see `step_totals` for the columns."""
     edge = F.col("edge")
     window = Window.partitionBy(*keys).orderBy(*(edge[name] for name in READING_ORDER))
-    base = predecessor(edge, window, first_instant_once)
-    step = F.when(F.col("opens"), edge["kwh_import"] - base["kwh_import"])
+    base, is_void = F.lag(edge).over(window), F.lit(False)
+    if first_instant_once:
+        whole_series = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        opening = F.min(edge).over(whole_series)
+        base = past_first_instant(base, edge["ts_utc"], opening)
+        is_void = F.col("doubtful_ts").eqNullSafe(opening["ts_utc"])
+    step = F.when(F.col("opens") | is_void, edge["kwh_import"] - base["kwh_import"])
     between = _step_aggregates(F.col("_step"), edge["ts_utc"])
+    within = {name: F.when(~F.col("_is_void"), F.col(name)) for name in between}
     return (
-        summaries.withColumn("_step", step)
+        summaries.withColumns({"_step": step, "_is_void": is_void})
         .groupBy(*keys, *by)
         .agg(
             F.sum("counters").alias("counters"),
-            *((F.sum(name) + between[name]).alias(name) for name in ("steps", "falls", "rise")),
-            F.greatest(F.max("last_step_ts"), between["last_step_ts"]).alias("last_step_ts"),
+            *((or_zero(F.sum(within[name])) + between[name]).alias(name) for name in _SUMMED),
+            F.greatest(F.max(within[_LATEST]), between[_LATEST]).alias(_LATEST),
             F.min(edge).alias("first"),
             F.max(edge).alias("last"),
         )

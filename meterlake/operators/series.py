@@ -1,8 +1,7 @@
 """Ordered operations on series that are too long for one task.
 
-A window over a whole meter would hand a busy charger's entire history to one task. Here every
-series is cut into *slices*: a day, or part of a day where that is crowded. The window runs
-inside the slices, and only their edges meet again, per series, to carry values across::
+A window over a whole meter would hand a busy charger's entire history to one task. Here the
+window runs inside slices, and only their edges meet again, per series, to carry values across::
 
     slices, in any tasks     a b c d | e f g | h i j k
     edges, in one task       a     d   e   g   h     k
@@ -13,147 +12,50 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterlake.functions import ColumnOrName, as_column, clock
-from meterlake.operators.sizing import estimated_bytes, shuffle_partitions
-from meterlake.session import checkpointed
+from meterlake.functions import ColumnOrName, clock
+from meterlake.operators.slices import SLICE, sliced_by_time
 from meterlake.tables import READING_ORDER
 
-SLICE = "_slice"
-SLICE_ROWS_SETTING = "spark.meterlake.sliceRows"
-DEFAULT_SLICE_ROWS = 2_000_000
 
-_BYTES_PER_ROW = 16
-_MAX_PARTS = 1 << 20
-# Enough to estimate the size of a full slice within a few percent.
-_SAMPLED_ROWS_PER_SLICE = 1000
-_QUANTILES = 16
-# Bounds the broadcast list of cells to split. Further cells stay whole, which is still exact.
-_MAX_CROWDED_CELLS = 200_000
+def slice_marks(in_slice: WindowSpec, first_instant_once: bool) -> dict[str, Column]:
+    """Whether a row ``opens`` or ``closes`` its slice, and its ``doubtful_ts``.
 
-
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
-
-
-def _crowded_cells(rows: DataFrame, position: Column, slice_rows: int) -> DataFrame:
-    """Each ``_cell`` that is too large for a slice, to be cut at every ``_width`` from ``_from``.
-
-    The width suits the cell's densest stretch, so a burst is divided as well as a steady flow.
-    A sample is enough, since where a series is cut changes no result.
+    That is the time of the row before, if it is the slice's first instant. Should the series turn
+    out to begin there, ``first_instant_once`` gives the row another predecessor, or none.
     """
-    share = min(_SAMPLED_ROWS_PER_SLICE / slice_rows, 1.0)
-    quantiles = [number / _QUANTILES for number in range(_QUANTILES + 1)]
-    starts, ends = (F.slice("marks", first, _QUANTILES) for first in (1, 2))
-    densest = F.array_min(F.zip_with(starts, ends, lambda start, end: end - start))
-    fitting_width = F.ceil(densest / F.col("slices") * _QUANTILES)
-    least_width = _quotient(F.array_max("marks") - F.array_min("marks"), F.lit(_MAX_PARTS)) + 1
-    return checkpointed(
-        rows.select("_cell", position.alias("position"))
-        .sample(share, seed=0)
-        .groupBy("_cell")
-        .agg(
-            (F.count("*") / (share * slice_rows)).alias("slices"),
-            F.percentile_approx("position", quantiles).alias("marks"),
-        )
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"))
-        .limit(_MAX_CROWDED_CELLS)
-        .select(
-            "_cell",
-            F.array_min("marks").alias("_from"),
-            F.greatest(fitting_width, least_width).alias("_width"),
-        )
-    )
+    before = F.lag("ts_utc").over(in_slice)
+    first = F.first("ts_utc").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+    no_time = F.lit(None).cast("timestamp_ntz")
+    return {
+        "opens": before.isNull(),
+        "closes": F.lead("ts_utc").over(in_slice).isNull(),
+        "doubtful_ts": F.when(before == first, before) if first_instant_once else no_time,
+    }
 
 
-def sliced(
-    rows: DataFrame,
-    keys: Sequence[str],
-    cell: Column,
-    position: Column,
-    slice_rows: int | None = None,
-) -> DataFrame:
-    """Add the column `SLICE`, which never decreases along a series.
+def past_first_instant(before: Column, ts: Column, opening: Column) -> Column:
+    """A row's predecessor if, at a series' very first instant, only its ``opening`` row counts.
 
-    ``position`` and the coarser ``cell`` are whole numbers that never decrease along the series.
-    A cell with more than about ``slice_rows`` rows of one key is divided into equal ranges of
-    ``position``. Finding such cells takes a pass of its own, which a small input is spared.
+    The others there have no predecessor and are nobody's. Both structs hold ``ts_utc``.
     """
-    if slice_rows is None:
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    whole_cells = rows.withColumn(SLICE, cell.cast("bigint") * _MAX_PARTS)
-    if estimated_bytes(rows) <= slice_rows * _BYTES_PER_ROW:
-        return whole_cells
-
-    named_cells = whole_cells.withColumn("_cell", F.xxhash64(*keys, SLICE))
-    crowded = _crowded_cells(named_cells, position, slice_rows)
-    if crowded.isEmpty():
-        return whole_cells
-    # Rows of other cells get part 0, as do those before the sampled range.
-    part = F.greatest(_quotient(position - F.col("_from"), F.col("_width")), F.lit(0))
-    return (
-        named_cells.join(F.broadcast(crowded), "_cell", "left")
-        .withColumn(SLICE, F.col(SLICE) + F.least(part, F.lit(_MAX_PARTS - 1)))
-        .drop(*crowded.columns)
-    )
+    base = F.when(before["ts_utc"] == opening["ts_utc"], opening).otherwise(before)
+    return F.when(ts > opening["ts_utc"], base)
 
 
-def sliced_by_time(
-    rows: DataFrame, keys: Sequence[str], day: ColumnOrName | None = None
+def _settled(
+    marked: DataFrame, keys: Sequence[str], point: Column, first_instant_once: bool
 ) -> DataFrame:
-    """Slices along ``ts_utc`` that never cross the end of a ``day`` (by default the UTC day).
-
-    A series' rows of one second stay together. Rows that have slices keep them, so a chain of
-    operations can slice its input once.
-    """
-    if SLICE in rows.columns:
-        return rows
-    day = clock.utc_day() if day is None else as_column(day)
-    return sliced(rows, keys, F.unix_date(day), clock.epoch_seconds("ts_utc"))
-
-
-def sliced_by_arrival(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Slices along ``reading_id``, a few for each shuffle partition. Null ids come first."""
-    lowest, highest = rows.agg(F.min("reading_id"), F.max("reading_id")).first()
-    cells = 4 * shuffle_partitions(rows.sparkSession)
-    width = ((highest or 0) - (lowest or 0)) // cells + 1
-    position = F.coalesce(F.col("reading_id") - (lowest or 0), F.lit(0))
-    return sliced(rows, keys, _quotient(position, F.lit(width)), position)
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def opens_slice(window: WindowSpec, first_instant_once: bool) -> Column:
-    """Whether a row's `predecessor` is settled only once the slices meet.
-
-    That is so for a slice's first row. With ``first_instant_once`` it is so for all rows at the
-    slice's first instant and for the one after them, as the series may begin there.
-    """
-    before = F.lag("ts_utc").over(window)
+    """Let the edges meet per series to correct ``previous``. Other rows stay with their slice."""
+    own_slice = F.when(~F.col("opens") & ~F.col("closes"), F.col(SLICE))
+    across = Window.partitionBy(*keys, own_slice).orderBy(*READING_ORDER)
+    previous = F.when(F.col("opens"), F.lag(point).over(across)).otherwise(F.col("previous"))
     if not first_instant_once:
-        return before.isNull()
-    return before.isNull() | (before == F.first("ts_utc").over(_so_far(window)))
-
-
-def closes_slice(window: WindowSpec) -> Column:
-    """Whether a row is the last of its slice."""
-    return F.lead("ts_utc").over(window).isNull()
-
-
-def predecessor(point: Column, window: WindowSpec, first_instant_once: bool) -> Column:
-    """The struct ``point``, which holds ``ts_utc``, of the row before.
-
-    With ``first_instant_once``, only the first row at a series' very first instant counts: the
-    others have no predecessor and are nobody's.
-    """
-    before = F.lag(point).over(window)
-    if not first_instant_once:
-        return before
-    opening = F.first(point, ignorenulls=True).over(_so_far(window))
-    base = F.when(before["ts_utc"] == opening["ts_utc"], opening).otherwise(before)
-    return F.when(point["ts_utc"] > opening["ts_utc"], base)
+        return marked.withColumn("previous", previous)
+    met = marked.withColumns({"previous": previous, "_opening": F.first(point).over(across)})
+    # A slice's first row is an edge, and takes the series' opening back to the rest of the slice.
+    opening = F.first("_opening").over(Window.partitionBy(*keys, SLICE).orderBy(*READING_ORDER))
+    corrected = past_first_instant(F.col("previous"), F.col("ts_utc"), F.col("_opening"))
+    return met.withColumn("_opening", opening).withColumn("previous", corrected)
 
 
 def with_previous(
@@ -165,29 +67,25 @@ def with_previous(
 ) -> DataFrame:
     """Add the struct ``previous``: ``ts_utc`` and ``columns`` of the series' reading before.
 
-    ``where`` filters the result. If it keeps few rows, that is cheaper than a filter afterwards,
-    as the slices are then sorted once instead of twice.
+    ``first_instant_once`` applies the rule of `past_first_instant`. ``where`` filters the result;
+    if it keeps few rows, that is cheaper than a filter afterwards, as it saves one of two sorts.
     """
     fields = ["ts_utc", *columns]
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*READING_ORDER)
     # Lagging plain columns, not a struct, lets both halves of the union read the same shuffle.
+    previous = F.struct(*(F.lag(name).over(in_slice).alias(name) for name in fields))
     marked = sliced_by_time(rows, keys).withColumns(
-        {
-            "previous": F.struct(*(F.lag(name).over(in_slice).alias(name) for name in fields)),
-            "_opens": opens_slice(in_slice, first_instant_once),
-            "_closes": closes_slice(in_slice),
-        }
+        {"previous": previous, **slice_marks(in_slice, first_instant_once)}
     )
-    at_edge = F.col("_opens") | F.col("_closes")
-    # Edges meet per series. Any other rows that come along stay with their slice.
-    across = Window.partitionBy(*keys, F.when(~at_edge, F.col(SLICE))).orderBy(*READING_ORDER)
-    carried = predecessor(F.struct(*fields), across, first_instant_once)
-    settled = F.when(F.col("_opens"), carried).otherwise(F.col("previous"))
+    is_unsettled = F.col("opens") | F.col("doubtful_ts").isNotNull()
+    is_needed = is_unsettled | F.col("closes") | (F.lit(False) if where is None else where)
+    settled = _settled(marked.where(is_needed), keys, F.struct(*fields), first_instant_once)
     if where is None:
-        edges = marked.where(at_edge).withColumn("previous", settled)
-        paired = marked.where("NOT _opens").unionByName(edges.where("_opens"))
+        paired = marked.where(~is_unsettled).unionByName(
+            settled.where(is_unsettled).select(*marked.columns)
+        )
     else:
-        paired = marked.where(at_edge | where).withColumn("previous", settled).where(where)
+        paired = settled.where(where)
     return paired.select(*rows.columns, "previous")
 
 

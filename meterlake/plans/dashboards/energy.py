@@ -65,13 +65,14 @@ def energy_by_bucket(
     step = F.col("kwh_import") - F.col("previous.kwh_import")
     # As a struct, a series with null ids still equals itself in the join.
     steps = with_previous(readings, _SERIES, ["kwh_import"]).select(
+        "reading_id",
         F.struct(*_SERIES).alias("series"),
         clock.floor_time("ts_utc", GRANULARITIES.get(granularity, clock.HOUR)).alias("bucket"),
         step.alias("step"),
     )
     labels = _labelled_series(readings, meters, only_active)
     return (
-        lookup(steps.where(F.col("step") >= 0), labels, ["series"], "inner", spread_by=["bucket"])
+        lookup(steps.where(F.col("step") >= 0), labels, ["series"], "inner")
         .groupBy("bucket", "label")
         .agg(F.round(F.sum(metered_energy("step")), 3).alias("kwh"))
     )

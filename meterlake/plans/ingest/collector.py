@@ -7,7 +7,8 @@ from meterlake.functions import clock
 from meterlake.functions.amounts import or_zero
 from meterlake.functions.text import dated_name, gateway_text
 from meterlake.operators.joins import lookup
-from meterlake.operators.series import SLICE, sliced, with_max_so_far
+from meterlake.operators.series import with_max_so_far
+from meterlake.operators.slices import SLICE, sliced
 from meterlake.session import checkpointed, side_by_side
 from meterlake.sources.daily_csv import FILE_NAME, daily_rows
 from meterlake.sources.poll_plan import planned_gateways

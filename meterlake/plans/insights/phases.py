@@ -14,7 +14,8 @@ from meterlake.functions import clock
 from meterlake.functions.amounts import or_zero, total
 from meterlake.functions.text import trimmed
 from meterlake.operators.joins import lookup, salted_join
-from meterlake.operators.series import SLICE, sliced, with_previous
+from meterlake.operators.series import with_previous
+from meterlake.operators.slices import SLICE, sliced
 from meterlake.plans.dimensions import is_good
 from meterlake.session import checkpointed
 from meterlake.sources.store import Store
@@ -48,17 +49,21 @@ def _meter_blocks(meters: DataFrame, block_size: int) -> DataFrame:
 
 def _voltages(readings: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per meter and instant, its ``millivolts`` and their ``direction`` since the one before."""
-    measured = readings.where(is_good() & F.col("volt_v").isNotNull()).select(
-        "meter_id", *READING_ORDER, (F.col("volt_v") * 1000).cast("double").alias("millivolts")
-    )
+    millivolts = (F.col("volt_v") * 1000).cast("double")
+    measured = readings.where(is_good() & F.col("volt_v").isNotNull())
+    measured = measured.select("meter_id", *READING_ORDER, millivolts.alias("millivolts"))
     placed = lookup(measured, blocks, ["meter_id"], "inner")
     month = F.unix_date(F.trunc(clock.utc_day(), "month"))
-    slices = sliced(placed, ["gateway_id"], month, clock.epoch_seconds("ts_utc"), _SLICE_ROWS)
-    return (
-        with_previous(slices, ["meter_id"], ["millivolts"])
-        .where(~F.col("ts_utc").eqNullSafe(F.col("previous.ts_utc")))
-        .withColumn("direction", F.signum(F.col("millivolts") - F.col("previous.millivolts")))
+    instants = (
+        sliced(placed, ["gateway_id"], month, clock.epoch_micros("ts_utc"), _SLICE_ROWS)
+        .groupBy(*blocks.columns, SLICE, "ts_utc")
+        .agg(
+            F.min("reading_id").alias("reading_id"),
+            F.min_by("millivolts", "reading_id").alias("millivolts"),
+        )
     )
+    direction = F.signum(F.col("millivolts") - F.col("previous.millivolts"))
+    return with_previous(instants, ["meter_id"], ["millivolts"]).withColumn("direction", direction)
 
 
 def _pair_sums(voltages: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from meterlake.functions import clock
 from meterlake.functions.amounts import metered_energy, or_zero
 from meterlake.operators.joins import lookup
-from meterlake.operators.series import SLICE, sliced_by_time, stretches
+from meterlake.operators.series import stretches
+from meterlake.operators.slices import SLICE, sliced_by_time
 from meterlake.plans.billing.deltas import METER, counter_steps
 from meterlake.plans.dimensions import is_charging
 from meterlake.tables import READING_ORDER

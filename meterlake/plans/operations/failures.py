@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from meterlake.functions.amounts import or_zero
 from meterlake.functions.text import non_blank
 from meterlake.operators.joins import lookup
-from meterlake.operators.series import SLICE, sliced_by_time, stretches
+from meterlake.operators.series import stretches
+from meterlake.operators.slices import SLICE, sliced_by_time
 from meterlake.plans.dimensions import is_good, with_gateway_name
 from meterlake.sources.daily_csv import daily_rows
 from meterlake.tables import READING_ORDER
@@ -39,7 +40,8 @@ def outages(readings: DataFrame) -> DataFrame:
     """The runs of consecutive polls in which no unit of a gateway answered."""
     placed = readings.where(F.col("gateway_id").isNotNull())
     polls = (
-        sliced_by_time(placed.select("gateway_id", *READING_ORDER, "ok"), ["gateway_id"])
+        placed.select("gateway_id", *READING_ORDER, "ok")
+        .transform(sliced_by_time, ["gateway_id"], tie_break=None)
         .groupBy("gateway_id", SLICE, "ts_utc")
         .agg(
             F.min("reading_id").alias("reading_id"),

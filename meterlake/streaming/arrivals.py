@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
-from meterlake.operators.series import sliced_by_arrival, with_max_so_far
+from meterlake.operators.series import with_max_so_far
+from meterlake.operators.slices import sliced_by_arrival
 from meterlake.plans.dimensions import has_address
 from meterlake.session import checkpointed, side_by_side
 from meterlake.sources.store import Store, partitions_of

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from meterlake import Store, build_session
-from meterlake.operators.series import SLICE_ROWS_SETTING
+from meterlake.operators.slices import SLICE_ROWS_SETTING
 
 pytest.register_assert_rewrite("tests.comparison")
 

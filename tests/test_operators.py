@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import ordering, series
 from meterlake.operators.components import connected_components
-from meterlake.operators.counters import step_totals
+from meterlake.operators.counters import slice_summaries, step_totals
 from meterlake.operators.joins import lookup
+from meterlake.operators.slices import (
+    SLICE,
+    SLICE_ROWS_SETTING,
+    sliced,
+    sliced_by_arrival,
+    sliced_by_time,
+)
 from tests.rows import physical_plan, reading, readings_of, values
 
 KEY = ["meter_id"]
@@ -107,32 +114,42 @@ def test_the_maximum_so_far_in_arrival_order(any_spark, rows):
     for row in keyed:
         expected.append((row["reading_id"], newest.get(row["meter_id"])))
         newest[row["meter_id"]] = max(row["ts_utc"], newest.get(row["meter_id"], datetime.min))
-    slices = series.sliced_by_arrival(readings_of(any_spark, *keyed), KEY)
+    slices = sliced_by_arrival(readings_of(any_spark, *keyed), KEY)
     found = series.with_max_so_far(slices, KEY, ["reading_id"], "ts_utc", "newest")
     assert values(found, "reading_id", "newest") == expected
 
 
 def test_one_crowded_day_is_divided_evenly(large_scale_spark):
     burst = [reading(datetime(2026, 1, 1) + timedelta(seconds=n)) for n in range(300)]
-    slices = series.sliced_by_time(readings_of(large_scale_spark, *burst), KEY)
-    assert max(Counter(values(slices, series.SLICE)).values()) == 3
+    slices = sliced_by_time(readings_of(large_scale_spark, *burst), KEY)
+    assert max(Counter(values(slices, SLICE)).values()) == 3
 
 
 def test_a_burst_in_an_otherwise_calm_day_is_divided_too(large_scale_spark):
     seconds = [*range(0, 86_400, 7200), *range(40_000, 40_300)]
     polls = [reading(datetime(2026, 1, 1) + timedelta(seconds=n)) for n in seconds]
-    slices = series.sliced_by_time(readings_of(large_scale_spark, *polls), KEY)
-    assert max(Counter(values(slices, series.SLICE)).values()) == 3
+    slices = sliced_by_time(readings_of(large_scale_spark, *polls), KEY)
+    assert max(Counter(values(slices, SLICE)).values()) == 3
+
+
+def test_copies_at_one_instant_are_divided_and_reduced_to_their_edges(spark):
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS_SETTING, "100")
+    copies = readings_of(session, *[reading("2026-01-01 10:00", 5)] * 1000)
+    sizes = sliced_by_time(copies, KEY).groupBy(SLICE).count()
+    assert max(values(sizes, "count")) == 100
+    assert slice_summaries(copies, KEY, [], first_instant_once=True).count() <= 3 * sizes.count()
+    assert sliced_by_time(copies, KEY, tie_break=None).select(SLICE).distinct().count() == 1
 
 
 def test_a_sample_is_enough_to_divide_a_crowded_cell(spark):
     keyed = spark.range(300_000).selectExpr("id", "if(id < 100000, 0, id) AS key")
-    slices = series.sliced(keyed, ["key"], F.lit(0), F.col("id"), slice_rows=20_000)
-    ranges = slices.where("key = 0").groupBy(series.SLICE).agg(F.min("id"), F.max("id"))
+    slices = sliced(keyed, ["key"], F.lit(0), F.col("id"), slice_rows=20_000)
+    ranges = slices.where("key = 0").groupBy(SLICE).agg(F.min("id"), F.max("id"))
     starts, ends = zip(*(row[1:] for row in values(ranges)))
     assert starts == (0, *(end + 1 for end in ends[:-1])) and ends[-1] == 99_999
     assert max(end - start for start, end in zip(starts, ends)) < 22_000
-    assert values(slices.where("key > 0").select(series.SLICE).distinct()) == [0]
+    assert values(slices.where("key > 0").select(SLICE).distinct()) == [0]
 
 
 @pytest.mark.parametrize("keys, is_broadcast", [(10, True), (100_000, False)])
