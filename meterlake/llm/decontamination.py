@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.support.lists import Lists, offsets_of, pair_counts, ranges
-from meterlake.llm.support.rows import document_key, filtered, text_or_empty
+from meterlake.llm.support.rows import document_key, filtered, key_field, text_or_empty
 from meterlake.llm.support.scratch import Scratch, stored
 from meterlake.llm.support.sharing import broadcast
 from meterlake.llm.support.texts import as_strings, blocks, utf8
@@ -85,8 +85,7 @@ def _searches(
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     count = math.ceil((size or 1) / block_bytes)
     texts = spread_for_parsing(docs).select(document_key(), text_or_empty())
-    key_type = texts.schema["doc"].dataType.simpleString()
-    schema = f"doc {key_type}, n_words long, hit_words array<int>, item_ids array<string>"
+    schema = f"{key_field(texts)}, n_words long, hit_words array<int>, item_ids array<string>"
     for number in range(count):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number)
         index = broadcast(docs.sparkSession, _ItemIndex(block.toArrow(), width))

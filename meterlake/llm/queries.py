@@ -6,13 +6,27 @@ Long results such as texts and token ids are given as digests, so that two runs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import bpe, decontamination, secret_ledger, token_counts
+from meterlake.llm import (
+    bpe,
+    class_model,
+    decontamination,
+    line_dedup,
+    near_duplicates,
+    quality,
+    repeats,
+    secret_ledger,
+    token_counts,
+)
+from meterlake.llm.fertility import Fertility
+from meterlake.llm.signatures import Similarity
 from meterlake.llm.support.pretokens import tokenizer_file
+from meterlake.llm.support.rows import text_or_empty
 from meterlake.session import scratch_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 1024
+CLOSE_COPIES = Similarity(shingle_words=3, percent=85)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,6 +57,41 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much lies in 400-byte strings that occur twice, and what is left."""
+    n_bytes = F.octet_length(text_or_empty()).cast("long")
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        _size("removed_spans", "n_spans"),
+        _digest("kept_bytes", "kept_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the quality measures and the decision, with the first vocabulary's fertility."""
+    fertility = F.map_values("fertility")[0]
+    return quality.assess(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "script",
+        F.array_join("breaches", ",").alias("breaches"),
+        *(fertility[measure].alias(measure) for measure in Fertility._fields),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of texts that share 85 percent of their three-word shingles."""
+    return near_duplicates.find_groups(read_table(spark, data_dir, "documents"), CLOSE_COPIES)
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its bytes and tokens, and whether it exceeds the context."""
     counts = token_counts.count_tokens(
@@ -73,6 +122,26 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its probability under a class model of about nine tenths of the documents.
+
+    The rest, chosen by a checksum of the id, are held out, as are documents without an id.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
+    model = class_model.fit(docs.where(~held_out))
+    return class_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of BPE tokens, and digests of the ids and of their decoding."""
     path = tokenizer_file(ENCODING_TOKENIZER)
@@ -83,3 +152,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         _digest(F.array_join(F.col("ids").cast("array<string>"), " "), "ids_sha256"),
         _digest("decoded", "decoded_sha256"),
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text without the lines that are like an earlier one, and their numbers."""
+    cleaned = line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", _size("removed_lines", "n_removed"), "removed_lines", "text")

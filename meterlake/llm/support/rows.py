@@ -1,5 +1,7 @@
 """Putting results next to a caller's rows, whatever their columns, and moving few texts for it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,18 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("doc")
 
 
-def _unused(rows: DataFrame, name: str) -> str:
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, however often an array function in ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def key_field(rows: DataFrame) -> str:
+    """The column of `document_key` as a part of a schema string."""
+    return f"doc {rows.schema['doc'].dataType.simpleString()}"
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A lower-case ``name``, lengthened until no column has it."""
     taken = {column.lower() for column in rows.columns}
     while name in taken:
         name += "_"
@@ -35,7 +48,7 @@ def _unpacked(rows: DataFrame, struct: str) -> DataFrame:
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns, replacing those of the same name."""
-    name = _unused(rows, "_fields")
+    name = unused_name(rows, "_fields")
     return _unpacked(rows.withColumn(name, struct), name)
 
 
@@ -54,7 +67,8 @@ def _sieved(rows: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame,
         place = F.xxhash64(value).bitwiseAND(63).cast("int")
         return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
-    known, number, bits = F.col(table.columns[0]), _unused(rows, "_word"), _unused(rows, "_bits")
+    known = F.col(table.columns[0])
+    number, bits = unused_name(rows, "_word"), unused_name(rows, "_bits")
     words = table.groupBy(word(known).alias(number)).agg(F.bit_or(bit(known)).alias(bits))
     marked = rows.join(F.broadcast(words), word(key) == F.col(number), "left")
     possible = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(bit(key)) != 0
@@ -76,7 +90,7 @@ def annotated(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
 
     Rows that it does not mention get nulls, and as a rule bypass the shuffle.
     """
-    known, fields = _unused(rows, "_key"), _unused(rows, "_fields")
+    known, fields = unused_name(rows, "_key"), unused_name(rows, "_fields")
     first, *others = table.columns
     packed = table.select(F.col(first).alias(known), F.struct(*others).alias(fields))
     possible, untouched = _sieved(rows, key, table)
@@ -89,7 +103,7 @@ def filtered(rows: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
 
     Rows of other keys stay, and no column changes.
     """
-    known, keep_one = _unused(rows, "_key"), _unused(rows, "_keep_one")
+    known, keep_one = unused_name(rows, "_key"), unused_name(rows, "_keep_one")
     verdicts = verdicts.toDF(known, keep_one)
     possible, untouched = _sieved(rows, key, verdicts)
     kept = untouched.unionByName(possible.join(verdicts, key == F.col(known), "left_anti"))

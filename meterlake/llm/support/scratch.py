@@ -35,7 +35,7 @@ class Scratch:
         self._system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._system.makeQualified(path)
         self._numbers = count()
-        self.folder: str = self._path.toString()
+        self.uri: str = self._path.toUri().toASCIIString()
 
     def __enter__(self) -> Self:
         self._system.mkdirs(self._path)
@@ -46,4 +46,4 @@ class Scratch:
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and read them back."""
-        return _written(rows, f"{self.folder}/{next(self._numbers)}")
+        return _written(rows, f"{self._path.toString()}/{next(self._numbers)}")
