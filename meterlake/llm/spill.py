@@ -68,16 +68,23 @@ class Tape:
         if not self._file_rows:
             row_bytes = rows.itemsize * math.prod(rows.shape[1:])
             self._file_rows = self._disk.page_rows * (_PAGES * _WIDEST_ROW // row_bytes)
-            self._tail = np.empty((self._file_rows, *rows.shape[1:]), rows.dtype)
+            self._tail = rows[:0]
         while len(rows):
             room = self._file_rows - self._filled
             part, rows = rows[:room], rows[room:]
+            if self._filled + len(part) > len(self._tail):
+                self._grow(min(2 * (self._filled + len(part)), self._file_rows))
             self._tail[self._filled : self._filled + len(part)] = part
             self._filled += len(part)
             if self._filled == self._file_rows:
                 self._files.append(_File(self._disk, self._tail))
                 self._filled = 0
 
+    def _grow(self, rows: int) -> None:
+        larger = np.empty((rows, *self._tail.shape[1:]), self._tail.dtype)
+        larger[: self._filled] = self._tail[: self._filled]
+        self._tail = larger
+
     def _page(self, first: int) -> np.ndarray:
         file, start = divmod(first, self._file_rows)
         if file < len(self._files):
