@@ -11,15 +11,20 @@ def enveloped(text: ColumnOrName) -> Column:
     """The text as the member ``doc`` of an object, followed by the member ``sealed``.
 
     Spark's JSON parsers stop after the first value and overlook whatever follows it. They reach
-    ``sealed`` only if nothing does.
+    ``sealed`` only if nothing does, or if more members do, which `is_one_value` rules out.
     """
     return F.concat(F.lit('{"doc":'), text, F.lit(',"sealed":true}'))
 
 
+def is_one_value(text: ColumnOrName) -> Column:
+    """Whether the text, put into a list, is its only element."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+
+
 def _complete(text: ColumnOrName, opening: str) -> Column:
     envelope = F.try_parse_json(enveloped(text)).try_cast("struct<doc: variant, sealed: boolean>")
     starts_right = as_column(text).rlike(rf"^[ \t\r\n]*\{opening}")
-    return F.when(envelope["sealed"] & starts_right, envelope["doc"])
+    return F.when(envelope["sealed"] & starts_right & is_one_value(text), envelope["doc"])
 
 
 def json_object(text: ColumnOrName) -> Column:

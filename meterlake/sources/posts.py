@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock, text
-from meterlake.functions.json_values import enveloped
+from meterlake.functions.json_values import enveloped, is_one_value
 from meterlake.operators.parsing import parsed_items, with_parsed
 from meterlake.operators.sizing import spread_for_parsing
 from meterlake.sources.daily_csv import day_row_problem, gateway_columns, ok_unless_failed
@@ -73,7 +73,8 @@ def _element_by_element() -> Column:
 
 
 def _document(parsed: Column) -> dict[str, Column]:
-    return {"doc": F.when(_is_flawless(parsed), parsed["doc"]).otherwise(_element_by_element())}
+    document = F.when(_is_flawless(parsed), parsed["doc"]).otherwise(_element_by_element())
+    return {"doc": F.when(is_one_value("body"), document)}
 
 
 def _length(items: Column) -> Column:
