@@ -5,13 +5,23 @@ The dimension has few rows per key, and the join is an inner, left, semi or anti
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions import ColumnOrName
 from meterlake.operators.sizing import broadcast_limit, estimated_bytes, measured_bytes
 from meterlake.session import checkpointed
 
 MIN_SALTS, MAX_SALTS = 4, 64
+_BYTES_PER_FILTER_WORD = 16
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A lower-case ``name``, lengthened until no column has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def salted_join(
@@ -19,7 +29,7 @@ def salted_join(
     dimension: DataFrame,
     on: Sequence[str],
     how: str,
-    spread_by: Sequence[str],
+    spread_by: Sequence[ColumnOrName],
     salts: int = MIN_SALTS,
 ) -> DataFrame:
     """Copy the dimension per salt, and deal each key's facts over the copies by ``spread_by``.
@@ -32,16 +42,42 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def sieved(
+    rows: DataFrame, key: Column, keys: DataFrame, words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the first column of ``keys``, and those whose key is not.
+
+    A broadcast bit filter of at most ``words`` rows decides, so ``rows`` are not shuffled. Far
+    more than 64 keys a word fill it, and all rows are then possible.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(value), 6), F.lit(words))
+
+    def bit(value: Column) -> Column:
+        place = F.xxhash64(value).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    known = F.col(keys.columns[0])
+    number, bits = unused_name(rows, "_word"), unused_name(rows, "_bits")
+    bit_filter = keys.groupBy(word(known).alias(number)).agg(F.bit_or(bit(known)).alias(bits))
+    marked = rows.join(F.broadcast(bit_filter), word(key) == F.col(number), "left")
+    possible = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(bit(key)) != 0
+    return marked.where(possible).drop(number, bits), marked.where(~possible).drop(number, bits)
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     on: Sequence[str],
     how: str = "left",
     spread_by: Sequence[str] = ("reading_id",),
+    few_match: bool = False,
 ) -> DataFrame:
     """Broadcast a dimension that is within the session's limit, and `salted_join` a larger one.
 
     Where the optimizer's estimate cannot show that it fits, the dimension is computed and measured.
+    If ``few_match`` in an inner or semi join, most other facts are dropped before the shuffle.
     """
     limit, size = broadcast_limit(facts.sparkSession), estimated_bytes(dimension)
     if 0 <= limit < size:
@@ -49,6 +85,9 @@ def lookup(
         size = measured_bytes(dimension)
     if size <= limit:
         return facts.join(F.broadcast(dimension), list(on), how)
+    if few_match and limit >= _BYTES_PER_FILTER_WORD:
+        key, words = F.struct(*on), limit // _BYTES_PER_FILTER_WORD
+        facts, _ = sieved(facts, key, dimension.select(key.alias("key")), words)
     # The copies of the dimension should not outweigh the facts.
     salts = min(max(estimated_bytes(facts) // max(size, 1), MIN_SALTS), MAX_SALTS)
     return salted_join(facts, dimension, on, how, spread_by, salts)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import ColumnOrName, as_column, clock
-from meterlake.operators.sizing import estimated_bytes, shuffle_partitions
+from meterlake.operators.joins import MAX_SALTS, salted_join
+from meterlake.operators.sizing import broadcast_limit, estimated_bytes, shuffle_partitions
 from meterlake.session import checkpointed
 
 SLICE = "_slice"
@@ -22,8 +23,7 @@ _MAX_PARTS = 1 << 20
 # Enough to estimate the size of a full slice within a few percent.
 _SAMPLED_ROWS_PER_SLICE = 1000
 _QUANTILES = 16
-# Bounds the broadcast list of cells to split. Further cells stay whole, which is still exact.
-_MAX_CROWDED_CELLS = 200_000
+_MOST_BYTES_PER_CELL = 64 + 8 * _QUANTILES
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:
@@ -54,8 +54,6 @@ def _crowded_cells(rows: DataFrame, position: Column, row_id: Column, slice_rows
             (F.max("id") - F.min("id") + 1).alias("ids"),
         )
         .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"))
-        .limit(_MAX_CROWDED_CELLS)
         .select(
             "_cell",
             F.array_min("marks").alias("_from"),
@@ -101,7 +99,11 @@ def sliced(
         in_pile = F.array_contains("_piles", position)
         layer = F.when(in_pile, _quotient(row_id, F.col("_id_width")))
         place = F.struct(place, piles_passed, layer)
-    with_cuts = named_cells.join(F.broadcast(crowded), "_cell", "left")
+    if cells * _MOST_BYTES_PER_CELL <= broadcast_limit(rows.sparkSession):
+        with_cuts = named_cells.join(F.broadcast(crowded), "_cell", "left")
+    else:
+        spread_by = [position, row_id]
+        with_cuts = salted_join(named_cells, crowded, ["_cell"], "left", spread_by, MAX_SALTS)
     return with_cuts.withColumn(SLICE, place).drop(*crowded.columns)
 
 
