@@ -3,38 +3,65 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from meterlake.plans.identifiers import forget_highest_ids
 from meterlake.sources.store import Store
-from meterlake.tables import READINGS, Table
+from meterlake.tables import ADDRESS, READINGS, Table
 
 # What a column holds in rows from before it existed. Old layouts kept only successful polls.
 COLUMN_DEFAULTS = {"ok": 1}
+# The columns that came later, each with a value in SQL that no reading has.
+_ABSENCE_MARKS = {"ok": "-2147483647", "error": "'<no error column in this file>'"}
 
 UPGRADED_READINGS = Table(
     READINGS.name, f"{READINGS.schema}, was_old boolean", time_column=READINGS.time_column
 )
 
 
-def in_current_layout(rows: DataFrame, table: Table = READINGS) -> DataFrame:
-    """Add the columns that ``rows`` lack, and ``was_old`` to tell whether there were any.
+def in_current_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's readings with the columns that their file lacks, and ``was_old`` if it lacks any.
 
-    A default fills an absent column only; a null in a present one stays null.
+    A default fills an absent column only; a null in a present one stays null. To tell the two
+    apart where files differ, the Parquet reader puts a mark into the columns that it cannot find.
     """
-    absent = [field for field in StructType.fromDDL(table.schema) if field.name not in rows.columns]
-    defaults = {f.name: F.lit(COLUMN_DEFAULTS.get(f.name)).cast(f.dataType) for f in absent}
-    was_old = F.col("was_old") if "was_old" in rows.columns else F.lit(bool(absent))
-    return rows.withColumns({**defaults, "was_old": was_old})
+
+    def marking(field: StructField) -> StructField:
+        mark = _ABSENCE_MARKS.get(field.name)
+        return StructField(field.name, field.dataType, metadata=mark and {"EXISTS_DEFAULT": mark})
+
+    stored = spark.read.parquet(str(folder), mergeSchema=True).schema
+    rows = spark.read.schema(StructType(list(map(marking, stored)))).parquet(str(folder))
+    filled, was_old = {}, F.lit(False)
+    for name in StructType.fromDDL(READINGS.schema).names:
+        default = F.lit(COLUMN_DEFAULTS.get(name))
+        if name not in stored.names:
+            filled[name], was_old = default, F.lit(True)
+        elif name in _ABSENCE_MARKS:
+            is_absent = F.col(name).eqNullSafe(F.expr(_ABSENCE_MARKS[name]))
+            filled[name] = F.when(is_absent, default).otherwise(F.col(name))
+            was_old |= is_absent
+    if "was_old" in stored.names:
+        was_old = F.coalesce("was_old", was_old)
+    return UPGRADED_READINGS.conformed(rows.withColumns({**filled, "was_old": was_old}))
 
 
 def upgrade_readings(store: Store, folders: Sequence[str]) -> DataFrame:
-    """Make Parquet folders, each in its own layout, the store's readings, and read them back."""
-    parts = (in_current_layout(store.spark.read.parquet(str(folder))) for folder in folders)
-    upgraded = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    """Bring Parquet folders of readings into the store, and read all its readings back.
+
+    Stored readings that the folders do not hold stay. If a folder uses the id of a stored reading
+    for another one, nothing changes, since either would be lost.
+    """
+    upgraded = reduce(DataFrame.union, (in_current_layout(store.spark, one) for one in folders))
+    identity = F.struct("ts_utc", *ADDRESS)
+    incoming = upgraded.select("reading_id", identity.alias("incoming"))
+    stored = store.read(UPGRADED_READINGS).join(incoming, "reading_id", "left")
+    if clash := stored.where(F.col("incoming") != identity).select("reading_id").first():
+        raise ValueError(f"the id {clash.reading_id} belongs to another reading in the store")
+    kept = stored.where(F.col("incoming").isNull()).drop("incoming").fillna({"was_old": False})
     with store.transaction():
-        store.replace(UPGRADED_READINGS, upgraded)
+        store.replace(UPGRADED_READINGS, upgraded.unionByName(kept))
         forget_highest_ids(store)
     return store.read(UPGRADED_READINGS)
