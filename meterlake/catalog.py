@@ -1,11 +1,12 @@
 """Every table that a store can hold and every stream job, by name."""
 
-from meterlake.plans.billing import corrections, invoices
+from meterlake.plans.billing import corrections, counter_ends, invoices, month_end
 from meterlake.plans.configuration import requests, templates
 from meterlake.plans.ingest import files, loader, posted, registers
 from meterlake.plans.insights import forecast, phases, profiles
 from meterlake.plans.maintenance import day_cache
 from meterlake.plans.quality import panel
+from meterlake.sources import growing_files
 from meterlake.streaming import arrivals, collectors, ingest, power, running_bills
 from meterlake.tables import SHARED_TABLES
 
@@ -16,6 +17,7 @@ TABLES = {
         loader.REJECTED_ROWS,
         posted.POST_RECEIPTS,
         files.RECONCILED_DAYS,
+        growing_files.FOLLOWED_FILES,
         registers.POLLER_STATE,
         requests.REFUSED_REQUESTS,
         templates.UNUSABLE_TEMPLATE_LINES,
@@ -23,6 +25,9 @@ TABLES = {
         day_cache.CACHED_DAYS,
         invoices.INVOICES,
         corrections.CORRECTIONS,
+        counter_ends.COUNTER_ENDS,
+        month_end.SLOT_GAPS,
+        month_end.CLOSE_FINDINGS,
         panel.UNMAPPED_FINDINGS,
         panel.GAP_FINDINGS,
         panel.INCONSISTENT_FINDINGS,

@@ -15,18 +15,21 @@ from pyspark.sql import functions as F
 
 from meterlake import catalog, tables
 from meterlake.functions.clock import first_of_month
-from meterlake.plans.billing import corrections, documents, invoices, slots
-from meterlake.plans.configuration import listings, requests, templates, topology
+from meterlake.plans.billing import corrections, documents, invoices, month_end, records, slots
+from meterlake.plans.billing.counter_ends import readings_to_bill
+from meterlake.plans.configuration import listings, requests, stays, templates, topology
+from meterlake.plans.dashboards import browse
 from meterlake.plans.dashboards.from_files import stacked_hours, stacked_hours_of_rows
 from meterlake.plans.dimensions import active_meters
 from meterlake.plans.ingest import all_routes, collector, files, posted, registers
 from meterlake.plans.insights import forecast, phases, profiles
 from meterlake.plans.maintenance import day_cache, readings, upgrade
+from meterlake.plans.operations.logs import tail_of
 from meterlake.plans.quality import panel
 from meterlake.sources.daily_csv import FILE, profile_files
 from meterlake.sources.probe_log import log_events
 from meterlake.sources.store import Store
-from meterlake.sources.text_files import CSV_OPTIONS, read_lines
+from meterlake.sources.text_files import CSV_OPTIONS, read_day_files, read_lines
 from meterlake.streaming import runner
 
 
@@ -57,11 +60,52 @@ def show(store: Store, table: str) -> DataFrame:
     return store.read(_named(table, catalog.TABLES))
 
 
+def show_gateway(store: Store, gateway_id: int) -> DataFrame:
+    """List the meters of one gateway by unit."""
+    configured = store.read_all(tables.GATEWAYS, tables.METERS)
+    chosen = (rows.where(F.col("gateway_id") == gateway_id) for rows in configured)
+    return listings.meters_by_address(*chosen)
+
+
+def show_prices(store: Store, year: int, month: int) -> DataFrame:
+    """Give one month's saved prices and fees, or zeros if it has none."""
+    return invoices.price_list(store.read(tables.INVOICE_PRICING), first_of_month(year, month))
+
+
+def show_invoice(
+    store: Store, meter_id: int, year: int, month: int, overrides: str = "{}"
+) -> DataFrame:
+    """Give one whole invoice; a JSON object of prices and fees overrides the saved ones."""
+    return records.one_record(store, meter_id, year, month, overrides)
+
+
+def show_log(store: Store, collector_name: str, name: str, lines: int = 400) -> DataFrame:
+    """Give the last lines of one log, from its file or else from its newest run."""
+    kept = store.read_all(tables.PROBE_LOG_LINES, tables.EXEC_LOGS)
+    own = (rows.where(F.col("collector") == collector_name) for rows in kept)
+    return tail_of(*own, name, lines).orderBy("tail_no")
+
+
+def show_bar(store: Store, slot: str, hour: datetime, after: str | None = None) -> DataFrame:
+    """Page through a chart bar's readings; --after takes time,gateway_id,unit_id,reading_id."""
+    return browse.bar_page(store, slot, hour, browse.cursor(after))
+
+
+def show_page(store: Store, after: str | None = None) -> DataFrame:
+    """Page through the good readings; --after takes time,gateway_id,unit_id,reading_id."""
+    return browse.stored_page(store, browse.cursor(after))
+
+
 def import_days(store: Store, folder: str) -> DataFrame:
     """Import the day files under a folder."""
     return files.import_day_folder(store, folder)
 
 
+def follow_days(store: Store, folder: str) -> DataFrame:
+    """Import the lines that were appended to a folder's day files since the last call."""
+    return files.follow_day_folder(store, folder)
+
+
 def import_history(store: Store, folder: str) -> DataFrame:
     """Backfill from the history files under a folder, if it exists."""
     return files.import_history_folder(store, folder)
@@ -69,12 +113,12 @@ def import_history(store: Store, folder: str) -> DataFrame:
 
 def profile_days(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the day files under a folder without importing them."""
-    return profile_files(read_lines(spark, folder))
+    return profile_files(read_day_files(spark, folder))
 
 
 def reconcile(store: Store, folder: str, days: list[date] | None = None) -> DataFrame:
     """Replay day files to repair lost readings, for some UTC days or all."""
-    return files.reconcile(store, read_lines(store.spark, folder), days)
+    return files.reconcile(store, read_day_files(store.spark, folder), days)
 
 
 def ingest_posts(store: Store, raw: Store) -> DataFrame:
@@ -105,8 +149,9 @@ def parse_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_posts(store: Store, logs: str, folder: str, into: str) -> DataFrame:
     """Write each collector run's post from its log files and day files."""
-    log_lines, csv_lines = read_lines(store.spark, logs), read_lines(store.spark, folder)
-    return collector.write_run_posts(log_lines, csv_lines, store.read(tables.COLLECTORS), into)
+    log_lines, csv_lines = read_lines(store.spark, logs), read_day_files(store.spark, folder)
+    collectors = store.read(tables.COLLECTORS)
+    return collector.write_run_posts(log_lines, csv_lines, collectors, into).counts
 
 
 def import_collectors(store: Store, file: str) -> DataFrame:
@@ -128,8 +173,14 @@ def import_templates(store: Store, mappings: str) -> DataFrame:
 
 
 def export_mapping(store: Store, into: str) -> DataFrame:
-    """Write the meters as match-key mapping files."""
-    return listings.export_match_keys(*store.read_all(tables.GATEWAYS, tables.METERS), into)
+    """Write the meters as match-key mapping files, in one folder per collector."""
+    configured = store.read_all(tables.GATEWAYS, tables.METERS, tables.COLLECTORS)
+    return listings.export_match_keys(*configured, into)
+
+
+def complete_addresses(store: Store) -> DataFrame:
+    """Give meters that were entered by serial the address at which they last answered."""
+    return stays.complete_addresses(store)
 
 
 def edit_meters(store: Store, raw: Store) -> DataFrame:
@@ -188,7 +239,7 @@ def print_invoices(
     first_day = first_of_month(year, month)
     overrides = _amounts(prices or [])
     pricing = invoices.price_list(store.read(tables.INVOICE_PRICING), first_day, overrides)
-    polls, meters = store.read_all(tables.READINGS, tables.METERS)
+    polls, meters = readings_to_bill(store, first_day), store.read(tables.METERS)
     if meter_ids:
         polls, meters = (rows.where(F.col("meter_id").isin(meter_ids)) for rows in (polls, meters))
         billable = {row.meter_id for row in active_meters(meters).select("meter_id").collect()}
@@ -197,6 +248,26 @@ def print_invoices(
     return documents.print_invoices(polls, meters, pricing, into, first_day).drop("html")
 
 
+def export_invoices(
+    store: Store, into: str, year: int | None = None, month: int | None = None
+) -> DataFrame:
+    """Write every invoice as one JSON document, by month."""
+    return records.publish(store, into, year, month)
+
+
+def close_month(
+    store: Store,
+    mappings: str,
+    folder: str,
+    into: str,
+    year: int | None = None,
+    month: int | None = None,
+) -> DataFrame:
+    """Import day files, bill and check every slot, and export the invoices as CSV."""
+    lines = read_lines(store.spark, mappings), read_day_files(store.spark, folder)
+    return month_end.close_month(store, *lines, into, year, month)
+
+
 def export_consumption(
     store: Store, mappings: str, into: str, year: int | None = None, month: int | None = None
 ) -> DataFrame:
@@ -213,7 +284,7 @@ def export_slot_invoices(
 
 def chart_files(spark: SparkSession, folder: str, mappings: str) -> DataFrame:
     """The stacked hourly dashboard, straight from day files and mapping files."""
-    return stacked_hours(read_lines(spark, folder), read_lines(spark, mappings))
+    return stacked_hours(read_day_files(spark, folder), read_lines(spark, mappings))
 
 
 def load_period(store: Store, folder: str, first_day: date, last_day: date) -> DataFrame:
@@ -221,6 +292,18 @@ def load_period(store: Store, folder: str, first_day: date, last_day: date) -> D
     return day_cache.load_folder(store, folder, first_day, last_day)
 
 
+def refresh_cache(
+    store: Store, folder: str, first_day: date = date.min, last_day: date = date.max
+) -> DataFrame:
+    """Cache a folder's days, fetching again those whose files have changed."""
+    return day_cache.refresh(store, folder, first_day, last_day)
+
+
+def clear_cache(store: Store) -> None:
+    """Forget all cached days."""
+    day_cache.clear(store)
+
+
 def chart_period(
     store: Store, folder: str, mappings: str, first_day: date, last_day: date
 ) -> DataFrame:
@@ -265,7 +348,7 @@ def compact(store: Store) -> None:
 
 
 def upgrade_readings(store: Store, folders: list[str]) -> DataFrame:
-    """Make Parquet folders in older layouts the store's readings."""
+    """Add Parquet folders of readings in older layouts to the store."""
     return readings.manifest(upgrade.upgrade_readings(store, folders))
 
 

@@ -1,6 +1,5 @@
 """Time arithmetic on zone-less timestamps that never consults the session's time zone."""
 
-from collections.abc import Collection
 from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
@@ -142,10 +141,3 @@ def month_range(month: date) -> tuple[datetime, datetime]:
 def in_local_month(month: date) -> Column:
     """Whether ``ts_utc`` lies in the local month that begins on the day ``month``."""
     return in_range(*month_range(month))
-
-
-def on_days(ts: ColumnOrName, days: Collection[date]) -> Column:
-    """Whether a time lies on one of some days, with a lower bound that a Parquet scan can use."""
-    if not days:
-        return F.lit(False)
-    return (as_column(ts) >= instant(min(days))) & utc_day(ts).isin(list(days))

@@ -14,7 +14,7 @@ from meterlake.functions.check_sql import (
     quarter_hour,
     tariff_period,
 )
-from meterlake.plans.ingest.check_sql import INSERTED_HISTORY_ROWS
+from meterlake.plans.ingest.check_sql import INSERTED_DAY_ROWS, INSERTED_HISTORY_ROWS
 from meterlake.sources.check_sql import MATCH_KEY_SLOTS
 
 _KWH = each_period("p#_kwh")
@@ -139,6 +139,30 @@ SELECT meter_id, row_number() OVER (ORDER BY slot_code NULLS FIRST, meter_id) AS
        coalesce(nullif(slot_code, ''), 'Meter ' || meter_id) AS invoice_label
 FROM meters WHERE is_active = 1
 """
+INVOICE_RECORDS_SQL = f"""
+WITH line_lists AS (
+    SELECT meter_id, bill_year, bill_month,
+           list(struct_pack(tariff_period, energy_kwh, max_power_kw, price, cost)
+                ORDER BY tariff_period) AS period_lines
+    FROM ({PERIOD_LINES_SQL}) GROUP BY ALL
+), day_lists AS (
+    SELECT meter_id, year(local_date) AS bill_year, month(local_date) AS bill_month,
+           list(struct_pack(local_date, {_KWH}, total_kwh) ORDER BY local_date) AS days
+    FROM ({DAILY_BREAKDOWN_SQL}) GROUP BY ALL
+), details AS (
+    SELECT meter_id, struct_pack(slot_code, owner_name, parking_slot,
+               serial := coalesce(nullif(device_id, ''), device_uid),
+               multiplier := coalesce(multiplier, 1)::DOUBLE) AS meter
+    FROM meters
+)
+SELECT meter_id, i.bill_year, i.bill_month, meter, 'Europe/Madrid' AS time_zone, previous_end_kwh,
+       baseline_kwh, end_kwh, i.span_kwh, i.periods_kwh, gap_kwh, period_lines, days, energy_cost,
+       capacity_fee, admin_fee, invoice_total
+FROM ({MONTHLY_INVOICES_SQL}) i JOIN details USING (meter_id)
+JOIN ({SPAN_CHECK_SQL}) USING (meter_id, bill_year, bill_month)
+JOIN line_lists USING (meter_id, bill_year, bill_month)
+JOIN day_lists USING (meter_id, bill_year, bill_month)
+"""
 
 
 def _quoted(name: str) -> str:
@@ -247,6 +271,38 @@ SELECT collector, slot_code, {YEAR_AND_MONTH},
        energy_kwh = end_kwh - start_kwh AS energy_matches_jump
 FROM slots LEFT JOIN before USING (collector, slot_code, month)
 """
+REVIEWED_SLOT_INVOICES_SQL = f"""
+WITH imported AS (
+    SELECT * REPLACE (coalesce(gateway_id, -1e15::BIGINT - dense_rank() OVER (ORDER BY host, port))
+                      AS gateway_id)
+    FROM ({INSERTED_DAY_ROWS})
+), all_readings AS (
+    SELECT reading_id, ts_utc, gateway_id, unit_id, kwh_import, ok FROM readings UNION ALL
+    SELECT line_id + 1e18::BIGINT, ts_utc, gateway_id, unit_id, kwh_import, ok FROM imported
+), all_gateways AS (
+    SELECT gateway_id, host, port FROM gateways UNION SELECT gateway_id, host, port FROM imported
+)
+FROM (
+    WITH readings AS (FROM all_readings), gateways AS (FROM all_gateways), pauses AS (
+        SELECT gateway_id, unit_id, {local_month("ts_utc")} AS month, epoch_us(ts_utc) - epoch_us(
+                   lag(ts_utc) OVER (PARTITION BY gateway_id, unit_id ORDER BY ts_utc)) AS micros
+        FROM readings WHERE ok = 1
+    ), gap_counts AS (
+        SELECT collector, slot_code, {YEAR_AND_MONTH},
+               count(*) FILTER (micros > 1.5e6 * if(interval_sec >= 1, interval_sec, 900)) AS gaps
+        FROM ({_CONSUMPTION}) JOIN pauses USING (gateway_id, unit_id, month)
+        LEFT JOIN collectors USING (collector) GROUP BY ALL
+    )
+    SELECT collector, slot_code, bill_year, bill_month, i.energy_kwh, total_eur, opening_gap_kwh,
+           energy_matches_jump, gaps, pricing_id IS NOT NULL AS priced,
+           NOT priced OR coalesce(opening_gap_kwh, 0) <> 0 OR NOT energy_matches_jump
+               AS needs_review
+    FROM ({SLOT_INVOICES_SQL}) i
+    JOIN ({MONTH_CLOSE_SQL}) USING (collector, slot_code, bill_year, bill_month)
+    JOIN gap_counts USING (collector, slot_code, bill_year, bill_month)
+    LEFT JOIN invoice_pricing USING (bill_year, bill_month)
+)
+"""
 
 TARIFF_CALENDAR_SQL = f"""
 WITH counts AS (

@@ -13,7 +13,7 @@ from meterlake.functions.text import fixed_point, html_escaped, non_empty
 from meterlake.operators.sizing import spread_for_expansion
 from meterlake.plans.billing import invoices
 from meterlake.plans.billing.deltas import KWH, METER_MONTH
-from meterlake.session import checkpointed, side_by_side
+from meterlake.session import checkpointed
 from meterlake.tables import FEES
 
 INVOICES_PER_FILE = 200
@@ -154,29 +154,12 @@ def rendered_invoices(
     readings: DataFrame, meters: DataFrame, pricing: DataFrame, month: date | None = None
 ) -> DataFrame:
     """Each invoice as an HTML ``article``, with its place ``list_no`` in the print order."""
-    lazy = invoices.Basis.of(readings, meters, month)
-    meter_months, summaries, order = side_by_side(
-        readings.sparkSession,
-        lambda: checkpointed(lazy.meter_months),
-        lambda: checkpointed(lazy.summaries),
-        lambda: invoices.print_order(meters).drop("slot_code", "owner_name"),
-    )
-    basis = invoices.Basis(meter_months, summaries)
-    day = F.struct("local_date", *KWH.values(), "total_kwh")
-    days = (
-        invoices.daily_breakdown(basis)
-        .groupBy("meter_id", F.trunc("local_date", "month").alias("billing_month"))
-        .agg(
-            F.sort_array(F.collect_list(day)).alias("days"),
-            F.greatest(F.max("total_kwh"), F.lit(0)).cast("double").alias("highest_day_kwh"),
-        )
-    )
+    highest_day = F.greatest(F.array_max("days.total_kwh"), F.lit(0)).cast("double")
     content = (
-        invoices.itemized_invoices(basis, invoices.power_extremes(readings, month), pricing)
-        .withColumn("energy_cost", invoices.energy_cost())
+        invoices.whole_invoices(readings, meters, pricing, month)
+        .withColumns({"energy_cost": invoices.energy_cost(), "highest_day_kwh": highest_day})
         .withColumn("invoice_total", total(["energy_cost", *FEES]))
-        .join(days, METER_MONTH)
-        .join(order, "meter_id")
+        .join(invoices.print_order(meters).drop("slot_code", "owner_name"), "meter_id")
     )
     return spread_for_expansion(content).select(
         *METER_MONTH, "list_no", "invoice_label", "invoice_total", _article().alias("article")

@@ -15,10 +15,12 @@ from meterlake.functions.tariff import PERIODS, period_columns, with_tariff
 from meterlake.operators.ordering import numbered
 from meterlake.operators.sizing import spread_for_expansion
 from meterlake.plans.billing import deltas
+from meterlake.plans.billing.counter_ends import readings_to_bill
 from meterlake.plans.billing.deltas import KWH, METER_MONTH
 from meterlake.plans.dimensions import active_meters, shown_serial
+from meterlake.session import checkpointed, side_by_side
 from meterlake.sources.store import Store
-from meterlake.tables import FEES, INVOICE_PRICING, METERS, PRICES, READINGS, Table, ddl
+from meterlake.tables import FEES, INVOICE_PRICING, METERS, PRICES, Table, ddl
 
 PRICE = period_columns("price")
 
@@ -162,7 +164,8 @@ def bill(store: Store, year: int | None = None, month: int | None = None) -> Dat
     """Write the invoices of one month, replacing only that month, or of all months."""
     first_day = clock.first_of_month(year, month)
     months = None if first_day is None else [first_day]
-    billed = invoices(*store.read_all(READINGS, METERS, INVOICE_PRICING), first_day)
+    readings = readings_to_bill(store, first_day)
+    billed = invoices(readings, *store.read_all(METERS, INVOICE_PRICING), first_day)
     store.replace(INVOICES, billed, months)
     return store.read(INVOICES, months)
 
@@ -223,6 +226,35 @@ def daily_breakdown(basis: Basis) -> DataFrame:
     )
 
 
+def whole_invoices(
+    readings: DataFrame, meters: DataFrame, pricing: DataFrame, month: date | None = None
+) -> DataFrame:
+    """`itemized_invoices` with ``days``, the array of their `daily_breakdown`."""
+    lazy = Basis.of(readings, meters, month)
+    parts = side_by_side(
+        readings.sparkSession,
+        lambda: checkpointed(lazy.meter_months),
+        lambda: checkpointed(lazy.summaries),
+    )
+    basis, day = Basis(*parts), F.struct("local_date", *KWH.values(), "total_kwh")
+    days = (
+        daily_breakdown(basis)
+        .groupBy("meter_id", F.trunc("local_date", "month").alias("billing_month"))
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+    )
+    itemized = itemized_invoices(basis, power_extremes(readings, month), pricing)
+    return itemized.join(days, METER_MONTH)
+
+
+def span_and_gap() -> list[Column]:
+    """An invoice's two measures of energy, rounded, and their difference ``gap_kwh``."""
+    return [
+        F.round("span_kwh", 3).alias("span_kwh"),
+        F.round("periods_kwh", 3).alias("periods_kwh"),
+        F.round(F.col("span_kwh") - F.col("periods_kwh"), 6).alias("gap_kwh"),
+    ]
+
+
 def span_check(basis: Basis) -> DataFrame:
     """Each invoice's counter span against its sum over periods; they differ after a fall."""
     source = (
@@ -236,7 +268,5 @@ def span_check(basis: Basis) -> DataFrame:
         source.alias("baseline_source"),
         or_zero("counters").alias("counters"),
         or_zero("falls").alias("falls"),
-        F.round("span_kwh", 3).alias("span_kwh"),
-        F.round("periods_kwh", 3).alias("periods_kwh"),
-        F.round(F.col("span_kwh") - F.col("periods_kwh"), 6).alias("gap_kwh"),
+        *span_and_gap(),
     )

@@ -11,7 +11,9 @@ from meterlake.plans.billing import (
     deltas,
     documents,
     invoices,
+    month_end,
     quotes,
+    records,
     slots,
 )
 from meterlake.session import scratch_folder
@@ -69,6 +71,11 @@ def invoice_print_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(documents.print_invoices(*tables, scratch_folder(spark, "invoices")))
 
 
+def invoice_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every invoice as one JSON document, and return the records as read back."""
+    return records.publish(Store.open(spark, data_dir), scratch_folder(spark, "invoice-records"))
+
+
 def billing_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every billable counter step with its local time and tariff period."""
     steps = deltas.billable_steps(*Store.open(spark, data_dir).read_all(READINGS, METERS))
@@ -100,6 +107,25 @@ def month_close_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(slots.month_close(*tables))
 
 
+def month_end_billing_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the day files, bill every slot, and mark the invoices that need a review."""
+    store, folder = Store.open(spark, data_dir).branch(), scratch_folder(spark, "month-end")
+    return as_report(
+        month_end.close_month(store, *store.read_all(MAPPING_LINES, CSV_LINES), folder),
+        "collector",
+        "slot_code",
+        "bill_year",
+        "bill_month",
+        "energy_kwh",
+        "total_eur",
+        "opening_gap_kwh",
+        "energy_matches_jump",
+        "gaps",
+        "priced",
+        "needs_review",
+    )
+
+
 def rebill_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill, import the history files, bill again and return the corrections."""
     store = Store.open(spark, data_dir).branch()

@@ -1,26 +1,17 @@
 """What single invoices would come to with other prices. Saved prices never change."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
 from meterlake.functions.amounts import total
-from meterlake.functions.json_values import json_number, json_object, member
 from meterlake.operators.joins import lookup, salted_join
 from meterlake.plans.billing import deltas
 from meterlake.plans.billing.deltas import KWH, METER, METER_MONTH
-from meterlake.plans.billing.invoices import PRICE, energy_cost, with_prices
+from meterlake.plans.billing.invoices import energy_cost, with_prices
+from meterlake.plans.billing.overrides import with_overrides
 from meterlake.tables import FEES
 
-# An override is not stored, so it keeps far more decimals than a saved price.
-_OVERRIDE_TYPE = "decimal(27,18)"
-# Leaves fourteen decimals for the product with an override.
-_QUOTED_ENERGY_TYPE = "decimal(20,6)"
-
-
-def _overridden(name: str) -> Column:
-    return F.coalesce(json_number(member("overrides", name), _OVERRIDE_TYPE), name)
-
 
 def quotes(
     requests: DataFrame, readings: DataFrame, meters: DataFrame, pricing: DataFrame
@@ -43,19 +34,13 @@ def quotes(
         .withColumns({"outcome": outcome, "billing_month": clock.billing_month()})
         .transform(salted_join, used, METER_MONTH, "left", spread_by=["request_id"])
         .transform(deltas.with_energy)
-        .withColumns({name: F.col(name).cast(_QUOTED_ENERGY_TYPE) for name in KWH.values()})
         .transform(with_prices, pricing)
-        .withColumn("overrides", json_object("body"))
-        .withColumn("energy_cost", energy_cost({p: _overridden(name) for p, name in PRICE.items()}))
+        .withColumn("saved_total", total([energy_cost(), *FEES]))
+        .withColumn("energy_kwh", F.round(total(KWH.values()), 3))
+        .transform(with_overrides, "body")
     )
-    fees = total(map(_overridden, FEES))
-    amounts = {
-        "energy_kwh": F.round(total(KWH.values()), 3),
-        "energy_cost": F.col("energy_cost"),
-        "invoice_total": F.round(F.col("energy_cost").cast("decimal(26,2)") + fees, 2),
-        "saved_total": total([energy_cost(), *FEES]),
-    }
+    amounts = ["energy_kwh", "energy_cost", "invoice_total", "saved_total"]
     is_ok = F.col("outcome") == "ok"
     return priced.select(
-        "request_id", "outcome", *(F.when(is_ok, value).alias(n) for n, value in amounts.items())
+        "request_id", "outcome", *(F.when(is_ok, F.col(name)).alias(name) for name in amounts)
     )

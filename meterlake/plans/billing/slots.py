@@ -39,9 +39,10 @@ _EXCESS = period_columns("excess")
 _KWH_TYPE = "decimal(24,2)"
 
 
-def _consumption(
-    readings: DataFrame, gateways: DataFrame, mapping_lines: DataFrame, month: date | None
+def address_months(
+    readings: DataFrame, gateways: DataFrame, mapping_lines: DataFrame, month: date | None = None
 ) -> DataFrame:
+    """The energies and the slot of every address and ``billing_month`` with consumption."""
     counters = good_counters(readings)
     if month is not None:
         counters = counters.where(clock.in_local_month(month))
@@ -66,7 +67,7 @@ def consumption_by_address(
     readings: DataFrame, gateways: DataFrame, mapping_lines: DataFrame, month: date | None = None
 ) -> DataFrame:
     """Energy per address, local month and period, labelled by slot; idle months are left out."""
-    return _consumption(readings, gateways, mapping_lines, month).select(
+    return address_months(readings, gateways, mapping_lines, month).select(
         *ADDRESS,
         *clock.year_and_month(),
         *_SLOT,
@@ -105,12 +106,17 @@ def invoices_by_slot(
     requests: DataFrame,
     month: date | None = None,
 ) -> DataFrame:
+    """The `priced_slots` of one month's readings, or of all."""
+    return priced_slots(address_months(readings, gateways, mapping_lines, month), pricing, requests)
+
+
+def priced_slots(used: DataFrame, pricing: DataFrame, requests: DataFrame) -> DataFrame:
     """Each slot's energy cost and its share of its site's fees and excess-power cost.
 
     Fees are shared equally, a period's excess cost by energy in that period. Amounts are not
     rounded, so the shares add up to what was split.
     """
-    slots = checkpointed(_slot_months(_consumption(readings, gateways, mapping_lines, month)))
+    slots = checkpointed(_slot_months(used))
     sites = slots.groupBy(*_SITE_MONTH).agg(
         F.count("*").alias("slots"), *(F.sum(name).alias(f"site_{name}") for name in KWH.values())
     )
@@ -136,13 +142,18 @@ def invoices_by_slot(
 
 
 def month_close(readings: DataFrame, gateways: DataFrame, mapping_lines: DataFrame) -> DataFrame:
+    """The `closing_findings` of all readings."""
+    return closing_findings(address_months(readings, gateways, mapping_lines))
+
+
+def closing_findings(used: DataFrame) -> DataFrame:
     """Per slot and month: does it start where the last month ended, and does its energy add up?"""
     months = Window.partitionBy(*_SLOT).orderBy("billing_month")
     follows_directly = F.lag("billing_month").over(months) == F.add_months("billing_month", -1)
     opening_gap = F.col("start_kwh") - F.col("previous_end_kwh")
     jump = F.col("end_kwh") - F.col("start_kwh")
     return (
-        _slot_months(_consumption(readings, gateways, mapping_lines, None))
+        _slot_months(used)
         .withColumn("previous_end_kwh", F.when(follows_directly, F.lag("end_kwh").over(months)))
         .select(
             *_SLOT,

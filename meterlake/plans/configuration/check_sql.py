@@ -1,7 +1,7 @@
 """What the configuration jobs return, stated independently in DuckDB's SQL."""
 
 from meterlake.functions.check_sql import NEWEST_METERS, NUMBERS, json_number, json_of
-from meterlake.sources.check_sql import MAPPING_ROWS
+from meterlake.sources.check_sql import MAPPING_ROWS, POLL_PLAN_SQL
 
 METER_GRID_SQL = f"""
 SELECT gateway_id, unit_id, slot_code, description, phase,
@@ -106,6 +106,27 @@ FROM meters LEFT JOIN gateways USING (gateway_id)
 """
 MATCH_KEYS_SQL = f"""
 SELECT meter_id AS id, host || ':' || port || '|' || unit_id AS match_key, slot_code, description,
-       status
+       status, coalesce(site, 'unassigned') AS collector
 FROM ({NEWEST_METERS}) JOIN gateways USING (gateway_id)
+LEFT JOIN (SELECT host, port, min(collector) AS site FROM ({POLL_PLAN_SQL}) GROUP BY ALL)
+     USING (host, port)
+"""
+STAYS_SQL = """
+WITH heard AS (
+    SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY ts_utc, reading_id) AS place,
+           row_number() OVER (PARTITION BY meter_id, gateway_id, unit_id
+                              ORDER BY ts_utc, reading_id) AS place_at_address
+    FROM readings WHERE ok = 1 AND gateway_id IS NOT NULL AND unit_id IS NOT NULL
+), stays AS (
+    SELECT meter_id, gateway_id, unit_id, place - place_at_address, min(place) AS start,
+           min(ts_utc) AS first_ts, max(ts_utc) AS last_ts, count(*) AS readings
+    FROM heard GROUP BY ALL
+)
+SELECT meter_id, row_number() OVER own AS stay_no, s.gateway_id, s.unit_id, first_ts, last_ts,
+       lead(first_ts) OVER own AS valid_to, s.readings,
+       CASE WHEN valid_to IS NOT NULL THEN 'past'
+            WHEN m.gateway_id IS NULL OR m.unit_id IS NULL THEN 'completed'
+            WHEN m.gateway_id = s.gateway_id AND m.unit_id = s.unit_id THEN 'as_configured'
+            ELSE 'elsewhere' END AS finding
+FROM stays s JOIN meters m USING (meter_id) WINDOW own AS (PARTITION BY meter_id ORDER BY start)
 """

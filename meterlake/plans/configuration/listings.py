@@ -8,7 +8,11 @@ from meterlake.functions.text import gateway_text
 from meterlake.operators.ordering import numbered
 from meterlake.plans.dimensions import current_meters, row_count, shown_serial
 from meterlake.sources.mappings import match_key
+from meterlake.sources.poll_plan import planned_gateways
 from meterlake.sources.text_files import export_csv
+from meterlake.tables import ENDPOINT
+
+UNASSIGNED = "unassigned"
 
 
 def summary(gateways: DataFrame, meters: DataFrame) -> DataFrame:
@@ -44,14 +48,23 @@ def meters_by_address(gateways: DataFrame, meters: DataFrame) -> DataFrame:
     )
 
 
-def export_match_keys(gateways: DataFrame, meters: DataFrame, folder: str) -> DataFrame:
-    """Write each address's newest meter into a new folder, as slot billing reads mappings."""
+def export_match_keys(
+    gateways: DataFrame, meters: DataFrame, collectors: DataFrame, folder: str
+) -> DataFrame:
+    """Write each address's newest meter into a new folder, as slot billing reads mappings.
+
+    Fees and excess costs are split per site, so each collector gets a subfolder. A gateway that
+    several poll goes to the first by name, and one that none polls to `UNASSIGNED`.
+    """
     details = ["slot_code", "description", "status"]
+    sites = planned_gateways(collectors).groupBy(*ENDPOINT).agg(F.min("collector").alias("site"))
+    collector = F.coalesce("site", F.lit(UNASSIGNED)).alias("collector")
     rows = (
         current_meters(meters.withColumn("id", F.col("meter_id")), "id", *details)
-        .join(gateways, "gateway_id")
-        .select("id", match_key().alias("match_key"), *details)
+        .join(gateways.join(sites, ENDPOINT, "left"), "gateway_id")
+        .select("id", match_key().alias("match_key"), *details, collector)
     )
     # A mapping file holds one record per line.
-    export_csv(rows.withColumns({n: F.translate(n, "\r\n", "  ") for n in details}), folder)
+    lines = rows.withColumns({name: F.translate(name, "\r\n", "  ") for name in details})
+    export_csv(lines.hint("rebalance", "collector"), folder, by_collector=True)
     return rows

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.amounts import as_report
-from meterlake.plans.configuration import listings, requests, templates, topology
+from meterlake.plans.configuration import listings, requests, stays, templates, topology
 from meterlake.session import scratch_folder
 from meterlake.sources.store import Store
-from meterlake.tables import ADMIN_REQUESTS, GATEWAYS, MAPPING_LINES, METERS
+from meterlake.tables import ADMIN_REQUESTS, COLLECTORS, GATEWAYS, MAPPING_LINES, METERS
 
 
 def seed_topology(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +48,10 @@ def meter_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored meters as match-key mapping files, and return their rows."""
-    tables = Store.open(spark, data_dir).read_all(GATEWAYS, METERS)
+    tables = Store.open(spark, data_dir).read_all(GATEWAYS, METERS, COLLECTORS)
     return listings.export_match_keys(*tables, scratch_folder(spark, "match-keys"))
+
+
+def meter_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's stays at its addresses; a meter that lacks an address takes its last."""
+    return stays.complete_addresses(Store.open(spark, data_dir).branch())

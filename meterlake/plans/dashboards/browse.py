@@ -1,17 +1,42 @@
 """Lists of single readings."""
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date, datetime, time
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
-from meterlake.operators.ordering import numbered, top
+from meterlake.operators.ordering import numbered, numbered_within, top
+from meterlake.plans.dashboards import hourly
 from meterlake.plans.dimensions import current_meters, is_good, shown_serial
-from meterlake.tables import ADDRESS, MEASURES
+from meterlake.sources.store import Store
+from meterlake.tables import ADDRESS, MEASURES, METERS, READINGS
+
+PAGE_SIZE = 1000
 
 _PAGE_ORDER = ["ts_utc", *ADDRESS, "reading_id"]
 _PAGE_MEASURES = ["volt_v", "current_a", "power_kw", "kwh_import"]
 
 
+def _ever_further(days: Sequence[date]) -> Iterator[date]:
+    """The first, second, fourth, eighth and so on of some days."""
+    return (days[(1 << step) - 1] for step in range(len(days).bit_length()))
+
+
+def _first_with(rows: int, tries: Iterator[DataFrame], whole: Callable[[], DataFrame]) -> DataFrame:
+    enough = (found for found in tries if found.limit(rows).count() == rows)
+    return next(enough, None) or whole()
+
+
+def newest_days(store: Store, rows: int) -> DataFrame:
+    """The readings of as few of the newest days as hold that many, or all readings."""
+    days = _ever_further(store.written_partitions(READINGS)[::-1])
+    starts = (datetime.combine(day, time.min) for day in days)
+    ranges = (store.read_between(READINGS, start, datetime.max) for start in starts)
+    return _first_with(rows, ranges, lambda: store.read(READINGS))
+
+
 def latest_readings(readings: DataFrame, meters: DataFrame, limit: int = 200) -> DataFrame:
     """The newest readings, with the details of the meter that is now at their address."""
     # One narrow pass finds the oldest time to show, and the wide scan then skips all before it.
@@ -33,7 +58,7 @@ def latest_readings(readings: DataFrame, meters: DataFrame, limit: int = 200) ->
     )
 
 
-def paged_readings(readings: DataFrame, page_size: int = 1000) -> DataFrame:
+def paged_readings(readings: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """All good readings in time order, each with its ``page_no`` and ``row_in_page``."""
     good = readings.where(is_good()).select(*_PAGE_ORDER, *_PAGE_MEASURES)
     return numbered(good, _PAGE_ORDER, "position", start=0).select(
@@ -46,12 +71,69 @@ def paged_readings(readings: DataFrame, page_size: int = 1000) -> DataFrame:
     )
 
 
-def page_after(readings: DataFrame, last_row: Row | None, page_size: int = 1000) -> DataFrame:
-    """The page after a page's last row, or the first page, without numbering all rows."""
-    good = readings.where(is_good()).select(*_PAGE_ORDER, *_PAGE_MEASURES)
+def cursor(text: str | None) -> Row | None:
+    """A page's last row from ``time,gateway_id,unit_id,reading_id``; a null id is left empty."""
+    if text is None:
+        return None
+    moment, *ids = text.split(",")
+    values = datetime.fromisoformat(moment), *(int(value) if value else None for value in ids)
+    if len(values) != len(_PAGE_ORDER):
+        raise ValueError(f"expected {','.join(_PAGE_ORDER)}, got {text}")
+    return Row(*_PAGE_ORDER)(*values)
+
+
+def _next_page(rows: DataFrame, last_row: Row | None, page_size: int) -> DataFrame:
     if last_row is not None:
         since = clock.instant(last_row.ts_utc)
         ids = (F.lit(last_row[name]).alias(name) for name in _PAGE_ORDER[1:])
         is_later = F.struct(*_PAGE_ORDER) > F.struct(since.alias("ts_utc"), *ids)
-        good = good.where((F.col("ts_utc") >= since) & is_later)
-    return good.orderBy(*_PAGE_ORDER).limit(page_size)
+        rows = rows.where((F.col("ts_utc") >= since) & is_later)
+    return rows.orderBy(*_PAGE_ORDER).limit(page_size)
+
+
+def page_after(readings: DataFrame, last_row: Row | None, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The page after a page's last row, or the first page, without numbering all rows."""
+    good = readings.where(is_good()).select(*_PAGE_ORDER, *_PAGE_MEASURES)
+    return _next_page(good, last_row, page_size)
+
+
+def stored_page(store: Store, last_row: Row | None, page_size: int = PAGE_SIZE) -> DataFrame:
+    """`page_after`, from as few days of a store as fill the page."""
+    since = last_row.ts_utc if last_row else datetime.min
+
+    def up_to(day: date) -> DataFrame:
+        readings = store.read_between(READINGS, since, datetime.combine(day, time.max))
+        return page_after(readings, last_row, page_size)
+
+    days = [day for day in store.written_partitions(READINGS) if day >= since.date()]
+    return _first_with(page_size, map(up_to, _ever_further(days)), lambda: up_to(date.max))
+
+
+def bar_page(
+    store: Store, slot: str, hour: datetime, last_row: Row | None = None, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """A page of the readings beneath one bar of the hourly chart. Only its day is read."""
+    start = hour.replace(minute=0, second=0, microsecond=0)
+    end = hour.replace(minute=59, second=59, microsecond=999_999)
+    tables = store.read_between(READINGS, start, end), store.read(METERS)
+    bar = hourly.all_bars(*tables).where(F.col("slot") == slot)
+    return _next_page(hourly.readings_under_bars(*tables, bar, MEASURES), last_row, page_size)
+
+
+def bar_pages(readings: DataFrame, meters: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One row per page of every bar, with its ``reading_ids`` in order."""
+    bar = ["slot", "hour_utc"]
+    bars = hourly.all_bars(readings, meters)
+    beneath = hourly.readings_under_bars(readings, meters, bars, measures=[], few_bars=False)
+    page_no = (F.expr(f"(position - 1) DIV {int(page_size)}") + 1).alias("page_no")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "reading_id")))
+    return (
+        numbered_within(beneath, bar, _PAGE_ORDER, "position")
+        .groupBy(*bar, page_no, "bar_kwh")
+        .agg(
+            in_order["reading_id"].alias("reading_ids"),
+            F.min("ts_utc").alias("first_ts"),
+            F.max("ts_utc").alias("last_ts"),
+        )
+        .withColumn("has_more", F.col("page_no") < F.max("page_no").over(Window.partitionBy(*bar)))
+    )

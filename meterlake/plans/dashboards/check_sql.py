@@ -120,6 +120,20 @@ SELECT reading_id, slot, hour_utc, round(bar, 3)::DOUBLE AS bar_kwh, ts_utc, gat
        {doubles("power_kw, kwh_import")}, ok
 FROM labelled JOIN highest USING (slot, hour_utc)
 """
+BAR_PAGES_SQL = f"""
+WITH labelled AS (
+    SELECT r.*, {_LABEL} AS slot, date_trunc('hour', ts_utc) AS hour_utc
+    FROM readings r JOIN ({NEWEST_METERS}) USING (gateway_id, unit_id)
+), placed AS (
+    SELECT *, count(*) OVER (PARTITION BY slot, hour_utc) AS in_bar, row_number() OVER (
+               PARTITION BY slot, hour_utc ORDER BY ts_utc, gateway_id, unit_id, reading_id) AS n
+    FROM labelled JOIN ({_bars()}) USING (slot, hour_utc)
+)
+SELECT slot, hour_utc, (n + 999) // 1000 AS page_no, round(bar, 3)::DOUBLE AS bar_kwh,
+       list(reading_id ORDER BY n) AS reading_ids, min(ts_utc) AS first_ts, max(ts_utc) AS last_ts,
+       max(n) < max(in_bar) AS has_more
+FROM placed GROUP BY ALL
+"""
 STACKED_HOURS_SQL = f"""
 WITH polls AS (
     FROM ({DAILY_ROWS}) WHERE ok = 1 AND reject_reason IS NULL

@@ -4,10 +4,10 @@ An hour's energy is its last counter minus its first. What is used between one h
 reading and the next hour's first is left out by design; invoices do not lose it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
@@ -15,9 +15,15 @@ from meterlake.functions.amounts import metered_energy, or_zero
 from meterlake.operators.joins import lookup
 from meterlake.operators.ordering import numbered
 from meterlake.operators.sizing import spread_for_expansion
-from meterlake.plans.dashboards.power import fleet_power
-from meterlake.plans.dimensions import current_meters, mapped_addresses, row_count, slot_label
-from meterlake.plans.quality.mapping import unmapped_reporters
+from meterlake.plans.dimensions import (
+    current_meters,
+    has_address,
+    is_charging,
+    mapped_addresses,
+    row_count,
+    slot_label,
+)
+from meterlake.plans.quality.mapping import UNUSED_COUNTER_KWH
 from meterlake.session import checkpointed
 from meterlake.tables import ADDRESS, READING_ORDER
 
@@ -25,21 +31,33 @@ from meterlake.tables import ADDRESS, READING_ORDER
 FIRST_COUNTED_MINUTE = 2
 
 
+def _shapes_bar() -> Column:
+    return F.col("kwh_import").isNotNull() & (F.minute("ts_utc") >= FIRST_COUNTED_MINUTE)
+
+
+def _counter_ends(order: Sequence[str]) -> list[Column]:
+    ranks = {"first_kwh": F.struct(-F.minute("ts_utc"), *order), "last_kwh": F.struct(*order)}
+    return [
+        F.max_by("kwh_import", F.when(_shapes_bar(), rank)).alias(name)
+        for name, rank in ranks.items()
+    ]
+
+
+def _rise() -> Column:
+    rise = F.col("last_kwh") - F.col("first_kwh")
+    return F.when(rise >= 0, rise)
+
+
 def hour_ends(readings: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """``first_kwh``, ``last_kwh`` and their difference ``rise`` per key and ``hour_utc``.
 
     The first counter is the last one within the earliest minute. After a fall, ``rise`` is null.
     """
-    minute = F.minute("ts_utc")
-    rise = F.col("last_kwh") - F.col("first_kwh")
     return (
-        readings.where(F.col("kwh_import").isNotNull() & (minute >= FIRST_COUNTED_MINUTE))
+        readings.where(_shapes_bar())
         .groupBy(*keys, clock.floor_time("ts_utc", clock.HOUR).alias("hour_utc"))
-        .agg(
-            F.max_by("kwh_import", F.struct(-minute, *order)).alias("first_kwh"),
-            F.max_by("kwh_import", F.struct(*order)).alias("last_kwh"),
-        )
-        .withColumn("rise", F.when(rise >= 0, rise))
+        .agg(*_counter_ends(order))
+        .withColumn("rise", _rise())
     )
 
 
@@ -110,18 +128,50 @@ def hourly_chart(
 def headline_figures(
     readings: DataFrame, meters: DataFrame, gateways: DataFrame, start: datetime, end: datetime
 ) -> DataFrame:
-    """One row for a range: energy, peak power, most chargers at once and configuration counts."""
-    readings = readings.where(clock.in_range(start, end))
-    energy = _hours_with_energy(readings, meters).agg(F.sum("kwh").alias("total_kwh"))
-    peaks = fleet_power(readings, meters).agg(
-        F.max("power_kw").alias("max_kw"), F.max("active_meters").alias("max_active_meters")
+    """One row for a range: energy, peak power, most chargers at once and configuration counts.
+
+    One pass reduces the readings to a row per address and hour, from which all figures follow.
+    """
+    in_quarter = [F.floor(F.minute("ts_utc") / 15) == quarter for quarter in range(4)]
+    powers = (F.sum(F.when(inside, F.col("power_kw"))) for inside in in_quarter)
+    charging = (F.bool_or(inside & is_charging()) for inside in in_quarter)
+    hours = (
+        readings.where(clock.in_range(start, end) & has_address())
+        .groupBy(*ADDRESS, clock.floor_time("ts_utc", clock.HOUR).alias("hour_utc"))
+        .agg(
+            *_counter_ends(READING_ORDER),
+            F.array(*powers).alias("powers"),
+            F.array(*charging).alias("charging"),
+            F.bool_or(F.col("kwh_import") > UNUSED_COUNTER_KWH).alias("in_use"),
+        )
     )
-    return readings.sparkSession.range(1).select(
-        F.round(or_zero(energy.scalar()), 3).alias("total_kwh"),
-        *(or_zero(peaks.select(name).scalar()).alias(name) for name in peaks.columns),
+    is_mapped = F.col("slot").isNotNull()
+    fleet = (
+        lookup(hours, _slots_by_address(meters), ADDRESS, spread_by=["hour_utc"])
+        .where(is_mapped | F.col("in_use"))
+        # Mapped addresses add up by hour, and each of the others becomes one row without an hour.
+        .groupBy(
+            F.when(is_mapped, F.col("hour_utc")).alias("hour"),
+            F.when(~is_mapped, F.struct(*ADDRESS)).alias("unmapped"),
+        )
+        .agg(
+            F.sum(metered_energy(_rise())).alias("kwh"),
+            F.greatest(*(F.sum(F.col("powers")[n]) for n in range(4))).alias("kw"),
+            F.greatest(*(F.count_if(F.col("charging")[n]) for n in range(4))).alias("chargers"),
+        )
+    )
+    kwh, kw, chargers = (F.when(F.isnull("unmapped"), F.col(n)) for n in ("kwh", "kw", "chargers"))
+    figures = fleet.agg(
+        F.round(or_zero(F.sum(kwh)), 3).alias("total_kwh"),
+        or_zero(F.max(kw)).alias("max_kw"),
+        or_zero(F.max(chargers)).alias("max_active_meters"),
+        F.count("unmapped").alias("unmapped_meters"),
+    )
+    return figures.select(
+        *figures.columns[:-1],
         row_count(gateways).alias("gateways"),
         row_count(mapped_addresses(meters)).alias("meters"),
-        row_count(unmapped_reporters(readings, meters)).alias("unmapped_meters"),
+        "unmapped_meters",
     )
 
 
@@ -132,10 +182,21 @@ def highest_bars(readings: DataFrame, meters: DataFrame) -> DataFrame:
     return _bars(readings, meters).groupBy("slot").agg(highest).select("slot", "bar.*")
 
 
-def readings_under_bars(readings: DataFrame, meters: DataFrame, bars: DataFrame) -> DataFrame:
+def all_bars(readings: DataFrame, meters: DataFrame) -> DataFrame:
+    """Every slot and hour that has energy, even none, with its ``bar_kwh``."""
+    return _bars(readings, meters).select("slot", "hour_utc", F.round("kwh", 3).alias("bar_kwh"))
+
+
+def readings_under_bars(
+    readings: DataFrame,
+    meters: DataFrame,
+    bars: DataFrame,
+    measures: Collection[str] = ("power_kw", "kwh_import"),
+    few_bars: bool = True,
+) -> DataFrame:
     """All readings, failed ones too, in the ``slot`` and ``hour_utc`` of the given bars."""
     cells = bars.join(_slots_by_address(meters).drop("multiplier"), "slot")
     hourly = readings.withColumn("hour_utc", clock.floor_time("ts_utc", clock.HOUR))
-    return lookup(hourly, cells, [*ADDRESS, "hour_utc"], "inner").select(
-        "reading_id", *bars.columns, "ts_utc", *ADDRESS, "power_kw", "kwh_import", "ok"
+    return lookup(hourly, cells, [*ADDRESS, "hour_utc"], "inner", few_match=few_bars).select(
+        "reading_id", *bars.columns, "ts_utc", *ADDRESS, *measures, "ok"
     )

@@ -74,6 +74,12 @@ def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(hourly.readings_under_bars(*tables, hourly.highest_bars(*tables)))
 
 
+def browse_chart_bars(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
+    """The readings beneath every bar of the hourly chart, cut into pages."""
+    tables = Store.open(spark, data_dir).read_all(READINGS, METERS)
+    return as_report(browse.bar_pages(*tables, page_size))
+
+
 def fleet_power_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total power and the number of charging meters per quarter-hour."""
     return as_report(power.fleet_power(*Store.open(spark, data_dir).read_all(READINGS, METERS)))
@@ -87,8 +93,9 @@ def file_dashboard_stacked_hourly(spark: SparkSession, data_dir: str) -> DataFra
 
 def readings_latest(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
     """The newest readings with their meter's details."""
-    tables = Store.open(spark, data_dir).read_all(READINGS, METERS)
-    return as_report(browse.latest_readings(*tables, limit))
+    store = Store.open(spark, data_dir)
+    readings = browse.newest_days(store, limit)
+    return as_report(browse.latest_readings(readings, store.read(METERS), limit))
 
 
 def readings_pages(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:

@@ -224,3 +224,25 @@ SELECT {_POLL}, strftime(ts_utc, 'readings_%Y%m%d.csv') AS file_name,
        ), ',') AS line_text
 FROM polls
 """
+RUN_LOGS_SQL = f"""
+WITH lines AS (
+    SELECT l.*, kind, event_ts, http_status, row_number() OVER file AS place,
+           coalesce(kind IN ('run', 'ingest', 'collector_error'), false) AS is_border
+    FROM probe_log_lines l LEFT JOIN ({LOG_EVENTS}) USING (line_id)
+    WINDOW file AS (PARTITION BY l.collector, l.file_name ORDER BY line_no, line_id)
+), borders AS (
+    SELECT *, lead(place, 1, 1e12) OVER file AS stop, lead(http_status) OVER file AS status
+    FROM lines WHERE is_border WINDOW file AS (PARTITION BY collector, file_name ORDER BY place)
+), markers AS (
+    FROM borders WHERE kind = 'run'
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY collector, event_ts)
+), own AS (
+    SELECT m.collector, m.event_ts, m.file_name, status, l.place, l.line_text
+    FROM markers m JOIN lines l ON l.collector = m.collector AND l.file_name = m.file_name
+         AND l.place >= m.place AND l.place < stop
+    QUALIFY l.place <= max(l.place) FILTER (l.kind IS NOT NULL) OVER (PARTITION BY m.line_id)
+)
+SELECT collector, event_ts AS run_start_utc, file_name AS log_file, count(*) AS line_count,
+       string_agg(line_text || chr(10), '' ORDER BY place) AS log_text, status AS http_status
+FROM own GROUP BY ALL
+"""

@@ -1,18 +1,19 @@
 """The collector's side: each run's post, rebuilt from the probe logs and the day files."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
-from meterlake.functions.amounts import or_zero
 from meterlake.functions.text import dated_name, gateway_text
 from meterlake.operators.joins import lookup
 from meterlake.operators.series import with_max_so_far
-from meterlake.operators.slices import SLICE, sliced
+from meterlake.operators.slices import sliced
+from meterlake.plans.ingest.run_logs import RUN, run_logs
 from meterlake.session import checkpointed, side_by_side
 from meterlake.sources.daily_csv import FILE_NAME, daily_rows
 from meterlake.sources.poll_plan import planned_gateways
-from meterlake.sources.probe_log import LOG_NAME, run_markers
 from meterlake.tables import MEASURES
 
 # The spellings of ok that a collector takes for a good poll.
@@ -20,10 +21,7 @@ GOOD_WORDS = ("true", "1", "yes", "y")
 # What a run that produced nothing reports for each of its gateways.
 STAND_IN_UNIT = 1
 STAND_IN_ERROR = "collector_timeout_or_error"
-# A run with more readings than this is posted as several documents.
-READINGS_PER_DOCUMENT = 50_000
 
-_RUN = ["collector", "run_start_utc"]
 _SECOND = ["collector", "second"]
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -31,6 +29,13 @@ _JSON_OPTIONS = {
 }
 
 
+class RunPosts(NamedTuple):
+    """What was posted for each run: its ``counts``, and its `run_logs`."""
+
+    counts: DataFrame
+    logs: DataFrame
+
+
 def _is_failure() -> Column:
     return ~F.col("ok") & F.col("gateway").isNotNull() & (F.col("unit_id") != 0)
 
@@ -69,7 +74,7 @@ def _runs_by_second(runs: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _stand_ins(failed_runs: DataFrame, collectors: DataFrame) -> DataFrame:
     return failed_runs.join(planned_gateways(collectors), "collector").select(
-        *_RUN,
+        *RUN,
         F.col("run_start_utc").alias("ts_utc"),
         gateway_text().alias("gateway"),
         F.lit(STAND_IN_UNIT).alias("unit_id"),
@@ -78,26 +83,24 @@ def _stand_ins(failed_runs: DataFrame, collectors: DataFrame) -> DataFrame:
     )
 
 
-def run_contents(log_lines: DataFrame, csv_lines: DataFrame, collectors: DataFrame) -> DataFrame:
+def _run_contents(runs: DataFrame, rows: DataFrame, collectors: DataFrame) -> DataFrame:
     """Each run's file rows or, lacking any, its stand-ins, plus one row without ``ts_utc``.
 
     That extra row keeps a run in sight even if it has nothing at all to report.
     """
-    runs, rows = side_by_side(
-        csv_lines.sparkSession,
-        lambda: checkpointed(run_markers(log_lines)),
-        lambda: checkpointed(_timed_rows(csv_lines)),
-    )
     seconds = checkpointed(_runs_by_second(runs, rows))
     file_rows = lookup(rows, seconds, _SECOND, "inner", spread_by=["line_id"])
-    failed_runs = runs.join(seconds, _RUN, "left_anti")
+    failed_runs = runs.join(seconds, RUN, "left_anti")
     return file_rows.unionByName(
         _stand_ins(failed_runs, collectors), allowMissingColumns=True
     ).unionByName(runs, allowMissingColumns=True)
 
 
-def run_documents(contents: DataFrame, limit: int = READINGS_PER_DOCUMENT) -> DataFrame:
-    """Each run's JSON ``body``, with its readings and failures in line order."""
+def _run_documents(contents: DataFrame, logs: DataFrame) -> DataFrame:
+    """Each run's JSON ``body``, with its log, and its readings and failures in line order.
+
+    A run is one poll cycle of one site, so its size does not depend on that of the fleet.
+    """
 
     def in_line_order(condition: Column, *members: Column | str) -> Column:
         entry = F.struct("line_id", "gateway", F.struct(*members).alias("item"))
@@ -111,25 +114,30 @@ def run_documents(contents: DataFrame, limit: int = READINGS_PER_DOCUMENT) -> Da
         (F.count("line_id") == 0).cast("int").alias("exit_code"),
         F.col("collector").alias("source"),
         dated_name(FILE_NAME, "run_start_utc").alias("csv_file"),
-        dated_name(LOG_NAME, "run_start_utc").alias("log_file"),
         in_line_order(F.col("ts_utc").isNotNull(), *reading).alias("readings"),
         in_line_order(_is_failure(), "gateway", unit, "error").alias("gateway_failures"),
     )
-    parts = sliced(contents, _RUN, cell=F.lit(0), position=or_zero("line_id"), slice_rows=limit)
-    body = F.to_json(document, _JSON_OPTIONS).alias("body")
-    return parts.groupBy(*_RUN, SLICE).agg(body).drop(SLICE)
+    with_log = F.struct("document.*", "log_file", "log_text")
+    documents = contents.groupBy(*RUN).agg(document.alias("document")).join(logs, RUN)
+    return documents.select(F.to_json(with_log, _JSON_OPTIONS).alias("body"))
 
 
 def write_run_posts(
     log_lines: DataFrame, csv_lines: DataFrame, collectors: DataFrame, folder: str
-) -> DataFrame:
-    """Write the run documents, one per line, into a new folder, and return each run's counts."""
-    contents = run_contents(log_lines, csv_lines, collectors)
-    run_documents(contents).select("body").write.text(str(folder))
-    return contents.groupBy(*_RUN).agg(
+) -> RunPosts:
+    """Write one document per run, each on a line, into a new folder."""
+    logs, rows = side_by_side(
+        csv_lines.sparkSession,
+        lambda: checkpointed(run_logs(log_lines)),
+        lambda: checkpointed(_timed_rows(csv_lines)),
+    )
+    contents = _run_contents(logs.select(*RUN), rows, collectors)
+    _run_documents(contents, logs).write.text(str(folder))
+    counts = contents.groupBy(*RUN).agg(
         (F.count("line_id") == 0).alias("failed"),
         F.count("ts_utc").alias("readings_count"),
         (F.count("ts_utc") - F.count("line_id")).alias("synthetic_count"),
         F.count_if(_is_failure()).alias("failure_count"),
         F.count_distinct(F.when(_is_failure(), F.col("gateway"))).alias("failed_gateways"),
     )
+    return RunPosts(counts, logs)

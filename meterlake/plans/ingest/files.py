@@ -13,8 +13,9 @@ from meterlake.plans.ingest.loader import Load, load_readings
 from meterlake.session import checkpointed
 from meterlake.sources.bootstrap_csv import bootstrap_rows
 from meterlake.sources.daily_csv import FILE, daily_rows
+from meterlake.sources.growing_files import take_new_lines
 from meterlake.sources.store import Store
-from meterlake.sources.text_files import read_lines
+from meterlake.sources.text_files import CSV_NAMES, read_day_files, read_lines
 from meterlake.tables import ENDPOINT, GATEWAYS, Table
 
 RECONCILED_DAYS = Table(
@@ -56,7 +57,25 @@ def import_history_files(store: Store, lines: DataFrame) -> Load:
 
 def import_day_folder(store: Store, folder: str) -> DataFrame:
     """Import the day files under a folder and report the counts of each."""
-    return import_day_files(store, read_lines(store.spark, folder, "daily")).counts(*FILE)
+    return import_day_files(store, read_day_files(store.spark, folder)).counts(*FILE)
+
+
+def follow_day_folder(store: Store, folder: str, names: str = CSV_NAMES) -> DataFrame:
+    """Import what was appended to a folder's day files since the last call, and report on each.
+
+    The readings and the place in each file are committed together, so every line counts once.
+    """
+    with store.transaction():
+        growth = take_new_lines(store, folder, names)
+        load = import_day_files(store, growth.lines)
+    outcomes = ["inserted", "duplicates", "rejected"]
+    sums = load.inserted.groupBy(*FILE).agg(F.sum("kwh_import").alias("counter_sum"))
+    return (
+        growth.files.join(load.counts(*FILE), FILE, "left")
+        .join(sums, FILE, "left")
+        .fillna(0, outcomes)
+        .select(*FILE, F.col("lines_taken").cast("bigint"), *outcomes, "counter_sum", "waiting")
+    )
 
 
 def import_history_folder(store: Store, folder: str) -> DataFrame:

@@ -110,7 +110,13 @@ def discover_gateways(spark: SparkSession, data_dir: str) -> DataFrame:
 def collector_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each collector run's post from its log and day files, and return the runs' counts."""
     tables = Store.open(spark, data_dir).read_all(PROBE_LOG_LINES, CSV_LINES, COLLECTORS)
-    return collector.write_run_posts(*tables, scratch_folder(spark, "run-posts"))
+    return collector.write_run_posts(*tables, scratch_folder(spark, "run-posts")).counts
+
+
+def collector_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each collector run's post, and return the part of the log that it carries."""
+    tables = Store.open(spark, data_dir).read_all(PROBE_LOG_LINES, CSV_LINES, COLLECTORS)
+    return collector.write_run_posts(*tables, scratch_folder(spark, "run-posts")).logs
 
 
 def probe_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

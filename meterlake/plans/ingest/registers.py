@@ -1,5 +1,7 @@
 """From raw register polls to stored readings, and to day files."""
 
+from itertools import chain, count, filterfalse
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,23 +86,37 @@ def day_file_fields(reads: DataFrame) -> DataFrame:
     )
 
 
+def _add_day_files(lines: DataFrame, folder: str) -> None:
+    """Write the lines, then give each part the day's name, with a number if that is taken."""
+    folders = Folders(lines.sparkSession)
+    ordered = lines.hint("rebalance", "file_name").sortWithinPartitions(
+        "file_name", "timestamp_utc", "gateway", F.col("unit").cast("int")
+    )
+    with folders.staging(folder) as staging:
+        ordered.write.options(**CSV_OPTIONS).partitionBy("file_name").csv(staging, mode="append")
+        for day in (name for name in folders.names(staging) if name.startswith("file_name=")):
+            stem = f"{folder}/{day.removeprefix('file_name=').removesuffix('.csv')}"
+            paths = chain([f"{stem}.csv"], (f"{stem}-{number}.csv" for number in count(2)))
+            parts = [name for name in folders.names(f"{staging}/{day}") if name.endswith(".csv")]
+            for part, path in zip(parts, filterfalse(folders.exists, paths)):
+                folders.move(f"{staging}/{day}/{part}", path)
+
+
 def export_polls(reads: DataFrame, folder: str) -> DataFrame:
-    """Append the polls to CSV files, in one subfolder per UTC day, and return every poll's line.
+    """Add the polls to a folder of day files, and return every poll's line.
 
+    A large day, or one that is added to, has further files such as ``readings_20260406-2.csv``.
     Lines that the folder already holds are left out, so a rerun writes nothing twice.
     """
     spark = reads.sparkSession
     polls = checkpointed(day_file_fields(reads))
-    columns = [*HEADER, "file_name"]
-    new_lines = polls.select(*columns)
-    if Folders(spark).exists(str(folder)):
-        reader = spark.read.schema(ddl(dict.fromkeys(columns, "string"))).options(**CSV_OPTIONS)
-        exported = reader.csv(str(folder), multiLine=True)
-        names = [row.file_name for row in polls.select("file_name").distinct().collect()]
-        new_lines = new_lines.exceptAll(exported.where(F.col("file_name").isin(names)))
-    ordered = new_lines.hint("rebalance", "file_name").sortWithinPartitions(
-        "file_name", "timestamp_utc", "gateway", F.col("unit").cast("int")
-    )
-    ordered.write.options(**CSV_OPTIONS).partitionBy("file_name").csv(str(folder), mode="append")
+    new_lines = polls.select(*HEADER)
+    if Folders(spark).exists(folder):
+        days = polls.agg(F.collect_set(F.substring_index("file_name", ".", 1))).first()[0]
+        reader = spark.read.schema(ddl(dict.fromkeys(HEADER, "string"))).options(**CSV_OPTIONS)
+        reader = reader.option("pathGlobFilter", f"{{{','.join(days)}}}*.csv")
+        new_lines = new_lines.exceptAll(reader.csv(str(folder), multiLine=True))
+    day = F.substring("timestamp_utc", 1, 10)
+    _add_day_files(new_lines.withColumn("file_name", text.dated_name(FILE_NAME, day)), str(folder))
     line = F.concat_ws(",", *map(text.csv_quoted, HEADER))
     return polls.select(*POLL, "file_name", line.alias("line_text"))

@@ -1,14 +1,15 @@
-"""A cache of parsed day files that fetches each day only once."""
+"""A cache of parsed day files that fetches each day only once, until it is refreshed."""
 
+from collections.abc import Collection, Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.amounts import or_zero
 from meterlake.sources.daily_csv import FILE, daily_rows
 from meterlake.sources.store import Store
-from meterlake.sources.text_files import read_lines
+from meterlake.sources.text_files import list_files, read_lines
 from meterlake.tables import CSV_LINES, MEASURES, Table, ddl
 
 CACHED_ROWS = Table(
@@ -17,7 +18,9 @@ CACHED_ROWS = Table(
     host string, port int, unit_id int, device_uid string, {ddl(MEASURES)}, ok int, error string""",
     time_column="file_day",
 )
-CACHED_DAYS = Table("cached_days", "file_day date, files bigint, cached_rows bigint")
+CACHED_DAYS = Table(
+    "cached_days", "file_day date, files bigint, cached_rows bigint, fingerprint bigint"
+)
 
 _DAY_FILE_NAME = r"(?s)^readings_([0-9]{4})([0-9]{2})([0-9]{2}).*\.csv\z"
 
@@ -40,32 +43,66 @@ def cached_rows(store: Store, first_day: date, last_day: date) -> DataFrame:
     return store.read(CACHED_ROWS, _days_of_period(first_day, last_day))
 
 
-def _fetch(store: Store, lines: DataFrame, days: list[date]) -> None:
+def file_day() -> Column:
+    """The day in a file's name, or null."""
+    name = F.col("file_name")
+    iso_date = F.regexp_replace(name, _DAY_FILE_NAME, "$1-$2-$3")
+    return F.when(name.rlike(_DAY_FILE_NAME), iso_date.try_cast("date"))
+
+
+def _fingerprints(store: Store, folder: str) -> dict[date, int]:
+    """Per day with files, a number that changes with their names, sizes and times."""
+    files = list_files(store.spark, folder, "readings_*.csv").withColumn("file_day", file_day())
+    fingerprint = F.bit_xor(F.xxhash64(*FILE, "size", "modified"))
+    return dict(files.where(F.year("file_day") > 0).groupBy("file_day").agg(fingerprint).collect())
+
+
+def _lines_of_days(store: Store, folder: str, days: Collection[date]) -> DataFrame:
+    if not days:
+        return CSV_LINES.empty(store.spark)
+    digits = ",".join(f"{day:%Y%m%d}" for day in days)
+    return read_lines(store.spark, folder, names=f"readings_{{{digits}}}*.csv")
+
+
+def _fetch(
+    store: Store, lines: DataFrame, days: list[date], fingerprints: Mapping[date, int]
+) -> None:
+    """Replace what the cache holds of some days, in ascending order, by their ``lines``."""
     name = F.col("file_name")
     # The bounds reach the scan, which then skips the files of other days.
     bounds = (f"readings_{day:%Y%m%d}" for day in (days[0], days[-1] + timedelta(days=1)))
     wanted = (
         lines.where(F.col("folder") == "daily")
-        .where(name.between(*bounds) & name.rlike(_DAY_FILE_NAME))
-        .withColumn("file_day", F.regexp_replace(name, _DAY_FILE_NAME, "$1-$2-$3").try_cast("date"))
+        .where(name.between(*bounds))
+        .withColumn("file_day", file_day())
         .where(F.col("file_day").isin(days))
     )
     files = wanted.groupBy("file_day").agg(F.count_distinct(*FILE).alias("files"))
+    by_day = F.map_from_arrays(F.lit(days), F.lit([fingerprints.get(day) for day in days]))
+    files = files.withColumn("fingerprint", by_day[F.col("file_day")])
     with store.transaction():
-        store.append(CACHED_ROWS, daily_rows(wanted).where(F.col("reject_reason").isNull()))
+        store.replace(CACHED_ROWS, daily_rows(wanted).where(F.col("reject_reason").isNull()), days)
         cached = store.read(CACHED_ROWS, days)
         rows = cached.groupBy("file_day").agg(F.count("*").alias("cached_rows"))
-        store.append(CACHED_DAYS, files.join(rows, "file_day", "left").fillna(0))
-
-
-def load_period(store: Store, lines: DataFrame, first_day: date, last_day: date) -> DataFrame:
+        fetched = files.join(rows, "file_day", "left").fillna({"cached_rows": 0})
+        others = store.read(CACHED_DAYS).where(~F.col("file_day").isin(days))
+        store.replace(CACHED_DAYS, others.unionByName(fetched))
+
+
+def load_period(
+    store: Store,
+    lines: DataFrame,
+    first_day: date,
+    last_day: date,
+    fingerprints: Mapping[date, int] | None = None,
+) -> DataFrame:
     """Cache the accepted rows of the period's `missing_days`, and report on each of its days.
 
     A file belongs to the day in its name. A day without files is looked for again next time.
     """
     days = missing_days(store, first_day, last_day)
     if days:
-        _fetch(store, lines, days)
+        _fetch(store, lines, days, fingerprints or {})
     is_fetched = F.col("file_day").isin(days)
     outcome = (
         F.when(F.col("files").isNull(), "no_file").when(is_fetched, "loaded").otherwise("cached")
@@ -85,9 +122,41 @@ def load_period(store: Store, lines: DataFrame, first_day: date, last_day: date)
 
 def load_folder(store: Store, folder: str, first_day: date, last_day: date) -> DataFrame:
     """`load_period` from the files under a folder; those of cached days are not even opened."""
-    days = ",".join(f"{day:%Y%m%d}" for day in missing_days(store, first_day, last_day))
-    if days:
-        lines = read_lines(store.spark, folder, names=f"readings_{{{days}}}*.csv")
-    else:
-        lines = CSV_LINES.empty(store.spark)
-    return load_period(store, lines, first_day, last_day)
+    days = missing_days(store, first_day, last_day)
+    # Taken before the files are read, so that lines appended meanwhile count as a change.
+    fingerprints = _fingerprints(store, folder) if days else None
+    lines = _lines_of_days(store, folder, days)
+    return load_period(store, lines, first_day, last_day, fingerprints)
+
+
+def refresh(
+    store: Store, folder: str, first_day: date = date.min, last_day: date = date.max
+) -> DataFrame:
+    """Make the cache agree with a folder, for a period or for all days, and report on each day.
+
+    A day is 'loaded' if it was not cached, 'reloaded' if any of its files changed, and else
+    'cached' and not opened. A day whose files are all gone stays as it was.
+    """
+    in_folder = _fingerprints(store, folder)
+    present = sorted(day for day in in_folder if first_day <= day <= last_day)
+    known = dict(store.read(CACHED_DAYS).select("file_day", "fingerprint").collect())
+    if stale := [day for day in present if known.get(day) != in_folder[day]]:
+        _fetch(store, _lines_of_days(store, folder, stale), stale, in_folder)
+
+    day = F.col("file_day")
+    outcome = F.when(~day.isin(stale), "cached").when(day.isin(list(known)), "reloaded")
+    figures = F.count("*").alias("rows_in_cache"), F.sum("kwh_import").alias("counter_sum")
+    return (
+        store.read(CACHED_DAYS)
+        .where(day.isin(present))
+        .select(day, outcome.otherwise("loaded").alias("outcome"))
+        .join(store.read(CACHED_ROWS, present).groupBy(day).agg(*figures), "file_day", "left")
+        .fillna({"rows_in_cache": 0})
+    )
+
+
+def clear(store: Store) -> None:
+    """Forget all cached rows and days. No day file is touched."""
+    with store.transaction():
+        for table in (CACHED_ROWS, CACHED_DAYS):
+            store.replace(table, table.empty(store.spark))

@@ -71,3 +71,10 @@ def tails(log_lines: DataFrame, exec_logs: DataFrame, lines: int = 400) -> DataF
         .select(*_LOG, F.col("pos") + 1, F.lit("db"), "col")
     )
     return from_files.union(from_runs)
+
+
+def tail_of(log_lines: DataFrame, exec_logs: DataFrame, name: str, lines: int = 400) -> DataFrame:
+    """The `tails` of the logs with one file name. The name reaches both scans."""
+    name = name.rpartition("/")[2]
+    runs = exec_logs.where(F.col("log_file").endswith(name) & (base_name("log_file") == name))
+    return tails(log_lines.where(F.col("file_name") == name), runs, lines)

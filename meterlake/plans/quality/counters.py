@@ -1,24 +1,32 @@
 """Counters that fall, and the months whose energy they make doubtful."""
 
 from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
 from meterlake.operators.counters import step_totals
 from meterlake.operators.series import with_previous
 from meterlake.plans.dimensions import good_counters
+from meterlake.session import checkpointed
 from meterlake.tables import ADDRESS, READING_ORDER
 
 TOLERANCE_KWH = Decimal("0.01")
 
 
-def resets(readings: DataFrame) -> DataFrame:
-    """Every good reading whose counter is below the one before it at the same address."""
+def _step() -> Column:
+    return F.col("kwh_import") - F.col("previous.kwh_import")
+
+
+def _paired(readings: DataFrame, where: Column | None = None) -> DataFrame:
     counters = good_counters(readings).select(*ADDRESS, *READING_ORDER, "meter_id", "kwh_import")
-    drop = F.col("previous.kwh_import") - F.col("kwh_import")
-    return with_previous(counters, ADDRESS, ["kwh_import"], where=drop > 0).select(
+    return with_previous(counters, ADDRESS, ["kwh_import"], where=where)
+
+
+def _as_resets(falls: DataFrame) -> DataFrame:
+    return falls.select(
         "reading_id",
         *ADDRESS,
         "meter_id",
@@ -26,10 +34,28 @@ def resets(readings: DataFrame) -> DataFrame:
         "ts_utc",
         F.col("previous.kwh_import").alias("before_kwh"),
         F.col("kwh_import").alias("after_kwh"),
-        drop.alias("drop_kwh"),
+        (-_step()).alias("drop_kwh"),
     )
 
 
+def _inconsistent(months: DataFrame, tolerance: Decimal) -> DataFrame:
+    span = F.col("last.kwh_import") - F.col("first.kwh_import")
+    return months.select(
+        *ADDRESS,
+        *clock.year_and_month(),
+        F.col("first.kwh_import").alias("first_kwh"),
+        F.col("last.kwh_import").alias("last_kwh"),
+        span.alias("span_kwh"),
+        F.col("rise").alias("steps_kwh"),
+        (F.col("rise") - span).alias("difference_kwh"),
+    ).where(F.col("difference_kwh") > tolerance)
+
+
+def resets(readings: DataFrame) -> DataFrame:
+    """Every good reading whose counter is below the one before it at the same address."""
+    return _as_resets(_paired(readings, where=_step() < 0))
+
+
 def inconsistent_months(readings: DataFrame, tolerance: Decimal = TOLERANCE_KWH) -> DataFrame:
     """The address-months whose steps add up to more than last minus first counter."""
     counters = (
@@ -37,17 +63,43 @@ def inconsistent_months(readings: DataFrame, tolerance: Decimal = TOLERANCE_KWH)
         .withColumn("local_date", clock.local_date("ts_utc"))
         .withColumn("billing_month", F.trunc("local_date", "month"))
     )
-    span = F.col("last.kwh_import") - F.col("first.kwh_import")
-    return (
-        step_totals(counters, [*ADDRESS, "billing_month"], day="local_date")
-        .select(
-            *ADDRESS,
-            *clock.year_and_month(),
-            F.col("first.kwh_import").alias("first_kwh"),
-            F.col("last.kwh_import").alias("last_kwh"),
-            span.alias("span_kwh"),
-            F.col("rise").alias("steps_kwh"),
-            (F.col("rise") - span).alias("difference_kwh"),
+    months = step_totals(counters, [*ADDRESS, "billing_month"], day="local_date")
+    return _inconsistent(months, tolerance)
+
+
+class CounterChecks(NamedTuple):
+    """`resets`, `inconsistent_months`, and the step totals of each address."""
+
+    resets: DataFrame
+    inconsistent_months: DataFrame
+    address_totals: DataFrame
+
+
+def counter_checks(readings: DataFrame) -> CounterChecks:
+    """All checks of the counters from one pass, which keeps a row per month and one per fall."""
+    month, rise = clock.local_month("ts_utc"), F.greatest(_step(), F.lit(0))
+    point = F.struct(*READING_ORDER, "kwh_import")
+    fall = F.when(_step() < 0, F.struct(*READING_ORDER, "meter_id", "kwh_import", "previous"))
+    within_month = F.when(clock.local_month("previous.ts_utc") == month, rise).otherwise(0)
+    brief = checkpointed(
+        _paired(readings)
+        .groupBy(*ADDRESS, month.alias("billing_month"), fall.alias("fall"))
+        .agg(
+            F.count("*").alias("counters"),
+            F.sum(rise).alias("any_rise"),
+            F.sum(within_month).alias("rise_within_month"),
+            F.min(point).alias("first"),
+            F.max(point).alias("last"),
         )
-        .where(F.col("difference_kwh") > tolerance)
+    )
+
+    def totals(rises: str, *keys: str) -> DataFrame:
+        sums = F.sum("counters").alias("counters"), F.sum(rises).alias("rise")
+        ends = F.min("first").alias("first"), F.max("last").alias("last")
+        return brief.groupBy(*ADDRESS, *keys).agg(*sums, *ends)
+
+    return CounterChecks(
+        _as_resets(brief.where(F.col("fall").isNotNull()).select(*ADDRESS, "fall.*")),
+        _inconsistent(totals("rise_within_month", "billing_month"), TOLERANCE_KWH),
+        totals("any_rise"),
     )

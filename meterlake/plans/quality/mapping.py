@@ -21,20 +21,21 @@ def unmapped_readings(readings: DataFrame, meters: DataFrame) -> DataFrame:
     return lookup(addressed, dimensions.mapped_addresses(meters), ADDRESS, "left_anti")
 
 
+def consumers(address_totals: DataFrame) -> DataFrame:
+    """Of addresses with their step totals, those whose counter really moves."""
+    return address_totals.where(F.col("rise") >= dimensions.MIN_CONSUMPTION_KWH).select(
+        *ADDRESS,
+        F.col("rise").alias("consumed_kwh"),
+        F.col("counters").alias("readings"),
+        F.col("first.ts_utc").alias("first_seen"),
+        F.col("last.ts_utc").alias("last_seen"),
+    )
+
+
 def unmapped_consumers(readings: DataFrame, meters: DataFrame) -> DataFrame:
-    """The addresses without a meter whose counter really moves."""
+    """The `consumers` without a meter."""
     counters = unmapped_readings(dimensions.good_counters(readings), meters)
-    return (
-        step_totals(counters, ADDRESS)
-        .where(F.col("rise") >= dimensions.MIN_CONSUMPTION_KWH)
-        .select(
-            *ADDRESS,
-            F.col("rise").alias("consumed_kwh"),
-            F.col("counters").alias("readings"),
-            F.col("first.ts_utc").alias("first_seen"),
-            F.col("last.ts_utc").alias("last_seen"),
-        )
-    )
+    return consumers(step_totals(counters, ADDRESS))
 
 
 def unmapped_reporters(readings: DataFrame, meters: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.amounts import or_zero
 from meterlake.plans.dimensions import is_good, row_count, with_gateway_name
-from meterlake.plans.quality.counters import inconsistent_months, resets
+from meterlake.plans.quality.counters import counter_checks
 from meterlake.plans.quality.gaps import polling_gaps
-from meterlake.plans.quality.mapping import unmapped_consumers
+from meterlake.plans.quality.mapping import consumers
 from meterlake.session import side_by_side
 from meterlake.sources.store import Store
 from meterlake.tables import ADDRESS, GATEWAYS, METERS, READINGS, Table
@@ -46,11 +46,13 @@ def validate(store: Store, start: datetime, end: datetime) -> DataFrame:
     """
     readings, meters, gateways = store.read_all(READINGS, METERS, GATEWAYS)
     in_period = store.read_between(READINGS, start, end)
+    found = counter_checks(readings)
+    unmapped = found.address_totals.join(meters, ADDRESS, "left_anti")
     checks = {
-        "unmapped": (UNMAPPED_FINDINGS, unmapped_consumers(readings, meters)),
+        "unmapped": (UNMAPPED_FINDINGS, consumers(unmapped)),
         "gaps": (GAP_FINDINGS, polling_gaps(in_period, meters, start, end)),
-        "inconsistent_months": (INCONSISTENT_FINDINGS, inconsistent_months(readings)),
-        "resets": (RESET_FINDINGS, resets(readings)),
+        "inconsistent_months": (INCONSISTENT_FINDINGS, found.inconsistent_months),
+        "resets": (RESET_FINDINGS, found.resets),
     }
     with store.transaction():
         side_by_side(store.spark, *(partial(store.replace, *check) for check in checks.values()))

@@ -1,12 +1,14 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Folders:
-    """Lists folders and handles small text files. Nothing here removes anything."""
+    """Lists folders and handles small text files. It removes only its own `staging` folders."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -54,6 +56,17 @@ class Folders:
             stream.close()
         self.move(draft, path)
 
+    @contextmanager
+    def staging(self, parent: str) -> Iterator[str]:
+        """A new folder that readers of ``parent`` overlook, and that goes when the block ends."""
+        folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+        system, located = self._locate(folder)
+        system.mkdirs(located)
+        try:
+            yield folder
+        finally:
+            system.delete(located, True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that must not be taken."""
         system, located = self._locate(target)

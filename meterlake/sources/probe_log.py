@@ -63,19 +63,19 @@ def _event(kind: Column) -> dict[str, Column]:
     }
 
 
-def log_events(lines: DataFrame) -> DataFrame:
-    """One event per non-blank line. A line of no known shape is 'other', with itself as message."""
+def with_events(lines: DataFrame) -> DataFrame:
+    """Add each line's ``kind`` and parts. One of no known shape is 'other', and its own message."""
     kinds = (F.when(_has_shape(kind), kind) for kind in LINE_SHAPES)
     return (
-        spread_for_parsing(lines.where(text.has_content("line_text")))
-        .select("line_id", "collector", "file_name", text.trimmed("line_text").alias("line"))
+        spread_for_parsing(lines)
+        .withColumn("line", text.trimmed("line_text"))
         .transform(with_parsed, F.coalesce(*kinds, F.lit("other")), _event)
         .drop("line")
     )
 
 
-def run_markers(lines: DataFrame) -> DataFrame:
-    """One row per run that a collector began: ``collector`` and ``run_start_utc``."""
-    events = log_events(lines.where(F.col("line_text").contains("=== RUN ")))
-    runs = events.where(F.col("kind") == "run")
-    return runs.select("collector", F.col("event_ts").alias("run_start_utc")).distinct()
+def log_events(lines: DataFrame) -> DataFrame:
+    """One event per non-blank line."""
+    filled = lines.where(text.has_content("line_text"))
+    located = filled.select("line_id", "collector", "file_name", "line_text")
+    return with_events(located).drop("line_text")

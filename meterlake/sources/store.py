@@ -5,10 +5,11 @@ that make up each table. A job that stops early therefore leaves no trace in any
 simply run again, and nothing is ever overwritten or deleted.
 """
 
+import hashlib
 import json
 import logging
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -158,15 +159,23 @@ class Store:
         """The days or months of a table to which jobs have written."""
         return sorted(set(map(_partition_of_folder, self.live_folders(table))))
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the table, or those of its partitions, that appends left in several folders."""
+    def month_versions(self, table: Table) -> dict[str, str]:
+        """Per month that jobs wrote to, and for the ``seed``, a text that every write changes."""
+        entry, parts = self._entry(table), defaultdict(list)
+        for part in entry["hidden"] + entry["folders"]:
+            parts[str(_partition_of_folder(part).replace(day=1))].append(part)
+        parts["seed"].append(entry["seed"])
+        return {key: hashlib.sha256(repr(one).encode()).hexdigest() for key, one in parts.items()}
+
+    def compact(self, table: Table, most_folders: int = 1) -> None:
+        """Rewrite the table, or those of its partitions, that appends left in too many folders."""
         folders = self.live_folders(table)
         if table.time_column is None:
-            if len(folders) > 1:
+            if len(folders) > most_folders:
                 self.replace(table, self.read(table))
             return
         pieces = Counter(map(_partition_of_folder, folders))
-        if scattered := [partition for partition, count in pieces.items() if count > 1]:
+        if scattered := [partition for partition, n in pieces.items() if n > most_folders]:
             self.replace(table, self.read(table, scattered), scattered)
 
     def unused_folders(self) -> list[str]:

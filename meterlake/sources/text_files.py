@@ -1,6 +1,12 @@
-"""Folders of text files as tables of numbered lines, and tables as CSV files."""
+"""Folders of text files as tables of numbered lines, and tables as CSV files.
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+A file's *collector* is the path of its folder below the folder that is read, or the name of its
+own folder if it lies at the top. A folder ``collector=name``, as Spark writes them, means ``name``.
+"""
+
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import FractionalType
@@ -20,48 +26,104 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+CSV_NAMES = "*.[cC][sS][vV]"
 
 _SPLIT = ["file_path", "file_block_start"]
+_UP_TO_PATH = r"^[^/]*(?://[^/]*)?/"
+_NAMED_COLLECTOR = "collector="
+_BYTE_ORDER_MARK_BYTES = 3
+
+
+def _percent_decoded(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _file_identity(spark: SparkSession, root: str) -> dict[str, Column]:
+    """``collector`` and ``file_name``, from the URI ``file_path`` of a file under ``root``."""
+    depth = len(re.sub(_UP_TO_PATH, "", Folders(spark).absolute(root)).split("/"))
+    parts = F.split(_percent_decoded(F.regexp_replace("file_path", _UP_TO_PATH, "")), "/")
+    parent = F.size(parts) - 2
+    folders = F.filter(parts, lambda _, index: index.between(F.least(F.lit(depth), parent), parent))
+
+    def name(folder: Column) -> Column:
+        value = _percent_decoded(F.substr(folder, F.lit(len(_NAMED_COLLECTOR) + 1)))
+        return F.when(folder.startswith(_NAMED_COLLECTOR), value).otherwise(folder)
+
+    return {
+        "collector": F.array_join(F.transform(folders, name), "/"),
+        "file_name": F.element_at(parts, -1),
+    }
+
+
+def _matching(spark: SparkSession, path: str, names: str) -> DataFrameReader:
+    if not Folders(spark).exists(path):
+        raise FileNotFoundError(f"no files at {path}")
+    return spark.read.option("pathGlobFilter", names)
+
+
+def list_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """The non-empty files under ``path`` with their ``size`` and ``modified``; none is opened."""
+    files = _matching(spark, path, names).load(str(path), "binaryFile", recursiveFileLookup=True)
+    return (
+        files.selectExpr("_metadata.file_path", "length AS size", "modificationTime AS modified")
+        .withColumns(_file_identity(spark, path))
+        .drop("file_path")
+    )
 
 
 def lines_with_origin(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of the text files under ``path``, each with the file split that it came from."""
     lines = reader.text(str(path), lineSep="\n", recursiveFileLookup=True)
-    return lines.select(*(f"_metadata.{name}" for name in _SPLIT), "value")
+    origin = [*_SPLIT, "file_size", "file_modification_time"]
+    return lines.select(*(f"_metadata.{name}" for name in origin), "value")
 
 
-def numbered_lines(raw_lines: DataFrame, folder: str = "daily") -> DataFrame:
-    """Shape `lines_with_origin` as ``csv_lines``. A file's parent folder names its collector.
+def lines_and_files(raw_lines: DataFrame, root: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Shape `lines_with_origin` as ``csv_lines``, and describe the files as they were read.
 
-    ``line_id`` rises by file path, then line. Long files are read in parallel splits, and
-    numbered from the splits' line counts.
+    ``line_id`` rises by collector, file name and line. Long files are read in parallel splits, and
+    numbered from the splits' line counts. A file has its ``size``, its ``ended_lines``, and is
+    ``waiting`` if a last line lacks its line feed.
     """
     lines = checkpointed(
         raw_lines.select(
             *_SPLIT,
+            "file_size",
             F.monotonically_increasing_id().alias("position"),
+            (F.octet_length("value") + 1).alias("bytes"),
             F.make_valid_utf8("value").alias("line_text"),
         )
     )
+    identity = _file_identity(raw_lines.sparkSession, root)
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
     splits = (
         lines.groupBy(*_SPLIT)
-        .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
-        .withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
+        .agg(
+            F.min("position").alias("first_position"),
+            F.count("*").alias("lines"),
+            F.sum("bytes").alias("line_bytes"),
+            F.max("file_size").alias("size"),
+        )
+        .withColumns({"lines_before": F.sum("lines").over(in_file) - F.col("lines"), **identity})
     )
-    splits = numbered(splits, _SPLIT, "split_no", start=0)
+    splits = numbered(splits, [*identity, *_SPLIT], "split_no", start=0)
     longest_split = splits.agg(F.max("lines")).first()[0] or 0
     in_split = F.col("position") - F.col("first_position") + 1
-    # The path is a URI, in which a plus sign is no space.
-    path_parts = F.split(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "/")
-    return lookup(lines, splits, _SPLIT, "inner", spread_by=["position"]).select(
+    shaped = lookup(lines, splits, _SPLIT, "inner", spread_by=["position"]).select(
         (F.col("split_no") * longest_split + in_split).alias("line_id"),
-        F.element_at(path_parts, -2).alias("collector"),
+        "collector",
         F.lit(folder).alias("folder"),
-        F.element_at(path_parts, -1).alias("file_name"),
+        "file_name",
         (F.col("lines_before") + in_split).cast("int").alias("line_no"),
         "line_text",
     )
+    waiting = ~(F.max("size") - F.sum("line_bytes")).isin(0, _BYTE_ORDER_MARK_BYTES)
+    files = splits.groupBy(*identity).agg(
+        F.max("size").alias("size"),
+        (F.sum("lines") - waiting.cast("int")).alias("ended_lines"),
+        waiting.alias("waiting"),
+    )
+    return shaped, files
 
 
 def read_lines(
@@ -71,17 +133,20 @@ def read_lines(
     names: str = "*",
     missing_ok: bool = False,
 ) -> DataFrame:
-    """The `numbered_lines` of the UTF-8 files under ``path`` whose names match a glob."""
-    if not Folders(spark).exists(path):
-        if missing_ok:
-            return CSV_LINES.empty(spark)
-        raise FileNotFoundError(f"no files at {path}")
-    reader = spark.read.option("pathGlobFilter", names)
-    return numbered_lines(lines_with_origin(reader, path), folder)
+    """The numbered lines of the UTF-8 files under ``path`` whose names match a glob."""
+    if missing_ok and not Folders(spark).exists(path):
+        return CSV_LINES.empty(spark)
+    return lines_and_files(lines_with_origin(_matching(spark, path, names), path), path, folder)[0]
+
+
+def read_day_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the CSV files under ``path``, without the logs that collectors keep there."""
+    return read_lines(spark, path, "daily", CSV_NAMES)
 
 
-def export_csv(rows: DataFrame, folder: str, decimals: int = 2) -> None:
+def export_csv(rows: DataFrame, folder: str, decimals: int = 2, by_collector: bool = False) -> None:
     """Write CSV files with a header and fixed decimals into a folder that must be new."""
     amounts = [f.name for f in rows.schema if isinstance(f.dataType, FractionalType)]
     formatted = rows.withColumns({name: fixed_point(name, decimals) for name in amounts})
-    formatted.write.options(**CSV_OPTIONS).csv(str(folder))
+    subfolders = ["collector"] if by_collector else []
+    formatted.write.options(**CSV_OPTIONS).partitionBy(subfolders).csv(str(folder))

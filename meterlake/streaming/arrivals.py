@@ -16,6 +16,7 @@ from meterlake.operators.slices import sliced_by_arrival
 from meterlake.plans.dimensions import has_address
 from meterlake.session import checkpointed, side_by_side
 from meterlake.sources.store import Store, partitions_of
+from meterlake.streaming.day_tables import keep_by_day
 from meterlake.streaming.runner import StreamJob
 from meterlake.tables import ADDRESS, READING_ORDER, READINGS, Table
 
@@ -29,7 +30,6 @@ DAILY_ENERGY = Table(
     """gateway_id bigint, unit_id int, utc_day date, kwh decimal(26,2), steps bigint, falls bigint,
     late_rows bigint""",
     time_column="utc_day",
-    grain="month",
 )
 GATEWAY_CLOCKS = Table("live_gateway_clocks", "gateway_id bigint, newest timestamp_ntz")
 LATE_READINGS = Table(
@@ -72,16 +72,17 @@ def _add_counter_steps(store: Store, readings: DataFrame) -> None:
         .groupBy(*ADDRESS, clock.utc_day("newest.ts_utc").alias("utc_day"))
         .agg(F.max("newest").alias("newest"), *(value.alias(n) for n, value in figures.items()))
     )
-    months = partitions_of(DAILY_ENERGY, additions)
-    days = (
-        store.read(DAILY_ENERGY, months)
+    keep_by_day(store, DAILY_ENERGY)
+    days = partitions_of(DAILY_ENERGY, additions)
+    totals = (
+        store.read(DAILY_ENERGY, days)
         .unionByName(additions.drop("newest"))
         .groupBy(*ADDRESS, "utc_day")
         .agg(*(F.sum(name).alias(name) for name in figures))
     )
     side_by_side(
         store.spark,
-        lambda: store.replace(DAILY_ENERGY, days, months),
+        lambda: store.replace(DAILY_ENERGY, totals, days),
         lambda: _carry_on(store, LAST_COUNTERS, additions, ADDRESS),
     )
 

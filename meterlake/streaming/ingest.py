@@ -11,8 +11,9 @@ from meterlake.plans.ingest.files import import_day_files
 from meterlake.plans.ingest.posted import ingest_posts
 from meterlake.sources.posts import posts_from_lines
 from meterlake.sources.store import Store
+from meterlake.streaming.day_tables import MOST_FOLDERS_PER_DAY
 from meterlake.streaming.runner import StreamJob
-from meterlake.tables import CSV_LINES, INGEST_POSTS, Table
+from meterlake.tables import CSV_LINES, INGEST_POSTS, READINGS, Table
 
 INSERTED_LINES = Table(
     "inserted_lines",
@@ -27,12 +28,16 @@ _LAST_TEXT_POST = "last_text_post_id"
 
 def _import_lines(store: Store, lines: DataFrame) -> DataFrame:
     inserted = import_day_files(store, lines).inserted
-    store.append(INSERTED_LINES, inserted)
+    if not inserted.isEmpty():
+        store.append(INSERTED_LINES, inserted)
+    store.compact(READINGS, MOST_FOLDERS_PER_DAY)
     return inserted
 
 
 def _import_posts(store: Store, posts: DataFrame) -> DataFrame:
-    return ingest_posts(store, posts).readings.inserted
+    inserted = ingest_posts(store, posts).readings.inserted
+    store.compact(READINGS, MOST_FOLDERS_PER_DAY)
+    return inserted
 
 
 def _next_posts(store: Store, lines: DataFrame) -> DataFrame:
@@ -43,7 +48,12 @@ def _next_posts(store: Store, lines: DataFrame) -> DataFrame:
 
 
 DAY_FILE_INGEST = StreamJob(
-    "day_file_ingest", CSV_LINES, _import_lines, from_lines=lambda _, lines: lines, ingests=True
+    "day_file_ingest",
+    CSV_LINES,
+    _import_lines,
+    from_lines=lambda _, lines: lines,
+    files_grow=True,
+    ingests=True,
 )
 POST_INGEST = StreamJob(
     "post_ingest", INGEST_POSTS, _import_posts, from_lines=_next_posts, ingests=True

@@ -2,7 +2,7 @@
 
 A reading counts however late it comes, so no bucket is ever closed. Rather than in a state
 store that could never shrink, the buckets live in tables, of which a batch reads and rewrites
-only the months that it touches.
+only the days that it touches.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from meterlake.functions import clock
 from meterlake.plans.dashboards.power import power_by_charger
 from meterlake.session import checkpointed, side_by_side
 from meterlake.sources.store import Store
+from meterlake.streaming.day_tables import append_compactly, keep_by_day
 from meterlake.streaming.runner import StreamJob
 from meterlake.tables import ADDRESS, METERS, READINGS, Table
 
@@ -19,13 +20,11 @@ POWER_BUCKETS = Table(
     "live_fleet_power",
     "bucket timestamp_ntz, power_kw decimal(28,3), readings bigint, active_meters bigint",
     time_column="bucket",
-    grain="month",
 )
 COUNTED_CHARGERS = Table(
     "live_counted_chargers",
     "bucket timestamp_ntz, gateway_id bigint, unit_id int",
     time_column="bucket",
-    grain="month",
 )
 
 _CHARGER = ["bucket", *ADDRESS]
@@ -37,23 +36,23 @@ def _add_readings(store: Store, readings: DataFrame) -> None:
     days = arrived.agg(F.collect_set(clock.utc_day("bucket"))).first()[0]
     if not days:
         return
-    months = {day.replace(day=1) for day in days}
-    counted = store.read(COUNTED_CHARGERS, months).where(clock.on_days("bucket", days))
+    keep_by_day(store, POWER_BUCKETS, COUNTED_CHARGERS)
+    counted = store.read(COUNTED_CHARGERS, days)
     charging = arrived.dropna(subset=ADDRESS).select(*_CHARGER)
     uncounted = charging.join(counted, _CHARGER, "left_anti")
     additions = arrived.withColumn("active_meters", F.lit(0)).unionByName(
         uncounted.withColumn("active_meters", F.lit(1)), allowMissingColumns=True
     )
     buckets = (
-        store.read(POWER_BUCKETS, months)
+        store.read(POWER_BUCKETS, days)
         .unionByName(additions.drop(*ADDRESS))
         .groupBy("bucket")
         .agg(*(F.sum(name).alias(name) for name in _FIGURES))
     )
     side_by_side(
         store.spark,
-        lambda: store.replace(POWER_BUCKETS, buckets, months),
-        lambda: store.append(COUNTED_CHARGERS, uncounted),
+        lambda: store.replace(POWER_BUCKETS, buckets, days),
+        lambda: append_compactly(store, COUNTED_CHARGERS, uncounted),
     )
 
 

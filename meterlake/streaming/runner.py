@@ -11,13 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.session import scratch_folder
 from meterlake.sources.folders import Folders
-from meterlake.sources.store import Store
-from meterlake.sources.text_files import lines_with_origin, numbered_lines
+from meterlake.sources.growing_files import take_new_lines
+from meterlake.sources.store import Store, WriteConflict
+from meterlake.sources.text_files import lines_and_files, lines_with_origin
 from meterlake.tables import READINGS, Table
 
 logger = logging.getLogger(__name__)
 
 CYCLE = "15 minutes"
+# How often a batch is tried while other jobs keep committing to its tables first.
+ATTEMPTS = 10
 
 
 @dataclass(frozen=True)
@@ -26,8 +29,8 @@ class StreamJob:
 
     ``aggregate`` is an optional stateful step on the stream itself; ``apply`` then receives only
     the rows that it updated. A job with ``from_lines`` can also follow plain text files, whose
-    numbered lines that function turns into source rows. If the job ``ingests``, its ``apply``
-    returns the readings that it inserted.
+    numbered lines that function turns into source rows; if these ``files_grow``, appended lines
+    are followed too. If the job ``ingests``, its ``apply`` returns the readings that it inserted.
     """
 
     name: str
@@ -35,6 +38,7 @@ class StreamJob:
     apply: Callable[[Store, DataFrame], DataFrame | None]
     aggregate: Callable[[DataFrame], DataFrame] | None = None
     from_lines: Callable[[Store, DataFrame], DataFrame] | None = None
+    files_grow: bool = False
     ingests: bool = False
 
     def feeding(self, *followers: Self) -> Self:
@@ -51,6 +55,20 @@ class StreamJob:
         return replace(self, apply=apply_all)
 
 
+def _committed(store: Store, work: Callable[[], object]) -> None:
+    """Do the work in a transaction, and again on the new state if another job commits first."""
+    for attempts_left in reversed(range(ATTEMPTS)):
+        store.refresh()
+        try:
+            with store.transaction():
+                work()
+            return
+        except WriteConflict as conflict:
+            if not attempts_left:
+                raise
+            logger.info("%s; applying the batch again", conflict)
+
+
 def start(
     job: StreamJob, store: Store, landing: str, drain: bool = False, text: bool = False
 ) -> StreamingQuery:
@@ -63,31 +81,39 @@ def start(
     if text and not job.from_lines:
         raise ValueError(f"the job {job.name} reads only Parquet files")
     last_batch = f"last_batch_of_{job.name}"
+    trigger = {"availableNow": True} if drain else {"processingTime": CYCLE}
+    reader = store.spark.readStream
+
+    def apply_growth() -> None:
+        job.apply(store, job.from_lines(store, take_new_lines(store, landing).lines))
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        store.refresh()
         if batch_id <= store.mark(last_batch, -1):
             logger.info("batch %d of %s was applied before", batch_id, job.name)
             # A stateful step saves its state only while its output is being read.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction():
-            job.apply(store, job.from_lines(store, numbered_lines(batch)) if text else batch)
-            store.set_mark(last_batch, batch_id)
-
-    reader = store.spark.readStream
-    if text:
-        rows = lines_with_origin(reader, landing)
+        if text:
+            batch = job.from_lines(store, lines_and_files(batch, landing, "daily")[0])
+        job.apply(store, batch)
+        store.set_mark(last_batch, batch_id)
+
+    if text and job.files_grow:
+        # Spark's file source reads a file once. Here the stream is only a clock, and the store
+        # knows how far each file was read.
+        ticks = reader.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = ticks.writeStream.foreachBatch(lambda *_: _committed(store, apply_growth))
+        checkpoint = scratch_folder(store.spark, "clock")
     else:
-        rows = reader.schema(job.source.schema).parquet(str(landing), recursiveFileLookup=True)
-    return (
-        (job.aggregate(rows) if job.aggregate else rows)
-        .writeStream.foreachBatch(apply_once)
-        .outputMode("update")
-        .option("checkpointLocation", f"{store.root}/_streams/{job.name}")
-        .trigger(**({"availableNow": True} if drain else {"processingTime": CYCLE}))
-        .start()
-    )
+        if text:
+            rows = lines_with_origin(reader, landing)
+        else:
+            rows = reader.schema(job.source.schema).parquet(str(landing), recursiveFileLookup=True)
+        writer = (job.aggregate(rows) if job.aggregate else rows).writeStream.foreachBatch(
+            lambda *batch: _committed(store, lambda: apply_once(*batch))
+        )
+        checkpoint = f"{store.root}/_streams/{job.name}"
+    return writer.outputMode("update").trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def replay(job: StreamJob, store: Store, rows: DataFrame, deliveries: int = 3) -> None:

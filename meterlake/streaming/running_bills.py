@@ -20,6 +20,7 @@ from meterlake.plans.billing.deltas import KWH, METER, METER_MONTH
 from meterlake.plans.billing.invoices import energy_cost, with_prices
 from meterlake.session import checkpointed, side_by_side
 from meterlake.sources.store import Store
+from meterlake.streaming.day_tables import append_compactly, keep_by_day
 from meterlake.streaming.runner import StreamJob
 from meterlake.tables import INVOICE_PRICING, METERS, READINGS, Table
 
@@ -28,13 +29,11 @@ ARRIVED_COUNTERS = Table(
     """meter_id bigint, local_date date, ts_utc timestamp_ntz, reading_id bigint,
     kwh_import decimal(14,2)""",
     time_column="local_date",
-    grain="month",
 )
 DAY_SUMMARIES = Table(
     "live_day_summaries",
     f"meter_id bigint, local_date date, tariff_period string, {SUMMARY_SCHEMA}",
     time_column="local_date",
-    grain="month",
 )
 RUNNING_BILLS = Table(
     "running_bills",
@@ -57,30 +56,47 @@ def _summarize_days(
     store: Store, counters: DataFrame, touched: DataFrame, days: Collection[date]
 ) -> None:
     """Store a batch's counters, and summarize the ``touched`` meter-days anew."""
-    months = {day.replace(day=1) for day in days}
-    earlier = store.read(ARRIVED_COUNTERS, months).where(F.col("local_date").isin(days))
+    keep_by_day(store, ARRIVED_COUNTERS, DAY_SUMMARIES)
+    earlier = store.read(ARRIVED_COUNTERS, days)
     whole_days = counters.unionByName(lookup(earlier, touched, _METER_DAY, "left_semi"))
-    kept = store.read(DAY_SUMMARIES, months).join(touched, _METER_DAY, "left_anti")
+    kept = store.read(DAY_SUMMARIES, days).join(touched, _METER_DAY, "left_anti")
     summaries = kept.unionByName(deltas.day_summaries(whole_days))
     side_by_side(
         store.spark,
-        lambda: store.append(ARRIVED_COUNTERS, counters),
-        lambda: store.replace(DAY_SUMMARIES, summaries, months),
+        lambda: append_compactly(store, ARRIVED_COUNTERS, counters),
+        lambda: store.replace(DAY_SUMMARIES, summaries, days),
     )
 
 
+def _history(store: Store, since: DataFrame, first_month: date) -> DataFrame:
+    """The first and last counters from before each meter's month ``since``.
+
+    The month before is enough for nearly all. Older bills are read only for a meter that has no
+    counter there, or several at one instant, which might be its very first.
+    """
+
+    def edges(months: Collection[date], meters: DataFrame) -> DataFrame:
+        bills = store.read(RUNNING_BILLS, months).join(meters, METER).where("billing_month < since")
+        return bills.select(*METER, "first", "last")
+
+    billed = store.written_partitions(RUNNING_BILLS)
+    older = [month for month in billed if month < first_month][:-1]
+    found = edges(billed[len(older) :], since)
+    if older:
+        settled = found.where("first.ts_utc < last.ts_utc OR first = last")
+        unsettled = checkpointed(since.join(settled, METER, "left_anti"))
+        if not unsettled.isEmpty():
+            found = found.union(edges(older, unsettled))
+    return found.select(*METER, F.explode(F.array_distinct(F.array("first", "last"))).alias("edge"))
+
+
 def _bill_again(store: Store, touched: DataFrame, first_month: date) -> None:
     """Upsert each touched meter's bills from its earliest touched month on."""
-    months = [month for month in store.written_partitions(DAY_SUMMARIES) if month >= first_month]
+    days = [day for day in store.written_partitions(DAY_SUMMARIES) if day >= first_month]
+    months = {day.replace(day=1) for day in days}
     since = touched.groupBy(*METER).agg(F.trunc(F.min("local_date"), "month").alias("since"))
-    recent = store.read(DAY_SUMMARIES, months).join(since, METER).where("local_date >= since")
-    ends = F.explode(F.array_distinct(F.array("first", "last"))).alias("edge")
-    history = (
-        store.read(RUNNING_BILLS)
-        .join(since, METER)
-        .where("billing_month < since")
-        .select(*METER, ends)
-    )
+    recent = store.read(DAY_SUMMARIES, days).join(since, METER).where("local_date >= since")
+    history = _history(store, since, first_month)
     # The history has no dates, so it gives the first new step its base but gets no bill.
     bills = (
         deltas.usage(recent.unionByName(history, allowMissingColumns=True))

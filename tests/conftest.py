@@ -44,14 +44,20 @@ def any_spark(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def fleet_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _tables("sf0.01")
 
 
 @pytest.fixture

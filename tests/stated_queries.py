@@ -41,12 +41,14 @@ STATED_QUERIES = {
     ingest.ingest_all_sources: ingest_sql.READINGS_BY_ORIGIN_SQL,
     ingest.discover_gateways: ingest_sql.DISCOVERED_GATEWAYS_SQL,
     ingest.collector_cycle: ingest_sql.RUN_CONTENTS_SQL,
+    ingest.collector_run_logs: ingest_sql.RUN_LOGS_SQL,
     ingest.probe_csv_export: ingest_sql.DAY_FILE_LINES_SQL,
     configuration.seed_topology: configuration_sql.METER_GRID_SQL,
     configuration.import_meter_config: configuration_sql.MERGED_METERS_SQL,
     configuration.apply_meter_edits: configuration_sql.EDITED_METERS_SQL,
     configuration.upsert_pricing: configuration_sql.SAVED_PRICES_SQL,
     configuration.config_summary: configuration_sql.METERS_PER_GATEWAY_SQL,
+    configuration.meter_address_history: configuration_sql.STAYS_SQL,
     configuration.meter_list: configuration_sql.METERS_BY_ADDRESS_SQL,
     configuration.export_match_keys: configuration_sql.MATCH_KEYS_SQL,
     maintenance.publish_readings_by_day: maintenance_sql.DAY_MANIFEST_SQL,
@@ -58,11 +60,13 @@ STATED_QUERIES = {
     billing.invoice_span_check: billing_sql.SPAN_CHECK_SQL,
     billing.invoicing_meter_list: billing_sql.PRINT_ORDER_SQL,
     billing.invoice_quotes: billing_sql.QUOTES_SQL,
+    billing.invoice_records: billing_sql.INVOICE_RECORDS_SQL,
     billing.billing_deltas: billing_sql.BILLABLE_STEPS_SQL,
     billing.tariff_calendar: billing_sql.TARIFF_CALENDAR_SQL,
     billing.consumption_summary: billing_sql.CONSUMPTION_SQL,
     billing.slot_invoices: billing_sql.SLOT_INVOICES_SQL,
     billing.month_close_check: billing_sql.MONTH_CLOSE_SQL,
+    billing.month_end_billing_run: billing_sql.REVIEWED_SLOT_INVOICES_SQL,
     billing.rebill_after_backfill: billing_sql.CORRECTIONS_SQL,
     billing.unbilled_energy: billing_sql.UNBILLED_ENERGY_SQL,
     billing.gateway_peak_demand: billing_sql.PEAK_DEMAND_SQL,
@@ -74,6 +78,7 @@ STATED_QUERIES = {
     dashboards.hourly_counter_bounds: dashboards_sql.HOURLY_BOUNDS_SQL,
     dashboards.slot_ranking: dashboards_sql.SLOT_RANKING_SQL,
     dashboards.drill_down: dashboards_sql.READINGS_UNDER_HIGHEST_BARS_SQL,
+    dashboards.browse_chart_bars: dashboards_sql.BAR_PAGES_SQL,
     dashboards.fleet_power_15m: dashboards_sql.FLEET_POWER_SQL,
     dashboards.file_dashboard_stacked_hourly: dashboards_sql.STACKED_HOURS_SQL,
     dashboards.readings_latest: dashboards_sql.LATEST_READINGS_SQL,

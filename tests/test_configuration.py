@@ -3,11 +3,11 @@
 from datetime import date
 
 from meterlake import Store
-from meterlake.plans.configuration import listings, requests, templates, topology
+from meterlake.plans.configuration import listings, requests, stays, templates, topology
 from meterlake.plans.maintenance import day_cache, readings, upgrade
 from meterlake.sources.mappings import latest_by_address
 from meterlake.sources.text_files import read_lines
-from meterlake.tables import ADMIN_REQUESTS, GATEWAYS, INVOICE_PRICING, METERS, READINGS
+from meterlake.tables import ADMIN_REQUESTS, COLLECTORS, GATEWAYS, INVOICE_PRICING, METERS, READINGS
 from tests.rows import (
     day_line,
     frame,
@@ -90,11 +90,31 @@ def test_saved_months_keep_their_id_and_absent_amounts_become_zero(spark, tmp_pa
         assert values(refused, "refusal") == ["bad_month", "bad_p1_price"]
 
 
-def test_an_exported_mapping_reads_back(spark, tmp_path):
-    fleet = meters_of(spark, meter(slot_code="old"), meter(slot_code='A, "é"', description="a\nb"))
-    listings.export_match_keys(frame(spark, GATEWAYS, [gateway()]), fleet, tmp_path / "out")
-    found = latest_by_address(read_lines(spark, tmp_path / "out"), "match_key", "slot_code")
-    assert values(found) == [("gw", 502, 1, 'A, "é"')]
+def test_an_exported_mapping_reads_back_under_each_gateways_collector(spark, tmp_path):
+    own = [meter(slot_code="old"), meter(slot_code='A, "é"', description="a\nb")]
+    fleet = meters_of(spark, *own, meter(gateway_id=2), meter(gateway_id=3))
+    gateways = frame(spark, GATEWAYS, [gateway(), gateway("other"), gateway("spare")])
+    sites = {"north": "gw", "south: 50% a+b/c": "other"}
+    plan = frame(spark, COLLECTORS, [{"collector": c, "gateway_spec": g} for c, g in sites.items()])
+    listings.export_match_keys(gateways, fleet, plan, tmp_path / "out")
+    lines = read_lines(spark, tmp_path / "out")
+    assert values(latest_by_address(lines, "match_key", "collector", "slot_code")) == [
+        ("gw", 502, 1, "north", 'A, "é"'),
+        ("other", 502, 1, "south: 50% a+b/c", None),
+        ("spare", 502, 1, "unassigned", None),
+    ]
+
+
+def test_a_return_starts_a_new_stay_and_the_last_completes_the_address(any_spark, tmp_path):
+    days_and_units = [(1, 1), (1, 1), (3, 1), (3, 2), (3, 1), (9, 1)]
+    polls = [reading(f"2026-04-0{day}", unit_id=unit) for day, unit in days_and_units]
+    polls += [reading("2026-04-02", unit_id=7, ok=0), reading("2026-04-02", meter_id=2)]
+    fleet = [meter(gateway_id=None, unit_id=5), meter(unit_id=9)]
+    store = store_with(any_spark, tmp_path, readings=polls, meters=fleet)
+    for last in ("completed", "as_configured"):
+        found = values(stays.complete_addresses(store), "stay_no", "readings", "finding")
+        assert found == [(1, 1, "elsewhere"), (1, 3, "past"), (2, 1, "past"), (3, 2, last)]
+        assert values(store.read(METERS), "gateway_id", "unit_id") == [(1, 1), (1, 9)]
 
 
 def test_relinking_changes_only_unlinked_rows_and_their_days(spark, tmp_path):
@@ -132,6 +152,40 @@ def test_an_upgrade_fills_absent_columns_but_not_null_values(spark, store, tmp_p
     assert values(upgrade.upgrade_readings(store, store.live_folders(READINGS))) == values(upgraded)
 
 
+def test_an_upgrade_keeps_stored_readings_and_reads_each_file_by_its_layout(spark, tmp_path):
+    store = store_with(spark, tmp_path, readings=[reading("2026-04-07", 3, reading_id=3)])
+    mixed, clashing = str(tmp_path / "mixed"), str(tmp_path / "clashing")
+    readings_of(spark, reading("2025-01-01", 1)).drop("ok", "error").write.parquet(mixed)
+    current = readings_of(spark, reading("2026-04-06", 2, ok=None, reading_id=2))
+    current.write.parquet(mixed, "append")
+    upgraded = upgrade.upgrade_readings(store, [mixed])
+    found = values(upgraded, "kwh_import", "ok", "error", "was_old")
+    assert found == [(1, 1, None, True), (2, None, None, False), (3, 1, None, False)]
+
+    readings_of(spark, reading("2024-01-01", 9, reading_id=3)).write.parquet(clashing)
+    with pytest.raises(ValueError, match="another reading"):
+        upgrade.upgrade_readings(store, [clashing])
+
+
+def test_a_refresh_fetches_only_changed_days_and_clearing_forgets_all(spark, store, tmp_path):
+    folder, monday, tuesday = tmp_path / "files", date(2026, 4, 6), date(2026, 4, 7)
+    folder.mkdir()
+    for day in (monday, tuesday):
+        (folder / f"readings_{day:%Y%m%d}.csv").write_text(day_line("10:00", 1))
+    day_cache.load_folder(store, folder, monday, tuesday)
+    untouched, _ = store.live_folders(day_cache.CACHED_ROWS)
+
+    (folder / "readings_20260407.csv").write_text(f"{day_line('10:00', 1)}\n{day_line('10:15', 2)}")
+    store = Store.open(spark, store.root)
+    report = values(day_cache.refresh(store, folder))
+    assert report == [(monday, "cached", 1, 1), (tuesday, "reloaded", 2, 3)]
+    assert untouched in store.live_folders(day_cache.CACHED_ROWS)
+
+    day_cache.clear(store)
+    assert store.read(day_cache.CACHED_ROWS).isEmpty()
+    assert values(day_cache.refresh(store, folder, tuesday)) == [(tuesday, "loaded", 2, 3)]
+
+
 def test_a_cached_day_is_not_read_again_after_a_restart(spark, store, tmp_path):
     folder, monday, tuesday = tmp_path / "files", date(2026, 4, 6), date(2026, 4, 7)
     folder.mkdir()

@@ -8,6 +8,9 @@ import pytest
 from meterlake import Store
 from meterlake.plans.ingest import all_routes, collector, files, posted, registers
 from meterlake.plans.ingest.loader import REJECTED_ROWS
+from meterlake.plans.ingest.run_logs import run_logs
+from meterlake.plans.maintenance import day_cache
+from meterlake.plans.operations import queries as operations
 from meterlake.sources.daily_csv import HEADER, daily_rows
 from meterlake.sources.posts import posts_from_lines
 from meterlake.sources.text_files import read_lines
@@ -151,13 +154,13 @@ def test_the_first_route_wins_and_a_second_pass_adds_nothing(spark, site):
         assert state == [(datetime(2026, 4, 6, 11, 0, 1), inserted_polls)]
 
 
-def test_exported_polls_read_back_and_are_never_written_twice(spark, tmp_path):
+def test_exported_polls_read_back_and_are_never_written_twice(spark, store, tmp_path):
     folder = tmp_path / "days"
     reads = poll(0) + poll(1, pf={"words": None, "error": ' said "no", twice'})
     registers.export_polls(frame(spark, REGISTER_READS, reads), folder)
     lines = registers.export_polls(frame(spark, REGISTER_READS, reads + poll(2)), folder)
 
-    written = [path.read_text().splitlines() for path in folder.glob("*20260406*/*.csv")]
+    written = [path.read_text().splitlines() for path in folder.glob("readings_20260406*.csv")]
     assert {file[0] for file in written} == {",".join(HEADER)}
     assert sorted(line for file in written for line in file[1:]) == values(lines, "line_text")
     assert values(lines, "line_text")[:2] == [
@@ -167,6 +170,10 @@ def test_exported_polls_read_back_and_are_never_written_twice(spark, tmp_path):
     scanned = daily_rows(read_lines(spark, folder))
     assert values(scanned, "ok", "kwh_import") == [(0, None), (1, 5), (1, 5)]
 
+    monday = date(2026, 4, 6)
+    cached = day_cache.load_folder(store, folder, monday, monday)
+    assert values(cached) == [(monday, "loaded", 2, 3)]
+
 
 @pytest.fixture
 def collector_inputs(spark):
@@ -177,7 +184,7 @@ def collector_inputs(spark):
 
 
 def test_run_documents_are_valid_posts(spark, store, tmp_path, collector_inputs):
-    runs = collector.write_run_posts(*collector_inputs, tmp_path / "posts")
+    runs = collector.write_run_posts(*collector_inputs, tmp_path / "posts").counts
     counts = values(runs, "failed", "readings_count", "failure_count")
     assert counts == [(False, 21, 0), (True, 2, 2)]
 
@@ -190,7 +197,72 @@ def test_run_documents_are_valid_posts(spark, store, tmp_path, collector_inputs)
     assert values(inserted.where("ok = 0"), "error") == ["collector_timeout_or_error"] * 2
 
 
-def test_an_oversized_run_is_posted_in_parts_without_loss(collector_inputs):
-    documents = collector.run_documents(collector.run_contents(*collector_inputs), limit=5)
-    sizes = [len(json.loads(body)["readings"]) for body in values(documents, "body")]
-    assert max(sizes) <= 5 and sum(sizes) == 23
+def test_a_large_run_is_one_post_with_all_its_counts_failures_and_log(spark, store, tmp_path):
+    marker = "=== RUN 2026-04-06T11:00:00 ==="
+    good = day_line("11:00", 1, unit=777).replace("777", "%d")
+    failed = day_line("11:00", 1, "down:502").replace("True", "False")
+    lines = spark.range(1, 150_001).selectExpr(
+        "id AS line_id",
+        "'site' AS collector",
+        "'daily' AS folder",
+        "'readings_20260406.csv' AS file_name",
+        "int(id) AS line_no",
+        f"if(id < 150000, format_string('{good}', id), '{failed}') AS line_text",
+    )
+    folder = tmp_path / "posts"
+    collector.write_run_posts(lines_of(spark, marker), lines, store.read(COLLECTORS), folder)
+    posted.ingest_posts(store, posts_from_lines(read_lines(spark, folder)))
+    assert values(store.read(EXEC_LOGS), "readings_count", "log_text") == [(150_000, marker + "\n")]
+    status = values(operations.gateway_status(spark, store.root), "gateway", "ok")
+    assert status == [("down:502", False), ("gw:502", True)]
+
+
+def test_a_runs_log_goes_from_its_last_marker_to_the_next_border(any_spark):
+    first, second, third = (f"=== RUN 2026-04-06T11:{m}:00 ===" for m in ("00", "15", "30"))
+    texts = ["early", first, "lost", first, " a ", "", " a ", " ", "[ingest] status=201 resp={}"]
+    texts += ["nobody's", second, "[collector] ERROR: x", "[ingest] status=500 resp="]
+    logs = run_logs(lines_of(any_spark, *texts, third, "z", ""))
+    assert values(logs, "log_text", "line_count", "http_status") == [
+        (f"{first}\n a \n\n a \n", 4, 201),
+        (f"{second}\n", 1, None),
+        (f"{third}\nz\n", 2, None),
+    ]
+
+
+def test_files_of_one_name_in_different_subfolders_are_read_by_their_own_headers(site, tmp_path):
+    layouts = [(5, "volt_v,kwh_import", "231,7"), (6, "kwh_import,volt_v", "7,231")]
+    for unit, columns, fields in layouts:
+        folder = tmp_path / "history" / str(unit) / "bootstrap"
+        folder.mkdir(parents=True)
+        header = f"ts_utc,gateway_host,unit_id,{columns}"
+        (folder / "history.csv").write_text(f"{header}\n2025-01-01T00:00:00,gw,{unit},{fields}")
+    counts = files.import_history_folder(site, tmp_path / "history")
+    assert values(counts, "collector", "inserted") == [("5/bootstrap", 1), ("6/bootstrap", 1)]
+    imported = site.read(READINGS).where("unit_id > 4")
+    assert values(imported, "volt_v", "kwh_import") == [(231, 7)] * 2
+
+
+def test_logs_beside_the_day_files_are_not_imported(store, tmp_path):
+    (folder := tmp_path / "garage").mkdir()
+    (folder / "readings_20260406.csv").write_text(day_line("10:00", 1))
+    (folder / "probe_20260406.log").write_text("[GATEWAY OPEN] gw:502")
+    counts = values(files.import_day_folder(store, folder), "collector", "inserted", "rejected")
+    assert counts == [("garage", 1, 0)]
+
+
+def test_appended_lines_are_stored_once_and_a_half_written_one_waits(spark, store, tmp_path):
+    (folder := tmp_path / "garage").mkdir()
+    second = day_line("10:15", 22)
+
+    def cycle(appended):
+        with (folder / "readings_20260406.csv").open("a", encoding="utf-8") as file:
+            file.write(appended)
+        report = files.follow_day_folder(Store.open(spark, store.root), folder)
+        return values(report, "lines_taken", "inserted", "duplicates", "rejected", "waiting")
+
+    assert cycle(f"\ufeff{day_line('10:00', 1)}\nbroken\n{second[:-7]}") == [(2, 1, 0, 1, True)]
+    assert cycle("") == [(0, 0, 0, 0, True)]
+    assert cycle(f"{second[-7:]}\n") == [(1, 1, 0, 0, False)]
+    store.refresh()
+    assert values(store.read(READINGS), "kwh_import") == [1, 22]
+    assert values(store.read(REJECTED_ROWS), "position") == [2]

@@ -1,6 +1,7 @@
 """Streams across batches, restarts and repeated deliveries. Lines and posts are made up."""
 
 import json
+from dataclasses import replace
 from datetime import date, datetime
 from itertools import count
 
@@ -9,7 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterlake import Store
-from meterlake.streaming import arrivals, collectors, ingest, power, runner, running_bills
+from meterlake.streaming import (
+    arrivals,
+    collectors,
+    day_tables,
+    ingest,
+    power,
+    runner,
+    running_bills,
+)
 from meterlake.tables import EXEC_LOGS, GATEWAYS, METERS, READINGS
 from tests.rows import (
     arrow_table,
@@ -20,6 +29,7 @@ from tests.rows import (
     meter,
     meters_of,
     reading,
+    readings_of,
     run_post,
     store_with,
     values,
@@ -138,8 +148,10 @@ def test_text_files_are_followed_and_linked_to_meters_saved_meanwhile(spark, sto
 
     Store.open(spark, store.root).replace(METERS, meters_of(spark))
     (site / "2.csv").write_text(f"{day_line('10:00', 9)}\n{day_line('10:15', 2)}\n")
+    with (site / "1.csv").open("a") as grown:
+        grown.write(f"{day_line('10:30', 3)}\n")
     runner.start(ingest.DAY_FILE_INGEST, store, site, drain=True, text=True).awaitTermination()
-    assert values(store.read(READINGS), "kwh_import", "meter_id") == [(1, None), (2, 1)]
+    assert values(store.read(READINGS), "kwh_import", "meter_id") == [(1, None), (2, 1), (3, 1)]
 
 
 def test_posts_in_text_files_get_ids_that_go_on_across_batches(store, tmp_path):
@@ -166,3 +178,53 @@ def test_ingestion_feeds_only_its_new_readings_to_the_live_tables(spark, deliver
     assert values(store.read(arrivals.DAILY_ENERGY), "kwh", "late_rows") == [(3, 0)]
     with pytest.raises(ValueError, match="only an ingestion job"):
         power.FLEET_POWER.feeding(arrivals.LIVE_ENERGY)
+
+
+@pytest.mark.parametrize(
+    "job, tables",
+    [
+        (power.FLEET_POWER, [power.POWER_BUCKETS, power.COUNTED_CHARGERS]),
+        (arrivals.LIVE_ENERGY, [arrivals.DAILY_ENERGY]),
+        (running_bills.MONTH_TO_DATE, [running_bills.DAY_SUMMARIES]),
+    ],
+)
+def test_a_batch_leaves_the_folders_of_other_days_alone(deliver, job, tables):
+    before = deliver(job, *(reading(f"2026-04-0{day} 10:00", day, power_kw=3) for day in (1, 2)))
+    after = deliver(job, reading("2026-04-02 11:00", 5, power_kw=3, reading_id=3))
+    for table in tables:
+        changed = set(before.live_folders(table)) ^ set(after.live_folders(table))
+        assert {folder[-14:] for folder in changed} == {"day=2026-04-02"}
+
+
+def test_the_folders_of_a_day_stay_few_over_many_batches(spark, store):
+    for _ in range(day_tables.MOST_FOLDERS_PER_DAY + 2):
+        day_tables.append_compactly(store, READINGS, readings_of(spark, reading("2026-04-06")))
+    assert len(store.live_folders(READINGS)) == 2
+    assert store.read(READINGS).count() == day_tables.MOST_FOLDERS_PER_DAY + 2
+
+
+def test_a_live_table_that_was_kept_by_month_goes_on_by_day(deliver):
+    store = deliver(power.FLEET_POWER, reading("2026-04-06 10:00", power_kw=3))
+    store.replace(replace(power.POWER_BUCKETS, grain="month"), store.read(power.POWER_BUCKETS))
+    store = deliver(power.FLEET_POWER, reading("2026-04-06 10:05", power_kw=4))
+    assert values(store.read(power.POWER_BUCKETS), "power_kw") == [7]
+
+
+def test_a_batch_is_applied_again_if_another_job_commits_during_it(spark, deliver):
+    rivals = [readings_of(spark, reading("2026-04-06 10:00", 1))]
+
+    def append_while_another_job_does(store, batch):
+        store.append(READINGS, batch)
+        if rivals:
+            Store.open(spark, store.root).append(READINGS, rivals.pop())
+
+    job = runner.StreamJob("copy", READINGS, append_while_another_job_does)
+    store = deliver(job, reading("2026-04-06 10:15", 2))
+    assert values(store.read(READINGS), "kwh_import") == [1, 2]
+
+
+def test_a_running_bill_finds_its_base_however_many_months_back(deliver):
+    others = [reading(f"2026-0{month}-10", month, meter_id=2) for month in (2, 3)]
+    deliver(running_bills.MONTH_TO_DATE, reading("2025-11-10", 10), *others)
+    store = deliver(running_bills.MONTH_TO_DATE, reading("2026-04-10", 25, reading_id=4))
+    assert values(running_bills.current_bills(store), "bill_month", "energy_kwh") == [(4, 15)]
