@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.support.lists import Lists, Memo
 from meterlake.llm.support.pretokens import PreTokenizer, unspelled
-from meterlake.llm.support.rows import text_or_empty
+from meterlake.llm.support.rows import text_or_empty, with_fields
 from meterlake.llm.support.sharing import broadcast
 from meterlake.llm.support.texts import as_strings, block_slices
 from meterlake.operators.sizing import spread_for_parsing
@@ -96,34 +96,63 @@ class PrefixEncoder:
         return ids[::-1]
 
 
-def _settings(tokenizer_path: str) -> dict:
-    return json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
+class _Codec:
+    """Encodes and decodes blocks of texts with one tokenizer file."""
 
+    def __init__(self, tokenizer_path: str) -> None:
+        settings = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
+        self._splitter = PreTokenizer(tokenizer_path)
+        self._encoder = PrefixEncoder(settings["model"], self._splitter.special_ids)
 
-def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``ids``, the tokens of ``text`` under a byte-level BPE tokenizer file.
+        decoder = (settings["decoder"] or {}).get("type")
+        if decoder not in (None, "ByteLevel"):
+            raise ValueError(f"{tokenizer_path} has a decoder that is not supported")
+        to_bytes, self._separator = (unspelled, b"") if decoder else (str.encode, b" ")
+        by_id = {token: to_bytes(name) for name, token in settings["model"]["vocab"].items()}
+        by_id |= {token: name.encode() for name, token in self._splitter.special_ids.items()}
+        self._unknown = max(by_id) + 1
+        self._tokens = pa.array(map(by_id.get, range(self._unknown + 1)), pa.binary())
 
-    No begin or end token is added, and a special token's string becomes that token. A null or
-    empty text has no ids, and no text is truncated. Rows are encoded where they lie and each by
-    itself, so repeated rows stay; all other columns pass through, except an earlier ``ids``.
-    """
-    splitter = PreTokenizer(tokenizer_path)
-    encoder = PrefixEncoder(_settings(tokenizer_path)["model"], splitter.special_ids)
-    shared = broadcast(docs.sparkSession, encoder)
-
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = shared.value
-        compatible = lru_cache(_REMEMBERED_PAIRS)(model.compatible)
-        ids_of = Memo(lambda units: (model.encode(unit, compatible) for unit in units))
+    def encoded(self, batches: Iterator[pa.Array]) -> Iterator[Lists]:
+        """The ids of all texts, block by block."""
+        compatible = lru_cache(_REMEMBERED_PAIRS)(self._encoder.compatible)
+        ids_of = Memo(lambda units: (self._encoder.encode(unit, compatible) for unit in units))
         for texts in batches:
             for rows in block_slices(texts):
-                units = splitter.split(texts[rows])
-                yield units.codes.expanded(ids_of(as_strings(units.distinct))).to_arrow()
+                units = self._splitter.split(texts[rows])
+                yield units.codes.expanded(ids_of(as_strings(units.distinct)))
+
+    def decoded(self, ids: Lists) -> pa.Array:
+        """The text of each list of ids."""
+        inside = (ids.values >= 0) & (ids.values < self._unknown)
+        tokens = self._tokens.take(np.where(inside, ids.values, self._unknown))
+        skipped = np.flatnonzero(tokens.is_null().to_numpy(zero_copy_only=False))
+        ends = (ids.offsets - np.searchsorted(skipped, ids.offsets)).astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(ends, tokens.drop_null()), self._separator)
+        return pa.array([data.decode(errors="replace") for data in as_strings(joined)], pa.string())
 
-    # Marked so that the optimizer does not copy the call into every use of the ids.
-    once = token_ids.asNondeterministic()
-    return spread_for_parsing(docs).withColumn("ids", once(text_or_empty()))
+
+def encode(docs: DataFrame, tokenizer_path: str, and_decode: bool = False) -> DataFrame:
+    """Add ``ids``, the tokens of ``text`` under a byte-level BPE tokenizer file.
+
+    No begin or end token is added, and a special token's string becomes that token. ``and_decode``
+    also adds what `decode` would, without sending the ids to Python a second time.
+
+    A null or empty text has no ids, and no text is truncated. Rows are encoded where they lie and
+    each by itself, so repeated rows stay. Other columns pass through, unless they have these names.
+    """
+    codec = broadcast(docs.sparkSession, _Codec(tokenizer_path))
+
+    @F.arrow_udf("ids array<int>, decoded string" if and_decode else "ids array<int>")
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in codec.value.encoded(batches):
+            fields = {"ids": ids.to_arrow()}
+            if and_decode:
+                fields["decoded"] = codec.value.decoded(ids)
+            yield pa.record_batch(fields).to_struct_array()
+
+    # Marked so that the optimizer does not copy the call into every use of a field.
+    return with_fields(spread_for_parsing(docs), tokens.asNondeterministic()(text_or_empty()))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -133,28 +162,13 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     without a decoder gives its tokens as they are spelled, joined by spaces. Null and unknown ids
     are skipped, and a null list is an empty one.
     """
-    settings = _settings(tokenizer_path)
-    decoder = (settings["decoder"] or {}).get("type")
-    if decoder not in (None, "ByteLevel"):
-        raise ValueError(f"{tokenizer_path} has a decoder that is not supported")
-    to_bytes, separator = (unspelled, b"") if decoder else (str.encode, b" ")
-    by_id = {token: to_bytes(name) for name, token in settings["model"]["vocab"].items()}
-    by_id |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
-    table = pa.array([by_id.get(token) for token in range(max(by_id) + 2)], pa.binary())
-    shared, unknown = encoded.sparkSession.sparkContext.broadcast(table), len(table) - 1
+    codec = broadcast(encoded.sparkSession, _Codec(tokenizer_path))
 
     @F.arrow_udf("string")
-    def token_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            ids = Lists.from_arrow(batch, null=unknown)
+            ids = Lists.from_arrow(batch, null=-1)
             for rows in ids.slices(_DECODED_AT_ONCE):
-                block = ids.part(rows)
-                inside = (block.values >= 0) & (block.values < unknown)
-                tokens = shared.value.take(np.where(inside, block.values, unknown))
-                skipped = np.flatnonzero(tokens.is_null().to_numpy(zero_copy_only=False))
-                ends = (block.offsets - np.searchsorted(skipped, block.offsets)).astype(np.int32)
-                known = pa.ListArray.from_arrays(ends, tokens.drop_null())
-                joined = as_strings(pc.binary_join(known, separator))
-                yield pa.array([data.decode(errors="replace") for data in joined], pa.string())
-
-    return encoded.withColumn("decoded", token_texts("ids"))
+                yield codec.value.decoded(ids.part(rows))
+
+    return encoded.withColumn("decoded", texts("ids"))

@@ -70,7 +70,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the quality measures and the decision, with the first vocabulary's fertility."""
+    """Per document, the measures and the decision, with the first vocabulary's fertility."""
     fertility = F.map_values("fertility")[0]
     return quality.assess(read_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -144,8 +144,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of BPE tokens, and digests of the ids and of their decoding."""
-    path = tokenizer_file(ENCODING_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), path), path)
+    docs = read_table(spark, data_dir, "documents")
+    decoded = bpe.encode(docs, tokenizer_file(ENCODING_TOKENIZER), and_decode=True)
     return decoded.select(
         "doc_id",
         _size("ids", "n_tokens"),
