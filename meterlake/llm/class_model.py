@@ -104,7 +104,7 @@ def _bigrams(texts: DataFrame, anchors: pa.Array) -> DataFrame:
 def _placed(
     texts: DataFrame, movable: DataFrame, anchors: pa.Table, transitions: np.ndarray
 ) -> DataFrame:
-    """Each ``movable`` word that is no anchor, its ``word_class``, and the classes ``before`` it."""
+    """Each ``movable`` word that is no anchor, its ``word_class``, and those ``before`` it."""
     n_classes, classes = len(transitions), anchors["word_class"].to_numpy()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +121,8 @@ def _placed(
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             before = batch["before"].flatten().to_numpy().reshape(-1, n_classes)
-            gained = exchange.gains(before, transitions, np.full(len(batch), RARE))
-            yield batch.append_column("word_class", pa.array(exchange.best_classes(gained)))
+            chosen = exchange.classes_to_join(before, transitions)
+            yield batch.append_column("word_class", pa.array(chosen))
 
     sums = [F.expr(f"sum(if(history = {history}, times, 0))") for history in range(n_classes)]
     return (

@@ -19,7 +19,7 @@ RARE, END = 0, 1
 RESERVED = 2
 WORDS_AT_ONCE = 1024
 
-_MOVING_SHARE = 0.75
+_MAGNIFIED = 1000
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
@@ -57,6 +57,16 @@ def best_classes(gained: np.ndarray) -> np.ndarray:
     return RESERVED + gained[:, RESERVED:].argmax(1)
 
 
+def classes_to_join(before: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """One exchange step for rare words, of which very many move at once.
+
+    Each would gain most by having a small class to itself, and all would end up there together.
+    So the counts are magnified until no single word can change what a class is like.
+    """
+    magnified = (transitions + 0.1) * _MAGNIFIED
+    return best_classes(gains(before, magnified, np.full(len(before), RARE)))
+
+
 def neighbour_lists(bigrams: DataFrame) -> DataFrame:
     """From counts ``n`` of numbered words ``left`` and ``right``, one row per ``word``.
 
@@ -118,22 +128,37 @@ def _exchanged(words: DataFrame, classes: np.ndarray, transitions: np.ndarray) -
     return moved
 
 
+def _admitted(classes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """A class takes in at most as many words as it has, or a small one would be overrun."""
+    moved = wanted.copy()
+    for target in np.unique(wanted):
+        newcomers = np.flatnonzero((wanted == target) & (classes != target))
+        refused = newcomers[max(np.count_nonzero(classes == target), 1) :]
+        moved[refused] = classes[refused]
+    return moved
+
+
 def cluster(
     words: DataFrame, n_words: int, n_classes: int, sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The most likely classes that any sweep over stored `neighbour_lists` gives, and their counts.
+    """The classes after some sweeps over stored `neighbour_lists`, and their transition counts.
 
     Words are numbered by falling frequency, and are dealt to the classes in turn at the start.
+    A sweep that lowers the likelihood is undone, and fewer words move in the next.
     """
     numbers = np.arange(n_words)
     dealt = RESERVED + (numbers - RESERVED) % (n_classes - RESERVED)
     classes = np.where(numbers < RESERVED, numbers, dealt)
-    tried = [(classes, _transitions(words, classes, n_classes))]
-    draw = np.random.default_rng(0)
+    transitions = _transitions(words, classes, n_classes)
+    draw, share = np.random.default_rng(0), 1.0
     for _ in range(sweeps):
-        best = _exchanged(words, *tried[-1])
+        best = _exchanged(words, classes, transitions)
         if np.array_equal(best, classes):
             break
-        classes = np.where(draw.random(n_words) < _MOVING_SHARE, best, classes)
-        tried.append((classes, _transitions(words, classes, n_classes)))
-    return max(tried, key=lambda found: log_likelihood(found[1]))
+        moved = _admitted(classes, np.where(draw.random(n_words) < share, best, classes))
+        recounted = _transitions(words, moved, n_classes)
+        if log_likelihood(recounted) >= log_likelihood(transitions):
+            classes, transitions = moved, recounted
+        else:
+            share /= 2
+    return classes, transitions
