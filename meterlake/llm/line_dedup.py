@@ -5,6 +5,7 @@ candidates, the Jaccard similarity of their full shingle sets confirms a link, a
 the links into components. Of all occurrences of a component's lines, the first one stays.
 """
 
+import json
 import random
 from dataclasses import dataclass
 
@@ -12,19 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.support.linking import linked_sets
-from meterlake.llm.support.rows import (
-    annotated,
-    document_key,
-    let,
-    matching,
-    possible_matches,
-    unused_name,
-)
+from meterlake.llm.support.rows import annotated, document_key, let, matching, possible_matches
 from meterlake.llm.support.scratch import Scratch, stored
+from meterlake.operators.joins import unused_name
 from meterlake.operators.sizing import spread_for_parsing
 
 _VISIBLE = r"\S"
 _LINE_WEIGHT = 100  # what any line weighs in a tile, besides its shingles
+_QUICK_TRIES = 8
+_SHINGLES_PER_ROW = 5
+_NO_SHINGLE = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -32,7 +30,7 @@ class LineSimilarity:
     """Two lines are alike if ``percent`` of their shingles, in lower case, are common to both.
 
     The default bands make candidates of 99.8 percent of the pairs at exactly 80 percent, and of
-    99.99 percent at 86. ``tile_weight`` bounds the shingles that meet in a row; it alters no result.
+    99.99 percent at 86. ``tile_weight`` bounds the shingles in a row, and alters no result.
     """
 
     percent: int = 80
@@ -58,10 +56,13 @@ def _code_points(line: Column) -> Column:
     return F.encode(F.lower(F.trim(line)), "UTF-32")
 
 
+def _last_start(points: Column, like: LineSimilarity) -> Column:
+    """A line that is shorter than a shingle is one itself."""
+    return F.greatest(F.length(points) - 4 * like.shingle_chars + 1, F.lit(1))
+
+
 def _starts(points: Column, like: LineSimilarity) -> Column:
-    """Where shingles start. A line that is shorter than a shingle is one itself."""
-    last = F.greatest(F.length(points) - 4 * like.shingle_chars + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(4))
+    return F.sequence(F.lit(1), _last_start(points, like), F.lit(4))
 
 
 def _shingle(points: Column, start: Column, like: LineSimilarity) -> Column:
@@ -75,31 +76,59 @@ def _shingle_set(line: Column, like: LineSimilarity) -> Column:
     return F.array_distinct(let(_code_points(line), shingles))
 
 
+def _densified(minima: Column, bins: int) -> Column:
+    """An empty bin takes the value of the first filled one in a random order of its own."""
+    draw = random.Random(0)
+    orders = [[own, *draw.sample(range(bins), bins)] for own in range(bins)]
+
+    def first_filled(values: Column, order: Column) -> Column:
+        anywhere = F.array_compact(F.transform(order, lambda other: values[other]))[0]
+        return F.coalesce(*(values[order[step]] for step in range(_QUICK_TRIES)), anywhere)
+
+    listed = F.from_json(F.lit(json.dumps(orders)), "array<array<int>>")
+    return let(minima, lambda values: F.transform(listed, lambda one: first_filled(values, one)))
+
+
 def _signatures(lines: DataFrame, like: LineSimilarity) -> DataFrame:
-    """Per distinct line: ``digest``, ``node``, ``copies``, ``weight`` and the keys of its ``bands``.
+    """Per distinct line: ``digest``, ``node``, ``copies``, ``weight`` and its ``bands``' keys.
 
-    Shingles are rows only inside one stage of generated code, between the shuffle that brings equal
-    lines together and an aggregation on the same key.
+    One permutation serves all coordinates: its range is cut into bins, and each keeps its lowest
+    shingle (Shrivastava, 2017). Shingles are rows only inside one stage of generated code, between
+    the shuffle that brings equal lines together and an aggregation on the same key. A row costs
+    more than a shingle does, so each holds several, with a mask of the bins that they fall into.
     """
-    points, draw = F.col("points"), random.Random(0)
-    # An odd factor permutes the 32-bit numbers, and the product cannot overflow.
-    factors = [draw.randrange(1 << 29, 1 << 31) | 1 for _ in range(like.bands * like.band_rows)]
-    minima = [F.expr(f"min(shingle * {factor} & 4294967295)") for factor in factors]
-    bands = [F.xxhash64(F.lit(band), *minima[band :: like.bands]) for band in range(like.bands)]
+    points, bins, slots = F.col("points"), like.bands * like.band_rows, range(_SHINGLES_PER_ROW)
+    starts = (F.least(F.col("start") + 4 * n, "last") for n in slots)
+    shingles = {f"h{n}": _shingle(points, start, like) for n, start in enumerate(starts)}
+    places = {f"bin{n}": F.expr(f"int(shiftright((h{n} & 65535) * {bins}, 16))") for n in slots}
+
+    def lowest(place: int) -> Column:
+        inside = ", ".join(f"if(bin{n} = {place}, h{n}, {_NO_SHINGLE})" for n in slots)
+        is_hit = f"(mask & shiftleft(1L, {place})) != 0"
+        return F.expr(f"nullif(min(least({inside})) FILTER (WHERE {is_hit}), {_NO_SHINGLE})")
+
+    bands = [
+        F.xxhash64(F.lit(band), F.slice("signature", band * like.band_rows + 1, like.band_rows))
+        for band in range(like.bands)
+    ]
     return (
         lines.select("digest.*", "line")
         .groupBy("a", "b")
         .agg(F.count("*").alias("copies"), _code_points(F.first("line")).alias("points"))
-        .withColumn("start", F.explode(_starts(points, like)))
-        .withColumn("shingle", F.shiftrightunsigned(_shingle(points, F.col("start"), like), 32))
+        .withColumn("last", _last_start(points, like))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(4 * len(slots)))))
+        .withColumns(shingles)
+        .withColumns(places)
+        .withColumn("mask", F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places)))
         .groupBy("a", "b")
         .agg(
             F.max("copies").alias("copies"),
-            (F.count("*") + _LINE_WEIGHT).alias("weight"),
-            F.array(*bands).alias("bands"),
+            (F.count("*") * len(slots) + _LINE_WEIGHT).alias("weight"),
+            F.array(*map(lowest, range(bins))).alias("minima"),
         )
         .withColumns({"digest": F.struct("a", "b"), "node": F.monotonically_increasing_id()})
-        .select("digest", "node", "copies", "weight", "bands")
+        .withColumn("signature", _densified(F.col("minima"), bins))
+        .select("digest", "node", "copies", "weight", F.array(*bands).alias("bands"))
     )
 
 

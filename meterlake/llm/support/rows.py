@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.operators.joins import sieved, unused_name
 from meterlake.operators.sizing import broadcast_limit, estimated_bytes
 
 _FILTER_WORDS = 1 << 18  # the most rows that a broadcast key filter can have, of 64 bits each
@@ -33,14 +34,6 @@ def key_field(rows: DataFrame) -> str:
     return f"doc {rows.schema['doc'].dataType.simpleString()}"
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A lower-case ``name``, lengthened until no column has it."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def _unpacked(rows: DataFrame, struct: str) -> DataFrame:
     names = rows.schema[struct].dataType.names
     return rows.withColumns({name: F.col(struct)[name] for name in names}).drop(struct)
@@ -53,26 +46,10 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def _sieved(rows: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be in the first column of ``table``, and those whose key is not.
-
-    A bit filter of fixed size decides. Very many keys fill it, and all rows are then possible.
-    """
+    """`sieved` by the keys of a stored table, unless that is small enough to be broadcast."""
     if estimated_bytes(table) <= broadcast_limit(rows.sparkSession):
         return rows, rows.limit(0)
-
-    def word(value: Column) -> Column:
-        return F.pmod(F.shiftright(F.xxhash64(value), 6), F.lit(_FILTER_WORDS))
-
-    def bit(value: Column) -> Column:
-        place = F.xxhash64(value).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
-    known = F.col(table.columns[0])
-    number, bits = unused_name(rows, "_word"), unused_name(rows, "_bits")
-    words = table.groupBy(word(known).alias(number)).agg(F.bit_or(bit(known)).alias(bits))
-    marked = rows.join(F.broadcast(words), word(key) == F.col(number), "left")
-    possible = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(bit(key)) != 0
-    return marked.where(possible).drop(number, bits), marked.where(~possible).drop(number, bits)
+    return sieved(rows, key, table, _FILTER_WORDS)
 
 
 def possible_matches(rows: DataFrame, table: DataFrame) -> DataFrame:
