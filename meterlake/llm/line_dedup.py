@@ -16,7 +16,7 @@ from meterlake.llm.support.linking import linked_sets
 from meterlake.llm.support.rows import annotated, document_key, let, matching, possible_matches
 from meterlake.llm.support.scratch import Scratch, stored
 from meterlake.operators.joins import unused_name
-from meterlake.operators.sizing import spread_for_parsing
+from meterlake.operators.sizing import shuffle_partitions, spread_for_parsing
 
 _VISIBLE = r"\S"
 _LINE_WEIGHT = 100  # what any line weighs in a tile, besides its shingles
@@ -132,9 +132,43 @@ def _signatures(lines: DataFrame, like: LineSimilarity) -> DataFrame:
     )
 
 
+def _bitmaps(lines: DataFrame, like: LineSimilarity) -> DataFrame:
+    """Per ``node``, a ``bitmap`` of numbered words, with a bit set for each of its shingles.
+
+    A bit in which two bitmaps differ proves a shingle that only one line has. Longer lines get more
+    words, and a word's number tells how many, so only words that mean the same are ever compared.
+    """
+    points = F.col("points")
+    words = F.pow(F.lit(2), F.ceil(F.log2(F.length(points) / 64 + 1))).cast("long")
+    bits = F.expr("bit_or(shiftleft(1L, CAST(shingle & 63 AS INT)))")
+    return (
+        lines.select("node", _code_points(F.col("line")).alias("points"))
+        .withColumn("words", words)
+        .withColumn("start", F.explode(_starts(points, like)))
+        .withColumn("shingle", _shingle(points, F.col("start"), like))
+        .groupBy("node", F.expr("words + pmod(shiftright(shingle, 6), words) AS word"))
+        .agg(bits.alias("bits"))
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("bitmap"))
+    )
+
+
+def _proven_differences(one: Column, other: Column) -> Column:
+    def differing_bits(left: Column, right: Column) -> Column:
+        count = F.bit_count(left.bits.bitwiseXOR(right.bits))
+        return F.when(left.word == right.word, count).otherwise(0)
+
+    counts = F.zip_with(one, other, differing_bits)
+    return F.coalesce(F.aggregate(counts, F.lit(0), lambda total, n: total + n), F.lit(0))
+
+
 def _confirmed(cells: DataFrame, candidates: DataFrame, like: LineSimilarity) -> DataFrame:
-    """The pairs of roots that a probe and a member of some cell link."""
-    entry, probe = F.struct("node", "root", "turn", "bands", "line"), F.col("probe")
+    """The pairs of roots that a probe and a member of some cell link.
+
+    In crowded cells, bitmaps rule out most pairs before their sets are intersected.
+    """
+    entry, probe = F.struct("node", "root", "turn", "bands", "line", "bitmap"), F.col("probe")
+    crowd = candidates.join(cells.where("crowded"), "node", "left_semi")
 
     def side(chosen: Column) -> Column:
         entries = F.collect_list(F.when(chosen, entry))
@@ -143,16 +177,21 @@ def _confirmed(cells: DataFrame, candidates: DataFrame, like: LineSimilarity) ->
     def is_linked(member: Column) -> Column:
         sizes = F.size(probe["set"]).cast("long"), F.size(member["set"]).cast("long")
         common = F.size(F.array_intersect(probe["set"], member["set"])).cast("long")
+        differences = _proven_differences(probe.bitmap, member.bitmap).cast("long")
         return (
             (member.root != probe.root)
             & (member.turn > probe.node)
             & (100 * F.least(*sizes) >= like.percent * F.greatest(*sizes))
             & F.arrays_overlap(probe.bands, member.bands)
+            & ((100 + like.percent) * differences <= (100 - like.percent) * (sizes[0] + sizes[1]))
             & ((100 + like.percent) * common >= like.percent * (sizes[0] + sizes[1]))
         )
 
     return (
         cells.join(candidates, "node")
+        .join(_bitmaps(crowd, like), "node", "left")
+        # A cell is far more work than its bytes suggest, so its partitions must not be coalesced.
+        .repartition(shuffle_partitions(cells.sparkSession), "cell")
         .groupBy("cell")
         .agg(side(F.col("is_probe")).alias("probes"), side(~F.col("is_probe")).alias("members"))
         .select(F.explode_outer("probes").alias("probe"), "members")

@@ -19,6 +19,7 @@ from meterlake.llm.support.scratch import Scratch
 from meterlake.llm.support.union_find import DisjointSets
 
 _NEVER_PROBES = 2**63 - 1
+_CROWD = 4
 
 
 def _cells(rows: DataFrame, tile_weight: int, scratch: Scratch) -> DataFrame | None:
@@ -39,6 +40,7 @@ def _cells(rows: DataFrame, tile_weight: int, scratch: Scratch) -> DataFrame | N
             tiles(is_probe).alias("height"),
             tiles(~is_probe).alias("width"),
             (F.min("root") < F.max("root")).alias("divided"),
+            (F.count_if(is_probe) > _CROWD).alias("crowded"),
         )
         .where("divided")
     )
@@ -49,7 +51,7 @@ def _cells(rows: DataFrame, tile_weight: int, scratch: Scratch) -> DataFrame | N
         .withColumn("row", places(is_probe, "height"))
         .withColumn("column", places(~is_probe, "width"))
         .withColumn("cell", F.xxhash64("pivot", "row", "column"))
-        .select("cell", "node", "root", "is_probe", "turn")
+        .select("cell", "node", "root", "is_probe", "turn", "crowded")
     )
 
 
@@ -64,9 +66,10 @@ def linked_sets(
     ``postings`` is a stored table of ``bucket``, ``node``, ``copies`` and ``weight``. The node with
     the most copies, likely the original, is the pivot. A tile has about ``tile_weight``.
 
-    ``confirm`` gets rows of ``cell``, ``node``, ``root``, ``is_probe`` and ``turn``. In each cell it
-    compares every probe with the members that have another root and a ``turn`` above the probe's
-    node, and returns two columns of roots: enough of the links to connect what all of them would.
+    ``confirm`` gets rows of ``cell``, ``node``, ``root``, ``is_probe``, ``turn`` and ``crowded``,
+    which tells that a node meets many others. In each cell it compares every probe with the members
+    that have another root and a ``turn`` above the probe's node. It returns two columns of roots:
+    enough of the links to connect what all of them would.
     """
     sets = DisjointSets(postings.sparkSession, scratch)
     best = F.max(F.struct("copies", "node"))["node"].alias("pivot")
