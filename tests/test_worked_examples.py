@@ -281,7 +281,7 @@ def test_new_gateways_get_the_next_ids(spark, site):
 
 def test_a_day_post_adds_only_what_is_new(spark, site):
     receipts = ingest.ingest_bulk_day(spark, site)
-    assert values(receipts, "inserted", "duplicates", "rejected") == [(1, 1, 1)]
+    assert values(receipts, "inserted", "ignored_duplicates", "skipped") == [(1, 1, 1)]
 
 
 def test_unbilled_energy(spark, site):
