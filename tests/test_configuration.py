@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from meterlake import Store
 from meterlake.plans.configuration import listings, requests, stays, templates, topology
 from meterlake.plans.maintenance import day_cache, readings, upgrade
