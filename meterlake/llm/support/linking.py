@@ -22,19 +22,15 @@ _NEVER_PROBES = 2**63 - 1
 _CROWD = 4
 
 
-def _cells(rows: DataFrame, tile_weight: int, scratch: Scratch) -> DataFrame | None:
-    """Copy the probes and members of each pivot so that every two meet in exactly one cell."""
+def _grids(rows: DataFrame, tile_weight: int) -> DataFrame:
+    """Per pivot whose nodes are not all in one set, its numbers of probe and member tiles."""
     is_probe = F.col("is_probe")
 
     def tiles(side: Column) -> Column:
         needed = F.ceil(F.sum(F.when(side, F.col("weight"))) / tile_weight)
         return F.least(needed, F.count_if(side))
 
-    def places(side: Column, count: str) -> Column:
-        own = F.array(F.pmod(F.xxhash64("node"), count))
-        return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
-
-    grids = scratch.table(
+    return (
         rows.groupBy("pivot")
         .agg(
             tiles(is_probe).alias("height"),
@@ -44,12 +40,19 @@ def _cells(rows: DataFrame, tile_weight: int, scratch: Scratch) -> DataFrame | N
         )
         .where("divided")
     )
-    if grids.isEmpty():
-        return None
+
+
+def _cells(rows: DataFrame, grids: DataFrame) -> DataFrame:
+    """Copy the probes and members of each pivot so that every two meet in exactly one cell."""
+
+    def places(side: Column, count: str) -> Column:
+        own = F.array(F.pmod(F.xxhash64("node"), count))
+        return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
     return (
         rows.join(grids, "pivot")
-        .withColumn("row", places(is_probe, "height"))
-        .withColumn("column", places(~is_probe, "width"))
+        .withColumn("row", places(F.col("is_probe"), "height"))
+        .withColumn("column", places(~F.col("is_probe"), "width"))
         .withColumn("cell", F.xxhash64("pivot", "row", "column"))
         .select("cell", "node", "root", "is_probe", "turn", "crowded")
     )
@@ -73,19 +76,20 @@ def linked_sets(
     """
     sets = DisjointSets(postings.sparkSession, scratch)
     best = F.max(F.struct("copies", "node"))["node"].alias("pivot")
-    pivots = scratch.table(postings.groupBy("bucket").agg(best))
-    around = scratch.table(
-        postings.join(pivots, "bucket").select("pivot", "node", "weight").distinct()
-    )
+    pivots = scratch.table(postings.groupBy("bucket").agg(best), postings)
+    around = postings.join(pivots, "bucket").select("pivot", "node", "weight").distinct()
+    around = scratch.table(around, postings)
 
     def compare(rows: DataFrame) -> None:
-        if (cells := _cells(rows, tile_weight, scratch)) is not None:
-            sets.union(confirm(cells))
+        grids = scratch.table(_grids(rows, tile_weight), around)
+        if not grids.isEmpty():
+            sets.union(confirm(_cells(rows, grids)), around)
 
     node, is_pivot = F.col("node"), F.col("node") == F.col("pivot")
     compare(around.withColumns({"root": node, "is_probe": is_pivot, "turn": F.lit(_NEVER_PROBES)}))
 
-    rest = scratch.table(sets.find(sets.find(around.where(~is_pivot)), "pivot", "pivot_root"))
+    rest = sets.find(sets.find(around.where(~is_pivot)), "pivot", "pivot_root")
+    rest = scratch.table(rest, around)
     outside = F.col("root") != F.col("pivot_root")
     # An outsider is a probe and a member. Of two outsiders, the lower one probes the other.
     roles = F.explode(F.array_distinct(F.array(F.lit(False), outside)))

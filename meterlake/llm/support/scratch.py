@@ -5,9 +5,11 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.operators.sizing import estimated_bytes
 from meterlake.session import scratch_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAST_FILE_BYTES = 512 << 10
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
@@ -44,6 +46,11 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._system.delete(self._path, True)
 
-    def table(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and read them back."""
+    def table(self, rows: DataFrame, size_of: DataFrame | None = None) -> DataFrame:
+        """Compute ``rows`` once and read them back.
+
+        If they have at most the ``size_of`` a stored table, they are not cut into tiny files.
+        """
+        if size_of is not None:
+            rows = rows.coalesce(estimated_bytes(size_of) // _LEAST_FILE_BYTES + 1)
         return _written(rows, f"{self._path.toString()}/{next(self._numbers)}")

@@ -32,24 +32,23 @@ class DisjointSets:
         """Add the root of each row's node."""
         return _lifted(rows.withColumn(root, F.col(node)), root, self._forest)
 
-    def union(self, links: DataFrame) -> None:
-        """Merge the sets of each row's two roots.
+    def union(self, links: DataFrame, size_of: DataFrame | None = None) -> None:
+        """Merge the sets of each row's two roots. ``size_of`` is as for `Scratch.table`.
 
         In a pass every root hooks under its lowest linked root, and paths are then compressed.
         A root that neither hooks nor is hooked does so in the next pass, so the number of passes
         grows with the logarithm of the largest set.
         """
-        links = self._scratch.table(_ordered(links))
+        table = self._scratch.table
+        links = table(_ordered(links), size_of)
         while not links.isEmpty():
-            hooks = self._compressed(links.groupBy("node").agg(F.min("root").alias("root")))
-            self._forest = self._scratch.table(_lifted(self._forest, "root", hooks).union(hooks))
-            between_roots = _lifted(_lifted(links, "node", hooks), "root", hooks)
-            links = self._scratch.table(_ordered(between_roots))
+            hooks = table(links.groupBy("node").agg(F.min("root").alias("root")), links)
+            hooks = self._compressed(hooks)
+            self._forest = table(_lifted(self._forest, "root", hooks).union(hooks))
+            links = table(_ordered(_lifted(_lifted(links, "node", hooks), "root", hooks)), links)
 
     def _compressed(self, hooks: DataFrame) -> DataFrame:
         """Point every node at its root, halving the depth of the trees with each step."""
-        while True:
-            hooks = self._scratch.table(hooks)
-            if hooks.join(hooks.select(F.col("node").alias("root")), "root", "left_semi").isEmpty():
-                return hooks
-            hooks = _lifted(hooks, "root", hooks)
+        while not hooks.join(hooks.selectExpr("node AS root"), "root", "left_semi").isEmpty():
+            hooks = self._scratch.table(_lifted(hooks, "root", hooks), hooks)
+        return hooks
