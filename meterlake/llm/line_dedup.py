@@ -69,11 +69,11 @@ def _shingle(points: Column, start: Column, like: LineSimilarity) -> Column:
     return F.xxhash64(F.substring(points, start, 4 * like.shingle_chars))
 
 
-def _shingle_set(line: Column, like: LineSimilarity) -> Column:
-    def shingles(points: Column) -> Column:
+def _shingles(line: Column, like: LineSimilarity) -> Column:
+    def hashed(points: Column) -> Column:
         return F.transform(_starts(points, like), lambda start: _shingle(points, start, like))
 
-    return F.array_distinct(let(_code_points(line), shingles))
+    return let(_code_points(line), hashed)
 
 
 def _densified(minima: Column, bins: int) -> Column:
@@ -132,74 +132,117 @@ def _signatures(lines: DataFrame, like: LineSimilarity) -> DataFrame:
     )
 
 
+def _are_alike(one: Column, other: Column, like: LineSimilarity) -> Column:
+    """The exact test on two shingle sets."""
+    common, both = F.size(F.array_intersect(one, other)), F.size(one).cast("long") + F.size(other)
+    return (100 + like.percent) * common.cast("long") >= like.percent * both
+
+
+def _is_due(probe: Column, member: Column) -> Column:
+    is_open = (member.root != probe.root) & (member.turn > probe.node)
+    return is_open & F.arrays_overlap(probe.bands, member.bands)
+
+
+def _links_by_pair(tiles: DataFrame, like: LineSimilarity) -> DataFrame:
+    """For cells with few probes: a row per pair, so that generated code intersects the sets."""
+
+    def with_shingles(entries: str) -> Column:
+        return F.transform(entries, lambda one: one.withField("line", _shingles(one.line, like)))
+
+    sets = F.array(F.array_distinct("probe.line"), F.array_distinct("member.line"))
+    return (
+        tiles.select(*(with_shingles(side).alias(side) for side in ("probes", "members")))
+        .select(F.explode_outer("probes").alias("probe"), "members")
+        .select("probe", F.explode_outer("members").alias("member"))
+        .where(_is_due(F.col("probe"), F.col("member")))
+        # Through a generator, or the optimizer would copy both sets into each of their uses.
+        .withColumn("sets", F.explode_outer(F.array(sets)))
+        .where(_are_alike(F.col("sets")[0], F.col("sets")[1], like))
+        .select("probe.root", F.col("member.root").alias("other"))
+    )
+
+
 def _bitmaps(lines: DataFrame, like: LineSimilarity) -> DataFrame:
-    """Per ``node``, a ``bitmap`` of numbered words, with a bit set for each of its shingles.
+    """Per ``node``, a ``bitmap`` with a bit set for each of its shingles.
 
-    A bit in which two bitmaps differ proves a shingle that only one line has. Longer lines get more
-    words, and a word's number tells how many, so only words that mean the same are ever compared.
+    Longer lines get longer bitmaps, so each is also given ``halved``, for the next shorter length.
     """
     points = F.col("points")
-    words = F.pow(F.lit(2), F.ceil(F.log2(F.length(points) / 64 + 1))).cast("long")
+    words = F.pow(F.lit(2), F.least(F.ceil(F.log2(F.length(points) / 64 + 1)), F.lit(10)))
     bits = F.expr("bit_or(shiftleft(1L, CAST(shingle & 63 AS INT)))")
+    half = F.shiftright(F.size("bitmap"), 1)
+    halves = F.slice("bitmap", 1, half), F.slice("bitmap", half + 1, half)
+
+    def dense(by_word: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.col("words") - 1)
+        return F.transform(numbers, lambda word: F.coalesce(by_word[word], F.lit(0)))
+
     return (
         lines.select("node", _code_points(F.col("line")).alias("points"))
-        .withColumn("words", words)
+        .withColumn("words", words.cast("long"))
         .withColumn("start", F.explode(_starts(points, like)))
         .withColumn("shingle", _shingle(points, F.col("start"), like))
-        .groupBy("node", F.expr("words + pmod(shiftright(shingle, 6), words) AS word"))
+        .groupBy("node", "words", F.expr("shiftright(shingle, 6) & (words - 1) AS word"))
         .agg(bits.alias("bits"))
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("bitmap"))
+        .groupBy("node", "words")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("by_word"))
+        .select("node", let(F.col("by_word"), dense).alias("bitmap"))
+        .withColumn("halved", F.zip_with(*halves, lambda low, high: low.bitwiseOR(high)))
     )
 
 
-def _proven_differences(one: Column, other: Column) -> Column:
-    def differing_bits(left: Column, right: Column) -> Column:
-        count = F.bit_count(left.bits.bitwiseXOR(right.bits))
-        return F.when(left.word == right.word, count).otherwise(0)
-
-    counts = F.zip_with(one, other, differing_bits)
-    return F.coalesce(F.aggregate(counts, F.lit(0), lambda total, n: total + n), F.lit(0))
+def _links_by_tile(tiles: DataFrame, like: LineSimilarity) -> DataFrame:
+    """For crowded cells: a row per probe, in which bitmaps rule out most members.
 
+    A bit in which two bitmaps of one length differ proves a shingle that only one line has.
+    """
+    probe = F.col("probe")
 
-def _confirmed(cells: DataFrame, candidates: DataFrame, like: LineSimilarity) -> DataFrame:
-    """The pairs of roots that a probe and a member of some cell link.
+    def with_sets(entries: str) -> Column:
+        def with_set(one: Column) -> Column:
+            return one.withField("set", F.array_distinct(_shingles(one.line, like)))
 
-    In crowded cells, bitmaps rule out most pairs before their sets are intersected.
-    """
-    entry, probe = F.struct("node", "root", "turn", "bands", "line", "bitmap"), F.col("probe")
-    crowd = candidates.join(cells.where("crowded"), "node", "left_semi")
+        return F.transform(entries, with_set).alias(entries)
 
-    def side(chosen: Column) -> Column:
-        entries = F.collect_list(F.when(chosen, entry))
-        return F.transform(entries, lambda one: one.withField("set", _shingle_set(one.line, like)))
+    def no_longer(one: Column, than: Column) -> Column:
+        return F.when(F.size(one.bitmap) > F.size(than.bitmap), one.halved).otherwise(one.bitmap)
 
     def is_linked(member: Column) -> Column:
-        sizes = F.size(probe["set"]).cast("long"), F.size(member["set"]).cast("long")
-        common = F.size(F.array_intersect(probe["set"], member["set"])).cast("long")
-        differences = _proven_differences(probe.bitmap, member.bitmap).cast("long")
-        return (
-            (member.root != probe.root)
-            & (member.turn > probe.node)
-            & (100 * F.least(*sizes) >= like.percent * F.greatest(*sizes))
-            & F.arrays_overlap(probe.bands, member.bands)
-            & ((100 + like.percent) * differences <= (100 - like.percent) * (sizes[0] + sizes[1]))
-            & ((100 + like.percent) * common >= like.percent * (sizes[0] + sizes[1]))
+        own, theirs = no_longer(probe, member), no_longer(member, probe)
+        counts = F.zip_with(own, theirs, lambda left, right: F.bit_count(left.bitwiseXOR(right)))
+        differences = F.aggregate(counts, F.lit(0), lambda total, n: total + n)
+        both = F.size(probe["set"]).cast("long") + F.size(member["set"])
+        may_be = (F.size(own) != F.size(theirs)) | (
+            (100 + like.percent) * differences <= (100 - like.percent) * both
         )
+        return _is_due(probe, member) & may_be & _are_alike(probe["set"], member["set"], like)
 
     return (
-        cells.join(candidates, "node")
-        .join(_bitmaps(crowd, like), "node", "left")
-        # A cell is far more work than its bytes suggest, so its partitions must not be coalesced.
-        .repartition(shuffle_partitions(cells.sparkSession), "cell")
-        .groupBy("cell")
-        .agg(side(F.col("is_probe")).alias("probes"), side(~F.col("is_probe")).alias("members"))
+        tiles.select(with_sets("probes"), with_sets("members"))
         .select(F.explode_outer("probes").alias("probe"), "members")
         .select("probe.root", F.array_distinct(F.filter("members", is_linked).root).alias("others"))
         .select("root", F.explode_outer("others").alias("other"))
     )
 
 
+def _tiles(entries: DataFrame) -> DataFrame:
+    """One row per cell, with the lists of its ``probes`` and ``members``."""
+    entry = F.struct(*entries.drop("cell", "is_probe", "crowded", "digest").columns)
+    sides = {"probes": F.col("is_probe"), "members": ~F.col("is_probe")}
+    # A cell is far more work than its bytes suggest, so its partitions must not be coalesced.
+    cells = entries.repartition(shuffle_partitions(entries.sparkSession), "cell").groupBy("cell")
+    return cells.agg(*(F.collect_list(F.when(side, entry)).alias(n) for n, side in sides.items()))
+
+
+def _confirmed(cells: DataFrame, candidates: DataFrame, like: LineSimilarity) -> DataFrame:
+    """The pairs of roots that a probe and a member of some cell link."""
+    calm, crowded = cells.where("NOT crowded"), cells.where("crowded")
+    crowd = candidates.join(crowded, "node", "left_semi")
+    mapped = crowded.join(candidates, "node").join(_bitmaps(crowd, like), "node")
+    by_pair = _links_by_pair(_tiles(calm.join(candidates, "node")), like)
+    return by_pair.union(_links_by_tile(_tiles(mapped), like))
+
+
 def _redundant_lines(docs: DataFrame, like: LineSimilarity, scratch: Scratch) -> DataFrame:
     """Per ``doc`` that loses any, its ``removed_lines``."""
     lines = _lines(spread_for_parsing(docs))
@@ -208,19 +251,19 @@ def _redundant_lines(docs: DataFrame, like: LineSimilarity, scratch: Scratch) ->
     shared = scratch.table(posted.groupBy("bucket").count().where("count > 1").select("bucket"))
     postings = scratch.table(matching(posted, shared))
 
-    wanted = scratch.table(
-        possible_matches(signed, postings.select("node")).join(postings, "node", "left_semi")
-    ).select("digest", "node", "bands")
-    texts = possible_matches(lines, wanted).select("digest", "line").dropDuplicates(["digest"])
+    suspects = postings.select("node").union(signed.where("copies > 1").select("node"))
+    wanted = possible_matches(signed, suspects).join(suspects, "node", "left_semi")
+    wanted = scratch.table(wanted.select("digest", "node", "bands"))
+    place = F.struct("doc", "line_no").alias("place")
+    found = scratch.table(possible_matches(lines, wanted).select("digest", place, "line"))
+    texts = found.select("digest", "line").dropDuplicates(["digest"])
     candidates = scratch.table(texts.join(wanted, "digest"))
     sets = linked_sets(
         postings, lambda cells: _confirmed(cells, candidates, like), like.tile_weight, scratch
     )
 
-    repeated = signed.where("copies > 1").select("digest", "node")
-    grouped = scratch.table(sets.find(repeated.union(wanted.select("digest", "node")).distinct()))
-    place = F.struct("doc", "line_no").alias("place")
-    occurrences = scratch.table(matching(lines, grouped).select("root", place))
+    rooted = sets.find(wanted.select("digest", "node"))
+    occurrences = scratch.table(found.join(rooted, "digest").select("root", "place"))
     firsts = occurrences.groupBy("root").agg(F.min("place").alias("place"))
     return (
         occurrences.join(firsts, "place", "left_anti")
