@@ -8,7 +8,8 @@ there and is compatible with the last token of the prefix before it. No merge is
 import json
 import math
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import repeat
 from pathlib import Path
 
 import ahocorasick
@@ -25,7 +26,7 @@ from meterlake.llm.support.sharing import broadcast
 from meterlake.llm.support.texts import as_strings, block_slices
 from meterlake.operators.sizing import spread_for_parsing
 
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 17
 _DECODED_AT_ONCE = 1 << 20
 
 
@@ -113,14 +114,18 @@ class _Codec:
         self._unknown = max(by_id) + 1
         self._tokens = pa.array(map(by_id.get, range(self._unknown + 1)), pa.binary())
 
+    @cached_property
+    def _ids_of(self) -> Memo:
+        """Made where it is first used, and kept by a worker's broadcast from task to task."""
+        compatible = lru_cache(_REMEMBERED_PAIRS)(self._encoder.compatible)
+        return Memo(lambda units: map(self._encoder.encode, units, repeat(compatible)))
+
     def encoded(self, batches: Iterator[pa.Array]) -> Iterator[Lists]:
         """The ids of all texts, block by block."""
-        compatible = lru_cache(_REMEMBERED_PAIRS)(self._encoder.compatible)
-        ids_of = Memo(lambda units: (self._encoder.encode(unit, compatible) for unit in units))
         for texts in batches:
             for rows in block_slices(texts):
                 units = self._splitter.split(texts[rows])
-                yield units.codes.expanded(ids_of(as_strings(units.distinct)))
+                yield units.codes.expanded(self._ids_of(as_strings(units.distinct)))
 
     def decoded(self, ids: Lists) -> pa.Array:
         """The text of each list of ids."""

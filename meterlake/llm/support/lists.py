@@ -123,7 +123,7 @@ class Memo:
     Frequent strings come early in any text, so a full memo simply stops learning.
     """
 
-    _ENTRIES, _LONGEST = 400_000, 64
+    _ENTRIES, _LONGEST = 340_000, 64
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]) -> None:
         self._encode = encode
