@@ -98,27 +98,32 @@ class PrefixEncoder:
 
 
 class _Codec:
-    """Encodes and decodes blocks of texts with one tokenizer file."""
+    """Encodes and decodes blocks of texts with one tokenizer file.
+
+    Its tables are made where they are first used, and a worker's broadcast keeps them.
+    """
 
     def __init__(self, tokenizer_path: str) -> None:
-        settings = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
+        self._source = Path(tokenizer_path).read_bytes()
         self._splitter = PreTokenizer(tokenizer_path)
-        self._encoder = PrefixEncoder(settings["model"], self._splitter.special_ids)
-
-        decoder = (settings["decoder"] or {}).get("type")
+        decoder = (json.loads(self._source)["decoder"] or {}).get("type")
         if decoder not in (None, "ByteLevel"):
             raise ValueError(f"{tokenizer_path} has a decoder that is not supported")
-        to_bytes, self._separator = (unspelled, b"") if decoder else (str.encode, b" ")
-        by_id = {token: to_bytes(name) for name, token in settings["model"]["vocab"].items()}
-        by_id |= {token: name.encode() for name, token in self._splitter.special_ids.items()}
-        self._unknown = max(by_id) + 1
-        self._tokens = pa.array(map(by_id.get, range(self._unknown + 1)), pa.binary())
+        self._to_bytes, self._separator = (unspelled, b"") if decoder else (str.encode, b" ")
 
     @cached_property
     def _ids_of(self) -> Memo:
-        """Made where it is first used, and kept by a worker's broadcast from task to task."""
-        compatible = lru_cache(_REMEMBERED_PAIRS)(self._encoder.compatible)
-        return Memo(lambda units: map(self._encoder.encode, units, repeat(compatible)))
+        encoder = PrefixEncoder(json.loads(self._source)["model"], self._splitter.special_ids)
+        compatible = lru_cache(_REMEMBERED_PAIRS)(encoder.compatible)
+        return Memo(lambda units: map(encoder.encode, units, repeat(compatible)))
+
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        """What each id decodes to, and a last null for those that are unknown."""
+        ids = json.loads(self._source)["model"]["vocab"]
+        by_id = {token: self._to_bytes(name) for name, token in ids.items()}
+        by_id |= {token: name.encode() for name, token in self._splitter.special_ids.items()}
+        return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
 
     def encoded(self, batches: Iterator[pa.Array]) -> Iterator[Lists]:
         """The ids of all texts, block by block."""
@@ -129,8 +134,9 @@ class _Codec:
 
     def decoded(self, ids: Lists) -> pa.Array:
         """The text of each list of ids."""
-        inside = (ids.values >= 0) & (ids.values < self._unknown)
-        tokens = self._tokens.take(np.where(inside, ids.values, self._unknown))
+        unknown = len(self._tokens) - 1
+        inside = (ids.values >= 0) & (ids.values < unknown)
+        tokens = self._tokens.take(np.where(inside, ids.values, unknown))
         skipped = np.flatnonzero(tokens.is_null().to_numpy(zero_copy_only=False))
         ends = (ids.offsets - np.searchsorted(skipped, ids.offsets)).astype(np.int32)
         joined = pc.binary_join(pa.ListArray.from_arrays(ends, tokens.drop_null()), self._separator)

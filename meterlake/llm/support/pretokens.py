@@ -88,8 +88,9 @@ class PreTokenizer:
     """
 
     def __init__(self, path: str) -> None:
-        source = Path(path).read_text(encoding="utf-8")
-        settings, tokenizer = json.loads(source), Tokenizer.from_str(source)
+        settings = json.loads(Path(path).read_bytes())
+        settings["model"] |= {"vocab": {}, "merges": []}
+        tokenizer = Tokenizer.from_str(json.dumps(settings))
         normalizing, splitting = settings["normalizer"] or {}, settings["pre_tokenizer"] or {}
         steps = normalizing.get("normalizers"), splitting.get("pretokenizers")
         self._words_only = steps == (_LOWER_CASING, _WORDS_ONLY)
