@@ -4,7 +4,7 @@ After Bingmann, Fischer and Osipov (2013). A suffix *falls* if it is greater tha
 the text, and else *rises*; a *valley* is a rising suffix after a falling one. From the sorted
 valleys, one sweep through a priority queue induces the order of the falling suffixes, and a sweep
 in the other direction that of the rising ones. The valleys are sorted by recursion on the names of
-the pieces between them, which two more sweeps provide.
+the pieces between them, which two more sweeps provide, until the names fit in memory.
 
 A suffix travels as a tuple of its key, its position, the few symbols before it, and a name or a
 common-prefix length. Text, queues and results all spill to files, so memory does not depend on the
@@ -66,7 +66,9 @@ class _Text:
             start, previous, open_descent = start + len(page), page[-1], places[-1:][down[-1:]]
         yield open_descent
 
-    def extended(self, one: np.ndarray, other: np.ndarray, known: np.ndarray, cap: int) -> np.ndarray:
+    def extended(
+        self, one: np.ndarray, other: np.ndarray, known: np.ndarray, cap: int
+    ) -> np.ndarray:
         """The common prefixes, up to ``cap``, of pairs of suffixes that share ``known`` symbols."""
         lengths, stride = np.minimum(known, cap), 4
         pairs = np.flatnonzero(lengths < cap)
@@ -174,7 +176,7 @@ def _sweep(
         count = int(overtaken.argmax()) or len(rows)
         bulk = min(max(2 * count if count < len(rows) else bulk + count, _LEAST_BULK), _MOST_BULK)
         queue.drop(count)
-        rows, induces = rows[:count], induces[:count]
+        rows, induces = rows[:count].copy(), induces[:count]
         values.settle(rows)
 
         parents = induces.nonzero()[0]
@@ -199,7 +201,7 @@ def _is_induced(rows: np.ndarray) -> np.ndarray:
 
 
 def _as_seeds(pages: Iterable[np.ndarray], mirror: int = 0) -> Iterator[np.ndarray]:
-    """Stamp suffixes in the order given. With a ``mirror``, their symbols are subtracted from it."""
+    """Stamp suffixes in the order given, subtracting their symbols from a ``mirror`` if any."""
     time = 0
     for page in pages:
         rows, symbols = page.copy(), abs(mirror - (page[:, _KEY] >> _SYMBOL_SHIFT))
@@ -257,20 +259,27 @@ def _sorted_valleys(text: _Text, cap: int, disk: Disk) -> Iterator[np.ndarray]:
         previous = starts[-1]
 
 
-def _sorted_by_symbol(text: _Text, disk: Disk) -> Iterator[np.ndarray]:
-    """The end of the recursion, where no symbol occurs twice."""
-    queue, start = PriorityQueue(disk), 0
-    for page in text.symbols.forwards():
-        positions = start + np.arange(len(page))
-        rows = np.column_stack([-page.astype(np.int64), positions, np.zeros_like(positions)])
-        queue.push(rows[page != TERMINATOR])
-        start += len(page)
-    return (rows[:, 1:] for rows in queue.drain())
+def _sorted_in_memory(text: _Text, cap: int) -> Iterator[np.ndarray]:
+    """The end of the recursion: a text of dense names that fits in memory, by prefix doubling."""
+    ranks = np.concatenate(list(text.symbols.forwards())).astype(np.int64)
+    order, step, rounds = np.argsort(ranks), 1, []
+    while ranks.max() < len(ranks):
+        if step <= cap:
+            rounds.append((step, ranks.astype(np.uint32)))
+        pairs = ranks << 32
+        pairs[:-step] |= ranks[step:]
+        order, step = np.argsort(pairs), 2 * step
+        ranks[order] = changes(pairs[order]).cumsum()
+    if len(order := order[:0:-1]):
+        previous, shared = _shifted(order, text.last), np.zeros_like(order)
+        for step, ranks in reversed(rounds):
+            shared += step * (ranks[order + shared] == ranks[previous + shared])
+        yield np.column_stack([order, shared])
 
 
 def _sorted_suffixes(text: _Text, cap: int, exact: bool, disk: Disk) -> Iterator[np.ndarray]:
-    if len(text.symbols) == text.alphabet - 1 and not exact:
-        return _sorted_by_symbol(text, disk)
+    if not exact and len(text.symbols) <= disk.memory_rows // 2 + 1:
+        return _sorted_in_memory(text, cap)
 
     def sweep(seeds: Iterator[np.ndarray], descending: bool) -> Iterator[np.ndarray]:
         prefixes = _CommonPrefixes(text, cap, exact, disk)

@@ -1,8 +1,8 @@
 """Cutting texts into segments so that equal windows of bytes always carry the same anchor.
 
-A window's *anchor* is the lowest hash among its first ``choices`` substrings of the greatest length
-that lets all of them fit (Roberts et al., 2004). It depends on the window's content alone, and
-neighbouring windows mostly share it. A *segment* is a run of at most ``choices`` such windows.
+A window has ``choices`` substrings of one length. Its *core* is the first with the lowest hash, and
+that hash is its *anchor* (Roberts et al., 2004). Both depend on the window's content alone. A
+*segment* is a run of neighbouring windows that have their core at the same place in the text.
 """
 
 from collections.abc import Callable
@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from meterlake.llm.support.lists import Lists, changes, ranges
+from meterlake.llm.support.lists import Lists, changes
 from meterlake.llm.support.texts import scrambled
 
 _STRIPE = 1 << 15  # windows at a time; their arrays stay in the processor's cache
@@ -19,13 +19,13 @@ _FACTORS = scrambled(np.arange(256, 320)) | np.uint64(1)
 
 
 class Segments(NamedTuple):
-    """Per segment. It is ``periodic`` if its anchor occurs in it more than once."""
+    """Per segment: its text, its place there, its anchor, and where in it the ``core`` starts."""
 
     text: np.ndarray
     start: np.ndarray
     length: np.ndarray
     anchor: np.ndarray
-    periodic: np.ndarray
+    core: np.ndarray
 
 
 def _doubled(
@@ -40,8 +40,8 @@ def _doubled(
     return values
 
 
-def _anchor_changes(data: np.ndarray, window: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose anchor lies at another place than that of the one before, and the anchors."""
+def _core_changes(data: np.ndarray, window: int, choices: int) -> tuple[np.ndarray, ...]:
+    """The windows whose core is not that of the one before, their cores' places, and anchors."""
     found = []
     place_bits = np.uint64((1 << (_STRIPE + choices).bit_length()) - 1)
     numbers = np.arange(_STRIPE + choices, dtype=np.uint64)
@@ -55,25 +55,19 @@ def _anchor_changes(data: np.ndarray, window: int, choices: int) -> tuple[np.nda
         found.append((first + windows, first + places, hashes[places].view(np.int64)))
     windows, places, anchors = map(np.concatenate, zip(*found))
     moved = changes(places)
-    return windows[moved], anchors[moved]
+    return windows[moved], places[moved], anchors[moved]
 
 
 def segments(texts: Lists, window: int, choices: int) -> Segments:
     """Every window of every text, in exactly one segment. One text must have a whole window."""
-    moves, anchors = _anchor_changes(texts.values, window, choices)
+    moves, cores, anchors = _core_changes(texts.values, window, choices)
     window_ends = np.maximum(texts.offsets[1:] - window + 1, texts.offsets[:-1])
-    cuts = np.sort(np.concatenate([moves[changes(anchors)], texts.offsets, window_ends]))
+    cuts = np.sort(np.concatenate([moves, texts.offsets, window_ends]))
     cuts = cuts[changes(cuts)]
     text = np.searchsorted(texts.offsets, cuts[:-1], "right") - 1
 
-    pieces = -(-np.diff(cuts) // choices) * (cuts[:-1] < window_ends[text])
-    starts = np.repeat(cuts[:-1], pieces) + choices * ranges(np.zeros_like(pieces), pieces)
-    stops, text = np.minimum(np.repeat(cuts[1:], pieces), starts + choices), np.repeat(text, pieces)
-    first_move = np.searchsorted(moves, starts, "right")
-    return Segments(
-        text,
-        starts - texts.offsets[text],
-        stops - starts + window - 1,
-        anchors[first_move - 1],
-        np.searchsorted(moves, stops) > first_move,
-    )
+    inside = cuts[:-1] < window_ends[text]
+    text, starts, stops = text[inside], cuts[:-1][inside], cuts[1:][inside]
+    move = np.searchsorted(moves, starts, "right") - 1
+    length = stops - starts + window - 1
+    return Segments(text, starts - texts.offsets[text], length, anchors[move], cores[move] - starts)

@@ -5,6 +5,7 @@ see `minimizers`. A segment that is alone under its anchor cannot repeat. Copies
 collapse into one, which keeps boilerplate from flooding a task, and repeat as a whole. Wherever
 different segments meet under an anchor they go to the same shard, whose suffix array is built by
 external induced sorting. There a string repeats if its suffix shares enough with a neighbour.
+In a shard, the anchor's eight bytes stand for the core that all its segments have in common.
 """
 
 import math
@@ -35,6 +36,7 @@ from meterlake.operators.sizing import spread_for_parsing
 
 _SEPARATOR = TERMINATOR + 1
 _FIRST_BYTE = _SEPARATOR + 1
+_ANCHOR_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,11 @@ class RepeatSearch:
         if not 1 <= self.choices <= self.min_bytes:
             raise ValueError("choices must lie between 1 and min_bytes")
 
+    @property
+    def core_bytes(self) -> int:
+        """The length of what all windows of a segment share."""
+        return self.min_bytes - self.choices + 1
+
 
 def _segments(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """The place, anchor and digest of every segment, without its bytes."""
@@ -74,11 +81,11 @@ def _segments(texts: DataFrame, search: RepeatSearch) -> DataFrame:
                     "length": found.length.astype(np.int32),
                     "anchor": found.anchor,
                     "digest": np.array(digests, np.uint64).view(np.int64),
-                    "periodic": found.periodic,
+                    "core": found.core.astype(np.int32),
                 }
             )
 
-    fields = "start int, length int, anchor long, digest long, periodic boolean"
+    fields = "start int, length int, anchor long, digest long, core int"
     return texts.mapInArrow(cut, f"{key_field(texts)}, {fields}")
 
 
@@ -131,6 +138,21 @@ def _sorted_spans(pieces: DataFrame, size: int, search: RepeatSearch, folder: st
     )
 
 
+def _cut_out(segments: str, core_bytes: int) -> Column:
+    """Give each of a document's segments its ``text``, with the anchor in place of the core."""
+
+    def with_text(data: Column, one: Column) -> Column:
+        after = one.core + core_bytes
+        parts = (
+            F.substring(data, one.start + 1, one.core),
+            F.unhex(F.lpad(F.hex(one.anchor), 2 * _ANCHOR_BYTES, "0")),
+            F.substring(data, one.start + after + 1, one.length - after),
+        )
+        return one.withField("text", F.concat(*parts))
+
+    return let(F.col("text"), lambda data: F.transform(segments, lambda one: with_text(data, one)))
+
+
 def _spans_between(
     texts: DataFrame, variants: DataFrame, search: RepeatSearch, scratch: Scratch
 ) -> Iterator[DataFrame]:
@@ -140,43 +162,38 @@ def _spans_between(
     segments are searched as a corpus of their own, with longer anchors that tell them apart.
     """
     fits = F.sum("length") <= (search.shard_bytes // 4 if search.choices > 1 else math.inf)
-    loads = scratch.table(
-        variants.groupBy("anchor").agg(F.sum("length").alias("bytes"), fits.alias("fits"))
-    )
+    loads = variants.groupBy("anchor").agg(F.sum("length").alias("bytes"), fits.alias("fits"))
+    loads = scratch.table(loads, variants)
     sizes = dict(loads.groupBy("fits").sum("bytes").collect())
     if not sizes:
         return
 
-    wanted = F.collect_list(F.struct("number", "anchor", "fits", "start", "length")).alias("wanted")
-    by_doc = scratch.table(variants.join(loads, "anchor").groupBy("doc").agg(wanted))
-
-    def cut_out(text: Column) -> Column:
-        return F.transform(
-            "wanted", lambda one: one.withField("text", F.substring(text, one.start + 1, one.length))
-        )
-
-    pieces = matching(texts, by_doc).select(F.inline_outer(let(F.col("text"), cut_out)))
+    wanted = F.collect_list(F.struct("number", "anchor", "fits", "start", "length", "core"))
+    by_doc = variants.join(loads, "anchor").groupBy("doc").agg(wanted.alias("wanted"))
+    cut_out = F.inline_outer(_cut_out("wanted", search.core_bytes))
+    pieces = matching(texts, scratch.table(by_doc, variants)).select(cut_out)
     pieces = scratch.table(pieces.select(F.col("number").alias("doc"), "anchor", "fits", "text"))
+    shorter = replace(search, min_bytes=search.min_bytes - search.core_bytes + _ANCHOR_BYTES)
     if True in sizes:
-        yield _sorted_spans(pieces.where("fits"), sizes[True], search, scratch.uri)
+        yield _sorted_spans(pieces.where("fits"), sizes[True], shorter, scratch.uri)
     if False in sizes:
-        finer = replace(search, choices=math.ceil(search.choices / 12))
+        finer = replace(shorter, choices=math.ceil(search.choices / 12))
         yield _repeated_spans(pieces.where("NOT fits").select("doc", "text"), finer, scratch)
 
 
 def _repeated_spans(texts: DataFrame, search: RepeatSearch, scratch: Scratch) -> DataFrame:
-    """Overlapping spans of ``doc``, ``start`` and ``end`` that cover exactly the repeated strings."""
+    """Overlapping spans of ``doc``, ``start`` and ``end`` that cover exactly what repeats."""
     segments = scratch.table(_segments(texts, search))
-    mixed = (F.min("digest") < F.max("digest")) | F.bool_or("periodic")
+    mixed = F.min("digest") < F.max("digest")
     anchors = segments.groupBy("anchor").agg(mixed.alias("mixed"), F.count("*").alias("n"))
-    anchors = scratch.table(anchors.where("mixed OR n > 1").drop("n"))
+    anchors = scratch.table(anchors.where("n > 1").drop("n"))
     shared = scratch.table(matching(segments, anchors))
     variants = scratch.table(
         shared.where("mixed")
-        .groupBy("anchor", "digest", "length")
+        .groupBy("anchor", "digest", "length", "core")
         .agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start")).alias("first"))
         .withColumn("number", F.monotonically_increasing_id())
-        .select("number", "anchor", "digest", "length", "copies", "first.*")
+        .select("number", "anchor", "digest", "length", "core", "copies", "first.*")
     )
 
     twice = variants.where("copies > 1")
@@ -185,7 +202,8 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch, scratch: Scratch) ->
     spans = copied.selectExpr("doc", "start", "start + length AS end")
     for inner in _spans_between(texts, variants, search, scratch):
         placed = scratch.table(inner.toDF("number", "low", "high")).join(variants, "number")
-        spans = spans.union(placed.selectExpr("doc", "start + low", "start + high"))
+        end = f"start + high + {search.core_bytes} - {_ANCHOR_BYTES}"
+        spans = spans.union(placed.selectExpr("doc", "start + low", end))
     return spans
 
 

@@ -7,6 +7,7 @@ of their own, so any file system serves and a repeated task never meets those of
 import math
 import uuid
 import weakref
+from bisect import bisect
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -140,7 +141,7 @@ class PriorityQueue:
 
     def __init__(self, disk: Disk, sorted_pages: Iterable[np.ndarray] = ()) -> None:
         self._disk = disk
-        self._front = np.empty(0)
+        self._front = self._buffer = np.empty(0)  # the front is what is left of the buffer
         self._unsorted: list[np.ndarray] = []
         self._unsorted_rows = 0
         self._runs = [_Run(self._front, iter(sorted_pages))]
@@ -150,7 +151,7 @@ class PriorityQueue:
         if len(self._front):
             early = rows[:, 0] < self._front[-1, 0]
             if early.any():
-                self._front = _merged([self._front, rows.compress(early, axis=0)])
+                self._insert(rows.compress(early, axis=0))
                 rows = rows.compress(~early, axis=0)
             if len(self._front) > self._disk.memory_rows:
                 rows, self._front = np.concatenate([rows, self._front]), np.empty(0)
@@ -160,7 +161,7 @@ class PriorityQueue:
             self._form_run()
 
     def peek(self, most: int) -> np.ndarray:
-        """Up to ``most`` of the lowest rows, in order; none only if the queue is empty."""
+        """Up to ``most`` of the lowest rows, valid until the next push; none if it is empty."""
         if not len(self._front):
             self._refill(most)
         return self._front[:most]
@@ -175,6 +176,16 @@ class PriorityQueue:
             self.drop(len(rows))
             yield rows
 
+    def _insert(self, rows: np.ndarray) -> None:
+        """Merge rows into the front. Where dropped rows left room, only its beginning moves."""
+        start = len(self._buffer) - len(self._front) - len(rows)
+        if start < 0:
+            self._front = self._buffer = _merged([self._front, rows])
+            return
+        passed = bisect(self._front[:, 0], rows[:, 0].max())
+        self._buffer[start : start + passed + len(rows)] = _merged([self._front[:passed], rows])
+        self._front = self._buffer[start:]
+
     def _form_run(self) -> None:
         held = [run.head for run in self._runs if not run.rest] + [_merged(self._unsorted)]
         self._runs = [run for run in self._runs if run.rest]
@@ -207,4 +218,4 @@ class PriorityQueue:
                 cut = run.head[:wanted, 0].searchsorted(bound, "right")
                 parts.append(run.head[:cut])
                 run.head = run.head[cut:]
-            self._front = _merged(parts)
+            self._front = self._buffer = _merged(parts)
