@@ -29,8 +29,8 @@ _NO_SHINGLE = 2**63 - 1
 class LineSimilarity:
     """Two lines are alike if ``percent`` of their shingles, in lower case, are common to both.
 
-    The default bands make candidates of 99.8 percent of the pairs at exactly 80 percent, and of
-    99.99 percent at 86. ``tile_weight`` bounds the shingles in a row, and alters no result.
+    The default bands make candidates of over 99.5 percent of the pairs at exactly 80 percent, and
+    of more above. ``tile_weight`` bounds the shingles in a row, and alters no result.
     """
 
     percent: int = 80
