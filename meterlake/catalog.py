@@ -2,7 +2,7 @@
 
 from meterlake.plans.billing import corrections, counter_ends, invoices, month_end
 from meterlake.plans.configuration import requests, templates
-from meterlake.plans.ingest import files, loader, posted, registers
+from meterlake.plans.ingest import all_routes, files, loader, posted, registers
 from meterlake.plans.insights import forecast, phases, profiles
 from meterlake.plans.maintenance import day_cache
 from meterlake.plans.quality import panel
@@ -15,6 +15,7 @@ TABLES = {
     for table in (
         *SHARED_TABLES,
         loader.REJECTED_ROWS,
+        all_routes.READING_ORIGINS,
         posted.POST_RECEIPTS,
         files.RECONCILED_DAYS,
         growing_files.FOLLOWED_FILES,

@@ -1,10 +1,13 @@
 """All five routes in one job, and an account of where every stored reading came from."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
 from meterlake.functions.text import gateway_text
+from meterlake.operators.joins import lookup
 from meterlake.plans.dimensions import is_good
 from meterlake.plans.identifiers import unused_id
 from meterlake.plans.ingest.files import import_day_files, import_history_files
@@ -12,9 +15,41 @@ from meterlake.plans.ingest.posted import ingest_posts
 from meterlake.plans.ingest.registers import ingest_polls
 from meterlake.sources.posts import BULK_DAY, RUN
 from meterlake.sources.store import Store
-from meterlake.tables import GATEWAYS, READINGS
+from meterlake.tables import GATEWAYS, READINGS, Table
+
+READING_ORIGINS = Table(
+    "reading_origins", "utc_day date, origin string, first_id bigint, last_id bigint"
+)
 
+# Where stores kept their id ranges before they had that table. It is only read.
 _ORIGINS_MARK = "reading_ids_by_route"
+_MOST_FOLDERS = 8
+
+
+def _record_origin(store: Store, origin: str, first_id: int, days: list[date]) -> None:
+    """Note the ids that a route has just used under each day that it wrote to."""
+    ids = {"origin": origin, "first_id": first_id, "last_id": unused_id(store, "reading_id") - 1}
+    rows = store.spark.range(0, 1, numPartitions=1).select(
+        F.explode(F.lit(days)).alias("utc_day"),
+        *(F.lit(value).alias(name) for name, value in ids.items()),
+    )
+    store.append(READING_ORIGINS, rows)
+    store.compact(READING_ORIGINS, _MOST_FOLDERS)
+
+
+def _with_origin(store: Store) -> DataFrame:
+    """The readings with ``utc_day`` and ``origin``. Each meets only the id ranges of its day."""
+    reading_id = F.col("reading_id")
+    ranges = F.collect_list(F.struct("origin", "first_id", "last_id")).alias("ranges")
+    by_day = store.read(READING_ORIGINS).groupBy("utc_day").agg(ranges)
+    own = F.filter("ranges", lambda ids: reading_id.between(ids.first_id, ids.last_id))
+    earlier = (
+        F.when(reading_id.between(first_id, last_id), origin)
+        for origin, first_id, last_id in store.mark(_ORIGINS_MARK, [])
+    )
+    readings = store.read(READINGS).withColumn("utc_day", clock.utc_day())
+    origin = F.coalesce(F.get(own, 0).origin, *earlier, F.lit("stored"))
+    return lookup(readings, by_day, ["utc_day"]).withColumn("origin", origin)
 
 
 def ingest_everything(
@@ -33,31 +68,24 @@ def ingest_everything(
     )
     for origin, ingest, rows in routes:
         with store.transaction():
-            first_id = unused_id(store, "reading_id")
+            first_id, before = unused_id(store, "reading_id"), store.live_folders(READINGS)
             ingest(store, rows)
-            last_id = unused_id(store, "reading_id") - 1
-            if last_id >= first_id:
-                ranges = store.mark(_ORIGINS_MARK, [])
-                store.set_mark(_ORIGINS_MARK, [*ranges, [origin, first_id, last_id]])
+            if days := store.written_partitions(READINGS, besides=before):
+                _record_origin(store, origin, first_id, days)
     return readings_by_origin(store)
 
 
 def readings_by_origin(store: Store) -> DataFrame:
     """Count the readings per origin, gateway and UTC day. Others' readings are 'stored'."""
-    origins = (
-        F.when(F.col("reading_id").between(first_id, last_id), origin)
-        for origin, first_id, last_id in store.mark(_ORIGINS_MARK, [])
-    )
     figures = {
         "readings": F.count("*"),
         "readings_ok": F.count_if(is_good()),
         "linked": F.count("meter_id"),
         "counter_sum": F.sum("kwh_import"),
     }
-    origin = F.coalesce(*origins, F.lit("stored")).alias("origin")
     return (
-        store.read(READINGS)
-        .groupBy(origin, "gateway_id", clock.utc_day().alias("utc_day"))
+        _with_origin(store)
+        .groupBy("origin", "gateway_id", "utc_day")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .join(store.read(GATEWAYS), "gateway_id", "left")
         .groupBy("origin", F.coalesce(gateway_text(), F.lit("unknown")).alias("gateway"), "utc_day")

@@ -155,9 +155,10 @@ class Store:
         """The written folders that the table consists of now."""
         return list(self._entry(table)["folders"])
 
-    def written_partitions(self, table: Table) -> list[date]:
-        """The days or months of a table to which jobs have written."""
-        return sorted(set(map(_partition_of_folder, self.live_folders(table))))
+    def written_partitions(self, table: Table, besides: Collection[str] = ()) -> list[date]:
+        """The days or months of a table to which jobs have written, ``besides`` some folders."""
+        folders = set(self.live_folders(table)).difference(besides)
+        return sorted(set(map(_partition_of_folder, folders)))
 
     def month_versions(self, table: Table) -> dict[str, str]:
         """Per month that jobs wrote to, and for the ``seed``, a text that every write changes."""

@@ -152,6 +152,22 @@ def test_the_first_route_wins_and_a_second_pass_adds_nothing(spark, site):
         assert values(summary, "origin", "counter_sum") == expected
         state = values(store.read(registers.POLLER_STATE))
         assert state == [(datetime(2026, 4, 6, 11, 0, 1), inserted_polls)]
+        recorded = values(store.read(all_routes.READING_ORIGINS), "utc_day", "origin")
+        assert recorded == [(date(2026, 4, 6), one) for one in ("daily_csv", "registers", "run")]
+
+
+def test_origins_come_from_the_ranges_of_a_readings_day_or_from_an_older_stores_mark(spark, store):
+    days = [reading(f"2026-04-0{day} 10:00", kwh) for kwh, day in enumerate([5, 5, 6, 6, 7], 1)]
+    ranges = [
+        {"utc_day": date(2026, 4, 5), "origin": "run", "first_id": 2, "last_id": 3},
+        {"utc_day": date(2026, 4, 6), "origin": "run", "first_id": 2, "last_id": 3},
+        {"utc_day": date(2026, 4, 6), "origin": "bulk_day", "first_id": 4, "last_id": 4},
+    ]
+    store.append(READINGS, frame(spark, READINGS, days))
+    store.append(all_routes.READING_ORIGINS, frame(spark, all_routes.READING_ORIGINS, ranges))
+    store.set_mark("reading_ids_by_route", [["bootstrap", 1, 1]])
+    found = values(all_routes.readings_by_origin(store), "counter_sum", "origin")
+    assert found == [(1, "bootstrap"), (2, "run"), (3, "run"), (4, "bulk_day"), (5, "stored")]
 
 
 def test_exported_polls_read_back_and_are_never_written_twice(spark, store, tmp_path):
