@@ -21,6 +21,7 @@ logger = logging.getLogger(__name__)
 CYCLE = "15 minutes"
 # How often a batch is tried while other jobs keep committing to its tables first.
 ATTEMPTS = 10
+BATCH_BYTES = 64 << 30
 
 
 @dataclass(frozen=True)
@@ -70,13 +71,21 @@ def _committed(store: Store, work: Callable[[], object]) -> None:
 
 
 def start(
-    job: StreamJob, store: Store, landing: str, drain: bool = False, text: bool = False
+    job: StreamJob,
+    store: Store,
+    landing: str,
+    drain: bool = False,
+    text: bool = False,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> StreamingQuery:
     """Follow the Parquet or ``text`` files under ``landing``, every `CYCLE` or until drained.
 
     A batch's number is committed together with its writes. If Spark delivers the batch again
     after a stop, it is recognized and skipped. Each batch sees the store as it is then, with the
     meters and prices that other jobs have saved, so give every stream a `Store` of its own.
+
+    A backlog of landed files is taken oldest first, in batches of whole files with at most
+    ``batch_bytes``, so a stop loses little work. A larger file is a batch by itself.
     """
     if text and not job.from_lines:
         raise ValueError(f"the job {job.name} reads only Parquet files")
@@ -105,6 +114,8 @@ def start(
         writer = ticks.writeStream.foreachBatch(lambda *_: _committed(store, apply_growth))
         checkpoint = scratch_folder(store.spark, "clock")
     else:
+        if batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         if text:
             rows = lines_with_origin(reader, landing)
         else:
@@ -120,7 +131,7 @@ def replay(job: StreamJob, store: Store, rows: DataFrame, deliveries: int = 3) -
     """Catch a job up on rows that arrived in the past, in the order of their first column.
 
     The rows reach a landing folder in several deliveries of about equal size, and the stream
-    resumes from its checkpoint for each.
+    resumes from its checkpoint for each. A delivery is one batch, as its files have no order.
     """
     arrival = F.col(rows.columns[0])
     shares = [number / deliveries for number in range(1, deliveries + 1)]
@@ -132,4 +143,4 @@ def replay(job: StreamJob, store: Store, rows: DataFrame, deliveries: int = 3) -
     for number in range(deliveries):
         if folders.exists(waiting := f"{work}/waiting/delivery={number}"):
             folders.move(waiting, f"{work}/landing/{number}")
-            start(job, store, f"{work}/landing", drain=True).awaitTermination()
+            start(job, store, f"{work}/landing", drain=True, batch_bytes=None).awaitTermination()

@@ -71,6 +71,17 @@ def test_a_batch_counts_once_whether_the_stop_came_before_or_after_its_commit(
     assert values(store.read(power.POWER_BUCKETS)) == [(datetime(2026, 4, 6, 10), 7, 2, 1)]
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path):
+    store, landing = store_with(spark, tmp_path, meters=[meter()]), tmp_path / "backlog"
+    landing.mkdir()
+    for number in range(3):
+        rows = [reading(f"2026-04-06 10:0{number}", power_kw=2)]
+        pq.write_table(arrow_table(READINGS, rows), landing / f"{number}.parquet")
+    runner.start(power.FLEET_POWER, store, landing, drain=True, batch_bytes=1).awaitTermination()
+    assert store.mark("last_batch_of_fleet_power") == 2
+    assert values(store.read(power.POWER_BUCKETS)) == [(datetime(2026, 4, 6, 10), 6, 3, 1)]
+
+
 def test_a_file_continues_in_a_later_batch_and_repeats_are_ignored(deliver):
     very_old = day_line("10:00", 2).replace("2026", "2019")
     texts = [day_line("10:15", 1), day_line("10:15", 9), very_old]
