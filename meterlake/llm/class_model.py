@@ -2,10 +2,10 @@
 
     P(word | previous) = P(class of word | class of previous) * P(word | its class)
 
-Tokens are the words of a text, with A-Z in lower case, and then its end. The most frequent words,
-the *anchors*, are clustered by their neighbours on both sides. Every other word that occurs often
-enough then takes one exchange step, by the classes before it. All words keep their own counts. As
-the previous word, only an anchor brings its class; any other backs off to the class of rare words.
+Tokens are the words of a text, with A-Z in lower case, and then its end. Every word that occurs
+often enough is clustered by its neighbours on both sides, and has that class both where it is
+predicted and where it is the previous word. The others share the class of rare words. All words
+keep their own counts.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm import exchange
-from meterlake.llm.exchange import RARE
+from meterlake.llm.exchange import END, RARE
+from meterlake.llm.support import pair_shards
 from meterlake.llm.support.lists import Lists, pair_counts, struct_lists
 from meterlake.llm.support.rows import text_or_empty
 from meterlake.llm.support.scratch import Scratch, stored
@@ -30,11 +31,11 @@ from meterlake.llm.support.vocabulary import (
     frequent_units,
     unit_counts,
 )
+from meterlake.operators.ordering import numbered
 from meterlake.operators.sizing import spread_for_parsing
 
 ADDED_COUNT = 0.1  # what smoothing adds to every word, and to one more for all unknown words
 END_TOKEN = ""  # no word is empty
-_NO_WORD = " "  # stands at the number RARE among the anchors
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,6 @@ class Clustering:
     """The size of the model. A word with fewer than ``min_count`` occurrences stays rare."""
 
     classes: int = 32
-    anchors: int = 8192
     min_count: int = 10
     sweeps: int = 5
 
@@ -56,7 +56,6 @@ class ClassModel:
     """A fitted model. Only ``lexicon`` grows with the corpus, and it is a stored table."""
 
     lexicon: DataFrame  # unit, n and word_class of every training token
-    anchors: pa.Table  # unit and word_class
     transitions: np.ndarray  # counts by history class and word class
     masses: np.ndarray  # per class, the smoothed counts of its words
 
@@ -79,85 +78,88 @@ def _tokens(texts: pa.Array) -> Units:
     return Units(Lists(codes, offsets), pa.concat_arrays([words.distinct, pa.array([END_TOKEN])]))
 
 
-def _anchor_numbers(tokens: Units, anchors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.index_in(tokens.distinct, anchors).fill_null(RARE).to_numpy()[tokens.codes.values]
-
-
 def _previous(values: np.ndarray) -> np.ndarray:
     """Every text closes with the end token, which thereby also precedes each first word."""
     return np.roll(values, 1)
 
 
-def _bigrams(texts: DataFrame, anchors: pa.Array) -> DataFrame:
-    """How often each two anchor numbers follow each other."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, COUNTING_BLOCK_BYTES):
-            numbers = _anchor_numbers(_tokens(block["text"]), anchors)
-            left, right, n = pair_counts(_previous(numbers), numbers)
-            yield pa.record_batch({"left": left.astype(np.int32), "right": right, "n": n})
-
-    partial = texts.mapInArrow(count, "left int, right int, n long")
-    return partial.groupBy("left", "right").agg(F.sum("n").alias("n"))
-
-
-def _placed(
-    texts: DataFrame, movable: DataFrame, anchors: pa.Table, transitions: np.ndarray
+def _partial_bigrams(
+    texts: DataFrame, frequent: pa.Table, n_words: int, n_shards: int
 ) -> DataFrame:
-    """Each ``movable`` word that is no anchor, its ``word_class``, and those ``before`` it."""
-    n_classes, classes = len(transitions), anchors["word_class"].to_numpy()
+    """Per block, packed counts of the pairs of ``frequent`` words, and a row for each other pair.
+
+    In such a row, a word whose number is not known yet stands as its unit.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(frequent.select(["unit", "word"]))
+    others_are_rare = END + len(frequent) == n_words
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, COUNTING_BLOCK_BYTES):
             tokens = _tokens(block["text"])
-            numbers = _anchor_numbers(tokens, anchors["unit"])
-            rare = numbers == RARE
-            before = classes[_previous(numbers)[rare]]
-            code, history, n = pair_counts(tokens.codes.values[rare], before)
-            seen = struct_lists(code, len(tokens.distinct), history=history, times=n)
-            words = pa.record_batch({"unit": tokens.distinct, "seen": seen})
-            yield words.filter(pc.greater(seen.value_lengths(), 0))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            before = batch["before"].flatten().to_numpy().reshape(-1, n_classes)
-            chosen = exchange.classes_to_join(before, transitions)
-            yield batch.append_column("word_class", pa.array(chosen))
-
-    sums = [F.expr(f"sum(if(history = {history}, times, 0))") for history in range(n_classes)]
-    return (
-        texts.mapInArrow(count, "unit string, seen array<struct<history: int, times: long>>")
-        .join(movable, "unit", "left_semi")
-        .select("unit", F.inline("seen"))
-        .groupBy("unit")
-        .agg(F.array(*sums).alias("before"))
-        .mapInArrow(place, "unit string, before array<long>, word_class long")
-    )
-
-
-def fit(docs: DataFrame, size: Clustering = Clustering()) -> ClassModel:
+            found = shared.value["word"].take(pc.index_in(tokens.distinct, shared.value["unit"]))
+            numbers = found.fill_null(RARE).to_numpy()
+            if not others_are_rare:
+                numbers = np.where(numbers == RARE, n_words + np.arange(len(numbers)), numbers)
+            numbers = numbers.astype(np.int32)[tokens.codes.values]
+            left, right, n = pair_counts(_previous(numbers), numbers)
+            known = (left < n_words) & (right < n_words)
+            rows = {"n": n[~known]}
+            for side, number in (("left", left[~known]), ("right", right[~known])):
+                rows[side] = pa.array(number.astype(np.int64), mask=number >= n_words)
+                code = pa.array(number - n_words, mask=number < n_words)
+                rows[f"{side}_unit"] = tokens.distinct.take(code)
+            left, right, n = left[known], right[known], n[known]
+            shards = pair_shards.packed((left + right) % n_shards, left, right, n)
+            both = [pa.table(shards), pa.table(rows)]
+            yield from pa.concat_tables(both, promote_options="default").to_batches()
+
+    rows = "n long, left long, left_unit string, right long, right_unit string"
+    return texts.mapInArrow(count, f"{pair_shards.COLUMNS}, {rows}")
+
+
+def _bigrams(partial: DataFrame, words: DataFrame, n_shards: int) -> DataFrame:
+    """How often each two word numbers follow each other, from stored `_partial_bigrams`."""
+    pairs = partial.where(F.col("n").isNotNull())
+    for side in ("left", "right"):
+        numbers = words.select(F.col("unit").alias(f"{side}_unit"), F.col("word").alias(side))
+        missing = pairs.where(F.col(side).isNull()).drop(side)
+        found = missing.join(numbers, f"{side}_unit", "left").fillna({side: RARE})
+        pairs = pairs.where(F.col(side).isNotNull()).unionByName(found)
+    shard = (F.col("left") + F.col("right")) % n_shards
+    joined = pair_shards.from_rows(pairs.select(shard, "left", "right", "n"))
+    direct = partial.where(F.col("shard").isNotNull()).select(joined.columns)
+    return pair_shards.summed(direct.union(joined))
+
+
+def fit(
+    docs: DataFrame, size: Clustering = Clustering(), broadcast_units: int = BROADCAST_UNITS
+) -> ClassModel:
     """Learn from the ``text`` of every row; a null text is an empty one and has only its end.
 
+    Up to ``broadcast_units`` frequent words are looked up inside the tasks and all others by joins.
+    The model does not depend on that number.
+
     Repeated rows count each time. Without rows, the model gives every text the probability 1.
     """
     spark, texts = docs.sparkSession, spread_for_parsing(docs).select(text_or_empty())
     with Scratch(spark, "class-model") as scratch:
         vocabulary = scratch.table(unit_counts(texts, _tokens))
-        movable = vocabulary.where((F.col("n") >= size.min_count) & (F.col("unit") != END_TOKEN))
-        frequent = frequent_units(movable, size.anchors)["unit"].to_pylist()
-        units = pa.array([_NO_WORD, END_TOKEN, *frequent])
-
-        neighbours = scratch.table(exchange.neighbour_lists(_bigrams(texts, units)))
-        classes, transitions = exchange.cluster(neighbours, len(units), size.classes, size.sweeps)
-        anchors = pa.table({"unit": units, "word_class": classes})
-
-        placed = scratch.table(_placed(texts, movable, anchors, transitions))
-        cells = placed.select("word_class", F.posexplode("before").alias("history", "n"))
-        moved = exchange.summed_matrix(cells, size.classes)
-        transitions = transitions + moved
-        transitions[:, RARE] -= moved.sum(1)
+        is_end = F.col("unit") == END_TOKEN
+        has_class = is_end | (F.col("n") >= size.min_count)
+        n_tokens, n_classed = vocabulary.agg(F.sum("n"), F.count_if(has_class)).first()
+        n_words, n_shards = END + n_classed, (n_tokens or 0) // pair_shards.PAIRS_PER_SHARD + 1
+        words = numbered(vocabulary.where(has_class), [~is_end, F.desc("n"), "unit"], "word", END)
+        words = scratch.table(words, size_of=vocabulary)
+
+        with Scratch(spark, "class-bigrams") as counting:
+            frequent = frequent_units(words, broadcast_units)
+            partial = counting.table(_partial_bigrams(texts, frequent, n_words, n_shards))
+            bigrams = scratch.table(_bigrams(partial, words, n_shards), size_of=partial)
+        classes, transitions = exchange.cluster(
+            bigrams, n_words, size.classes, size.sweeps, broadcast_units, scratch
+        )
 
-        classed = placed.select("unit", "word_class").union(spark.createDataFrame(anchors))
+        classed = words.join(classes, "word").select("unit", F.col("word_class").cast("long"))
         lexicon = vocabulary.join(classed, "unit", "left").fillna({"word_class": RARE})
         lexicon = stored(lexicon, "class-lexicon")
     masses = np.zeros(size.classes)
@@ -165,25 +167,33 @@ def fit(docs: DataFrame, size: Clustering = Clustering()) -> ClassModel:
     sizes = lexicon.groupBy("word_class").agg(F.sum("n"), F.count("*"))
     for word_class, n, words in sizes.collect():
         masses[word_class] += n + ADDED_COUNT * words
-    return ClassModel(lexicon, anchors, transitions, masses)
+    return ClassModel(lexicon, transitions, masses)
 
 
 def _scored_in_tasks(texts: DataFrame, model: ClassModel, frequent: pa.Table) -> DataFrame:
-    """Per document, sums over its frequent tokens, and its ``rare`` ones with their histories."""
+    """Per document, sums in which only frequent tokens are known, and its other, ``rare`` ones.
+
+    Each of those has the classes that the sums took ``before`` and ``after`` it, and the
+    ``previous`` unit if that is not frequent either.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
-    anchors, lifts = model.anchors, model.log_lifts()
+    lifts = model.log_lifts()
 
     def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, LOOKUP_BLOCK_BYTES):
             tokens = _tokens(block["text"])
             code, doc = tokens.codes.values, tokens.codes.owners()
-            numbers = _previous(_anchor_numbers(tokens, anchors["unit"]))
-            history = anchors["word_class"].to_numpy()[numbers]
             found = shared.value.take(pc.index_in(tokens.distinct, shared.value["unit"]))
             counts = found["n"].fill_null(0).to_numpy()
             word_class = found["word_class"].fill_null(RARE).to_numpy()[code]
-            rare = (counts == 0)[code]
-            unit = tokens.distinct.take(code[rare])
+            history, rare = _previous(word_class), (counts == 0)[code]
+            previous = pa.array(_previous(code)[rare], mask=~_previous(rare)[rare])
+            fields = {
+                "unit": tokens.distinct.take(code[rare]),
+                "previous": tokens.distinct.take(previous),
+                "before": history[rare],
+                "after": np.roll(word_class, -1)[rare],
+            }
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"],
@@ -191,47 +201,68 @@ def _scored_in_tasks(texts: DataFrame, model: ClassModel, frequent: pa.Table) ->
                     "n_known": tokens.codes.sums(~rare),
                     "log_counts": np.bincount(doc, np.log10(counts + ADDED_COUNT)[code]),
                     "log_lifts": np.bincount(doc, lifts[history, word_class]),
-                    "rare": struct_lists(doc[rare], len(block), unit=unit, history=history[rare]),
+                    "rare": struct_lists(doc[rare], len(block), **fields),
                 }
             )
 
     sums = "doc_id long, n_tokens long, n_known long, log_counts double, log_lifts double"
-    rare = "rare array<struct<unit: string, history: long>>"
+    rare = "rare array<struct<unit: string, previous: string, before: long, after: long>>"
     return texts.mapInArrow(score_frequent, f"{sums}, {rare}")
 
 
+def _corrections(rare: DataFrame, model: ClassModel) -> DataFrame:
+    """Per ``row``, what its sums lack because they took its ``rare`` tokens as unknown."""
+    lifts = F.lit(model.log_lifts().ravel())
+    word_class, history, after = F.col("word_class"), F.col("history"), F.col("after")
+
+    def lift(first: Column | int, second: Column | int) -> Column:
+        return lifts[first * len(model.masses) + second]
+
+    def gain(first: Column | int) -> Column:
+        return lift(first, word_class) - lift(first, RARE)
+
+    # A word's class changes the step to it and the step from it.
+    steps = gain(F.col("before")) + lift(word_class, after) - lift(RARE, after)
+    singly = rare.join(model.lexicon, "unit").select(
+        "row",
+        F.lit(1).alias("n_known"),
+        F.log10(F.col("n") / ADDED_COUNT + 1).alias("log_counts"),
+        steps.alias("log_lifts"),
+    )
+    # Where two such words meet, each has taken the other as rare.
+    classed = model.lexicon.where(word_class != RARE).select("unit", "word_class")
+    jointly = (
+        rare.join(classed.toDF("previous", "history"), "previous")
+        .join(classed, "unit")
+        .select("row", (gain(history) - gain(RARE)).alias("log_lifts"))
+    )
+    sums = [F.sum(name).alias(f"more_{name}") for name in singly.columns[1:]]
+    return singly.unionByName(jointly, allowMissingColumns=True).groupBy("row").agg(*sums)
+
+
 def score(docs: DataFrame, model: ClassModel, broadcast_units: int = BROADCAST_UNITS) -> DataFrame:
     """Give ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the model's log10 probability of the text, and ``base_score`` that under smoothed
     word frequencies alone. Up to ``broadcast_units`` frequent words, which would be the hot keys of
     a shuffle, are looked up inside the tasks. All others count as unknown there, and a join with
-    the lexicon then corrects those that it holds.
+    the lexicon then corrects those that it holds, as the predicted word and as the previous one.
 
     Every row is scored by itself and whole, also with a null or repeated id. A null or empty text
     has one token, its end. Other columns are ignored.
     """
-    lifts = F.lit(model.log_lifts().ravel())
-    row_start = F.col("history") * len(model.masses)
 
     def total(name: str) -> Column:
         return F.col(name) + F.coalesce(F.col(f"more_{name}"), F.lit(0))
 
     texts = spread_for_parsing(docs).select(F.col("doc_id").cast("long"), text_or_empty())
+    # The tasks always know the end token, so no correction reaches from one text into the next.
+    end = model.lexicon.where(F.col("unit") == END_TOKEN).toArrow()
+    frequent = pa.concat_tables([frequent_units(model.lexicon, broadcast_units), end])
     with Scratch(docs.sparkSession, "class-scores") as scratch:
-        sums = _scored_in_tasks(texts, model, frequent_units(model.lexicon, broadcast_units))
+        sums = _scored_in_tasks(texts, model, frequent.combine_chunks())
         sums = scratch.table(sums.withColumn("row", F.monotonically_increasing_id()))
-        lift = lifts[row_start + F.col("word_class")] - lifts[row_start + RARE]
-        corrections = (
-            sums.select("row", F.inline("rare"))
-            .join(model.lexicon, "unit")
-            .groupBy("row")
-            .agg(
-                F.count("*").alias("more_n_known"),
-                F.sum(F.log10(F.col("n") / ADDED_COUNT + 1)).alias("more_log_counts"),
-                F.sum(lift).alias("more_log_lifts"),
-            )
-        )
+        corrections = _corrections(sums.select("row", F.inline("rare")), model)
         base = total("log_counts") - F.col("n_tokens") * float(np.log10(model.masses.sum()))
         scores = sums.join(corrections, "row", "left").select(
             "doc_id",

@@ -3,23 +3,30 @@
 A word is taken out of its class and put where the likelihood gains most (Kneser and Ney, 1993).
 Tasks move their words against the same class counts, which are then made anew, and only a part of
 the words moves in one sweep so that they do not chase each other (Uszkoreit and Brants, 2008).
+
+The classes are a stored table. Those of the most frequent words, which would be the hot keys of a
+shuffle, are also sent to the tasks; all others reach their neighbours by a join.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.support.lists import Lists
+from meterlake.llm.support import pair_shards
+from meterlake.llm.support.lists import changes
+from meterlake.llm.support.scratch import Scratch
 
 # Both a word number and its class: all words without a number of their own, and a text's end.
 RARE, END = 0, 1
 RESERVED = 2
 WORDS_AT_ONCE = 1024
 
-_MAGNIFIED = 1000
+# A word's context has a cell per class for each of these: its neighbours on a side, and itself.
+_BEFORE, _AFTER, _OWN = _SIDES = range(3)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
@@ -40,15 +47,15 @@ def gains(contexts: np.ndarray, transitions: np.ndarray, current: np.ndarray) ->
     """
 
     def growth(cells: np.ndarray, amounts: np.ndarray, own: np.ndarray) -> np.ndarray:
-        cells[np.arange(len(cells)), own] -= amounts
-        return _x_log_x(cells + amounts[:, None]) - _x_log_x(cells)
+        distinct, place = np.unique(amounts, return_inverse=True)
+        grown = (_x_log_x(cells + distinct[:, None]) - _x_log_x(cells))[place]
+        grown[np.arange(len(own)), own] = _x_log_x(cells[own]) - _x_log_x(cells[own] - amounts)
+        return grown
 
-    sizes = np.tile(transitions.sum(0), (len(contexts), 1))
-    gained = -growth(sizes, contexts.sum(1), current)
+    gained = -growth(transitions.sum(0), contexts.sum(1), current)
     for neighbour, row in enumerate(transitions):
         words = np.flatnonzero(contexts[:, neighbour])
-        cells = np.tile(row, (len(words), 1))
-        gained[words] += growth(cells, contexts[words, neighbour], current[words])
+        gained[words] += growth(row, contexts[words, neighbour], current[words])
     return gained
 
 
@@ -57,39 +64,80 @@ def best_classes(gained: np.ndarray) -> np.ndarray:
     return RESERVED + gained[:, RESERVED:].argmax(1)
 
 
-def classes_to_join(before: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """One exchange step for rare words, of which very many move at once.
+@dataclass(frozen=True)
+class _Neighbours:
+    """Each pair of words as both of them see it, stored by how the other's class is found."""
 
-    Each would gain most by having a small class to itself, and all would end up there together.
-    So the counts are magnified until no single word can change what a class is like.
-    """
-    magnified = (transitions + 0.1) * _MAGNIFIED
-    return best_classes(gains(before, magnified, np.full(len(before), RARE)))
+    near: DataFrame  # packed by word, the neighbours whose numbers are below ``n_broadcast``
+    far: DataFrame | None  # word, neighbour, side and n of all others
+    n_broadcast: int
+    n_shards: int
 
 
-def neighbour_lists(bigrams: DataFrame) -> DataFrame:
-    """From counts ``n`` of numbered words ``left`` and ``right``, one row per ``word``.
+def _neighbours(
+    bigrams: DataFrame, n_words: int, n_broadcast: int, scratch: Scratch
+) -> _Neighbours:
+    n_pairs = bigrams.agg(F.sum("size")).first()[0] or 0
+    n_shards = 2 * n_pairs // pair_shards.PAIRS_PER_SHARD + 1
+
+    def sides(batches: Iterator[pa.RecordBatch], near: bool) -> Iterator[list[np.ndarray]]:
+        for left, right, n in pair_shards.unpacked(batches):
+            word, neighbour = np.concatenate([right, left]), np.concatenate([left, right])
+            side = np.repeat(np.int32([_BEFORE, _AFTER]), len(n))
+            chosen = (neighbour < n_broadcast) == near
+            yield [column[chosen] for column in (word, neighbour, side, np.tile(n, 2))]
+
+    def near_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for word, neighbour, side, n in sides(batches, near=True):
+            yield pair_shards.packed(word % n_shards, word, neighbour << 1 | side, n)
+
+    def far_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in sides(batches, near=False):
+            yield pa.record_batch(columns, ["word", "neighbour", "side", "n"])
+
+    near, far = pair_shards.summed(bigrams.mapInArrow(near_shards, pair_shards.COLUMNS)), None
+    if n_words > n_broadcast:
+        far = bigrams.mapInArrow(far_rows, "word int, neighbour int, side int, n long")
+        far = scratch.table(far)
+    return _Neighbours(scratch.table(near, size_of=bigrams), far, n_broadcast, n_shards)
 
-    A row lists each other number at most twice, so its size does not depend on the corpus.
-    """
-    sides = "stack(2, right, left, 0, left, right, 1) AS (word, neighbour, side)"
-    listed = F.collect_list(F.struct("neighbour", "side", "n")).alias("all")
-    grouped = bigrams.selectExpr(sides, "n").groupBy("word").agg(listed)
-    return grouped.select("word", "all.neighbour", "all.side", "all.n")
+
+def _context_counts(neighbours: _Neighbours, classes: DataFrame, n_classes: int) -> DataFrame:
+    """Packed counts of every word and the cells of its context, under the given ``classes``."""
+    n_shards = neighbours.n_shards
+    frequent = classes.where(F.col("word") < neighbours.n_broadcast).toArrow().sort_by("word")
+    class_of = frequent["word_class"].to_numpy().astype(np.min_scalar_type(n_classes))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for word, sided, n in pair_shards.unpacked(batches):
+            cell = (sided & 1) * n_classes + class_of[sided >> 1]
+            counts = np.bincount(word // n_shards * np.int64(2 * n_classes) + cell, n)
+            filled, shard = np.flatnonzero(counts), word[0] % n_shards
+            row, cell = np.divmod(filled, 2 * n_classes)
+            word = row * n_shards + shard
+            yield pair_shards.packed(np.full(len(word), shard), word, cell, counts[filled])
+
+    cells = classes.select("word", F.lit(_OWN).alias("side"), "word_class", F.lit(1).alias("n"))
+    if neighbours.far is not None:
+        joined = neighbours.far.join(classes.withColumnRenamed("word", "neighbour"), "neighbour")
+        cells = cells.unionByName(joined.drop("neighbour"))
+    cell = F.col("side") * n_classes + F.col("word_class")
+    rest = pair_shards.from_rows(cells.select(F.col("word") % n_shards, "word", cell, "n"))
+    return pair_shards.summed(neighbours.near.mapInArrow(count, pair_shards.COLUMNS).union(rest))
 
 
 def _contexts(
-    batches: Iterator[pa.RecordBatch], classes: np.ndarray, n_classes: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of words, with how often each class stands before them and after them."""
-    for batch in batches:
-        for first in range(0, len(batch), WORDS_AT_ONCE):
-            rows = batch[first : first + WORDS_AT_ONCE]
-            neighbour, side, n = (Lists.from_arrow(rows[name]) for name in batch.column_names[1:])
-            cell = (n.owners() * 2 + side.values) * n_classes + classes[neighbour.values]
-            counts = np.bincount(cell, n.values, len(rows) * 2 * n_classes)
-            before, after = counts.reshape(len(rows), 2, n_classes).transpose(1, 0, 2)
-            yield rows["word"].to_numpy(), before, after
+    batches: Iterator[pa.RecordBatch], n_classes: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Blocks of words, their classes, and how often each class stands before and after them."""
+    for word, cell, n in pair_shards.unpacked(batches):
+        cuts = np.flatnonzero(changes(word))[WORDS_AT_ONCE::WORDS_AT_ONCE]
+        for words, cells, times in zip(*(np.split(column, cuts) for column in (word, cell, n))):
+            first = changes(words)
+            counts = np.zeros((np.count_nonzero(first), len(_SIDES) * n_classes))
+            counts[np.cumsum(first) - 1, cells] = times
+            before, after, own = np.hsplit(counts, len(_SIDES))
+            yield words[first], own.argmax(1), before, after
 
 
 def summed_matrix(cells: DataFrame, n_classes: int) -> np.ndarray:
@@ -101,64 +149,89 @@ def summed_matrix(cells: DataFrame, n_classes: int) -> np.ndarray:
     return matrix
 
 
-def _transitions(words: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+def _transitions(contexts: DataFrame, n_classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((n_classes, n_classes))
-        for word, before, _ in _contexts(batches, classes, n_classes):
-            np.add.at(counts, classes[word], before)
+        for _, current, before, _ in _contexts(batches, n_classes):
+            np.add.at(counts, current, before)
         word_class, history = cells = np.nonzero(counts)
         yield pa.record_batch({"history": history, "word_class": word_class, "n": counts[cells]})
 
-    partial = words.mapInArrow(count, "history long, word_class long, n double")
+    partial = contexts.mapInArrow(count, "history long, word_class long, n double")
     return summed_matrix(partial, n_classes)
 
 
-def _exchanged(words: DataFrame, classes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The class to which each word would move if no other did."""
+def _exchanged(contexts: DataFrame, transitions: np.ndarray) -> DataFrame:
+    """Each ``word``, its ``word_class``, and the ``best``, where it would move if no other did."""
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for word, before, after in _contexts(batches, classes, len(transitions)):
-            current = classes[word]
+        for word, current, before, after in _contexts(batches, len(transitions)):
             gained = gains(before, transitions, current) + gains(after, transitions.T, current)
-            yield pa.record_batch({"word": word, "best": best_classes(gained)})
+            best = np.where(word < RESERVED, current, best_classes(gained))
+            yield pa.record_batch({"word": word, "word_class": current, "best": best})
 
-    moves = words.where(F.col("word") >= RESERVED).mapInArrow(move, "word int, best long").toArrow()
-    moved = classes.copy()
-    moved[moves["word"].to_numpy()] = moves["best"].to_numpy()
-    return moved
+    return contexts.mapInArrow(move, "word int, word_class long, best long")
 
 
-def _admitted(classes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """A class takes in at most as many words as it has, or a small one would be overrun."""
-    moved = wanted.copy()
-    for target in np.unique(wanted):
-        newcomers = np.flatnonzero((wanted == target) & (classes != target))
-        refused = newcomers[max(np.count_nonzero(classes == target), 1) :]
-        moved[refused] = classes[refused]
-    return moved
+def _admitted(wishes: DataFrame, drawn: Column, n_classes: int) -> DataFrame:
+    """A class takes in about as many words as it has at most, or a small one would be overrun.
 
+    The most frequent of the ``drawn`` words come first. A histogram of their numbers places the
+    cut, so they are never sorted.
+    """
+    moving = drawn & (F.col("best") != F.col("word_class"))
+    level = F.floor(F.log2("word") * 64)
+    members = wishes.select("word_class", F.lit(-1).alias("level"))
+    histogram = members.union(wishes.where(moving).select("best", level))
+    room, last_level = [0] * n_classes, [-1] * n_classes
+    for target, at, words in sorted(histogram.groupBy("word_class", "level").count().collect()):
+        if at < 0:
+            room[target] = words
+        elif room[target] > 0 or last_level[target] < 0:
+            room[target], last_level[target] = room[target] - words, at
+    admitted = moving & (level <= F.lit(last_level)[F.col("best")])
+    word_class = F.when(admitted, F.col("best")).otherwise(F.col("word_class"))
+    return wishes.select("word", word_class.alias("word_class"))
 
-def cluster(
-    words: DataFrame, n_words: int, n_classes: int, sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The classes after some sweeps over stored `neighbour_lists`, and their transition counts.
 
-    Words are numbered by falling frequency, and are dealt to the classes in turn at the start.
-    A sweep that lowers the likelihood is undone, and fewer words move in the next.
+def cluster(
+    bigrams: DataFrame,
+    n_words: int,
+    n_classes: int,
+    sweeps: int,
+    broadcast_words: int,
+    scratch: Scratch,
+) -> tuple[DataFrame, np.ndarray]:
+    """Every ``word`` and its ``word_class`` after some sweeps, and the classes' transition counts.
+
+    ``bigrams`` are stored `pair_shards` of words that follow each other. Words are numbered by
+    falling frequency, and are dealt to the classes in turn at the start. A sweep that lowers the
+    likelihood is undone, and fewer words move in the next. The classes last as long as ``scratch``.
     """
-    numbers = np.arange(n_words)
-    dealt = RESERVED + (numbers - RESERVED) % (n_classes - RESERVED)
-    classes = np.where(numbers < RESERVED, numbers, dealt)
-    transitions = _transitions(words, classes, n_classes)
-    draw, share = np.random.default_rng(0), 1.0
-    for _ in range(sweeps):
-        best = _exchanged(words, classes, transitions)
-        if np.array_equal(best, classes):
-            break
-        moved = _admitted(classes, np.where(draw.random(n_words) < share, best, classes))
-        recounted = _transitions(words, moved, n_classes)
+    neighbours = _neighbours(bigrams, n_words, RESERVED + broadcast_words, scratch)
+
+    def counted(classes: DataFrame) -> tuple[DataFrame, np.ndarray]:
+        contexts = _context_counts(neighbours, classes, n_classes)
+        contexts = scratch.table(contexts, size_of=bigrams)
+        return contexts, _transitions(contexts, n_classes)
+
+    word = F.col("word")
+    dealt = RESERVED + (word - RESERVED) % (n_classes - RESERVED)
+    classes = bigrams.sparkSession.range(0, n_words, 1, n_words // pair_shards.PAIRS_PER_SHARD + 1)
+    classes = classes.select(F.col("id").cast("int").alias("word"))
+    classes = classes.withColumn("word_class", F.when(word < RESERVED, word).otherwise(dealt))
+    contexts, transitions = counted(classes)
+    wishes, share = None, 1.0
+    for sweep in range(sweeps):
+        if wishes is None:
+            wishes = scratch.table(_exchanged(contexts, transitions))
+            if wishes.where("best != word_class").isEmpty():
+                break
+        drawn = F.pmod(F.xxhash64(word, F.lit(sweep)), F.lit(1 << 30)) < share * (1 << 30)
+        moved = _admitted(wishes, drawn, n_classes)
+        new_contexts, recounted = counted(moved)
         if log_likelihood(recounted) >= log_likelihood(transitions):
-            classes, transitions = moved, recounted
+            classes, contexts, transitions, wishes = moved, new_contexts, recounted, None
         else:
             share /= 2
     return classes, transitions

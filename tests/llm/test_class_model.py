@@ -7,11 +7,13 @@ import pytest
 
 from meterlake.llm import class_model
 from meterlake.llm.exchange import END, RARE
+from meterlake.llm.support import pair_shards
 from tests.llm import brute_force
 from tests.llm.corpora import AWKWARD_TEXTS, documents, with_awkward_rows
 
 KINDS = ("det", "adj", "noun", "verb")
-SIZE = class_model.Clustering(classes=10, anchors=50, min_count=5, sweeps=8)
+SIZE = class_model.Clustering(classes=10, min_count=5, sweeps=8)
+BROADCAST_UNITS = 50
 
 
 def sentence(seed: int) -> str:
@@ -29,13 +31,13 @@ TRAINING = list(enumerate([*map(sentence, range(300)), *AWKWARD_TEXTS, sentence(
 
 @pytest.fixture(scope="module")
 def model(shuffling_spark):
-    return class_model.fit(documents(shuffling_spark, TRAINING), SIZE)
+    return class_model.fit(documents(shuffling_spark, TRAINING), SIZE, BROADCAST_UNITS)
 
 
-def test_exchange_finds_the_kinds_of_word_also_beyond_the_anchors(model):
+def test_exchange_finds_the_kinds_of_word_also_beyond_the_broadcast(model):
     clustered = model.lexicon.where(f"word_class > {END}").collect()
     kinds = {(row.word_class, row.unit.rstrip("0123456789")) for row in clustered}
-    assert len(clustered) == 80 > len(model.anchors)
+    assert len(clustered) == 80 > BROADCAST_UNITS
     assert len(kinds) == len({word_class for word_class, _ in kinds})
 
 
@@ -52,15 +54,14 @@ def test_the_next_word_has_probabilities_that_sum_to_one(model):
     assert totals == pytest.approx(np.ones(SIZE.classes))
 
 
-@pytest.mark.parametrize("broadcast_units", [7, 10**6])
+@pytest.mark.parametrize("broadcast_units", [0, 7, 10**6])
 def test_scores_equal_a_plain_model_with_the_same_classes(shuffling_spark, model, broadcast_units):
     class_of = {row.unit: row.word_class for row in model.lexicon.collect()}
-    anchors = set(model.anchors["unit"].to_pylist())
 
     def steps(text):
         found = tokens(text)
         for before, word in zip([class_model.END_TOKEN, *found], found):
-            yield class_of[before] if before in anchors else RARE, class_of.get(word, RARE), word
+            yield class_of.get(before, RARE), class_of.get(word, RARE), word
 
     seen = [step for _, text in TRAINING for step in steps(text)]
     counts, pairs = Counter(word for *_, word in seen), Counter(step[:2] for step in seen)
@@ -85,6 +86,26 @@ def test_scores_equal_a_plain_model_with_the_same_classes(shuffling_spark, model
     assert sorted((str(row[0]), *row[1:5]) for row in found) == list(map(pytest.approx, wanted))
 
 
+def test_the_model_depends_neither_on_the_broadcast_nor_on_the_shards(spark, model, monkeypatch):
+    monkeypatch.setattr(pair_shards, "PAIRS_PER_SHARD", 500)
+    other = class_model.fit(documents(spark, TRAINING), SIZE)
+    assert sorted(other.lexicon.collect()) == sorted(model.lexicon.collect())
+    assert np.array_equal(other.transitions, model.transitions)
+
+
+def test_every_word_of_a_large_vocabulary_has_its_class_as_the_previous_word(spark):
+    texts = [" ".join(f"the w{i}" for i in range(first, 9000, 9)) for first in range(9)]
+    size = class_model.Clustering(classes=6, min_count=1, sweeps=1)
+    large = class_model.fit(documents(spark, list(enumerate(texts))), size)
+    class_of = {row.unit: row.word_class for row in large.lexicon.collect()}
+    expected = np.zeros((size.classes, size.classes))
+    for text in texts:
+        classes = [END, *(class_of[word] for word in tokens(text))]
+        np.add.at(expected, (classes[:-1], classes[1:]), 1)
+    assert large.transitions[RARE].sum() == 0
+    assert np.array_equal(large.transitions, expected)
+
+
 def test_empty_tables(spark):
     blank = class_model.fit(documents(spark, []))
     assert class_model.score(documents(spark, []), blank).isEmpty()
