@@ -7,7 +7,7 @@ from meterlake.functions import clock, tariff
 from meterlake.functions.amounts import multiplier, or_zero
 from meterlake.operators.counters import step_totals
 from meterlake.operators.joins import lookup
-from meterlake.operators.sizing import spread_for_expansion
+from meterlake.operators.sizing import partitions_for, spread_for_expansion
 from meterlake.plans.billing.deltas import METER_MONTH, billable_steps
 from meterlake.plans.dimensions import current_meters, has_address, is_charging, is_good
 from meterlake.tables import ADDRESS
@@ -57,15 +57,21 @@ def energy_by_billability(readings: DataFrame, meters: DataFrame) -> DataFrame:
 
 
 def peak_demand(readings: DataFrame, meters: DataFrame) -> DataFrame:
-    """Each gateway's highest simultaneous quarter-hour demand per month and period."""
-    units = (
-        readings.where(is_good() & has_address() & F.col("power_kw").isNotNull())
-        .groupBy(*ADDRESS, clock.floor_time("ts_utc", clock.QUARTER_HOUR).alias("bucket"))
-        .agg(F.max("power_kw").alias("power_kw"))
-    )
+    """Each gateway's highest simultaneous quarter-hour demand per month and period.
+
+    Most units are polled once a quarter-hour, so grouping before the shuffle would hold nearly a
+    whole file split in memory. Instead, each task gets a bounded share of the gateways' days.
+    """
+    bucket = clock.floor_time("ts_utc", clock.QUARTER_HOUR).alias("bucket")
+    polls = readings.where(is_good() & has_address() & F.col("power_kw").isNotNull())
+    polls = polls.select(*ADDRESS, bucket, "power_kw")
     quarters = (
-        lookup(units, current_meters(meters, "multiplier"), ADDRESS, spread_by=["bucket"])
-        .groupBy("gateway_id", "bucket")
+        lookup(polls, current_meters(meters, "multiplier"), ADDRESS, spread_by=["bucket"])
+        .withColumn("day", clock.utc_day("bucket"))
+        .repartition(partitions_for(readings), "gateway_id", "day")
+        .groupBy(*ADDRESS, "day", "bucket", "multiplier")
+        .agg(F.max("power_kw").alias("power_kw"))
+        .groupBy("gateway_id", "day", "bucket")
         .agg(
             F.sum(F.greatest("power_kw", F.lit(0)) * multiplier()).alias("peak_kw"),
             F.count_if(is_charging()).alias("charging_units"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from meterlake import Store, build_session
+from meterlake.operators.sizing import TASK_ROWS_SETTING
 from meterlake.operators.slices import SLICE_ROWS_SETTING
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -39,6 +40,14 @@ def large_scale_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def small_task_spark(spark: SparkSession) -> SparkSession:
+    """A session in which ten rows fill a task."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "10")
+    return session
+
+
 @pytest.fixture(params=["spark", "large_scale_spark"])
 def any_spark(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)

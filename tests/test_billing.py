@@ -18,6 +18,7 @@ from tests.rows import (
     lines_of,
     meter,
     meters_of,
+    physical_plan,
     reading,
     readings_of,
     store_with,
@@ -182,3 +183,19 @@ def test_every_invoice_is_printed_with_its_total(spark, sample_dir, tmp_path):
     columns = ["meter_id", "bill_year", "bill_month", "invoice_total"]
     assert values(printed, *columns) == values(invoices.invoices(*tables), *columns)
     assert all(f"<strong>{row.invoice_total}</strong>" in row.html for row in printed.collect())
+
+
+@pytest.mark.parametrize("units", [50, 100])
+def test_peak_demand_groups_readings_in_tasks_that_do_not_grow(small_task_spark, units):
+    polls = [
+        reading(f"2026-04-06 {time}", unit_id=unit, power_kw=power)
+        for unit in range(units)
+        for time, power in [("10:00", 1), ("10:05", 2), ("10:15", 2)]
+    ]
+    meters = meters_of(small_task_spark, meter(multiplier=3))
+    peaks = analysis.peak_demand(readings_of(small_task_spark, *polls), meters)
+    dealt = rf"hashpartitioning\(gateway_id#\w+, day#\w+, {len(polls) // 10 + 1}\)"
+    _, before_the_shuffle = re.split(dealt, physical_plan(peaks))
+    assert "partial_max(power_kw" not in before_the_shuffle
+    found = peaks.selectExpr("peak_kw", "string(peak_bucket)", "charging_units")
+    assert values(found) == [(2 * units + 4, "2026-04-06 10:00:00", units)]
