@@ -10,7 +10,13 @@ from meterlake.operators.joins import lookup
 from meterlake.session import checkpointed
 from meterlake.sources.daily_csv import FILE
 from meterlake.sources.store import Store
-from meterlake.sources.text_files import CSV_NAMES, lines_and_files, lines_with_origin, list_files
+from meterlake.sources.text_files import (
+    CSV_NAMES,
+    lines_and_files,
+    lines_with_origin,
+    list_files,
+    listing_in_few_tasks,
+)
 from meterlake.tables import CSV_LINES, Table
 
 FOLLOWED_FILES = Table(
@@ -18,6 +24,8 @@ FOLLOWED_FILES = Table(
     "collector string, file_name string, size bigint, ended_lines bigint, waiting boolean",
 )
 
+_TASK_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -41,9 +49,14 @@ def take_new_lines(store: Store, folder: str, names: str = CSV_NAMES) -> Growth:
         unchanged = listed.join(known, FILE).select(*FILE, F.lit(0).alias("lines_taken"), "waiting")
         return Growth(CSV_LINES.empty(store.spark), unchanged)
 
-    raw = lines_with_origin(store.spark.read.option("pathGlobFilter", names), folder)
-    recent = raw.where(F.col("file_modification_time") >= F.timestamp_micros(F.lit(since)))
-    lines, files = lines_and_files(recent, folder, "daily")
+    with listing_in_few_tasks(store.spark):
+        raw = lines_with_origin(store.spark.read.option("pathGlobFilter", names), folder)
+    earliest = F.timestamp_micros(F.lit(since))
+    recent = raw.where(F.col("file_modification_time") >= earliest)
+    # Spark gives a task a few dozen files however small they are, and later steps inherit that.
+    size = listed.where(F.col("modified") >= earliest).agg(F.sum("size")).first()[0]
+    tasks = max(size // _TASK_BYTES + 1, store.spark.sparkContext.defaultParallelism)
+    lines, files = lines_and_files(recent.coalesce(tasks), folder, "daily")
     before = known.select(*FILE, F.struct("size", "ended_lines").alias("before"))
     taken = or_zero(F.when(F.col("size") >= F.col("before.size"), F.col("before.ended_lines")))
     files = checkpointed(files.join(before, FILE, "left").withColumn("taken", taken))

@@ -12,6 +12,7 @@ from meterlake.plans.ingest.run_logs import run_logs
 from meterlake.plans.maintenance import day_cache
 from meterlake.plans.operations import queries as operations
 from meterlake.sources.daily_csv import HEADER, daily_rows
+from meterlake.sources.growing_files import take_new_lines
 from meterlake.sources.posts import posts_from_lines
 from meterlake.sources.text_files import read_lines
 from meterlake.tables import (
@@ -282,3 +283,27 @@ def test_appended_lines_are_stored_once_and_a_half_written_one_waits(spark, stor
     store.refresh()
     assert values(store.read(READINGS), "kwh_import") == [1, 22]
     assert values(store.read(REJECTED_ROWS), "position") == [2]
+
+
+def test_many_small_day_files_are_listed_and_read_in_few_tasks(spark, tmp_path):
+    session, context, folder = spark.newSession(), spark.sparkContext, tmp_path / "files"
+    # Each file fills a split, as a few dozen do by default.
+    session.conf.set("spark.sql.files.openCostInBytes", "128m")
+    most_tasks = max(2 * context.defaultParallelism, 16)
+    for site in range(sites := 3 * most_tasks):
+        (folder / f"site{site}").mkdir(parents=True)
+        (folder / f"site{site}/readings_20260406.csv").write_text(f"first\nof site{site}\nhal")
+    store = Store.create(session, tmp_path / "store")
+    context.setLocalProperty("spark.jobGroup.id", "small-files")
+    try:
+        lines = take_new_lines(store, str(folder)).lines
+        found = values(lines, "collector", "line_no", "line_text")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    names = sorted(f"site{site}" for site in range(sites))
+    assert found == [(name, *line) for name in names for line in [(1, "first"), (2, f"of {name}")]]
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small-files"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= most_tasks
+    assert session.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == "10000"
