@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from meterlake.operators.sizing import partitions_for
 from meterlake.plans.identifiers import forget_highest_ids
-from meterlake.sources.store import Store
+from meterlake.session import checkpointed
+from meterlake.sources.store import Store, partition_of
 from meterlake.tables import ADDRESS, READINGS, Table
 
 # What a column holds in rows from before it existed. Old layouts kept only successful polls.
@@ -48,6 +50,32 @@ def in_current_layout(spark: SparkSession, folder: str) -> DataFrame:
     return UPGRADED_READINGS.conformed(rows.withColumns({**filled, "was_old": was_old}))
 
 
+def _not_superseded(stored: DataFrame, upgraded: DataFrame) -> DataFrame:
+    """The stored readings whose ids are not among the ``upgraded`` ones, unless an id clashes.
+
+    One join of ids and identities answers both. Whole readings are shuffled only for the days on
+    which some stay.
+    """
+    identity, day = F.struct("ts_utc", *ADDRESS), partition_of(UPGRADED_READINGS)
+    partitions = partitions_for(stored.unionByName(upgraded))
+    known, incoming = (
+        rows.select("reading_id", "ts_utc", *ADDRESS).repartition(partitions, "reading_id")
+        for rows in (stored, upgraded)
+    )
+    unmatched = checkpointed(
+        known.join(incoming.select("reading_id", identity.alias("incoming")), "reading_id", "left")
+        .where(~F.col("incoming").eqNullSafe(identity))
+        .select("reading_id", day.alias("day"), F.col("incoming").isNotNull().alias("clashes"))
+    )
+    clashing = F.when(F.col("clashes"), F.col("reading_id"))
+    clash, days = unmatched.agg(F.min(clashing), F.collect_set("day")).first()
+    if clash is not None:
+        raise ValueError(f"the id {clash} belongs to another reading in the store")
+    staying = unmatched.select(F.col("reading_id").alias("staying_id"))
+    stays = F.col("reading_id").eqNullSafe(F.col("staying_id"))
+    return stored.where(day.isin(days) | day.isNull()).join(staying, stays, "left_semi")
+
+
 def upgrade_readings(store: Store, folders: Sequence[str]) -> DataFrame:
     """Bring Parquet folders of readings into the store, and read all its readings back.
 
@@ -55,12 +83,7 @@ def upgrade_readings(store: Store, folders: Sequence[str]) -> DataFrame:
     for another one, nothing changes, since either would be lost.
     """
     upgraded = reduce(DataFrame.union, (in_current_layout(store.spark, one) for one in folders))
-    identity = F.struct("ts_utc", *ADDRESS)
-    incoming = upgraded.select("reading_id", identity.alias("incoming"))
-    stored = store.read(UPGRADED_READINGS).join(incoming, "reading_id", "left")
-    if clash := stored.where(F.col("incoming") != identity).select("reading_id").first():
-        raise ValueError(f"the id {clash.reading_id} belongs to another reading in the store")
-    kept = stored.where(F.col("incoming").isNull()).drop("incoming").fillna({"was_old": False})
+    kept = _not_superseded(store.read(UPGRADED_READINGS), upgraded).fillna({"was_old": False})
     with store.transaction():
         store.replace(UPGRADED_READINGS, upgraded.unionByName(kept))
         forget_highest_ids(store)

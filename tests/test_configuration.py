@@ -1,5 +1,6 @@
 """What configuration and maintenance jobs do to the store. Requests and serials are made up."""
 
+import re
 from datetime import date
 
 import pytest
@@ -17,6 +18,7 @@ from tests.rows import (
     lines_of,
     meter,
     meters_of,
+    physical_plan,
     reading,
     readings_of,
     store_with,
@@ -169,6 +171,22 @@ def test_an_upgrade_keeps_stored_readings_and_reads_each_file_by_its_layout(spar
         upgrade.upgrade_readings(store, [clashing])
 
 
+def test_an_upgrade_joins_whole_readings_only_for_days_that_keep_some(spark, tmp_path, monkeypatch):
+    polls = [reading("2026-04-05", 1), reading("2026-04-06", 2), reading("2026-04-06 10:00", 3)]
+    store, old = store_with(spark, tmp_path, readings=polls), str(tmp_path / "old")
+    readings_of(spark, *polls[:2]).drop("ok", "error").write.parquet(old)
+    plans, write = [], store.replace
+
+    def watched(table, rows):
+        plans.append(physical_plan(rows))
+        write(table, rows)
+
+    monkeypatch.setattr(store, "replace", watched)
+    upgraded = upgrade.upgrade_readings(store, [old])
+    assert values(upgraded, "kwh_import", "was_old") == [(1, True), (2, True), (3, False)]
+    assert re.search("Filter .*2026-04-06", plans[0]) and "2026-04-05" not in plans[0]
+
+
 def test_a_refresh_fetches_only_changed_days_and_clearing_forgets_all(spark, store, tmp_path):
     folder, monday, tuesday = tmp_path / "files", date(2026, 4, 6), date(2026, 4, 7)
     folder.mkdir()
