@@ -3,13 +3,14 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.session import scratch_folder
+from meterlake.session import scratch_folder, side_by_side
 from meterlake.sources.folders import Folders
 from meterlake.sources.growing_files import take_new_lines
 from meterlake.sources.store import Store, WriteConflict
@@ -136,11 +137,18 @@ def replay(job: StreamJob, store: Store, rows: DataFrame, deliveries: int = 3) -
     arrival = F.col(rows.columns[0])
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    delivery = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
+    parts, rest = [], rows
+    for end in ends[:-1]:
+        parts.append(rest.where(arrival <= end))
+        rest = rows.where(arrival > end)
+    parts = [part for part in (*parts, rest) if not part.isEmpty()]
+    if not parts:
+        return
 
     work, folders = scratch_folder(store.spark, "replay"), Folders(store.spark)
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{work}/waiting")
-    for number in range(deliveries):
-        if folders.exists(waiting := f"{work}/waiting/delivery={number}"):
-            folders.move(waiting, f"{work}/landing/{number}")
-            start(job, store, f"{work}/landing", drain=True, batch_bytes=None).awaitTermination()
+    # A write per range streams its rows; one partitioned write would sort every file split.
+    writes = (partial(part.write.parquet, f"{work}/waiting/{n}") for n, part in enumerate(parts))
+    side_by_side(store.spark, *writes)
+    for number in range(len(parts)):
+        folders.move(f"{work}/waiting/{number}", f"{work}/landing/{number}")
+        start(job, store, f"{work}/landing", drain=True, batch_bytes=None).awaitTermination()

@@ -8,6 +8,7 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from meterlake import Store
 from meterlake.streaming import (
@@ -239,3 +240,16 @@ def test_a_running_bill_finds_its_base_however_many_months_back(deliver):
     deliver(running_bills.MONTH_TO_DATE, reading("2025-11-10", 10), *others)
     store = deliver(running_bills.MONTH_TO_DATE, reading("2026-04-10", 25, reading_id=4))
     assert values(running_bills.current_bills(store), "bill_month", "energy_kwh") == [(4, 15)]
+
+
+@pytest.mark.parametrize(
+    "rows, expected", [(0, []), (1, [[1]]), (9, [[1, 2, 3], [4, 5, 6], [7, 8, 9]])]
+)
+def test_a_replay_delivers_in_order_without_a_sorting_write(
+    spark, store, monkeypatch, rows, expected
+):
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    seen = []
+    job = runner.StreamJob("ids", READINGS, lambda _, new: seen.append(values(new, "reading_id")))
+    runner.replay(job, store, readings_of(spark, *[reading("2026-04-06")] * rows))
+    assert seen == expected
