@@ -90,9 +90,17 @@ def with_previous(
 
 
 def with_max_so_far(
-    slices: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], value: str, name: str
+    slices: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    value: str,
+    name: str,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: the greatest ``value`` among the earlier rows of an already sliced series."""
+    """Add ``name``: the greatest ``value`` among the earlier rows of an already sliced series.
+
+    The slices are sorted in ``partitions`` tasks; by default the session decides how many.
+    """
     slice_keys = [*keys, SLICE]
     earlier = (Window.unboundedPreceding, -1)
     earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(*earlier)
@@ -102,6 +110,8 @@ def with_max_so_far(
         .agg(F.max(value).alias("_carried"))
         .withColumn("_carried", F.max("_carried").over(earlier_slices))
     )
+    if partitions:
+        slices = slices.repartition(partitions, *slice_keys)
     return (
         slices.withColumn(name, F.max(value).over(earlier_rows))
         .join(carried, slice_keys)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import clock
 from meterlake.operators.series import with_max_so_far
+from meterlake.operators.sizing import partitions_for
 from meterlake.operators.slices import sliced_by_arrival
 from meterlake.plans.dimensions import has_address
 from meterlake.session import checkpointed, side_by_side
@@ -45,7 +46,8 @@ def _with_newest_before(rows: DataFrame, carried: DataFrame, keys: Sequence[str]
     """Give each row of a batch, as ``before``, the greatest ``newest`` of earlier arrivals."""
     # Carried rows have no id, and nulls sort first.
     slices = sliced_by_arrival(rows.unionByName(carried, allowMissingColumns=True), keys)
-    timeline = with_max_so_far(slices, keys, ["reading_id"], "newest", "before")
+    partitions = partitions_for(rows)
+    timeline = with_max_so_far(slices, keys, ["reading_id"], "newest", "before", partitions)
     return timeline.where(F.col("reading_id").isNotNull())
 
 
