@@ -35,3 +35,13 @@ def test_a_large_batch_of_counters_is_sorted_in_more_tasks(
     arrivals.LIVE_ENERGY.apply(store, readings_of(small_task_spark, *polls))
     assert values(store.read(arrivals.DAILY_ENERGY)) == [(1, 1, date(2026, 4, 6), 149, 149, 0, 0)]
     assert sorting_tasks == [16]
+
+
+def test_a_late_reading_is_found_in_a_batch_that_many_tasks_share(
+    small_task_spark, tmp_path, sorting_tasks
+):
+    store = Store.create(small_task_spark, tmp_path / "store")
+    polls = [reading(START + timedelta(minutes=number)) for number in [*range(199), 0]]
+    arrivals.LATE_ARRIVALS.apply(store, readings_of(small_task_spark, *polls))
+    assert values(store.read(arrivals.LATE_READINGS), "reading_id", "lag_sec") == [(200, 198 * 60)]
+    assert sorting_tasks == [21]
