@@ -15,6 +15,7 @@ from meterlake.functions.amounts import or_zero, total
 from meterlake.functions.text import trimmed
 from meterlake.operators.joins import lookup, salted_join
 from meterlake.operators.series import with_previous
+from meterlake.operators.sizing import partitions_for
 from meterlake.operators.slices import SLICE, sliced
 from meterlake.plans.dimensions import is_good
 from meterlake.session import checkpointed
@@ -33,6 +34,7 @@ _CLASSES = {"same": True, "other": False}
 # Keeps a feature that happens not to vary in a few examples from deciding alone.
 _VARIANCE_FLOOR = 0.001
 _PAIR = ["meter_a", "meter_b", "gateway_id"]
+_TILE = ["gateway_id", SLICE, "low_block", "high_block"]
 _SUMS = ("instants", "sum_a", "sum_b", "squares_a", "squares_b", "products", "moves", "same_moves")
 # Together these bound a matrix to about 100 MB, even if no two meters share an instant.
 _BLOCK_METERS, _SLICE_ROWS = 64, 100_000
@@ -47,7 +49,7 @@ def _meter_blocks(meters: DataFrame, block_size: int) -> DataFrame:
     return counted.withColumn("block", block)
 
 
-def _voltages(readings: DataFrame, blocks: DataFrame) -> DataFrame:
+def _voltages(readings: DataFrame, blocks: DataFrame, partitions: int) -> DataFrame:
     """Per meter and instant, its ``millivolts`` and their ``direction`` since the one before."""
     millivolts = (F.col("volt_v") * 1000).cast("double")
     measured = readings.where(is_good() & F.col("volt_v").isNotNull())
@@ -56,6 +58,8 @@ def _voltages(readings: DataFrame, blocks: DataFrame) -> DataFrame:
     month = F.unix_date(F.trunc(clock.utc_day(), "month"))
     instants = (
         sliced(placed, ["gateway_id"], month, clock.epoch_micros("ts_utc"), _SLICE_ROWS)
+        # Few instants repeat, so grouping them before the shuffle would only fill the memory.
+        .repartition(partitions, "meter_id", SLICE)
         .groupBy(*blocks.columns, SLICE, "ts_utc")
         .agg(
             F.min("reading_id").alias("reading_id"),
@@ -66,7 +70,7 @@ def _voltages(readings: DataFrame, blocks: DataFrame) -> DataFrame:
     return with_previous(instants, ["meter_id"], ["millivolts"]).withColumn("direction", direction)
 
 
-def _pair_sums(voltages: DataFrame) -> DataFrame:
+def _pair_sums(voltages: DataFrame, partitions: int) -> DataFrame:
     """`_SUMS` over the instants that two meters share, per slice of their gateway's time.
 
     A tile is a slice's voltages of two blocks of meters, laid out as an instants-by-meters matrix.
@@ -104,7 +108,8 @@ def _pair_sums(voltages: DataFrame) -> DataFrame:
             F.least("block", "other").alias("low_block"),
             F.greatest("block", "other").alias("high_block"),
         )
-        .groupBy("gateway_id", SLICE, "low_block", "high_block")
+        .repartition(partitions, *_TILE)
+        .groupBy(*_TILE)
         .applyInPandas(tile_sums, schema)
     )
 
@@ -125,8 +130,9 @@ def pair_features(
         "correlation": F.when(both_vary, covariance / F.sqrt(variance_a * variance_b)),
         "agreement": F.try_divide("same_moves", "moves"),
     }
+    partitions = partitions_for(readings)
     return (
-        _pair_sums(_voltages(readings, _meter_blocks(meters, block_size)))
+        _pair_sums(_voltages(readings, _meter_blocks(meters, block_size), partitions), partitions)
         .groupBy(*_PAIR)
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .where(count >= MIN_SHARED_INSTANTS)

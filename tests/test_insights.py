@@ -1,6 +1,7 @@
 """Sketches and learned results, against brute force and held-out data."""
 
 import math
+import re
 from datetime import datetime, timedelta
 from itertools import combinations
 from random import Random
@@ -14,7 +15,7 @@ from meterlake import Store
 from meterlake.functions.clock import instant
 from meterlake.plans.insights import anomalies, forecast, phases, profiles, sessions, sketches
 from meterlake.tables import METERS, READINGS
-from tests.rows import meter, meters_of, reading, readings_of, values
+from tests.rows import meter, meters_of, physical_plan, reading, readings_of, values
 
 START = datetime(2026, 3, 2)
 CUTOFF = datetime(2026, 3, 31)
@@ -235,3 +236,17 @@ def test_planted_faults_are_found_and_nothing_else_is(spark):
     assert scores.count() == 200
     expected = [(number, finding) for number, (finding, *_) in faults.items() if finding]
     assert values(scores.where("score >= 1"), "reading_id", "finding") == expected
+
+
+@pytest.mark.parametrize("instants", [50, 100])
+def test_voltages_are_grouped_and_paired_in_tasks_that_do_not_grow(small_task_spark, instants):
+    polls = [
+        reading(START + timedelta(hours=hour), meter_id=meter_id, volt_v=230 + hour % 7)
+        for hour in range(instants)
+        for meter_id in (1, 2)
+    ]
+    meters = meters_of(small_task_spark, meter(), meter())
+    pairs = phases.pair_features(readings_of(small_task_spark, *polls), meters)
+    dealt = re.findall(r"partitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM", physical_plan(pairs))
+    assert set(dealt) == {(key, str(len(polls) // 10 + 1)) for key in ("meter_id", "gateway_id")}
+    assert values(pairs) == [(1, 2, 1, instants, 1, 1)]
