@@ -21,7 +21,7 @@ from meterlake.llm import exchange
 from meterlake.llm.exchange import END, RARE
 from meterlake.llm.support import pair_shards
 from meterlake.llm.support.lists import Lists, pair_counts, struct_lists
-from meterlake.llm.support.rows import text_or_empty
+from meterlake.llm.support.rows import matching, text_or_empty
 from meterlake.llm.support.scratch import Scratch, stored
 from meterlake.llm.support.texts import Units, blocks, split_words
 from meterlake.llm.support.vocabulary import (
@@ -86,9 +86,10 @@ def _previous(values: np.ndarray) -> np.ndarray:
 def _partial_bigrams(
     texts: DataFrame, frequent: pa.Table, n_words: int, n_shards: int
 ) -> DataFrame:
-    """Per block, packed counts of the pairs of ``frequent`` words, and a row for each other pair.
+    """Per block, packed counts of the pairs of ``frequent`` words, and one row for all other pairs.
 
-    In such a row, a word whose number is not known yet stands as its unit.
+    That row lists the ``units`` whose numbers are not known yet. In its pairs, they are numbered
+    from ``n_words`` on.
     """
     shared = texts.sparkSession.sparkContext.broadcast(frequent.select(["unit", "word"]))
     others_are_rare = END + len(frequent) == n_words
@@ -97,37 +98,45 @@ def _partial_bigrams(
         for block in blocks(batches, COUNTING_BLOCK_BYTES):
             tokens = _tokens(block["text"])
             found = shared.value["word"].take(pc.index_in(tokens.distinct, shared.value["unit"]))
-            numbers = found.fill_null(RARE).to_numpy()
-            if not others_are_rare:
-                numbers = np.where(numbers == RARE, n_words + np.arange(len(numbers)), numbers)
-            numbers = numbers.astype(np.int32)[tokens.codes.values]
+            numbers = found.fill_null(RARE).to_numpy().astype(np.int32)
+            unknown = np.flatnonzero((numbers == RARE) & (not others_are_rare))
+            numbers[unknown] = n_words + np.arange(len(unknown))
+            numbers = numbers[tokens.codes.values]
             left, right, n = pair_counts(_previous(numbers), numbers)
             known = (left < n_words) & (right < n_words)
-            rows = {"n": n[~known]}
-            for side, number in (("left", left[~known]), ("right", right[~known])):
-                rows[side] = pa.array(number.astype(np.int64), mask=number >= n_words)
-                code = pa.array(number - n_words, mask=number < n_words)
-                rows[f"{side}_unit"] = tokens.distinct.take(code)
-            left, right, n = left[known], right[known], n[known]
-            shards = pair_shards.packed((left + right) % n_shards, left, right, n)
-            both = [pa.table(shards), pa.table(rows)]
+            columns = np.where(known, (left + right) % n_shards, 0), left, right, n
+            ready, waiting = (
+                pa.table(pair_shards.packed(*(column[chosen] for column in columns)))
+                for chosen in (known, ~known)
+            )
+            units = pa.ListArray.from_arrays([0, len(unknown)], tokens.distinct.take(unknown))
+            both = [ready, waiting.append_column("units", units[: len(waiting)])]
             yield from pa.concat_tables(both, promote_options="default").to_batches()
 
-    rows = "n long, left long, left_unit string, right long, right_unit string"
-    return texts.mapInArrow(count, f"{pair_shards.COLUMNS}, {rows}")
-
-
-def _bigrams(partial: DataFrame, words: DataFrame, n_shards: int) -> DataFrame:
-    """How often each two word numbers follow each other, from stored `_partial_bigrams`."""
-    pairs = partial.where(F.col("n").isNotNull())
-    for side in ("left", "right"):
-        numbers = words.select(F.col("unit").alias(f"{side}_unit"), F.col("word").alias(side))
-        missing = pairs.where(F.col(side).isNull()).drop(side)
-        found = missing.join(numbers, f"{side}_unit", "left").fillna({side: RARE})
-        pairs = pairs.where(F.col(side).isNotNull()).unionByName(found)
-    shard = (F.col("left") + F.col("right")) % n_shards
-    joined = pair_shards.from_rows(pairs.select(shard, "left", "right", "n"))
-    direct = partial.where(F.col("shard").isNotNull()).select(joined.columns)
+    partial = texts.mapInArrow(count, f"{pair_shards.COLUMNS}, units array<string>")
+    return partial.withColumn("row", F.monotonically_increasing_id())
+
+
+def _bigrams(partial: DataFrame, words: DataFrame, n_words: int, n_shards: int) -> DataFrame:
+    """How often each two word numbers follow each other, from stored `_partial_bigrams`.
+
+    A join looks each unit up once for its block, while the pairs stay packed.
+    """
+
+    def renumber(row: pa.Table, found: pa.Table) -> pa.Table:
+        [(*sides, n)] = pair_shards.unpacked(row.to_batches())
+        word_of = np.full(np.max(sides) - n_words + 1, RARE)
+        word_of[found["place"].to_numpy()] = found["word"].to_numpy()
+        sides = (np.where(one < n_words, one, word_of[(one - n_words).clip(0)]) for one in sides)
+        left, right, n = pair_shards.totals(*sides, n)
+        return pa.table(pair_shards.packed((left + right) % n_shards, left, right, n))
+
+    waiting = partial.where(F.col("units").isNotNull())
+    units = waiting.select("row", F.posexplode("units").alias("place", "unit"))
+    numbers = matching(units, words).select(F.col("row").alias("of_row"), "place", "word")
+    paired = waiting.drop("units").groupBy("row").cogroup(numbers.groupBy("of_row"))
+    joined = paired.applyInArrow(renumber, pair_shards.COLUMNS)
+    direct = partial.where(F.col("units").isNull()).select(joined.columns)
     return pair_shards.summed(direct.union(joined))
 
 
@@ -154,7 +163,7 @@ def fit(
         with Scratch(spark, "class-bigrams") as counting:
             frequent = frequent_units(words, broadcast_units)
             partial = counting.table(_partial_bigrams(texts, frequent, n_words, n_shards))
-            bigrams = scratch.table(_bigrams(partial, words, n_shards), size_of=partial)
+            bigrams = scratch.table(_bigrams(partial, words, n_words, n_shards), size_of=partial)
         classes, transitions = exchange.cluster(
             bigrams, n_words, size.classes, size.sweeps, broadcast_units, scratch
         )

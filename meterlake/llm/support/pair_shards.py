@@ -52,15 +52,19 @@ def from_rows(rows: DataFrame) -> DataFrame:
     return rows.toDF("shard", "first", "second", "n").mapInArrow(pack, COLUMNS)
 
 
+def totals(first: np.ndarray, second: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs, in order, each with the sum of its counts."""
+    pairs = first.astype(np.int64) << 32 | second
+    order = np.argsort(pairs)
+    starts = np.flatnonzero(changes(pairs[order]))
+    return first[order[starts]], second[order[starts]], np.add.reduceat(n[order], starts)
+
+
 def summed(parts: DataFrame) -> DataFrame:
     """One `packed` row per shard, in which each pair stands once and in order."""
 
     def add(rows: pa.Table) -> pa.Table:
-        first, second, n = map(np.concatenate, zip(*unpacked(rows.to_batches())))
-        pairs = first.astype(np.int64) << 32 | second
-        order = np.argsort(pairs)
-        starts = np.flatnonzero(changes(pairs[order]))
-        kept, shard = order[starts], np.full(len(starts), rows["shard"][0].as_py())
-        return pa.table(packed(shard, first[kept], second[kept], np.add.reduceat(n[order], starts)))
+        first, second, n = totals(*map(np.concatenate, zip(*unpacked(rows.to_batches()))))
+        return pa.table(packed(np.full(len(n), rows["shard"][0].as_py()), first, second, n))
 
     return parts.groupBy("shard").applyInArrow(add, COLUMNS)

@@ -111,3 +111,24 @@ def test_empty_tables(spark):
     assert class_model.score(documents(spark, []), blank).isEmpty()
     row = class_model.score(documents(spark, [(1, "a b")]), blank).first()
     assert tuple(row) == pytest.approx((1, 3, 0, 0, 0, 1))
+
+
+def test_pairs_of_words_beyond_the_broadcast_do_not_become_rows(shuffling_spark, monkeypatch):
+    draw, counted, count = random.Random(0), [], class_model._partial_bigrams
+    texts = [" ".join(f"w{draw.randrange(400)}" for _ in range(200)) for _ in range(10)]
+
+    def watched(*arguments):
+        partial = count(*arguments)
+        counted.append(partial.count())
+        return partial
+
+    monkeypatch.setattr(class_model, "_partial_bigrams", watched)
+    size = class_model.Clustering(classes=6, min_count=5, sweeps=1)
+    fitted = class_model.fit(documents(shuffling_spark, list(enumerate(texts))), size, 0)
+    class_of = {row.unit: row.word_class for row in fitted.lexicon.collect()}
+    expected = np.zeros((size.classes, size.classes))
+    for text in texts:
+        classes = [END, *(class_of[word] for word in tokens(text))]
+        np.add.at(expected, (classes[:-1], classes[1:]), 1)
+    assert np.array_equal(fitted.transitions, expected) and expected[RARE].sum() > 0
+    assert counted[0] <= len(texts)
