@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.signatures import CoordinateIndex, Similarity, min_hashes, shingle_sets
-from meterlake.llm.support.linking import linked_sets
+from meterlake.llm.support.linking import into_cells, linked_sets
 from meterlake.llm.support.lists import Lists
 from meterlake.llm.support.rows import (
     document_key,
@@ -136,7 +136,7 @@ def _grouped(docs: DataFrame, like: Similarity, scratch: Scratch) -> DataFrame:
         return full_cells.applyInArrow(lambda cell: _confirm_on_sets(cell, like), _LINK)
 
     postings = scratch.table(_prefix_postings(nodes, threshold, scratch))
-    sets = linked_sets(postings, confirm, like.tile_weight, scratch)
+    sets = linked_sets(postings, lambda rows: confirm(into_cells(rows)), like.tile_weight, scratch)
     rooted = scratch.table(sets.find(nodes.select("node", "digest", "first")))
     keepers = scratch.table(rooted.groupBy("root").agg(F.min("first")["doc"].alias("keeper")))
     by_digest = rooted.join(keepers, "root").select("digest", "keeper")

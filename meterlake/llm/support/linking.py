@@ -20,6 +20,8 @@ from meterlake.llm.support.union_find import DisjointSets
 
 _NEVER_PROBES = 2**63 - 1
 _CROWD = 4
+_GRID = ["pivot", "height", "width"]
+_ENTRY = ["node", "root", "is_probe", "turn", "crowded"]
 
 
 def _grids(rows: DataFrame, tile_weight: int) -> DataFrame:
@@ -42,7 +44,7 @@ def _grids(rows: DataFrame, tile_weight: int) -> DataFrame:
     )
 
 
-def _cells(rows: DataFrame, grids: DataFrame) -> DataFrame:
+def into_cells(entries: DataFrame) -> DataFrame:
     """Copy the probes and members of each pivot so that every two meet in exactly one cell."""
 
     def places(side: Column, count: str) -> Column:
@@ -50,11 +52,10 @@ def _cells(rows: DataFrame, grids: DataFrame) -> DataFrame:
         return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     return (
-        rows.join(grids, "pivot")
-        .withColumn("row", places(F.col("is_probe"), "height"))
+        entries.withColumn("row", places(F.col("is_probe"), "height"))
         .withColumn("column", places(~F.col("is_probe"), "width"))
         .withColumn("cell", F.xxhash64("pivot", "row", "column"))
-        .select("cell", "node", "root", "is_probe", "turn", "crowded")
+        .select("cell", *entries.drop(*_GRID).columns)
     )
 
 
@@ -69,10 +70,11 @@ def linked_sets(
     ``postings`` is a stored table of ``bucket``, ``node``, ``copies`` and ``weight``. The node with
     the most copies, likely the original, is the pivot. A tile has about ``tile_weight``.
 
-    ``confirm`` gets rows of ``cell``, ``node``, ``root``, ``is_probe``, ``turn`` and ``crowded``,
-    which tells that a node meets many others. In each cell it compares every probe with the members
-    that have another root and a ``turn`` above the probe's node. It returns two columns of roots:
-    enough of the links to connect what all of them would.
+    ``confirm`` gets entries with ``node``, ``root``, ``is_probe``, ``turn`` and ``crowded``, which
+    tells that a node meets many others. It can join what it needs to them before it copies them
+    `into_cells`. In each cell it compares every probe with the members that have another root and
+    a ``turn`` above the probe's node. It returns two columns of roots: enough of the links to
+    connect what all of them would.
     """
     sets = DisjointSets(postings.sparkSession, scratch)
     best = F.max(F.struct("copies", "node"))["node"].alias("pivot")
@@ -83,7 +85,7 @@ def linked_sets(
     def compare(rows: DataFrame) -> None:
         grids = scratch.table(_grids(rows, tile_weight), around)
         if not grids.isEmpty():
-            sets.union(confirm(_cells(rows, grids)), around)
+            sets.union(confirm(rows.join(grids, "pivot").select(*_GRID, *_ENTRY)), around)
 
     node, is_pivot = F.col("node"), F.col("node") == F.col("pivot")
     compare(around.withColumns({"root": node, "is_probe": is_pivot, "turn": F.lit(_NEVER_PROBES)}))

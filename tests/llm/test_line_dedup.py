@@ -1,5 +1,6 @@
 import random
 
+from meterlake.llm import line_dedup
 from meterlake.llm.line_dedup import LineSimilarity, dedup_lines, drop_redundant_lines
 from tests.llm import brute_force
 from tests.llm.corpora import assert_same_rows, documents, edited, prose, with_awkward_rows
@@ -58,3 +59,21 @@ def test_pairs_at_exactly_the_threshold_are_nearly_always_found(spark):
         rows.append((number, f"{line}\n{line[shingles // 5 :]}"))
     missed = dedup_lines(documents(spark, rows)).where("size(removed_lines) = 0").count()
     assert missed <= 0.005 * len(rows)
+
+
+def test_lines_are_looked_up_before_a_crowd_is_copied_into_cells(spark, monkeypatch):
+    original, looked_up, tiles = prose(1, 60), [], line_dedup._tiles
+    rows = list(enumerate([original] * 3 + [edited(original, seed, 5) for seed in range(80)]))
+
+    def watched(entries):
+        looked_up.append(entries.count())
+        return tiles(entries)
+
+    monkeypatch.setattr(line_dedup, "_tiles", watched)
+    totals = []
+    for tile_weight in (64_000, 2000):
+        found = dedup_lines(documents(spark, rows), LineSimilarity(tile_weight=tile_weight))
+        assert_same_rows(found.select("doc_id", "text", "removed_lines"), expected_texts(rows))
+        totals.append(sum(looked_up))
+        looked_up.clear()
+    assert totals[0] == totals[1] > 0
