@@ -5,7 +5,7 @@ Tasks move their words against the same class counts, which are then made anew,
 the words moves in one sweep so that they do not chase each other (Uszkoreit and Brants, 2008).
 
 The classes are a stored table. Those of the most frequent words, which would be the hot keys of a
-shuffle, are also sent to the tasks; all others reach their neighbours by a join.
+shuffle, are also sent to the tasks; all others are joined to packed shards of their pairs.
 """
 
 from collections.abc import Iterator
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,37 +70,54 @@ class _Neighbours:
     """Each pair of words as both of them see it, stored by how the other's class is found."""
 
     near: DataFrame  # packed by word, the neighbours whose numbers are below ``n_broadcast``
-    far: DataFrame | None  # word, neighbour, side and n of all others
+    far: DataFrame | None  # packed by neighbour, all others
     n_broadcast: int
     n_shards: int
+    n_far_shards: int
 
 
-def _neighbours(
-    bigrams: DataFrame, n_words: int, n_broadcast: int, scratch: Scratch
-) -> _Neighbours:
-    n_pairs = bigrams.agg(F.sum("size")).first()[0] or 0
-    n_shards = 2 * n_pairs // pair_shards.PAIRS_PER_SHARD + 1
+def _neighbours(bigrams: DataFrame, n_broadcast: int, scratch: Scratch) -> _Neighbours:
+    def n_pairs(shards: DataFrame) -> int:
+        return shards.agg(F.sum("size")).first()[0] or 0
 
-    def sides(batches: Iterator[pa.RecordBatch], near: bool) -> Iterator[list[np.ndarray]]:
-        for left, right, n in pair_shards.unpacked(batches):
-            word, neighbour = np.concatenate([right, left]), np.concatenate([left, right])
-            side = np.repeat(np.int32([_BEFORE, _AFTER]), len(n))
-            chosen = (neighbour < n_broadcast) == near
-            yield [column[chosen] for column in (word, neighbour, side, np.tile(n, 2))]
+    def sides(near: bool, n_shards: int) -> DataFrame:
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for left, right, n in pair_shards.unpacked(batches):
+                word, neighbour = np.concatenate([right, left]), np.concatenate([left, right])
+                sided = neighbour << 1 | np.repeat(np.int32([_BEFORE, _AFTER]), len(n))
+                columns = (word if near else neighbour) % n_shards, word, sided, np.tile(n, 2)
+                chosen = np.flatnonzero((neighbour < n_broadcast) == near)
+                chosen = chosen[np.argsort(word[chosen], kind="stable")]
+                yield pair_shards.packed(*(column[chosen] for column in columns))
 
-    def near_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for word, neighbour, side, n in sides(batches, near=True):
-            yield pair_shards.packed(word % n_shards, word, neighbour << 1 | side, n)
+        dealt = bigrams.mapInArrow(deal, pair_shards.COLUMNS)
+        return scratch.table(pair_shards.summed(dealt), size_of=bigrams)
 
-    def far_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in sides(batches, near=False):
-            yield pa.record_batch(columns, ["word", "neighbour", "side", "n"])
+    n_sides = 2 * n_pairs(bigrams)
+    n_shards = n_sides // pair_shards.PAIRS_PER_SHARD + 1
+    near = sides(True, n_shards)
+    n_far = n_sides - n_pairs(near)
+    n_far_shards = n_far // pair_shards.PAIRS_PER_SHARD + 1
+    far = sides(False, n_far_shards) if n_far else None
+    return _Neighbours(near, far, n_broadcast, n_shards, n_far_shards)
 
-    near, far = pair_shards.summed(bigrams.mapInArrow(near_shards, pair_shards.COLUMNS)), None
-    if n_words > n_broadcast:
-        far = bigrams.mapInArrow(far_rows, "word int, neighbour int, side int, n long")
-        far = scratch.table(far)
-    return _Neighbours(scratch.table(near, size_of=bigrams), far, n_broadcast, n_shards)
+
+def _far_counts(neighbours: _Neighbours, classes: DataFrame, n_classes: int) -> DataFrame:
+    """The far neighbours' part of `_context_counts`. Their classes come to their shards."""
+    n_shards, n_far_shards = neighbours.n_shards, neighbours.n_far_shards
+
+    def count(row: pa.Table, found: pa.Table) -> pa.Table:
+        if not len(row):
+            return row
+        [(word, sided, n)] = pair_shards.unpacked(row.to_batches())
+        word_class = found["word_class"].take(pc.index_in(sided >> 1, found["word"])).to_numpy()
+        word, cell, n = pair_shards.totals(word, (sided & 1) * n_classes + word_class, n)
+        return pa.table(pair_shards.packed(word % n_shards, word, cell, n))
+
+    infrequent = classes.where(F.col("word") >= neighbours.n_broadcast)
+    infrequent = infrequent.withColumn("of_shard", F.col("word").cast("long") % n_far_shards)
+    paired = neighbours.far.groupBy("shard").cogroup(infrequent.groupBy("of_shard"))
+    return paired.applyInArrow(count, pair_shards.COLUMNS)
 
 
 def _context_counts(neighbours: _Neighbours, classes: DataFrame, n_classes: int) -> DataFrame:
@@ -117,13 +135,12 @@ def _context_counts(neighbours: _Neighbours, classes: DataFrame, n_classes: int)
             word = row * n_shards + shard
             yield pair_shards.packed(np.full(len(word), shard), word, cell, counts[filled])
 
-    cells = classes.select("word", F.lit(_OWN).alias("side"), "word_class", F.lit(1).alias("n"))
+    own = F.col("word") % n_shards, "word", _OWN * n_classes + F.col("word_class"), F.lit(1)
+    parts = neighbours.near.mapInArrow(count, pair_shards.COLUMNS)
+    parts = parts.union(pair_shards.from_rows(classes.select(*own)))
     if neighbours.far is not None:
-        joined = neighbours.far.join(classes.withColumnRenamed("word", "neighbour"), "neighbour")
-        cells = cells.unionByName(joined.drop("neighbour"))
-    cell = F.col("side") * n_classes + F.col("word_class")
-    rest = pair_shards.from_rows(cells.select(F.col("word") % n_shards, "word", cell, "n"))
-    return pair_shards.summed(neighbours.near.mapInArrow(count, pair_shards.COLUMNS).union(rest))
+        parts = parts.union(_far_counts(neighbours, classes, n_classes))
+    return pair_shards.summed(parts)
 
 
 def _contexts(
@@ -208,7 +225,7 @@ def cluster(
     falling frequency, and are dealt to the classes in turn at the start. A sweep that lowers the
     likelihood is undone, and fewer words move in the next. The classes last as long as ``scratch``.
     """
-    neighbours = _neighbours(bigrams, n_words, RESERVED + broadcast_words, scratch)
+    neighbours = _neighbours(bigrams, RESERVED + broadcast_words, scratch)
 
     def counted(classes: DataFrame) -> tuple[DataFrame, np.ndarray]:
         contexts = _context_counts(neighbours, classes, n_classes)

@@ -11,7 +11,29 @@ from meterlake.llm.support.lists import changes
 PAIRS_PER_SHARD = 1 << 19
 COLUMNS = "shard long, size long, counts binary"
 _SCHEMA = pa.schema({"shard": pa.int64(), "size": pa.int64(), "counts": pa.binary()})
-_PAIR_BYTES = 16
+_PAIR = np.dtype([("step", np.int32), ("second", np.int32), ("n", np.int64)])
+
+
+def _compressed(first: np.ndarray, second: np.ndarray, n: np.ndarray) -> bytes:
+    """Store the steps between first numbers, and equal byte positions of all pairs together.
+
+    Pairs mostly come in order and counts are small, so most positions become runs of zeros.
+    """
+    pairs = np.empty(len(n), _PAIR)
+    pairs["step"], pairs["second"], pairs["n"] = first, second, n
+    pairs["step"][1:] -= first[:-1]
+    planes = pairs.view(np.uint8).reshape(len(n), -1).T.ravel()
+    return pa.compress(planes, "zstd", asbytes=True)
+
+
+def _decompressed(counts: pa.Buffer, size: int) -> tuple[np.ndarray, ...]:
+    data = pa.decompress(counts, size * _PAIR.itemsize, "zstd")
+    planes = iter(np.frombuffer(data, np.uint8).reshape(-1, size))
+    steps, second, n = columns = [np.empty(size, _PAIR[name]) for name in _PAIR.names]
+    for column in columns:
+        for position in column.view(np.uint8).reshape(size, -1).T:
+            position[:] = next(planes)
+    return np.cumsum(steps, dtype=np.int32, out=steps), second, n
 
 
 def packed(
@@ -19,12 +41,8 @@ def packed(
 ) -> pa.RecordBatch:
     """One row for each ``shard``, with its pairs and their counts ``n``."""
     order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
-    columns = first.astype(np.int32), second.astype(np.int32), n.astype(np.int64)
     parts = np.split(order, np.flatnonzero(changes(shard[order])))[1:]
-    counts = [
-        pa.compress(b"".join(column[part].tobytes() for column in columns), "zstd", asbytes=True)
-        for part in parts
-    ]
+    counts = [_compressed(first[part], second[part], n[part]) for part in parts]
     shards = [shard[part[0]] for part in parts]
     return pa.record_batch([shards, list(map(len, parts)), counts], schema=_SCHEMA)
 
@@ -33,9 +51,7 @@ def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ..
     """Per `packed` row, its first numbers, its second numbers and their counts."""
     for batch in batches:
         for size, counts in zip(batch["size"].to_pylist(), batch["counts"]):
-            data = pa.decompress(counts.as_buffer(), size * _PAIR_BYTES, "zstd")
-            pairs = np.frombuffer(data, np.int32, 2 * size)
-            yield pairs[:size], pairs[size:], np.frombuffer(data, np.int64, offset=pairs.nbytes)
+            yield _decompressed(counts.as_buffer(), size)
 
 
 def from_rows(rows: DataFrame) -> DataFrame:

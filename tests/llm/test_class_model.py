@@ -8,6 +8,8 @@ import pytest
 from meterlake.llm import class_model
 from meterlake.llm.exchange import END, RARE
 from meterlake.llm.support import pair_shards
+from meterlake.llm.support.lists import pair_counts
+from meterlake.llm.support.scratch import Scratch
 from tests.llm import brute_force
 from tests.llm.corpora import AWKWARD_TEXTS, documents, with_awkward_rows
 
@@ -132,3 +134,38 @@ def test_pairs_of_words_beyond_the_broadcast_do_not_become_rows(shuffling_spark,
         np.add.at(expected, (classes[:-1], classes[1:]), 1)
     assert np.array_equal(fitted.transitions, expected) and expected[RARE].sum() > 0
     assert counted[0] <= len(texts)
+
+
+def test_ordered_pairs_with_small_counts_take_under_three_bytes_each():
+    words = (2 ** np.random.default_rng(0).uniform(0, 18, 200_000)).astype(np.int32)
+    first, second, n = pair_counts(words[:-1], words[1:])
+    shards = pair_shards.packed((first + second) % 8, first, second, n)
+    assert sum(map(len, shards["counts"].to_pylist())) < 3 * len(n)
+
+
+def test_packing_keeps_extreme_numbers_in_any_order():
+    columns = [[2**31 - 1, 0, 70_000, 3], [0, 2**31 - 1, 1, 256], [1, 2**62, 255, 2**32]]
+    shards = pair_shards.packed(np.zeros(4, int), *map(np.array, columns))
+    assert [[one.tolist() for one in row] for row in pair_shards.unpacked([shards])] == [columns]
+
+
+def test_sweeps_store_no_row_per_pair_of_infrequent_words(shuffling_spark, monkeypatch):
+    draw, sizes, table = random.Random(0), [], Scratch.table
+    texts = [" ".join(f"w{draw.randrange(100)}" for _ in range(200)) for _ in range(10)]
+
+    def watched(*arguments, **options):
+        rows = table(*arguments, **options)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(Scratch, "table", watched)
+    monkeypatch.setattr(pair_shards, "PAIRS_PER_SHARD", 500)
+    size = class_model.Clustering(classes=6, min_count=5, sweeps=1)
+    fitted = class_model.fit(documents(shuffling_spark, list(enumerate(texts))), size, 0)
+    class_of = {row.unit: row.word_class for row in fitted.lexicon.collect()}
+    expected = np.zeros((size.classes, size.classes))
+    for text in texts:
+        classes = [END, *(class_of[word] for word in tokens(text))]
+        np.add.at(expected, (classes[:-1], classes[1:]), 1)
+    assert np.array_equal(fitted.transitions, expected)
+    assert max(sizes) < 2 * len(class_of)
