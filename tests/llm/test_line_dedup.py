@@ -1,4 +1,8 @@
 import random
+from itertools import batched
+
+import pytest
+from pyspark.sql import functions as F
 
 from meterlake.llm import line_dedup
 from meterlake.llm.line_dedup import LineSimilarity, dedup_lines, drop_redundant_lines
@@ -77,3 +81,33 @@ def test_lines_are_looked_up_before_a_crowd_is_copied_into_cells(spark, monkeypa
         totals.append(sum(looked_up))
         looked_up.clear()
     assert totals[0] == totals[1] > 0
+
+
+def test_lines_that_bitmaps_rule_out_are_never_cut_into_shingles(spark, monkeypatch):
+    monkeypatch.setattr(
+        line_dedup, "_shingles", lambda line, _: F.raise_error(line).cast("array<long>")
+    )
+    lines = [(node, prose(node, 60), [0]) for node in range(8)]
+    candidates = spark.createDataFrame(lines, "node long, line string, bands array<long>")
+    entries = spark.createDataFrame(
+        [(0, 1, 1, node, node, side, node, True) for node in range(8) for side in (True, False)],
+        ["pivot", "height", "width", "node", "root", "is_probe", "turn", "crowded"],
+    )
+    assert line_dedup._confirmed(entries, candidates, LineSimilarity()).collect() == []
+
+
+@pytest.mark.parametrize("like", [LineSimilarity(), LineSimilarity(bands=14, band_rows=5)])
+def test_bands_hold_the_lowest_shingle_of_each_bin(spark, like):
+    texts = ["a", "ab" * 40, "Ünë 😀 line", *(prose(words, words) for words in (3, 20, 400))]
+    lines = line_dedup._lines(documents(spark, list(enumerate(texts))))
+    bins, draw, signatures = like.bands * like.band_rows, random.Random(0), []
+    orders = [[own, *draw.sample(range(bins), bins)] for own in range(bins)]
+    for digest, hashes in lines.select("digest", line_dedup._shingles(lines.line, like)).collect():
+        lowest = {(one & 65535) * bins >> 16: one for one in sorted(hashes, reverse=True)}
+        values = [next(lowest[place] for place in order if place in lowest) for order in orders]
+        signatures.append((digest, list(batched(values, like.band_rows))))
+    schema = "digest struct<a: long, b: long>, parts array<array<long>>"
+    plain = spark.createDataFrame(signatures, schema)
+    expected = plain.select("digest", F.transform("parts", lambda part, n: F.xxhash64(n, part)))
+    found = line_dedup._signatures(lines, like).select("digest", "bands")
+    assert_same_rows(found, expected.collect())
