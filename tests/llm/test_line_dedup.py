@@ -111,3 +111,38 @@ def test_bands_hold_the_lowest_shingle_of_each_bin(spark, like):
     expected = plain.select("digest", F.transform("parts", lambda part, n: F.xxhash64(n, part)))
     found = line_dedup._signatures(lines, like).select("digest", "bands")
     assert_same_rows(found, expected.collect())
+
+
+def test_lines_with_only_exact_copies_are_not_carried_into_comparisons(spark, monkeypatch):
+    original, copied, carried, confirmed = prose(1, 60), prose(2, 60), set(), line_dedup._confirmed
+    rows = list(enumerate([original, edited(original, 0, 1), copied, copied, original]))
+
+    def watched(entries, candidates, like):
+        carried.update(row.line for row in candidates.collect())
+        return confirmed(entries, candidates, like)
+
+    monkeypatch.setattr(line_dedup, "_confirmed", watched)
+    found = dedup_lines(documents(spark, rows))
+    assert_same_rows(found.select("doc_id", "text", "removed_lines"), expected_texts(rows))
+    assert carried == {original, edited(original, 0, 1)}
+
+
+def test_bitmaps_have_the_bit_of_every_shingle_and_no_other(spark):
+    texts = ["a", "ab" * 900, *(prose(words, words) for words in (3, 20, 400))]
+    lines = spark.createDataFrame(list(enumerate(texts)), "node long, line string")
+    like = LineSimilarity()
+    shingles = dict(lines.select("node", line_dedup._shingles(lines.line, like)).collect())
+    for row in line_dedup._bitmaps(lines, like).collect():
+        bits = 64 * len(row.bitmap)
+        assert {n for n in range(bits) if row.bitmap[n // 64] >> n % 64 & 1} == {
+            one % bits for one in shingles.pop(row.node)
+        }
+    assert not shingles
+
+
+def test_the_callers_settings_are_restored(spark):
+    session = spark.newSession()
+    session.conf.set("parquet.enable.dictionary", "true")
+    before = {name: session.conf.get(name) for name in line_dedup._SETTINGS}
+    dedup_lines(documents(session, [(1, "a line\na line")]))
+    assert {name: session.conf.get(name) for name in before} == before
